@@ -1,0 +1,49 @@
+"""Which months of a label backfill are finished.
+
+Files cannot tell: a finished month may have no rows, and an unfinished one may have some. So a backfill
+notes that it has started on a month before it writes, and that it has finished once all layers are stored.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from creditmart.functions.delinquency import LabelDefinition
+from creditmart.plans.datamart import Datamart
+from creditmart.sources.tables import Table
+
+_ENTRY_TYPES = {"month": "date", "label_def": "string", "finished": "boolean", "noted_at": "timestamp"}
+
+
+class Ledger:
+    """An append-only table of starts and finishes, in which a month's latest entry counts."""
+
+    def __init__(self, mart: Datamart, definition: LabelDefinition) -> None:
+        self._table = Table(mart.spark, mart.path("control", "ledger"), _ENTRY_TYPES)
+        self._definition = definition
+
+    def finished_months(self) -> set[date]:
+        """The months whose last run was for this definition and went through every layer."""
+        if not self._table.exists():
+            return set()
+        done = F.col("finished") & (F.col("label_def") == self._definition.name)
+        latest = self._table.read().groupBy("month").agg(F.max_by(done, "noted_at").alias("done"))
+        return {row.month for row in latest.where("done").collect()}
+
+    def note_started(self, months: Sequence[date]) -> None:
+        """From now on the months count as unfinished, whatever was stored for them before."""
+        self._note(months, finished=False)
+
+    def note_finished(self, months: Sequence[date]) -> None:
+        """All layers of the months are stored."""
+        self._note(months, finished=True)
+
+    def _note(self, months: Sequence[date], finished: bool) -> None:
+        entries = self._table.spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(list(months))).alias("month"),
+            F.lit(self._definition.name).alias("label_def"),
+            F.lit(finished).alias("finished"),
+            F.current_timestamp().alias("noted_at"),
+        )
+        self._table.append(entries)
