@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are not there yet."""
     filesystem, location = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """How late a loan is, and when that counts as a default."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -30,6 +31,13 @@ class LabelDefinition:
         """The tag that labels of this definition carry, such as ``30dpd_6mob``."""
         return f"{self.dpd}dpd_{self.mob}mob"
 
+    @classmethod
+    def named(cls, name: str) -> "LabelDefinition":
+        """The definition with this :attr:`name`."""
+        if match := re.fullmatch(r"(-?\d+)dpd_(-?\d+)mob", name):
+            return cls(*map(int, match.groups()))
+        raise ValueError(f"{name!r} names no label definition")
+
 
 def months_on_book(installment: Column) -> Column:
     """The age of a loan in months. It is the installment's number and is not derived from dates."""

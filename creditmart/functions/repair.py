@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditmart.functions.text import DECIMAL, EXPONENT, is_finite
+from creditmart.functions.text import DECIMAL, EXPONENT, captured, is_finite
 
 UNKNOWN = "Unknown"
 DAYS_PER_UNIT = {"year": 365, "month": 30}
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+_NUDGE = 1 + 2**-40
 _NUMBER_THEN_JUNK = rf"^\s*+({DECIMAL})[^0-9]*+\z"
 _NUMBER_INSIDE_JUNK = rf"^[^0-9]*+([0-9]++(?:\.[0-9]*+)?{EXPONENT})[^0-9]*+\z"
 
@@ -20,34 +21,49 @@ def saturated_int(number: Column) -> Column:
     return F.greatest(F.least(number.cast("double"), F.lit(_INT_MAX)), F.lit(_INT_MIN)).cast("int")
 
 
+def rounded(number: Column, scale: int = 0) -> Column:
+    """A 32-bit float rounded half away from zero to at most six places, as a double.
+
+    Equals ``round`` without its detour through decimal text. The scaled float is exact in a double, and
+    the nudge is too small to move anything but an exact tie.
+    """
+    if not 0 <= scale <= 6:
+        raise ValueError("scale must be from 0 to 6")
+    return F.rint(number.cast("double") * (10**scale * _NUDGE)) / 10**scale
+
+
+def _keeping(text: Column, characters: str) -> Column:
+    return F.nullif(F.regexp_replace(text, f"[^{characters}]+", ""), F.lit(""))
+
+
 def whole_amount(text: Column) -> Column:
     """An income: junk after the number is ignored, the sign is kept and it is rounded to a whole float."""
-    number = F.regexp_extract(text, _NUMBER_THEN_JUNK, 1).try_cast("float")
-    return F.when(is_finite(number), saturated_int(F.round(number)).cast("float"))
+    number = captured(text, _NUMBER_THEN_JUNK).try_cast("float")
+    return F.when(is_finite(number), saturated_int(rounded(number)).cast("float"))
 
 
 def unsigned_count(text: Column) -> Column:
     """A count: only digits and dots are read, so ``-1`` and ``1_`` are both 1. Fractions are rounded."""
-    return F.round(F.regexp_replace(text, r"[^0-9.]+", "").try_cast("float")).try_cast("int")
+    return rounded(_keeping(text, "0-9.").try_cast("float")).try_cast("int")
 
 
 def unsigned_amount(text: Column, scale: int = 2) -> Column:
     """An amount: what stands between the first and the last digit, rounded to ``scale`` places."""
-    number = F.regexp_extract(text, _NUMBER_INSIDE_JUNK, 1).try_cast("float")
-    return F.round(F.nullif(number, F.lit(math.inf)), scale)
+    number = captured(text, _NUMBER_INSIDE_JUNK).try_cast("float")
+    return F.nullif(rounded(number, scale), F.lit(math.inf)).cast("float")
 
 
 def digits_only(text: Column) -> Column:
     """The int that the digits spell once all else is deleted, so ``34_`` is 34 and ``2.5`` is 25."""
-    return F.regexp_replace(text, r"[^0-9]+", "").try_cast("int")
+    return _keeping(text, "0-9").try_cast("int")
 
 
 def duration_days(text: Column) -> Column:
     """Days in a text such as ``10 Years and 9 Months``. A missing part counts as 0, and so does null."""
 
     def days_in(unit: str) -> Column:
-        digits = F.regexp_extract(text, rf"(?i)(?<![0-9])([0-9]++)\s*+{unit}", 1)
-        return F.coalesce(F.nullif(digits, F.lit("")).cast("double"), F.lit(0)) * DAYS_PER_UNIT[unit]
+        digits = captured(text, rf"(?i)(?<![0-9])([0-9]++)\s*+{unit}")
+        return F.coalesce(digits, F.lit("0")).cast("double") * DAYS_PER_UNIT[unit]
 
     return saturated_int(days_in("year") + days_in("month"))
 

@@ -10,9 +10,20 @@ EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 DECIMAL = rf"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++){EXPONENT}"
 _INT = r"^\s*+[+-]?[0-9]++(?:\.[0-9]*+)?\s*+\z"
 _FLOAT = rf"^\s*+{DECIMAL}\s*+\z"
+# The usual spelling, which cannot overflow and so needs no second look.
+_SHORT_FLOAT = r"^-?[0-9]{1,38}+(?:\.[0-9]*+)?+\z"
 _DATE = r"(?s)^\s*+((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|\s*+\z)"
 
 
+def captured(text: Column, pattern: str) -> Column:
+    """What the pattern's first group matches, or null.
+
+    A lenient cast gets to its null by catching an exception, which costs as much as a hundred parses.
+    Casting only what a pattern has let through keeps a dirty column as fast as a clean one.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def read_int(text: Column) -> Column:
     """A 32-bit int; a fraction is cut off, so ``-6.7`` is -6."""
     return F.when(text.rlike(_INT), F.substring_index(text, ".", 1).try_cast("int"))
@@ -21,12 +32,12 @@ def read_int(text: Column) -> Column:
 def read_float(text: Column) -> Column:
     """The nearest finite 32-bit float of a decimal number with an optional exponent."""
     number = text.try_cast("float")
-    return F.when(text.rlike(_FLOAT) & is_finite(number), number)
+    return F.when(text.rlike(_SHORT_FLOAT), number).when(text.rlike(_FLOAT) & is_finite(number), number)
 
 
 def read_date(text: Column) -> Column:
     """A real day written ``yyyy-m-d``; whatever follows after a space or ``T`` is ignored."""
-    return F.regexp_extract(text, _DATE, 1).try_cast("date")
+    return captured(text, _DATE).try_cast("date")
 
 
 def read_as(text: Column, kind: str) -> Column:
@@ -38,12 +49,3 @@ def read_as(text: Column, kind: str) -> Column:
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
     return F.abs(number) < math.inf
-
-
-def evaluated_once(value: Column) -> Column:
-    """The same value, for a costly column that will also be filtered on.
-
-    Spark pushes a filter below the projection that defines its column and so parses the text again
-    for every mention. It does not push one below a generator. Use at most one per ``select``.
-    """
-    return F.explode(F.array(value))

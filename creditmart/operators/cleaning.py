@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions import repair
-from creditmart.functions.text import evaluated_once
-from creditmart.operators.columns import conform, leading, require_columns, within
+from creditmart.operators.columns import conform, leading, require_columns, where_computed, within
 
-_REPAIRED = "_repaired"
+# The generated code of more rules than this outgrows the 8 KB up to which the JVM compiles a method.
+_RULES_PER_STEP = 7
 
 
 @dataclass(frozen=True)
@@ -50,24 +50,15 @@ FINANCIAL_RULES = {
 }
 
 
-def _checked(raw: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows with the repairs that decide their fate beside them, and each such column's verdict."""
-    deciding = {name: rule for name, rule in rules.items() if rule.accept}
-    if not deciding:
-        return raw, {}
-    repaired = F.struct(*(rule.repair(F.col(name)).alias(name) for name, rule in deciding.items()))
-    verdicts = {name: rule.accept(F.col(f"{_REPAIRED}.{name}")) for name, rule in deciding.items()}
-    return raw.withColumn(_REPAIRED, evaluated_once(repaired)), verdicts
-
-
 def apply_rules(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """The rows that pass every rule, with their values repaired in place."""
-    rows, verdicts = _checked(require_columns(raw, rules), rules)
-    values = {
-        name: F.col(f"{_REPAIRED}.{name}") if name in verdicts else rule.repair(F.col(name))
-        for name, rule in rules.items()
-    }
-    return rows.where(reduce(operator.and_, verdicts.values(), F.lit(True))).withColumns(values).drop(_REPAIRED)
+    rows = require_columns(raw, rules)
+    deciding = [name for name, rule in rules.items() if rule.accept]
+    for first in range(0, len(deciding), _RULES_PER_STEP):
+        step = deciding[first : first + _RULES_PER_STEP]
+        repaired = rows.withColumns({name: rules[name].repair(F.col(name)) for name in step})
+        rows = where_computed(repaired, reduce(operator.and_, (rules[name].accept(F.col(name)) for name in step)))
+    return rows.withColumns({name: rule.repair(F.col(name)) for name, rule in rules.items() if not rule.accept})
 
 
 def rejected_rows(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
@@ -75,10 +66,12 @@ def rejected_rows(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
     ``failed_columns`` lists, in order, every column that failed and not only the first.
     """
-    rows, verdicts = _checked(require_columns(raw, rules), rules)
-    failures = F.array(*(F.when(verdicts[name], None).otherwise(name) for name in sorted(verdicts)))
-    rejected = rows.where(~reduce(operator.and_, verdicts.values(), F.lit(True)).eqNullSafe(True))
-    return rejected.withColumn("failed_columns", F.array_compact(failures)).drop(_REPAIRED, *schemas.PERSONAL_COLUMNS)
+    deciding = {name: rules[name] for name in sorted(rules) if rules[name].accept}
+    repaired = {f"_repaired_{name}": rule.repair(F.col(name)) for name, rule in deciding.items()}
+    failures = (F.when(rule.accept(F.col(f"_repaired_{name}")), None).otherwise(name) for name, rule in deciding.items())
+    rows = require_columns(raw, rules).withColumns(repaired).withColumn("failed_columns", F.array(*failures))
+    rejected = where_computed(rows, F.array_max("failed_columns").isNotNull())
+    return rejected.withColumn("failed_columns", F.array_compact("failed_columns")).drop(*repaired, *schemas.PERSONAL_COLUMNS)
 
 
 def clean_attributes(raw: DataFrame, rules: Mapping[str, Rule] = ATTRIBUTE_RULES) -> DataFrame:

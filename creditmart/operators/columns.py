@@ -47,6 +47,15 @@ def require_values(rows: DataFrame, *names: str) -> DataFrame:
     return rows.na.drop(subset=list(names))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter below the projection that defines them, and so parse their text once
+    more for every mention. It pushes no filter below the generator that it reads.
+    """
+    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+
+
 def within(value: Column, low: float, high: float | None = None) -> Column:
     """Whether a value lies between inclusive bounds. As a filter it drops outliers and nulls alike."""
     return value >= low if high is None else value.between(low, high)

@@ -23,8 +23,10 @@ def source_files(files: DataFrame, tables: Iterable[str] | None = None) -> DataF
     named = named.withColumn("table_name", F.regexp_extract("file_path", _SOURCE_FILE, 1))
     if tables is not None:
         named = named.where(F.col("table_name").isin(list(tables)))
+    # Coming from a generator, the lines are split once: a later filter cannot be pushed down to split them again.
+    split = named.withColumn("lines", F.explode(F.array(text_lines(F.coalesce("file_text", F.lit(""))))))
     lines = F.col("lines")
-    return named.withColumn("lines", text_lines(F.coalesce("file_text", F.lit("")))).select(
+    return split.select(
         "file_path",
         "table_name",
         F.coalesce(header_names(F.get(lines, 0)), F.array()).alias("header"),

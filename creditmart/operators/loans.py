@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from creditmart.functions import delinquency
 from creditmart.functions.delinquency import LabelDefinition
-from creditmart.functions.text import evaluated_once, read_date
-from creditmart.operators.columns import conform, require_columns, require_values, zero_fill
+from creditmart.functions.text import read_date
+from creditmart.operators.columns import conform, require_columns, require_values, where_computed, zero_fill
 from creditmart.operators.ranking import greatest_row
 from creditmart.schemas import LABEL_TYPES, LOAN_TYPES, LOANS
 
@@ -18,7 +18,7 @@ PANEL_KEY = ("loan_id", "snapshot_date")
 
 def _with_month(raw: DataFrame) -> DataFrame:
     rows = require_columns(raw, LOAN_TYPES, LOANS)
-    return rows.withColumn("snapshot_month", evaluated_once(read_date(F.col("snapshot_date"))))
+    return rows.withColumn("snapshot_month", read_date(F.col("snapshot_date")))
 
 
 def at_months(raw: DataFrame, months: Iterable[date]) -> DataFrame:
@@ -26,12 +26,13 @@ def at_months(raw: DataFrame, months: Iterable[date]) -> DataFrame:
 
     A row from the middle of a month belongs to no snapshot.
     """
-    return _with_month(raw).where(F.col("snapshot_month").isin(list(months)))
+    return where_computed(_with_month(raw), F.col("snapshot_month").isin(list(months)))
 
 
 def from_month(raw: DataFrame, first: date) -> DataFrame:
     """As :func:`at_months`, for every first of month from ``first`` on."""
-    return _with_month(raw).where((F.dayofmonth("snapshot_month") == 1) & (F.col("snapshot_month") >= first))
+    month = F.col("snapshot_month")
+    return where_computed(_with_month(raw), (F.dayofmonth(month) == 1) & (month >= first))
 
 
 def with_delinquency(loans: DataFrame) -> DataFrame:

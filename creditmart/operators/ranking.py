@@ -16,8 +16,10 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit:
     Spark applies a limit of up to 1000 in every task before the shuffle, so a hot key sends only that
     many rows from each.
     """
-    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(place) <= limit)
+    # A sort is fast while the first eight bytes tell keys apart. Those of ids seldom do, so a hash goes first.
+    groups = Window.partitionBy("_group", *by).orderBy(*order)
+    ranked = rows.withColumn("_group", F.xxhash64(*by)).withColumn(place, F.row_number().over(groups))
+    return ranked.where(F.col(place) <= limit).drop("_group")
 
 
 def greatest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

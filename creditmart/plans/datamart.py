@@ -101,6 +101,11 @@ class Datamart:
         types = {name: kind for name, kind in schemas.LABEL_TYPES.items() if name != "label_def"}
         return MonthlyTable(self.spark, self.path("gold", "label_store", f"label_def={definition.name}"), types)
 
+    def label_definitions(self) -> list[LabelDefinition]:
+        """The definitions that the label store holds."""
+        names = filesystem.list_names(self.spark, self.label_store.path)
+        return [LabelDefinition.named(name.removeprefix("label_def=")) for name in names]
+
     @property
     def feature_store(self) -> Table:
         """One wide numeric row per customer."""
@@ -116,5 +121,5 @@ class Datamart:
         return Encoder(self.vocabulary.read())
 
     def as_of(self, cutoff: date, name: str) -> Table:
-        """The "feature_store" or its "vocabulary" as built from the rows known at ``cutoff``."""
+        """A gold table as built from the rows known at ``cutoff``."""
         return self.table("gold", f"{name}_as_of", f"cutoff={cutoff}")

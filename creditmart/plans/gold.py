@@ -25,7 +25,13 @@ def build_labels(
     return mart.labels(definition).replace(grouped_by_month(labels), months)
 
 
-def profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
+def rebuild_stored_labels(mart: Datamart, months: Sequence[date]) -> None:
+    """Bring every definition's labels in line with silver again, in those of the months that it has stored."""
+    for definition in mart.label_definitions():
+        build_labels(mart, sorted(set(months) & set(mart.labels(definition).months())), definition)
+
+
+def _profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
     """The stored silver financials and attributes."""
     financials = mart.features("silver", schemas.FINANCIALS).read().drop("origin")
     return financials, mart.features("silver", schemas.ATTRIBUTES).read()
@@ -45,13 +51,13 @@ def build_feature_store(mart: Datamart, with_clicks: bool = True) -> int:
     known when a loan was granted. :func:`build_feature_store_as_of` does not.
     """
     clicks = mart.features("silver", schemas.LATEST_CLICKS).read() if with_clicks else None
-    return _fit_and_store(mart.feature_store, mart.vocabulary, *profiles(mart), clicks)
+    return _fit_and_store(mart.feature_store, mart.vocabulary, *_profiles(mart), clicks)
 
 
 def build_feature_store_as_of(mart: Datamart, cutoff: date) -> DataFrame:
     """Store and return the feature store of only those silver rows dated up to ``cutoff``, with codes of its own."""
     known = F.col("snapshot_date") <= cutoff
-    financials, attributes = (rows.where(known) for rows in profiles(mart))
+    financials, attributes = (rows.where(known) for rows in _profiles(mart))
     clicks = mart.as_of(cutoff, "latest_clicks")
     clicks.replace(latest_row(mart.features("silver", schemas.CLICKSTREAM).read().where(known)))
     store = mart.as_of(cutoff, "feature_store")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.months import month_spine
-from creditmart.functions.text import evaluated_once, read_as, read_date
+from creditmart.functions.text import read_as, read_date
 from creditmart.operators.cleaning import FINANCIAL_RULES
-from creditmart.operators.columns import require_values, stack
+from creditmart.operators.columns import require_values, stack, where_computed
 from creditmart.operators.loans import PANEL_KEY
 from creditmart.reports.shapes import for_each_column
 from creditmart.session import local_table
@@ -120,7 +120,7 @@ def snapshot_calendar(raw_loans: DataFrame, months: Iterable[date]) -> DataFrame
     """Every month that the loan source spans, with the rows a snapshot takes and the mid-month rows it misses."""
     # The source has few different date texts, so they are counted before they are parsed.
     texts = raw_loans.groupBy("snapshot_date").count()
-    days = require_values(texts.withColumn("day", evaluated_once(read_date(F.col("snapshot_date")))), "day")
+    days = where_computed(texts.withColumn("day", read_date(F.col("snapshot_date"))), F.col("day").isNotNull())
     on_cycle = F.dayofmonth("day") == 1
     seen = days.groupBy(F.trunc("day", "month").alias("month")).agg(
         F.sum(F.when(on_cycle, F.col("count")).otherwise(0)).alias("snapshot_rows"),

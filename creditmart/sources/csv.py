@@ -22,24 +22,22 @@ def read_csv(
     Values stay text unless ``infer_types`` is set, which costs a pass and turns an id ``007`` into 7.
     A part whose header differs from the others fails the read instead of being bound by position.
     """
+    files, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
+    # Only a reader that takes whole files can follow a quoted value over a line end. A file too large for
+    # one task is cut at line ends instead, once it is known that this gives the same records.
+    by_line = (largest or 0) > whole_file_bytes and _every_line_closes_its_quotes(spark, path)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
     rows = spark.read.options(**CSV_OPTIONS).csv(
         path,
+        schema=None if infer_types else header,
         inferSchema=infer_types,
-        enforceSchema=False,
-        multiLine=not _split_by_line(spark, path, whole_file_bytes),
+        enforceSchema=files <= 1,
+        multiLine=not by_line,
     )
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def _split_by_line(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
-    """Whether some file is too large for one task and no value holds a line break.
-
-    Only a reader that takes whole files can follow a quoted value over a line end. Where every line
-    closes its quotes, cutting files at line ends gives the same records.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > whole_file_bytes).isEmpty():
-        return False
+def _every_line_closes_its_quotes(spark: SparkSession, path: str) -> bool:
     quotes = F.regexp_count("value", F.lit('"'))
     return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
 

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.filesystem import list_names, qualified, without_wildcards
+from creditmart.filesystem import list_names, qualified, size_in_bytes, without_wildcards
 from creditmart.operators.columns import as_text, require_columns
 from creditmart.schemas import SOURCE_COLUMNS
 from creditmart.sources.csv import read_csv
 
 FORMATS = ("csv", "parquet")
 
+# Less input than this is parsed faster than it is handed to another task.
+_MIN_TASK_BYTES = 256 * 2**10
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -37,10 +40,21 @@ class ExportFolder:
 
         Fails if one of the main exports, or a later export ``like`` one of them, lacks a column.
         """
-        path = without_wildcards(f"{self.path}/{name}.{self.format}")
-        rows = read_csv(self.spark, path) if self.format == "csv" else as_text(self.spark.read.parquet(path))
+        path = f"{self.path}/{name}.{self.format}"
+        if self.format == "csv":
+            rows = self._spread(read_csv(self.spark, without_wildcards(path)), path)
+        else:
+            rows = as_text(self._spread(self.spark.read.parquet(without_wildcards(path)), path))
         return require_columns(rows, SOURCE_COLUMNS.get(like or name, ()), name)
 
+    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
+        """Deal out an export that Spark would leave to a few of the cores, since parsing costs far more than reading.
+
+        An export with enough files or splits, as any large one has, is not shuffled.
+        """
+        tasks = min(self.spark.sparkContext.defaultParallelism, size_in_bytes(self.spark, path) // _MIN_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions() else rows
+
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below a folder as a row of ``file_path``, relative to it, and ``file_text``."""

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.functions.delinquency import DEFAULT_DPD, LabelDefinition
-from creditmart.functions.text import evaluated_once
 from creditmart.operators import deliveries
-from creditmart.operators.columns import require_values
+from creditmart.operators.columns import require_values, where_computed
 from creditmart.operators.loans import at_months, from_month, label_loans, refine_loans
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.portfolio import arrears
@@ -128,8 +127,8 @@ def stream_watch_list(
     A loan's entry holds the set of its months in default, no more than there are ``months``, so neither
     a repeated row nor a replayed batch is counted twice.
     """
-    loans = require_values(refine_loans(at_months(raw, months)), "loan_id").withColumn("dpd", evaluated_once(F.col("dpd")))
-    defaults = loans.where(F.col("dpd") >= threshold).select(
+    loans = require_values(refine_loans(at_months(raw, months)), "loan_id")
+    defaults = where_computed(loans, F.col("dpd") >= threshold).select(
         "loan_id", F.array("snapshot_date").alias("default_dates"), F.col("dpd").alias("worst_dpd")
     )
 
