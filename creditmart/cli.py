@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     definition.add_argument("--dpd", type=int, default=DEFAULT_DPD, help="days past due that make a default")
     definition.add_argument("--mob", type=int, default=DEFAULT_MOB, help="month on book at which loans are labelled")
 
-    parser = argparse.ArgumentParser(prog="creditmart", description="Label and feature stores for credit-default models.")
+    parser = argparse.ArgumentParser(prog="creditmart", description="Label and feature stores for default models.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditmart.models import metrics
 from creditmart.operators.columns import require_values
 from creditmart.scratch import materialize
-from creditmart.session import local_table, run_together
+from creditmart.session import local_table, persisted, run_together
 from creditmart.sources.tables import Table
 
 INPUTS = (
@@ -76,13 +76,10 @@ def _fit(examples: DataFrame, inputs: Sequence[str], penalty: float) -> Scorecar
 
 def fit_scorecard(labelled: DataFrame, inputs: Sequence[str] = INPUTS, penalty: float = PENALTY) -> Scorecard:
     """Fit a ridge logistic regression on the rows that have all inputs."""
-    examples = _examples(labelled, inputs).persist()
-    try:
+    with persisted(_examples(labelled, inputs)) as examples:
         if not metrics.has_both_labels(examples):
             return Scorecard(None, dict.fromkeys(inputs, 0.0))
         return _fit(examples, inputs, penalty)
-    finally:
-        examples.unpersist()
 
 
 def backtest(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.operators.ranking import with_total_before
+from creditmart.operators.ranking import with_running_total
 
 
 def has_both_labels(rows: DataFrame) -> bool:
@@ -32,7 +32,7 @@ def area_under_roc(scored: DataFrame, by: Sequence[str], score: str = "score") -
         .groupBy(*by, score)
         .agg(F.count_if(F.col("label") == 1).alias("defaults"), F.count_if(F.col("label") == 0).alias("others"))
     )
-    ranked = with_total_before(by_score, by, [F.asc(score)], F.col("others"), "others_below")
-    ordered_pairs = F.sum(F.col("defaults") * (F.col("others_below") + F.col("others") / 2))
+    ranked = with_running_total(by_score, by, [F.asc(score)], F.col("others"))
+    ordered_pairs = F.sum(F.col("defaults") * (F.col("weight_before") + F.col("others") / 2))
     pairs = F.sum("defaults").cast("double") * F.sum("others")
     return ranked.groupBy(*by).agg(F.try_divide(ordered_pairs, pairs).alias("auc"))

@@ -68,10 +68,12 @@ def rejected_rows(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """
     deciding = {name: rules[name] for name in sorted(rules) if rules[name].accept}
     repaired = {f"_repaired_{name}": rule.repair(F.col(name)) for name, rule in deciding.items()}
-    failures = (F.when(rule.accept(F.col(f"_repaired_{name}")), None).otherwise(name) for name, rule in deciding.items())
+    passes = {name: rule.accept(F.col(f"_repaired_{name}")) for name, rule in deciding.items()}
+    failures = (F.when(passed, None).otherwise(name) for name, passed in passes.items())
     rows = require_columns(raw, rules).withColumns(repaired).withColumn("failed_columns", F.array(*failures))
     rejected = where_computed(rows, F.array_max("failed_columns").isNotNull())
-    return rejected.withColumn("failed_columns", F.array_compact("failed_columns")).drop(*repaired, *schemas.PERSONAL_COLUMNS)
+    listed = rejected.withColumn("failed_columns", F.array_compact("failed_columns"))
+    return listed.drop(*repaired, *schemas.PERSONAL_COLUMNS)
 
 
 def clean_attributes(raw: DataFrame, rules: Mapping[str, Rule] = ATTRIBUTE_RULES) -> DataFrame:

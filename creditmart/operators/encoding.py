@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmart.operators.columns import column_named, require_values, stack
 from creditmart.operators.joins import balanced_join
-from creditmart.operators.ranking import with_total_before
+from creditmart.operators.ranking import with_running_total
 
 VOCABULARY_TYPES = {"column_name": "string", "value": "string", "code": "int", "frequency": "bigint"}
 
@@ -24,8 +24,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def assign_codes(counts: DataFrame) -> DataFrame:
     """Number each column's counted values from 0 by falling frequency, ties in code point order."""
-    ranked = with_total_before(counts, ["column_name"], [F.desc("frequency"), F.asc("value")], F.lit(1), "code")
-    return ranked.withColumn("code", F.col("code").cast("int")).select(*VOCABULARY_TYPES)
+    ranked = with_running_total(counts, ["column_name"], [F.desc("frequency"), F.asc("value")], F.lit(1))
+    return ranked.withColumn("code", F.col("weight_before").cast("int")).select(*VOCABULARY_TYPES)
 
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -37,7 +37,8 @@ def trailing_sums(clicks: DataFrame, months: int = 3) -> DataFrame:
     )
     span = Window.partitionBy("customer_id").orderBy("_month").rangeBetween(1 - months, 0)
     totals = (F.sum(name).over(span).alias(name) for name in ("row_count", *measures))
-    return monthly.withColumn("_month", month_number(F.col("month_start"))).select("customer_id", "month_start", *totals)
+    numbered = monthly.withColumn("_month", month_number(F.col("month_start")))
+    return numbered.select("customer_id", "month_start", *totals)
 
 
 def fit_feature_vocabulary(financials: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Picking and ordering rows without ever gathering a large group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,34 +33,33 @@ def latest_row(rows: DataFrame, key: str = "customer_id", day: str = "snapshot_d
     return greatest_row(rows, [key], [day, *(name for name in rows.columns if name not in (key, day))])
 
 
-def with_total_before(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    weight: Column,
-    name: str,
-    one_task_rows: int = ONE_TASK_ROWS,
+def with_running_total(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column, one_task_rows: int = ONE_TASK_ROWS
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the earlier rows of the same group. ``order`` must leave no ties.
+    """Add the sums of ``weight`` over a row's group, as ``weight_before`` the row and as ``weight_in_all``.
 
-    Made for a few groups of any size. Beyond ``one_task_rows`` the rows are cut into ranges that are
-    summed apart, and each range starts from the total of those before it. Runs a job at once, to
-    learn the size.
+    Made for a few groups of any size; ``order`` must leave no ties. Beyond ``one_task_rows`` the rows are cut
+    into ranges that are summed apart, and each range starts from the total of those before it. Runs a job
+    at once, to learn the size.
     """
 
-    def total_before(value: Column, partition: Sequence[str], sort: Sequence[Column | str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    def sums(value: Column, partition: Sequence[str], sort: Sequence[Column | str]) -> tuple[Column, Column]:
+        group = Window.partitionBy(*partition)
+        earlier = group.orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0)), F.sum(value).over(group)
 
     rows, count = materialize(rows)
     if count <= one_task_rows:
-        return rows.withColumn(name, total_before(weight, by, order))
-
-    # Range bounds are sampled, so the ranges are stored before two branches rely on them.
-    ranges = -(-count // one_task_rows)
-    ranged, _ = materialize(rows.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
-    part = [*by, "_range"]
-    totals = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
-    starts = totals.select(*part, total_before(F.col("_total"), by, ["_range"]).alias("_start"))
-    within_range = ranged.withColumn(name, total_before(weight, part, order))
-    return within_range.join(starts, part).withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
+        before, in_all = sums(weight, by, order)
+        return rows.withColumns({"weight_before": before, "weight_in_all": in_all})
+
+    # Range bounds are sampled, so the ranges are stored before two branches rely on them. As a struct, a
+    # group with a null in it joins like any other.
+    ranged = rows.repartitionByRange(math.ceil(count / one_task_rows), *by, *order)
+    ranged, _ = materialize(ranged.withColumn("_part", F.struct(*by, F.spark_partition_id().alias("_range"))))
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    start, in_all = sums(F.col("_total"), [f"_part.{name}" for name in by], ["_part._range"])
+    starts = totals.select("_part", start.alias("_start"), in_all.alias("weight_in_all"))
+    within_part = ranged.withColumn("weight_before", sums(weight, ["_part"], order)[0])
+    joined = within_part.join(starts, "_part").withColumn("weight_before", F.col("weight_before") + F.col("_start"))
+    return joined.drop("_part", "_start")

@@ -126,7 +126,9 @@ def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinit
         ("gold", "label_store"): mart.labels(definition),
     }
     whole = {
-        (layer, name): mart.features(layer, name) for layer in ("bronze", "silver") for name in mart.feature_names(layer)
+        (layer, name): mart.features(layer, name)
+        for layer in ("bronze", "silver")
+        for name in mart.feature_names(layer)
     }
     whole["gold", "feature_store"] = mart.feature_store
 

@@ -43,7 +43,7 @@ def land_features(mart: Datamart, tables: dict[str, DataFrame]) -> dict[str, int
 
 
 def land_deliveries(mart: Datamart, sources: DataFrame) -> int:
-    """Store the records of delivered files under their table names, in one pass however many tables there are.
+    """Replace the delivered tables with the records of their files, in one pass however many tables there are.
 
     ``sources`` are rows of :func:`creditmart.operators.deliveries.source_files`. Files of one table may
     differ in their columns, so a record is a map from header name to value.
@@ -54,7 +54,7 @@ def land_deliveries(mart: Datamart, sources: DataFrame) -> int:
     values = F.transform(F.transform("at", lambda position: F.get("fields", position)), field_value)
     table = mart.delivered_records
     landed = records.withColumn("record", F.map_from_arrays("names", values)).select(*table.types)
-    return table.replace(landed, partition_by=["table_name"])
+    return table.replace_present(landed, "table_name")
 
 
 def delivered_table(mart: Datamart, name: str, columns: Sequence[str]) -> DataFrame:

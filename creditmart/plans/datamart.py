@@ -9,7 +9,7 @@ from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.encoding import VOCABULARY_TYPES, Encoder
 from creditmart.scratch import scratch_folder
-from creditmart.sources.tables import KeyedTable, MonthlyTable, Table
+from creditmart.sources.tables import Dataset, GrowingTable, KeyedTable, MonthlyTable, PartitionedTable, Table
 
 # The ways of filling the silver loans, by the folder under "control" in which each keeps its progress.
 LOAN_FEEDS = ("ledger", "label_stream", "loan_file_stream")
@@ -51,6 +51,10 @@ class Datamart:
         """The table at a path below the root."""
         return Table(self.spark, self.path(*parts))
 
+    def growing_table(self, *parts: str, types: dict[str, str] | None = None) -> GrowingTable:
+        """The table at a path below the root, for a job that only adds to it."""
+        return GrowingTable(self.spark, self.path(*parts), types)
+
     def keyed_table(self, layer: str, name: str, types: dict[str, str], key: str) -> KeyedTable:
         """A table of a layer that is merged into by key."""
         return KeyedTable(self.spark, self.path(layer, name), types, key, self.key_buckets)
@@ -78,9 +82,9 @@ class Datamart:
         return MonthlyTable(self.spark, self.path("bronze", "loan_daily"), schemas.BRONZE_LOAN_TYPES, "snapshot_month")
 
     @property
-    def delivered_records(self) -> Table:
+    def delivered_records(self) -> PartitionedTable:
         """The records of delivered files, in one folder for each table name."""
-        return Table(self.spark, self.path("bronze", "deliveries"), DELIVERED_RECORD_TYPES)
+        return PartitionedTable(self.spark, self.path("bronze", "deliveries"), DELIVERED_RECORD_TYPES)
 
     @property
     def silver_loans(self) -> MonthlyTable:
@@ -92,9 +96,9 @@ class Datamart:
         return MonthlyTable(self.spark, self.path("silver", "loan_daily"), schemas.SILVER_LOAN_TYPES | extra_types)
 
     @property
-    def label_store(self) -> Table:
+    def label_store(self) -> Dataset:
         """The labels of all definitions and months, for reading. They are written through :meth:`labels`."""
-        return Table(self.spark, self.path("gold", "label_store"), schemas.LABEL_TYPES)
+        return Dataset(self.spark, self.path("gold", "label_store"), schemas.LABEL_TYPES)
 
     def labels(self, definition: LabelDefinition) -> MonthlyTable:
         """The part of the label store that holds one definition."""

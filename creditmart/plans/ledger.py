@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.plans.datamart import Datamart
-from creditmart.sources.tables import Table
 
 _ENTRY_TYPES = {"month": "date", "label_def": "string", "finished": "boolean", "noted_at": "timestamp"}
 
@@ -20,7 +19,7 @@ class Ledger:
     """An append-only table of starts and finishes, in which a month's latest entry counts."""
 
     def __init__(self, mart: Datamart, definition: LabelDefinition) -> None:
-        self._table = Table(mart.spark, mart.path("control", "ledger"), _ENTRY_TYPES)
+        self._table = mart.growing_table("control", "ledger", types=_ENTRY_TYPES)
         self._definition = definition
 
     def finished_months(self) -> set[date]:

@@ -86,14 +86,22 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "heavy-customers": lambda stored: estimates.heavy_customers(stored.loans),
     "duplicate-loans": lambda stored: quality.duplicate_keys(stored.loans, "loan_id", "snapshot_date"),
     "default-rate-by-month": lambda stored: labels.default_rate_by_month(stored.labels, stored.months),
-    "default-rate-by-category": lambda stored: labels.default_rate_by_category(stored.labelled, stored.mart.vocabulary.read()),
+    "default-rate-by-category": lambda stored: labels.default_rate_by_category(
+        stored.labelled, stored.mart.vocabulary.read()
+    ),
     "default-rate-by-income": lambda stored: labels.default_rate_by_income_decile(stored.labelled),
     "feature-correlation": lambda stored: labels.feature_correlation(stored.labelled),
-    "feature-timing": lambda stored: labels.feature_timing(stored.loans, stored.financials, stored.clicks, stored.definition.mob),
+    "feature-timing": lambda stored: labels.feature_timing(
+        stored.loans, stored.financials, stored.clicks, stored.definition.mob
+    ),
     "feature-profile": lambda stored: features.profile(stored.mart.feature_store.read()),
-    "source-coverage": lambda stored: features.source_coverage(stored.financials, stored.attributes, stored.clicks, stored.labels),
+    "source-coverage": lambda stored: features.source_coverage(
+        stored.financials, stored.attributes, stored.clicks, stored.labels
+    ),
     "financial-quantiles": lambda stored: estimates.quantiles(stored.financials),
-    "financial-stability": lambda stored: features.stability(stored.financials, stored.months[-1].year - 1, stored.months[-1].year),
+    "financial-stability": lambda stored: features.stability(
+        stored.financials, stored.months[-1].year - 1, stored.months[-1].year
+    ),
     "financial-repairs": lambda stored: quality.repair_audit(stored.mart.features("bronze", schemas.FINANCIALS).read()),
     "click-sums": lambda stored: sum_measures(stored.clicks),
     "click-trailing-sums": lambda stored: trailing_sums(stored.clicks),

@@ -50,7 +50,8 @@ def unlabelled_loans(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_source_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Customers counted by which cleaned tables and labels they have."""
-    tables = (inputs.cleaned(spark, source, name) for name in (schemas.FINANCIALS, schemas.ATTRIBUTES, schemas.CLICKSTREAM))
+    names = (schemas.FINANCIALS, schemas.ATTRIBUTES, schemas.CLICKSTREAM)
+    tables = (inputs.cleaned(spark, source, name) for name in names)
     return features.source_coverage(*tables, inputs.labels(spark, source))
 
 
@@ -84,6 +85,5 @@ def approx_financial_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customer ids that hold a hundredth or more of the raw loan or clickstream rows."""
-    return quality.per_table(
-        {name: estimates.heavy_customers(inputs.raw(spark, source, name)) for name in (schemas.LOANS, schemas.CLICKSTREAM)}
-    )
+    names = (schemas.LOANS, schemas.CLICKSTREAM)
+    return quality.per_table({name: estimates.heavy_customers(inputs.raw(spark, source, name)) for name in names})

@@ -41,7 +41,8 @@ CAST_FAILURE_AUDIT = union(
 DUPLICATE_KEY_AUDIT = union(
     f"""SELECT '{table}' AS table_name, {key} AS key_id, {snapshot} AS snapshot, count(*) AS row_count,
           count(DISTINCT whole_row) AS version_count
-        FROM ({rows}) AS whole_row WHERE {key} IS NOT NULL AND {snapshot} IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+        FROM ({rows}) AS whole_row WHERE {key} IS NOT NULL AND {snapshot} IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1"""
     for table, rows, key, snapshot in (
         ("silver_loans", sql.SILVER_LOANS, "loan_id", "CAST(snapshot_date AS VARCHAR)"),
         ("silver_clickstream", sql.SILVER_CLICKSTREAM, "customer_id", "CAST(snapshot_date AS VARCHAR)"),
@@ -82,7 +83,8 @@ FEATURE_TIMING_AUDIT = select(
          count(*) FILTER (financial_date > loan_start_date) AS financials_after_start,
          count(*) FILTER (click_date > snapshot_date) AS click_after_label,
          count(*) FILTER (financial_date > snapshot_date) AS financials_after_label
-       FROM labelled LEFT JOIN clicks USING (customer_id) LEFT JOIN financials USING (customer_id) GROUP BY snapshot_date""",
+       FROM labelled LEFT JOIN clicks USING (customer_id) LEFT JOIN financials USING (customer_id)
+       GROUP BY snapshot_date""",
     labelled=f"SELECT * FROM ({sql.SILVER_LOANS}) WHERE mob = 6",
     clicks=f"SELECT customer_id, snapshot_date AS click_date FROM ({sql.latest_clicks()})",
     financials=f"SELECT customer_id, max(snapshot_date) AS financial_date FROM ({sql.SILVER_FINANCIALS}) GROUP BY ALL",
@@ -93,10 +95,11 @@ FINANCIALS_STABILITY = select(
          CASE WHEN base_count > 0 AND current_count > 0
               THEN sum((current_share - base_share) * ln(current_share / base_share)) END AS stability_index
        FROM shares GROUP BY column_name, base_count, current_count""",
-    observed=f"""SELECT * FROM ({sql.stacked(sql.SILVER_FINANCIALS, schemas.NUMERIC_FINANCIALS, "year(snapshot_date) AS yr")})
-                 WHERE value IS NOT NULL AND yr IN (2023, 2024)""",
+    stacked=sql.stacked(sql.SILVER_FINANCIALS, schemas.NUMERIC_FINANCIALS, "year(snapshot_date) AS yr"),
+    observed="SELECT * FROM stacked WHERE value IS NOT NULL AND yr IN (2023, 2024)",
     cuts="""SELECT column_name, list_transform(range(1, 10), lambda j: sorted[(j * len(sorted) + 9) // 10]) AS cuts
-            FROM (SELECT column_name, list(value ORDER BY value) AS sorted FROM observed WHERE yr = 2023 GROUP BY ALL)""",
+            FROM (SELECT column_name, list(value ORDER BY value) AS sorted
+                  FROM observed WHERE yr = 2023 GROUP BY column_name)""",
     binned="""SELECT column_name, yr, coalesce(len(list_filter(cuts, lambda cut: cut < value)), 0) AS bin
               FROM observed LEFT JOIN cuts USING (column_name)""",
     counts=f"""SELECT column_name, bin, count(*) FILTER (yr = 2023) AS base, count(*) FILTER (yr = 2024) AS now
@@ -111,7 +114,8 @@ FINANCIALS_STABILITY = select(
 VOCABULARY_DRIFT = select(
     """SELECT column_name, value, fitted.code AS old_code, refitted.code AS new_code,
          coalesce(fitted.frequency, 0) AS old_frequency, refitted.frequency AS new_frequency,
-         CASE WHEN fitted.code IS NULL THEN 'new' WHEN fitted.code = refitted.code THEN 'same' ELSE 'moved' END AS status
+         CASE WHEN fitted.code IS NULL THEN 'new'
+              WHEN fitted.code = refitted.code THEN 'same' ELSE 'moved' END AS status
        FROM refitted LEFT JOIN fitted USING (column_name, value)""",
     fitted=sql.vocabulary(sql.SILVER_FINANCIALS, schemas.FINANCIAL_CATEGORIES),
     refitted=sql.vocabulary(union([sql.SILVER_FINANCIALS, sql.CLEANED_UPDATE]), schemas.FINANCIAL_CATEGORIES),

@@ -52,5 +52,6 @@ FEATURE_LABEL_CORRELATION = select(
           CASE WHEN count(DISTINCT value) > 1 AND count(DISTINCT label) > 1 THEN corr(value, label) END AS correlation,
           avg(value) FILTER (label = 1) AS mean_default, avg(value) FILTER (label = 0) AS mean_other
         FROM ({sql.column_list(schemas.NUMERIC_FEATURES)}) LEFT JOIN known USING (column_name) GROUP BY column_name""",
-    known=f"SELECT * FROM ({sql.stacked(LABELLED_FEATURES, schemas.NUMERIC_FEATURES, 'label')}) WHERE value IS NOT NULL",
+    stacked=sql.stacked(LABELLED_FEATURES, schemas.NUMERIC_FEATURES, "label"),
+    known="SELECT * FROM stacked WHERE value IS NOT NULL",
 )

@@ -62,7 +62,8 @@ CSV_HEADER_CHECK = select(
          len(records) AS record_count, coalesce(malformed_count, 0) AS malformed_count, len(missing) = 0 AS accepted
        FROM compared LEFT JOIN broken USING (file_path)""",
     expected=union(
-        f"""SELECT '{table}' AS table_name, [{each("'@'", names)}] AS wanted""" for table, names in schemas.SOURCE_COLUMNS.items()
+        f"""SELECT '{table}' AS table_name, [{each("'@'", names)}] AS wanted"""
+        for table, names in schemas.SOURCE_COLUMNS.items()
     ),
     compared=f"""SELECT *, list_filter(wanted, lambda name: NOT list_contains(names, name)) AS missing,
                    list_filter(names, lambda name: NOT list_contains(wanted, name)) AS extra

@@ -72,14 +72,16 @@ def store_silver_features(mart: Datamart, source: str, *names: str) -> Datamart:
 
 def store_financial_vocabulary(mart: Datamart, source: str) -> Datamart:
     """Fit and store the codes of the three financial categories."""
-    mart.vocabulary.replace(fit_vocabulary(cleaned(mart.spark, source, schemas.FINANCIALS), schemas.FINANCIAL_CATEGORIES))
+    financials = cleaned(mart.spark, source, schemas.FINANCIALS)
+    mart.vocabulary.replace(fit_vocabulary(financials, schemas.FINANCIAL_CATEGORIES))
     return mart
 
 
 def store_features(mart: Datamart, source: str, with_clicks: bool = True) -> Datamart:
     """Fill the feature store and the silver tables that it is built from."""
     clicks = [schemas.LATEST_CLICKS] if with_clicks else []
-    gold.build_feature_store(store_silver_features(mart, source, schemas.FINANCIALS, schemas.ATTRIBUTES, *clicks), with_clicks)
+    store_silver_features(mart, source, schemas.FINANCIALS, schemas.ATTRIBUTES, *clicks)
+    gold.build_feature_store(mart, with_clicks)
     return mart
 
 

@@ -60,7 +60,8 @@ def typed(table: str, types: dict[str, str]) -> str:
 
 
 def _saturated(number: str) -> str:
-    return f"CAST(CASE WHEN {number} > 2147483647 THEN 2147483647 WHEN {number} < -2147483648 THEN -2147483648 ELSE {number} END AS INTEGER)"
+    return f"""CAST(CASE WHEN {number} > 2147483647 THEN 2147483647
+                         WHEN {number} < -2147483648 THEN -2147483648 ELSE {number} END AS INTEGER)"""
 
 
 def _whole(number: str) -> str:
@@ -72,7 +73,7 @@ def standard_month(day: str, last: str = "2024-12-01") -> str:
     return f"day({day}) = 1 AND {day} BETWEEN DATE '2023-01-01' AND DATE '{last}'"
 
 
-MONTHS = "SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS snapshot_date"
+MONTHS = "SELECT CAST(DATE '2023-01-01' + to_months(step::INTEGER) AS DATE) AS snapshot_date FROM range(24) steps(step)"
 
 TYPED_LOANS = typed(text(schemas.LOANS), schemas.LOAN_TYPES)
 LOAN_NUMBERS = [name for name, kind in schemas.LOAN_TYPES.items() if kind in ("int", "float")]
@@ -91,7 +92,8 @@ def silver_loans(rows: str = text(schemas.LOANS), last: str = "2024-12-01", keep
                    FROM loans WHERE {standard_month("snapshot_date", last)}""",
         missed=f"SELECT *, {_saturated(ratio)} AS installments_missed FROM filled",
         dated="""SELECT *, CASE WHEN installments_missed > 0
-                   THEN CAST(snapshot_date - to_months(least(installments_missed, 20000)) AS DATE) END AS first_missed_date
+                   THEN CAST(snapshot_date - to_months(least(installments_missed, 20000)) AS DATE)
+                   END AS first_missed_date
                  FROM missed""",
     )
 
@@ -164,7 +166,8 @@ SILVER_FINANCIALS = silver_financials(schemas.FINANCIALS)
 CLEANED_UPDATE = silver_financials(schemas.FINANCIALS_UPDATE)
 
 SILVER_ATTRIBUTES = f"""
-    SELECT customer_id, {AGE} AS age, {category("occupation")} AS occupation, {as_date("snapshot_date")} AS snapshot_date
+    SELECT customer_id, {AGE} AS age, {category("occupation")} AS occupation,
+           {as_date("snapshot_date")} AS snapshot_date
     FROM ({text(schemas.ATTRIBUTES)}) WHERE {AGE} IS NOT NULL"""
 
 SILVER_CLICKSTREAM = typed(text(schemas.CLICKSTREAM), schemas.CLICKSTREAM_TYPES)
@@ -196,7 +199,7 @@ def column_list(names: Iterable[str]) -> str:
 def vocabulary(rows: str, names: Iterable[str]) -> str:
     """The codes of the named columns."""
     return f"""SELECT column_name, value,
-                 CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS code,
+                 (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INTEGER AS code,
                  count(*) AS frequency
                FROM ({stacked(rows, names, kind="VARCHAR")}) WHERE value IS NOT NULL GROUP BY column_name, value"""
 

@@ -80,8 +80,8 @@ _FAILURES = ", ".join(f"CASE WHEN {value} IS NULL THEN '{name}' END" for name, v
 FEATURE_ROW_QUARANTINE = select(
     """SELECT table_name, customer_id, snapshot_date, array_to_string(list_sort(failed), ',') AS failed_columns,
          CAST(len(failed) AS INTEGER) AS failure_count
-       FROM judged WHERE len(failed) > 0""",
-    judged=union(
+       FROM checked WHERE len(failed) > 0""",
+    checked=union(
         f"""SELECT '{table}' AS table_name, customer_id, snapshot_date,
               list_filter([{failures}], lambda name: name IS NOT NULL) AS failed
             FROM ({text(table)})"""

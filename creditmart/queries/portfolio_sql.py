@@ -21,7 +21,8 @@ LOAN_PANEL_GAPS = select(
          CAST(date_diff('month', previous_date, next_date) - 1 AS INTEGER) AS missing_months
        FROM steps WHERE missing_months > 0""",
     steps=f"""SELECT loan_id, snapshot_date AS previous_date,
-                lead(snapshot_date) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS next_date FROM ({LOAN_PANEL})""",
+                lead(snapshot_date) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS next_date
+              FROM ({LOAN_PANEL})""",
 )
 
 BALANCE_RECONCILIATION = select(
@@ -84,7 +85,8 @@ LOAN_LATEST_STATUS = f"""
 DELINQUENCY_EPISODES = select(
     """SELECT episodes.*, CASE WHEN panel.loan_id IS NOT NULL THEN 'cured'
                                WHEN end_date = DATE '2024-12-01' THEN 'open' ELSE 'unobserved' END AS outcome
-       FROM episodes LEFT JOIN panel ON panel.loan_id = episodes.loan_id AND snapshot_date = end_date + INTERVAL 1 MONTH""",
+       FROM episodes
+       LEFT JOIN panel ON panel.loan_id = episodes.loan_id AND snapshot_date = end_date + INTERVAL 1 MONTH""",
     panel=LOAN_PANEL,
     late="SELECT * FROM panel WHERE overdue_amt > 0",
     started=f"""SELECT later.*, max(later.snapshot_date) FILTER (earlier.loan_id IS NULL)
@@ -103,12 +105,13 @@ CUSTOMER_EXPOSURE = f"""
 
 TOP_OVERDUE_CUSTOMERS = select(
     """SELECT snapshot_date,
-         CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY arrears_cents DESC, customer_id) AS INTEGER) AS place,
+         (row_number() OVER (PARTITION BY snapshot_date ORDER BY arrears_cents DESC, customer_id))::INTEGER AS place,
          customer_id, arrears_cents, late_loans
        FROM totals QUALIFY place <= 20""",
     totals=f"""SELECT snapshot_date, customer_id, count(*) AS late_loans,
                  CAST(sum(CAST(round(overdue_amt::DOUBLE * 100) AS BIGINT)) AS BIGINT) AS arrears_cents
-               FROM ({LOAN_PANEL}) WHERE customer_id IS NOT NULL AND overdue_amt > 0 GROUP BY snapshot_date, customer_id""",
+               FROM ({LOAN_PANEL}) WHERE customer_id IS NOT NULL AND overdue_amt > 0
+               GROUP BY snapshot_date, customer_id""",
 )
 
 TIME_TO_DEFAULT = select(
@@ -116,7 +119,8 @@ TIME_TO_DEFAULT = select(
     lives=f"""SELECT min(mob) FILTER (dpd >= 30) IS NOT NULL AS defaulted,
                 coalesce(min(mob) FILTER (dpd >= 30), max(mob)) AS exit_mob
               FROM ({LOAN_PANEL}) GROUP BY loan_id HAVING min(loan_start_date) >= DATE '2023-01-01'""",
-    exits="""SELECT exit_mob AS mob, (SELECT count(*) FROM lives AS other WHERE other.exit_mob >= lives.exit_mob) AS at_risk,
+    exits="""SELECT exit_mob AS mob,
+               (SELECT count(*) FROM lives AS other WHERE other.exit_mob >= lives.exit_mob) AS at_risk,
                count(*) FILTER (defaulted) AS defaults, count(*) FILTER (NOT defaulted) AS censored
              FROM lives GROUP BY exit_mob""",
 )

@@ -153,7 +153,8 @@ def sanitize_optional_category(spark: SparkSession, source: str) -> DataFrame:
 
 def duration_to_days(spark: SparkSession, source: str) -> DataFrame:
     """Every credit history text beside its length in days."""
-    return _beside_text(inputs.raw(spark, source, schemas.FINANCIALS), "credit_history_age", repair.duration_days, "days")
+    financials = inputs.raw(spark, source, schemas.FINANCIALS)
+    return _beside_text(financials, "credit_history_age", repair.duration_days, "days")
 
 
 def clean_attributes(spark: SparkSession, source: str) -> DataFrame:

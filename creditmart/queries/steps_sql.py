@@ -25,13 +25,15 @@ CSV_SINK = _ATTRIBUTES
 SNAPSHOT_SINK = f"SELECT snapshot_date, count(*) AS row_count FROM ({sql.SILVER_LOANS}) GROUP BY snapshot_date"
 SNAPSHOT_UNION = sql.LABELS
 SNAPSHOT_FILTER = f"""
-    SELECT *, {sql.as_date("snapshot_date")} AS snapshot_month FROM ({_LOANS}) WHERE {sql.standard_month("snapshot_month")}"""
+    SELECT *, {sql.as_date("snapshot_date")} AS snapshot_month
+    FROM ({_LOANS}) WHERE {sql.standard_month("snapshot_month")}"""
 ENFORCE_SCHEMA = sql.TYPED_LOANS
 FILL_NUMERIC_NULLS = f"SELECT * REPLACE ({each('coalesce(@, 0) AS @', sql.LOAN_NUMBERS)}) FROM ({sql.TYPED_LOANS})"
 REQUIRE_NOT_NULL = f"""
     SELECT customer_id, credit_mix, payment_behaviour FROM ({_FINANCIALS})
     WHERE credit_mix IS NOT NULL AND payment_behaviour IS NOT NULL"""
-RANGE_FILTER = f"SELECT * FROM ({sql.typed(_ATTRIBUTES, {'customer_id': 'string', 'age': 'int'})}) WHERE age BETWEEN 0 AND 130"
+RANGE_FILTER = f"""
+    SELECT * FROM ({sql.typed(_ATTRIBUTES, {"customer_id": "string", "age": "int"})}) WHERE age BETWEEN 0 AND 130"""
 DROP_COLUMNS = f"SELECT * EXCLUDE (name, ssn) FROM ({_ATTRIBUTES})"
 PROJECT_REORDER = f"SELECT customer_id, snapshot_date, age, occupation FROM ({sql.SILVER_ATTRIBUTES})"
 MOB_FILTER = f"SELECT * FROM ({sql.SILVER_LOANS}) WHERE mob = 6"
@@ -62,7 +64,8 @@ PARSE_BOUNDED_COUNT = _usable(_FINANCIALS, schemas.COUNT_BOUNDS)
 PARSE_AMOUNT = _usable(_FINANCIALS, schemas.AMOUNT_COLUMNS)
 PARSE_AGE = _usable(_ATTRIBUTES, ["age"])
 SANITIZE_REQUIRED_CATEGORY = _usable(_FINANCIALS, schemas.REQUIRED_CATEGORIES)
-SANITIZE_OPTIONAL_CATEGORY = f"SELECT customer_id, occupation, {sql.category('occupation')} AS cleaned FROM ({_ATTRIBUTES})"
+SANITIZE_OPTIONAL_CATEGORY = f"""
+    SELECT customer_id, occupation, {sql.category("occupation")} AS cleaned FROM ({_ATTRIBUTES})"""
 DURATION_TO_DAYS = f"SELECT customer_id, credit_history_age, {sql.HISTORY_DAYS} AS days FROM ({_FINANCIALS})"
 
 CLEAN_ATTRIBUTES = sql.SILVER_ATTRIBUTES

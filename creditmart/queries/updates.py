@@ -73,5 +73,6 @@ def feature_store_refresh(spark: SparkSession, source: str) -> DataFrame:
 
 def redelivery_diff(spark: SparkSession, source: str) -> DataFrame:
     """What the redelivery would add, remove or change in the two months that it resends whole."""
-    stored, resent = (inputs.loans(spark, source, name, RESENT_MONTHS) for name in (schemas.LOANS, schemas.LOAN_REDELIVERY))
+    stored = inputs.loans(spark, source, schemas.LOANS, RESENT_MONTHS)
+    resent = inputs.loans(spark, source, schemas.LOAN_REDELIVERY, RESENT_MONTHS)
     return quality.redelivery_diff(stored, resent)

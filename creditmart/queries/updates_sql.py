@@ -31,9 +31,8 @@ FINANCIALS_UPSERT = select(
         "customer_id",
         ["snapshot_date", "origin = 'update'", *schemas.SILVER_FINANCIAL_COLUMNS],
     ),
-    profiles=union(
-        [f"SELECT *, 'original' AS origin FROM ({sql.SILVER_FINANCIALS})", f"SELECT *, 'update' FROM ({sql.CLEANED_UPDATE})"]
-    ),
+    profiles=f"""SELECT *, 'original' AS origin FROM ({sql.SILVER_FINANCIALS})
+                 UNION ALL SELECT *, 'update' FROM ({sql.CLEANED_UPDATE})""",
 )
 
 FEATURE_STORE_REFRESH = select(
@@ -50,7 +49,8 @@ REDELIVERY_DIFF = select(
     """SELECT loan_id, snapshot_date,
          CASE WHEN old_size IS NULL THEN 'added' WHEN new_size IS NULL THEN 'removed' ELSE 'changed' END AS change,
          old_dpd, new_dpd
-       FROM differing LEFT JOIN old_keys USING (loan_id, snapshot_date) LEFT JOIN new_keys USING (loan_id, snapshot_date)""",
+       FROM differing
+       LEFT JOIN old_keys USING (loan_id, snapshot_date) LEFT JOIN new_keys USING (loan_id, snapshot_date)""",
     old_rows=f"SELECT * FROM ({sql.SILVER_LOANS}) WHERE {_RESENT_WHOLE}",
     new_rows=f"SELECT * FROM ({_RESENT_LOANS}) WHERE {_RESENT_WHOLE}",
     differing="""SELECT DISTINCT loan_id, snapshot_date

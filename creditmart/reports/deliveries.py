@@ -76,7 +76,8 @@ def inferred_types(sources: DataFrame) -> DataFrame:
     records = sources.select("file_path", columns.alias("columns"), "records").withColumn(
         "record", F.explode_outer("records")
     )
-    cells = records.withColumn("fields", split_fields(F.col("record"))).select("file_path", "fields", F.inline("columns"))
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    cells = split.select("file_path", "fields", F.inline("columns"))
     values = cells.withColumn("field", F.get("fields", F.col("at"))).withColumn("value", field_value(F.col("field")))
     typed = values.select("file_path", "column_name", _narrowest_type(F.col("value")).alias("type"))
 

@@ -15,6 +15,8 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 2000
 # A frequent-items sketch of this size miscounts by less than 0.1 percent of the rows.
 _TRACKED_IDS = 10_000
+# The sketches of all tasks meet in one, so their number is kept from growing with the data.
+_MAX_SKETCHING_TASKS = 4096
 
 
 def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFrame:
@@ -25,6 +27,7 @@ def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFr
     customer = F.col("customer_id")
     monthly = (
         require_values(loans, "customer_id")
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy("snapshot_date")
         .agg(
             F.count("*").alias("loan_rows"),
@@ -58,7 +61,7 @@ def quantiles(
         )
         for name in columns
     )
-    per_column = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    per_column = rows.coalesce(_MAX_SKETCHING_TASKS).agg(F.array(*sketches).alias("all")).select(F.inline("all"))
     spread = per_column.select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
     return spread.select("column_name", "percentile", "value_count", F.get("values", F.col("position")).alias("value"))
 
@@ -72,6 +75,7 @@ def heavy_customers(raw: DataFrame, share: float = 0.01) -> DataFrame:
     cut = 0.75 * share
     tracked = max(_TRACKED_IDS, round(100 / share))
     top = F.call_function("approx_top_k", F.col("customer_id"), F.lit(int(1 / cut) + 1), F.lit(tracked))
-    sketch = require_values(raw, "customer_id").agg(top.alias("top"), F.count("*").alias("total_rows"))
+    known = require_values(raw, "customer_id").coalesce(_MAX_SKETCHING_TASKS)
+    sketch = known.agg(top.alias("top"), F.count("*").alias("total_rows"))
     listed = sketch.select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
     return listed.where(F.col("estimated_rows") >= cut * F.col("total_rows"))

@@ -18,7 +18,12 @@ _SMOOTHING = 0.5
 
 def source_coverage(financials: DataFrame, attributes: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
     """Customers and their labels, counted by which of the four tables know them."""
-    tables = {"has_financials": financials, "has_attributes": attributes, "has_clickstream": clicks, "has_label": labels}
+    tables = {
+        "has_financials": financials,
+        "has_attributes": attributes,
+        "has_clickstream": clicks,
+        "has_label": labels,
+    }
     tagged = (rows.select("customer_id", F.lit(number).alias("table")) for number, rows in enumerate(tables.values()))
     ids = require_values(reduce(DataFrame.union, tagged), "customer_id")
     per_customer = ids.groupBy("customer_id").agg(

@@ -98,7 +98,8 @@ def feature_timing(loans: DataFrame, financials: DataFrame, clicks: DataFrame, m
         for name, moment in (("start", "loan_start_date"), ("label", "snapshot_date"))
         for side in ("click", "financials")
     ]
-    return labels.join(latest, "customer_id", "left").groupBy("snapshot_date").agg(F.sum("count").alias("labels"), *late)
+    dated = labels.join(latest, "customer_id", "left")
+    return dated.groupBy("snapshot_date").agg(F.sum("count").alias("labels"), *late)
 
 
 def default_rate_by_category(labelled: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -100,9 +100,8 @@ def delinquency_buckets(loans: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", dpd_bucket(F.col("dpd")).alias("bucket"))
         .agg(F.count("*").alias("loans"), *(F.sum(name).alias(name) for name in amounts))
     )
-    return totals.withColumns(
-        {"balance_share": share_within("balance", "snapshot_date"), "collection_rate": F.try_divide("paid_amt", "due_amt")}
-    )
+    shares = totals.withColumn("balance_share", share_within("balance", "snapshot_date"))
+    return shares.withColumn("collection_rate", F.try_divide("paid_amt", "due_amt"))
 
 
 def _moves(loans: DataFrame) -> DataFrame:

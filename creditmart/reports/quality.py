@@ -23,7 +23,8 @@ _SIGN_BEFORE_DIGITS = r"^[^0-9-]*+-"
 
 def per_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports of the same shape as one, each row led by its ``table_name``."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()))
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return reduce(DataFrame.union, named)
 
 
 def row_counts(tables: Mapping[tuple[str, ...], DataFrame], names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -66,18 +67,18 @@ def repair_audit(raw_financials: DataFrame) -> DataFrame:
         value = rule.repair(F.col(name))
         return rule.accept(value) if rule.accept else value.isNotNull()
 
-    judged = raw_financials.select(*(F.struct(F.col(n).alias("text"), usable(n).alias("usable")).alias(n) for n in names))
+    pairs = (F.struct(F.col(name).alias("text"), usable(name).alias("usable")).alias(name) for name in names)
     text, keeps_sign = F.col("value.text"), F.col("column_name").isin(*schemas.INCOME_COLUMNS)
-    verdict = (
+    outcome = (
         F.when(text.isNull(), "missing")
         .when(~F.col("value.usable").eqNullSafe(True), "unusable")
         .when(~keeps_sign & text.rlike(_SIGN_BEFORE_DIGITS), "sign_lost")
         .when(~text.rlike(_PLAIN_NUMBER), "repaired")
         .otherwise("clean")
     )
-    classified = stack(judged, names).select("column_name", verdict.alias("verdict"))
+    classified = stack(raw_financials.select(*pairs), names).select("column_name", outcome.alias("outcome"))
     measured = classified.groupBy("column_name").agg(
-        *(F.count_if(F.col("verdict") == name).alias(name) for name in REPAIR_CLASSES)
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in REPAIR_CLASSES)
     )
     return for_each_column(measured, names, REPAIR_CLASSES)
 

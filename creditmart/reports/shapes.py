@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.operators.ranking import with_total_before
+from creditmart.operators.ranking import with_running_total
 from creditmart.session import local_table
 
 
@@ -36,7 +36,6 @@ def with_tenth(counts: DataFrame, by: Sequence[str], value: str, weight: str) ->
     ``counts`` has one row per group and different value. The result is exact without sorting a group
     in one task, and null for a group without weight.
     """
-    ranked = with_total_before(counts, by, [F.asc(value)], F.col(weight), "_below")
-    totals = ranked.groupBy(*by).agg(F.sum(weight).alias("_total"))
-    tenth = F.when(F.col("_total") > 0, F.least(F.expr("10 * _below div _total"), F.lit(9))).cast("int")
-    return ranked.join(totals, list(by)).withColumn("tenth", tenth).drop("_below", "_total")
+    ranked = with_running_total(counts, by, [F.asc(value)], F.col(weight))
+    tenth = F.when(F.col("weight_in_all") > 0, F.least(F.expr("10 * weight_before div weight_in_all"), F.lit(9)))
+    return ranked.withColumn("tenth", tenth.cast("int")).drop("weight_before", "weight_in_all")

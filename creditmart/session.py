@@ -1,7 +1,8 @@
 """What the jobs need from a Spark session: settings, concurrent actions and small constant tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -40,6 +41,15 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [job.result() for job in running]
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the several actions of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a table that is part of the plan, so Spark knows its size and starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

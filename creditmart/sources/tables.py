@@ -1,7 +1,7 @@
-"""Stored Parquet tables: replaced whole, month by month, or merged by key.
+"""Stored Parquet tables: written whole, added to, replaced month by month, or merged by key.
 
-Every change is one Spark write. Writes by month and by key are staged by Spark and swapped in when the
-job commits, so a job that fails, or loses executors, leaves the stored rows as they were.
+Every change is one Spark write. Any that keeps some of the stored rows is staged by Spark and swapped in when
+the job commits, so a job that fails, or loses executors, leaves the table as it was.
 """
 
 import logging
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from creditmart import filesystem
 from creditmart.schemas import ddl
-from creditmart.scratch import materialize
-from creditmart.session import local_table
+from creditmart.session import local_table, persisted
 
 log = logging.getLogger(__name__)
 
@@ -30,42 +29,80 @@ def _read_parquet(spark: SparkSession, path: str, types: Mapping[str, str] | Non
     return spark.read.parquet(path) if types is None else spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
+def _write_counting(rows: DataFrame, path: str, write: Callable[[DataFrame], None]) -> int:
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    count = written.get["rows"]
+    log.info("stored %d rows in %s", count, path)
+    return count
+
+
 @dataclass(frozen=True)
-class Table:
-    """A table that is written whole. With ``types`` it can also be read while it has no files."""
+class Dataset:
+    """A folder of Parquet files. With declared ``types`` it can be read even while it holds none."""
 
     spark: SparkSession
     path: str
     types: Mapping[str, str] | None = None
 
     def exists(self) -> bool:
-        """Whether the table was ever written."""
+        """Whether anything was ever written."""
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows."""
         return _read_parquet(self.spark, self.path, self.types)
 
-    def replace(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> int:
-        """Write ``rows`` in place of earlier output, and count them on the way."""
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path)
-        log.info("stored %d rows in %s", written.get["rows"], self.path)
-        return written.get["rows"]
+
+class Table(Dataset):
+    """A table that is written whole.
+
+    Its files lie in the subfolder ``version=current``. Being a partition, that folder can be swapped by a
+    job that is still reading it.
+    """
+
+    @property
+    def _files(self) -> str:
+        return f"{self.path}/version=current"
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return _read_parquet(self.spark, self._files, self.types)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Write rows that come from elsewhere in place of earlier output; returns their number."""
+        return _write_counting(rows, self.path, lambda counted: counted.write.mode("overwrite").parquet(self._files))
 
     def rewrite(self, rows: DataFrame) -> int:
-        """:meth:`replace` for rows that are derived from this very table; they are saved elsewhere first."""
-        return self.replace(materialize(rows)[0])
+        """As :meth:`replace`, for rows derived from this very table. It stays whole until they are all written."""
+        current = rows.withColumn("version", F.lit("current"))
+        count = _write_counting(current, self.path, lambda rows: _overwrite_partitions(rows, self.path, "version"))
+        return count or self.replace(local_table(self.spark, [], rows.schema))
+
+
+class GrowingTable(Dataset):
+    """A table that rows are only ever added to."""
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the stored ones."""
+        """Add rows."""
         rows.write.mode("append").parquet(self.path)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. A replay of the batch replaces its rows instead of doubling them."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the others."""
+        return _read_parquet(self.spark, f"{self.path}/batch_id={batch_id}", self.types)
+
+
+class PartitionedTable(Dataset):
+    """A table with one folder for each value of a column."""
+
+    def replace_present(self, rows: DataFrame, column: str) -> int:
+        """Replace the folders of those values that ``rows`` has; returns the number of rows."""
+        return _write_counting(rows, self.path, lambda counted: _overwrite_partitions(counted, self.path, column))
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -99,6 +136,7 @@ class MonthlyTable:
         """
         months = sorted(set(months))
         if not months:
+            filesystem.make_folder(self.spark, self.path)
             return {}
         rows = rows.select(*self.types).where(self._in(months))
         stored_before = set(self.months())
@@ -125,8 +163,7 @@ class MonthlyTable:
     def _store_empty(self, month: date, stored_before: set[date]) -> None:
         folder = f"{self.path}/{self.month_column}={month}"
         if month in stored_before:
-            no_rows = local_table(self.spark, [], ddl(self.types)).drop(self.month_column)
-            no_rows.write.mode("overwrite").parquet(folder)
+            local_table(self.spark, [], ddl(self.types)).drop(self.month_column).write.mode("overwrite").parquet(folder)
         else:
             filesystem.make_folder(self.spark, folder)
 
@@ -164,14 +201,9 @@ class KeyedTable:
         filesystem.make_folder(self.spark, self.path)
 
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        incoming = incoming.select(*self.types).persist()
-        try:
-            touched = incoming.agg(F.collect_set(bucket)).first()[0]
-            if not touched:
-                return
-            stored = _read_parquet(self.spark, self.path, {**self.types, column: "int"})
-            both = stored.where(F.col(column).isin(touched)).drop(column).unionByName(incoming)
-            merged = combine(both).withColumn(column, bucket).hint("rebalance", column)
-            _overwrite_partitions(merged, self.path, column)
-        finally:
-            incoming.unpersist()
+        with persisted(incoming.select(*self.types)) as arrived:
+            if touched := arrived.agg(F.collect_set(bucket)).first()[0]:
+                stored = _read_parquet(self.spark, self.path, {**self.types, column: "int"})
+                both = stored.where(F.col(column).isin(touched)).drop(column).unionByName(arrived)
+                merged = combine(both).withColumn(column, bucket).hint("rebalance", column)
+                _overwrite_partitions(merged, self.path, column)

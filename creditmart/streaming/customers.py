@@ -7,7 +7,8 @@ from creditmart.operators.cleaning import FINANCIAL_RULES, clean_clickstream, cl
 from creditmart.operators.ranking import latest_row
 from creditmart.plans.datamart import Datamart
 from creditmart.schemas import CLICKSTREAM_TYPES, FINANCIAL_CATEGORIES
-from creditmart.sources.tables import KeyedTable
+from creditmart.session import persisted
+from creditmart.sources.tables import GrowingTable, KeyedTable
 from creditmart.streaming.inbox import start
 
 
@@ -22,25 +23,31 @@ def stream_latest_clicks(mart: Datamart, raw: DataFrame, every: str | None = Non
     The stored row competes with the arriving ones by the rule of the batch job, so an older row that
     comes late replaces nothing and a replayed batch changes nothing.
     """
-    table = latest_clicks(mart)
-    return start(mart, "latest_clicks_stream", clean_clickstream(raw), lambda batch, _: table.upsert(batch, latest_row), every)
+
+    def store(clicks: DataFrame, batch_id: int) -> None:
+        latest_clicks(mart).upsert(clicks, latest_row)
+
+    return start(mart, "latest_clicks_stream", clean_clickstream(raw), store, every)
 
 
 def encoded_financials(mart: Datamart) -> DataFrame:
     """The rows that :func:`stream_financials` has stored."""
-    return mart.table("gold", "encoded_financials").read().drop("batch_id")
+    return mart.growing_table("gold", "encoded_financials").read().drop("batch_id")
 
 
-def stream_financials(mart: Datamart, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Clean arriving financial profiles and encode them with the datamart's stored vocabulary.
+def rejected_financials(mart: Datamart) -> GrowingTable:
+    """The rows that :func:`stream_financials` has set aside, with the columns that failed."""
+    return mart.growing_table("quarantine", "arriving_financials")
 
-    Rows that cleaning drops go to the quarantine "arriving_financials", with the columns that failed.
-    """
+
+def stream_financials(mart: Datamart, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Clean arriving financial profiles and encode them with the datamart's stored vocabulary."""
     encoder = mart.encoder()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        encoded = encoder.encode(clean_financials(batch), FINANCIAL_CATEGORIES)
-        mart.table("gold", "encoded_financials").put_batch(encoded, batch_id)
-        mart.quarantine("arriving_financials").put_batch(rejected_rows(batch, FINANCIAL_RULES), batch_id)
+        with persisted(batch):
+            encoded = encoder.encode(clean_financials(batch), FINANCIAL_CATEGORIES)
+            mart.growing_table("gold", "encoded_financials").put_batch(encoded, batch_id)
+            rejected_financials(mart).put_batch(rejected_rows(batch, FINANCIAL_RULES), batch_id)
 
     return start(mart, "financials_stream", raw, store, every)

@@ -25,7 +25,8 @@ def read_inbox(
     Parquet is bound by name. A CSV file whose header is not the declared one stops the stream rather
     than being bound by position.
     """
-    reader = spark.readStream.schema(ddl(dict.fromkeys(columns, "string"))).option("maxFilesPerTrigger", files_per_batch)
+    schema = ddl(dict.fromkeys(columns, "string"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false")
     return as_text(reader.format(file_format).load(folder))
@@ -39,19 +40,11 @@ def start(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` to ``store``, which may write it to several tables; it is computed once.
+    """Pass each batch of ``rows`` and its number to ``store``.
 
     With ``every``, such as "10 minutes", the stream runs until it is stopped. Without, it works off
     what has arrived and ends. The checkpoint ``name`` says where a restart goes on.
     """
-
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", mart.path("control", name))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(store_cached).start()
+    return timed.foreachBatch(store).start()

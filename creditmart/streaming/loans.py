@@ -14,7 +14,8 @@ from creditmart.operators.loans import at_months, from_month, label_loans, refin
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.portfolio import arrears
 from creditmart.schemas import LOAN_TYPES, LOANS, SILVER_LOAN_TYPES
-from creditmart.sources.tables import KeyedTable, MonthlyTable, grouped_by_month
+from creditmart.session import persisted
+from creditmart.sources.tables import GrowingTable, KeyedTable, MonthlyTable, grouped_by_month
 from creditmart.streaming.inbox import start
 
 _TOTAL_TYPES = {"loan_rows": "bigint", "default_rows": "bigint", "balance": "double", "arrears": "double"}
@@ -31,8 +32,9 @@ def stream_labels(
     """Add arriving loan rows of any month from ``first_month`` on to the silver loans and the label store."""
 
     def store(loans: DataFrame, batch_id: int) -> None:
-        mart.silver_loans.put_batch(grouped_by_month(loans), batch_id)
-        mart.labels(definition).put_batch(grouped_by_month(label_loans(loans, definition)), batch_id)
+        with persisted(loans):
+            mart.silver_loans.put_batch(grouped_by_month(loans), batch_id)
+            mart.labels(definition).put_batch(grouped_by_month(label_loans(loans, definition)), batch_id)
 
     mart.require_sole_loan_feed("label_stream")
     return start(mart, "label_stream", refine_loans(from_month(raw, first_month)), store, every)
@@ -43,26 +45,36 @@ def landed_loans(mart: Datamart) -> MonthlyTable:
     return mart.silver_loans_with(file_path="string")
 
 
+def refused_loan_files(mart: Datamart) -> GrowingTable:
+    """The files and records that :func:`stream_loan_files` has set aside. A whole file has no ``record_no``."""
+    return mart.growing_table("quarantine", "loan_files")
+
+
 def stream_loan_files(
     mart: Datamart, files: DataFrame, months: Sequence[date], every: str | None = None
 ) -> StreamingQuery:
     """Load delivered loan files, given as rows of ``file_path`` and ``file_text``, into silver.
 
-    A file that lacks a column is refused whole, and a record with too few or too many fields is set
-    aside. Both go to the quarantine "loan_files", where a refused file has no ``record_no``.
+    A file that lacks a column is refused whole, and a record with too few or too many fields is set aside.
     """
     missing = deliveries.missing_columns(F.col("header"), F.lit(list(LOAN_TYPES)))
     sources = deliveries.source_files(files, [LOANS]).withColumn("missing_columns", missing)
     complete = F.size("missing_columns") == 0
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def loadable(batch: DataFrame) -> DataFrame:
         records = deliveries.bind_records(batch.where(complete), list(LOAN_TYPES)).where(~F.col("malformed"))
-        landed_loans(mart).put_batch(refine_loans(grouped_by_month(at_months(records, months), "snapshot_month")), batch_id)
+        return refine_loans(grouped_by_month(at_months(records, months), "snapshot_month"))
 
-        refused = batch.where(~complete).select("file_path", F.lit("missing_columns").alias("reason"), "missing_columns")
+    def set_aside(batch: DataFrame) -> DataFrame:
+        refused = batch.where(~complete).select("file_path", "missing_columns", F.lit("header").alias("reason"))
         malformed = deliveries.split_records(batch.where(complete), "file_path").where("malformed")
-        set_aside = malformed.select("file_path", F.lit("field_count").alias("reason"), "record_no", "record")
-        mart.quarantine("loan_files").put_batch(refused.unionByName(set_aside, allowMissingColumns=True), batch_id)
+        records = malformed.select("file_path", "record_no", "record", F.lit("field_count").alias("reason"))
+        return refused.unionByName(records, allowMissingColumns=True)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch):
+            landed_loans(mart).put_batch(loadable(batch), batch_id)
+            refused_loan_files(mart).put_batch(set_aside(batch), batch_id)
 
     mart.require_sole_loan_feed("loan_file_stream")
     return start(mart, "loan_file_stream", sources, store, every)
@@ -85,7 +97,9 @@ def stream_monthly_totals(
     # of a batch share one timestamp, so a row is new exactly if it was first and last seen at the same time.
     arrivals = refine_loans(at_months(raw, months)).withColumn("arrived", F.current_timestamp())
     seen = arrivals.groupBy(*SILVER_LOAN_TYPES).agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
-    increments = mart.table("control", "monthly_increments")
+    # Each batch adds its new rows to the totals that the batch before it left, so a replay starts from the same.
+    types = {"snapshot_date": "date", **_TOTAL_TYPES, "changed_in": "bigint"}
+    running = mart.growing_table("control", "running_totals", types=types)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("snapshot_date").agg(
@@ -93,12 +107,15 @@ def stream_monthly_totals(
             F.count_if(F.col("dpd") >= threshold).alias("default_rows"),
             F.sum("balance").alias("balance"),
             arrears(),
+            F.lit(batch_id).cast("bigint").alias("changed_in"),
         )
-        increments.put_batch(added, batch_id)
-        stored = increments.read()
-        affected = stored.where(F.col("batch_id") == batch_id).agg(F.collect_set("snapshot_date")).first()[0]
-        totals = stored.groupBy("snapshot_date").agg(*(F.sum(name).alias(name) for name in _TOTAL_TYPES))
-        monthly_totals(mart).replace(totals, affected)
+        parts = running.read_batch(batch_id - 1).unionByName(added) if batch_id else added
+        sums = (F.sum(name).alias(name) for name in _TOTAL_TYPES)
+        totals = parts.groupBy("snapshot_date").agg(*sums, F.max("changed_in").alias("changed_in"))
+        running.put_batch(totals, batch_id)
+
+        changed = running.read_batch(batch_id).where(F.col("changed_in") == batch_id)
+        monthly_totals(mart).replace(changed, changed.agg(F.collect_set("snapshot_date")).first()[0])
 
     new_rows = seen.where("is_new").select("snapshot_date", "dpd", "balance", "overdue_amt")
     return start(mart, "monthly_totals_stream", new_rows, store, every, output_mode="update")
@@ -138,4 +155,7 @@ def stream_watch_list(
             F.sort_array(F.collect_set("day")).alias("default_dates"), F.max("worst_dpd").alias("worst_dpd")
         )
 
-    return start(mart, "watch_list_stream", defaults, lambda batch, _: _watched(mart).upsert(batch, one_per_loan), every)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _watched(mart).upsert(batch, one_per_loan)
+
+    return start(mart, "watch_list_stream", defaults, store, every)

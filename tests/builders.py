@@ -57,7 +57,8 @@ def financial(**changes: str | None) -> dict:
 
 def click(**changes: str | None) -> dict:
     """A raw clickstream row whose measures are all 1."""
-    return dict.fromkeys(schemas.CLICKSTREAM_TYPES, "1") | {"customer_id": "C1", "snapshot_date": "2023-01-01"} | changes
+    keys = {"customer_id": "C1", "snapshot_date": "2023-01-01"}
+    return dict.fromkeys(schemas.CLICKSTREAM_TYPES, "1") | keys | changes
 
 
 def text_frame(spark: SparkSession, rows: Sequence[dict], columns: Iterable[str] | None = None) -> DataFrame:

@@ -45,7 +45,11 @@ def _loans(overdue: str) -> list[dict]:
 def _financials(day: str) -> list[dict]:
     varied = ("annual_income", "num_of_loan", "changed_credit_limit", "outstanding_debt")
     return [
-        *(financial(customer_id=f"N-{name}-{at}", **{name: text}) for name in varied for at, text in enumerate(NUMBERS)),
+        *(
+            financial(customer_id=f"N-{name}-{at}", **{name: text})
+            for name in varied
+            for at, text in enumerate(NUMBERS)
+        ),
         *(financial(customer_id="DATES", snapshot_date=text) for text in DATES),
         *(financial(customer_id=one, snapshot_date=day, interest_rate=rate) for one in IDS for rate in ("1", "1", "2")),
         *(financial(customer_id="MIX", credit_mix=text, payment_of_min_amount=text) for text in CATEGORIES),
@@ -88,7 +92,11 @@ ODD_ROWS = {
     schemas.CLICKSTREAM: [
         *(click(customer_id="TIES", fe_1=text, fe_20=text) for text in NUMBERS),
         *(click(customer_id="DATES", snapshot_date=text) for text in DATES),
-        *(click(customer_id=one, fe_2=text, snapshot_date=None) for one in IDS for text in (None, "-1", "2147483647") * 2),
+        *(
+            click(customer_id=one, fe_2=text, snapshot_date=None)
+            for one in IDS
+            for text in (None, "-1", "2147483647") * 2
+        ),
         dict.fromkeys(schemas.CLICKSTREAM_TYPES),
     ],
     schemas.DELIVERIES: [{"file_path": path, "file_text": text} for path, text in FILES.items()],

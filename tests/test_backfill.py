@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
-from creditmart.operators.columns import MissingColumnsError
+from creditmart.operators.columns import MissingColumnsError, as_text
 from creditmart.plans import bronze, gold, silver
 from creditmart.plans.backfill import backfill, backfill_labels
 from creditmart.plans.datamart import Datamart
@@ -63,10 +63,16 @@ def test_backfill_builds_every_layer_and_a_second_run_changes_nothing(spark, exp
     ):
         assert [counts.pop((layer, table, str(month))) for month in MONTHS] == expected
     assert {key[:2]: count for key, count in counts.items()} == {
-        **{("bronze", schemas.ATTRIBUTES): 2, ("silver", schemas.ATTRIBUTES): 1},
-        **{("bronze", schemas.FINANCIALS): 1, ("silver", schemas.FINANCIALS): 1},
-        **{("bronze", schemas.CLICKSTREAM): 3, ("silver", schemas.CLICKSTREAM): 3, ("silver", schemas.LATEST_CLICKS): 2},
-        **{("bronze", "branch_targets"): 1, ("silver", "branch_targets"): 1, ("gold", "feature_store"): 2},
+        ("bronze", schemas.ATTRIBUTES): 2,
+        ("bronze", schemas.FINANCIALS): 1,
+        ("bronze", schemas.CLICKSTREAM): 3,
+        ("bronze", "branch_targets"): 1,
+        ("silver", schemas.ATTRIBUTES): 1,
+        ("silver", schemas.FINANCIALS): 1,
+        ("silver", schemas.CLICKSTREAM): 3,
+        ("silver", schemas.LATEST_CLICKS): 2,
+        ("silver", "branch_targets"): 1,
+        ("gold", "feature_store"): 2,
     }
     assert [(row.row_no, row.loan_id, row.total_rows) for row in report.label_preview.collect()] == [
         (1, "late", 4),
@@ -78,7 +84,7 @@ def test_backfill_builds_every_layer_and_a_second_run_changes_nothing(spark, exp
     assert bag(mart.features("silver", "branch_targets").read()) == {("007",): 1}
     assert bag(mart.feature_store.read().select("customer_id", "age", "fe_1")) == {("C1", 34, 7): 1, ("C3", None, 1): 1}
     delivered = read_csv(spark, mart.path("gold", "feature_store_csv"))
-    assert bag(delivered) == bag(mart.feature_store.read().select(*(F.col(name).cast("string") for name in delivered.columns)))
+    assert bag(delivered) == bag(as_text(mart.feature_store.read()))
 
     before = layers(mart), bag(mart.feature_store.read())
     backfill(spark, str(exports), mart.root, JUL, OCT)
@@ -131,7 +137,8 @@ def stop_after(monkeypatch, module, job, month):
         real(mart, *args)
         months = args[-1] if job == "land_loans" else args[0]
         if month in months:
-            half_done = mart.silver_loans.read().limit(1).withColumns({"snapshot_date": F.lit(month), "label": F.lit(1)})
+            stray = {"snapshot_date": F.lit(month), "label": F.lit(1)}
+            half_done = mart.silver_loans.read().limit(1).withColumns(stray)
             mart.labels(LabelDefinition()).replace(half_done, [month])
             raise InterruptedError
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from creditmart import schemas
+from creditmart.functions.repair import digits_only
 from creditmart.operators import cleaning
 from creditmart.operators.columns import MissingColumnsError, as_text, conform, zero_fill
 from creditmart.session import local_table
@@ -88,7 +89,7 @@ def test_rejected_attributes_hold_no_personal_data(spark):
 
 
 def test_rules_can_be_changed(spark):
-    rules = cleaning.ATTRIBUTE_RULES | {"age": cleaning.Rule(cleaning.repair.digits_only, cleaning.at_most(30))}
+    rules = cleaning.ATTRIBUTE_RULES | {"age": cleaning.Rule(digits_only, cleaning.at_most(30))}
     raw = text_frame(spark, [attribute(age="30"), attribute(age="31")])
     assert [row.age for row in cleaning.clean_attributes(raw, rules).collect()] == [30]
 

@@ -47,7 +47,8 @@ def test_later_exports_reach_the_gold_tables(built, source):
     run(built, "label", "--dpd", "60", "--mob", "3")
     run(built, "correct-loans", *source)
     labels = dict(built.label_store.read().groupBy("label_def").count().collect())
-    assert labels == {name: built.silver_loans.read().where(f"mob = {mob}").count() for name, mob in (("30dpd_6mob", 6), ("60dpd_3mob", 3))}
+    loans = dict(built.silver_loans.read().groupBy("mob").count().collect())
+    assert labels == {"30dpd_6mob": loans[6], "60dpd_3mob": loans[3]}
 
     before = built.feature_store.read().where("year(snapshot_date) = 2025").count()
     run(built, "update-financials", *source)
@@ -58,7 +59,8 @@ def test_later_exports_reach_the_gold_tables(built, source):
 def test_deliveries_are_checked_and_landed(mart, tmp_path):
     write_csv_file(tmp_path / "in" / "north" / f"{schemas.ATTRIBUTES}.csv", [attribute()], ["customer_id", "age"])
     run(mart, "land", str(tmp_path / "in"))
-    assert mart.table("reports", "delivered_headers").read().first().missing_columns == "name,occupation,snapshot_date,ssn"
+    checked = mart.table("reports", "delivered_headers").read().first()
+    assert checked.missing_columns == "name,occupation,snapshot_date,ssn"
     assert mart.delivered_records.read().count() == 1
 
 

@@ -25,7 +25,8 @@ def test_borrowers_are_within_five_percent(spark, folder):
                   FROM ({sql.SILVER_LOANS}) WHERE customer_id IS NOT NULL) GROUP BY period"""
     )
     expected = {row[0]: (row[1], pytest.approx(row[2:], rel=0.05, abs=2)) for row in exact.fetchall()}
-    assert {row[0]: (row[1], row[2:]) for row in audits.approx_distinct_borrowers(spark, str(folder)).collect()} == expected
+    estimated = audits.approx_distinct_borrowers(spark, str(folder)).collect()
+    assert {row[0]: (row[1], row[2:]) for row in estimated} == expected
 
 
 def test_borrowers_without_defaults_or_ids(spark):

@@ -24,7 +24,8 @@ def test_codes_fall_with_frequency_and_the_rest_share_one(spark, broadcast_bytes
     encoder = Encoder(fit_vocabulary(values(spark, FITTED), ["kind"]), broadcast_bytes)
     encoded = encoder.encode(values(spark, ["c", "Z", "a", "b", None, "new", "c "]), ["kind"], unseen_count="unseen")
     assert encoded.columns == ["text", "kind", "unseen"]
-    assert set(bag(encoded)) == {("c", 0, 0), ("Z", 1, 0), ("a", 2, 0), ("b", 3, 0), (None, 4, 0), ("new", 4, 1), ("c ", 4, 1)}
+    known = {("c", 0, 0), ("Z", 1, 0), ("a", 2, 0), ("b", 3, 0)}
+    assert set(bag(encoded)) == known | {(None, 4, 0), ("new", 4, 1), ("c ", 4, 1)}
 
 
 def test_codes_equal_those_of_sparks_string_indexer(spark):
@@ -57,7 +58,8 @@ def test_sums_cover_int_columns_only_and_do_not_overflow(spark):
 
 def test_trailing_sums_span_calendar_months_not_rows(spark):
     days = {date(2023, 11, 30): 1, date(2024, 1, 1): 10, date(2024, 1, 20): 100, date(2024, 2, 1): 1000, None: 5}
-    clicks = local_table(spark, (("a", x, day) for day, x in days.items()), "customer_id string, x int, snapshot_date date")
+    rows = [("a", x, day) for day, x in days.items()]
+    clicks = local_table(spark, rows, "customer_id string, x int, snapshot_date date")
     assert set(bag(trailing_sums(clicks).drop("customer_id"))) == {
         (date(2023, 11, 1), 1, 1),
         (date(2024, 1, 1), 3, 111),

@@ -31,11 +31,13 @@ CASES = {
     | nulls("1e3", "12_", ".5", "2147483648", "n/a", " ", "４", "\x015", "1.2.3", "5 "),
     read_float: {"1.5": 1.5, " -.5 ": -0.5, "5.": 5.0, "1E2": 100.0, "0.1": f32(0.1), "16777217": 16777216.0}
     | nulls("1,250.00", "12.50_", "NaN", "Infinity", "1e39", "9" * 39, "5f", "0x1p3", "-", "."),
-    read_date: dict.fromkeys(["2024-03-01", "2024-3-1", " 2024-03-01\n", "2024-03-01T10", "2024-03-01 x"], date(2024, 3, 1))
+    read_date: dict.fromkeys(["2024-03-01", "2024-3-1", " 2024-03-01\n"], date(2024, 3, 1))
+    | dict.fromkeys(["2024-03-01T10", "2024-03-01 x"], date(2024, 3, 1))
     | nulls("01/03/2024", "2024-02-30", "2024-03", "2024", "0000-01-01", "2024-03-01x", "24-03-01", "+2024-03-01"),
     repair.whole_amount: {"52312.68_": 52313, "2.5": 3, "-10.5": -11, "16777217": 16777216, "9 p.a.": 9, "1e20": 2**31}
     | nulls("_100", "1,000", "none", "1e39"),
-    repair.unsigned_count: {"4_": 4, "-1": 1, "10.4": 10, "10.5": 11, "1e3": 13, "4.0": 4} | nulls("1.2.3", "_", ".", "9" * 12),
+    repair.unsigned_count: {"4_": 4, "-1": 1, "10.4": 10, "10.5": 11, "1e3": 13, "4.0": 4}
+    | nulls("1.2.3", "_", ".", "9" * 12),
     repair.unsigned_amount: {"__10000__": 10000, "-3.25": 3.25, "12.346": f32(12.35), ".5": 5, "0.125": f32(0.13)}
     | {"2.675": f32(2.67), "$ 1e2": 100}
     | nulls("_", "1,000.5", "1e39"),

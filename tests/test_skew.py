@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditmart.operators import joins
 from creditmart.operators.joins import balanced_join, without_keys
 from creditmart.operators.loans import at_months, loan_panel, refine_loans
-from creditmart.operators.ranking import latest_row, top_rows, with_total_before
+from creditmart.operators.ranking import latest_row, top_rows, with_running_total
 from creditmart.session import local_table
 from tests.builders import bag, loan, physical_plan, text_frame
 
@@ -72,13 +72,15 @@ def test_exact_copies_of_a_hot_key_reach_many_tasks(spark, hot_key):
 @pytest.mark.parametrize("one_task_rows", [7, 1000])
 def test_running_total_equals_a_serial_one(spark, one_task_rows):
     rng = random.Random(3)
-    rows = [(group, value, rng.randint(0, 5)) for group, size in (("big", 90), ("small", 3)) for value in range(size)]
+    sizes = {"big": 90, "small": 3, None: 20}
+    rows = [(group, value, rng.randint(0, 5)) for group, size in sizes.items() for value in range(size)]
     frame = local_table(spark, rng.sample(rows, len(rows)), "name string, value int, weight int")
-    totals = with_total_before(frame, ["name"], [F.desc("value")], F.col("weight"), "before", one_task_rows)
-    for group in ("big", "small"):
-        weights = [weight for name, _, weight in reversed(rows) if name == group]
-        got = totals.where(F.col("name") == group).orderBy(F.desc("value")).select("before").collect()
-        assert [row.before for row in got] == list(accumulate(weights, initial=0))[:-1]
+    totals = with_running_total(frame, ["name"], [F.desc("value")], F.col("weight"), one_task_rows)
+    assert totals.columns == [*frame.columns, "weight_before", "weight_in_all"]
+    ordered = totals.orderBy(F.desc("value")).collect()
+    for group in sizes:
+        *before, in_all = accumulate((weight for name, _, weight in reversed(rows) if name == group), initial=0)
+        assert [row[3:] for row in ordered if row.name == group] == [(total, in_all) for total in before]
 
 
 def test_latest_row_is_one_whole_row_whatever_the_order(spark):

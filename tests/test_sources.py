@@ -146,7 +146,8 @@ def test_files_of_a_folder_tree_land_under_their_table_names(spark, mart, tmp_pa
     write_csv_file(inbox / "south" / "targets.csv", [{"goal": "7", "note": "x"}])
     write_csv_file(inbox / "south" / "old" / "targets.csv", [{"goal": "9"}])
     files = read_delivered_files(spark, str(inbox))
-    assert {row.file_path for row in files.collect()} == {"north/targets.csv", "south/targets.csv", "south/old/targets.csv"}
+    paths = {row.file_path for row in files.collect()}
+    assert paths == {"north/targets.csv", "south/targets.csv", "south/old/targets.csv"}
 
     assert bronze.land_deliveries(mart, source_files(files)) == 2
     assert bag(bronze.delivered_table(mart, "targets", ["desk", "goal"])) == {("1", "5"): 1, (None, "7"): 1}

@@ -53,7 +53,8 @@ def test_only_the_months_asked_for_are_opened(spark, monthly):
 
 def test_a_failed_write_leaves_the_stored_months(spark, monthly):
     monthly.replace(snapshots(spark, (JAN, "a")), [JAN])
-    failing = spark.range(4).select(F.lit(JAN).alias("snapshot_date"), F.when(F.col("id") == 3, F.raise_error("lost")).alias("id"))
+    failure = F.when(F.col("id") == 3, F.raise_error("lost"))
+    failing = spark.range(4).select(F.lit(JAN).alias("snapshot_date"), failure.alias("id"))
     with pytest.raises(Exception, match="lost"):
         monthly.replace(failing.withColumn("id", F.col("id").cast("string")), [JAN])
     assert bag(monthly.read()) == {(JAN, "a"): 1}
@@ -65,18 +66,23 @@ def test_a_replayed_batch_replaces_itself(spark, monthly):
     assert bag(monthly.read([JAN])) == {(JAN, "a"): 1, (JAN, "b"): 1}
 
 
-def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+def test_a_table_can_be_rewritten_from_itself_and_survives_a_failure(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"))
     assert table.replace(spark.range(5)) == 5
     assert table.rewrite(table.read().where("id > 2")) == 2
+    with pytest.raises(Exception, match="lost"):
+        table.rewrite(table.read().where(F.assert_true(F.col("id") < 4, "lost").isNull()))
     assert bag(table.read()) == {(3,): 1, (4,): 1}
+    assert table.rewrite(table.read().where("id > 9")) == 0
+    assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), {"key": "string", "top": "int"}, "key", buckets=4)
 
     def merge(rows, into=table):
-        into.upsert(local_table(spark, rows, "key string, top int"), lambda both: both.groupBy("key").agg(F.max("top").alias("top")))
+        incoming = local_table(spark, rows, "key string, top int")
+        into.upsert(incoming, lambda both: both.groupBy("key").agg(F.max("top").alias("top")))
 
     merge([])
     assert table.read().isEmpty()

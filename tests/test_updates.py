@@ -17,7 +17,8 @@ def test_corrections_replace_all_rows_of_their_keys(spark, mart):
     ]
     backfill_labels(mart, text_frame(spark, stored), [JUL, AUG])
     august = data_files(f"{mart.silver_loans.path}/snapshot_date={AUG}")
-    incoming = [*[loan(loan_id="fixed", balance="3", overdue_amt="5")] * 2, loan(loan_id="new"), loan(loan_id=None, balance="9")]
+    correction = loan(loan_id="fixed", balance="3", overdue_amt="5")
+    incoming = [correction, correction, loan(loan_id="new"), loan(loan_id=None, balance="9")]
 
     for _ in range(2):
         assert updates.merge_loan_corrections(mart, text_frame(spark, incoming), [JUL, AUG]) == [JUL]
