@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.models import metrics
+from creditmart.models.training import has_both_labels, stored_for_training
 from creditmart.operators.columns import require_values
-from creditmart.scratch import materialize
-from creditmart.session import local_table, persisted, run_together
+from creditmart.session import local_table, run_together
 from creditmart.sources.tables import Table
 
 INPUTS = (
@@ -63,23 +63,19 @@ class Scorecard:
 
 
 def _examples(labelled: DataFrame, inputs: Sequence[str], *keep: str) -> DataFrame:
-    complete = require_values(labelled, *inputs)
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(complete).select(
-        "features", "label", *keep
-    )
+    return stored_for_training(require_values(labelled, *inputs).select("label", *inputs, *keep))
 
 
 def _fit(examples: DataFrame, inputs: Sequence[str], penalty: float) -> Scorecard:
-    model = LogisticRegression(regParam=penalty, standardization=True, tol=_TOLERANCE).fit(examples)
+    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=penalty, standardization=True, tol=_TOLERANCE).fit(vectors)
     return Scorecard(float(model.intercept), dict(zip(inputs, map(float, model.coefficients.toArray()))))
 
 
 def fit_scorecard(labelled: DataFrame, inputs: Sequence[str] = INPUTS, penalty: float = PENALTY) -> Scorecard:
     """Fit a ridge logistic regression on the rows that have all inputs."""
-    with persisted(_examples(labelled, inputs)) as examples:
-        if not metrics.has_both_labels(examples):
-            return Scorecard(None, dict.fromkeys(inputs, 0.0))
-        return _fit(examples, inputs, penalty)
+    examples = _examples(labelled, inputs)
+    return _fit(examples, inputs, penalty) if has_both_labels(examples) else Scorecard(None, dict.fromkeys(inputs, 0.0))
 
 
 def backtest(
@@ -90,14 +86,13 @@ def backtest(
     The labels are joined and narrowed once, the fits run side by side, and one pass scores all months.
     """
     spark = labelled.sparkSession
-    rows, _ = materialize(require_values(labelled, *inputs).select("snapshot_date", "label", *inputs))
+    rows = _examples(labelled, inputs, "snapshot_date")
     tallies = rows.groupBy("snapshot_date").agg(F.count("*").alias("rows"), F.sum("label").alias("defaults")).collect()
     earlier = {month: [row for row in tallies if row.snapshot_date and row.snapshot_date < month] for month in months}
     train_rows = {month: sum(row.rows for row in before) for month, before in earlier.items()}
     learnable = [month for month in months if 0 < sum(row.defaults for row in earlier[month]) < train_rows[month]]
 
-    examples = _examples(rows, inputs, "snapshot_date")
-    fits = (partial(_fit, examples.where(F.col("snapshot_date") < month), inputs, penalty) for month in learnable)
+    fits = (partial(_fit, rows.where(F.col("snapshot_date") < month), inputs, penalty) for month in learnable)
     log_odds = F.lit(None).cast("double")
     for month, scorecard in zip(learnable, run_together(spark, fits)):
         log_odds = F.when(F.col("snapshot_date") == month, scorecard.log_odds()).otherwise(log_odds)

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from creditmart.operators.ranking import with_running_total
 
 
-def has_both_labels(rows: DataFrame) -> bool:
-    """Whether there is anything to learn from: at least one default and one other loan."""
-    lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
-    return lowest != highest
-
-
 def probability(log_odds: Column) -> Column:
     """The probability of a default."""
     return 1 / (1 + F.exp(-log_odds))

@@ -1,9 +1,8 @@
-"""Category codes: fitted by frequency, kept as a table and applied by a join."""
+"""Category codes: fitted by frequency, kept as a table and applied without fitting again."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.operators.columns import column_named, require_values, stack
@@ -12,8 +11,9 @@ from creditmart.operators.ranking import with_running_total
 
 VOCABULARY_TYPES = {"column_name": "string", "value": "string", "code": "int", "frequency": "bigint"}
 
-BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 64
+# A column whose vocabulary stays within both limits is encoded from a list in the plan; any other by a join.
+LISTED_VALUES = 250
+LISTED_VALUE_BYTES = 1000
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,22 +34,21 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class Encoder:
-    """Replaces categories by their codes in a fitted vocabulary, which it never changes."""
-
-    def __init__(self, vocabulary: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> None:
-        self.vocabulary = vocabulary
-        self.broadcast_bytes = broadcast_bytes
-
-    @cached_property
-    def _sizes(self) -> dict[str, tuple[int, int]]:
-        """Entries and bytes of each column's vocabulary."""
-        size = F.sum(F.octet_length("value") + _BYTES_PER_ENTRY)
-        sizes = self.vocabulary.groupBy("column_name").agg(F.count("*"), size)
-        return {name: (entries, size) for name, entries, size in sizes.collect()}
-
-    def spare_code(self, column: str) -> int:
-        """The code of null and unseen values: one more than the column's highest."""
-        return self._sizes.get(column, (0, 0))[0]
+    """Replaces categories by their codes in a fitted vocabulary, which it never changes.
+
+    Null and unseen values share the code after the column's highest.
+    """
+
+    def __init__(self, vocabulary: DataFrame, listed_values: int = LISTED_VALUES) -> None:
+        self._vocabulary = vocabulary
+        short_value = F.when(F.octet_length("value") <= LISTED_VALUE_BYTES, F.col("value"))
+        head = vocabulary.where(F.col("code") <= listed_values).select("column_name", "code", short_value)
+        self._listed: dict[str, list[str]] = {}
+        self._too_large: set[str] = set()
+        for column, code, value in sorted(head.collect(), key=lambda entry: entry.code):
+            self._listed.setdefault(column, []).append(value)
+            if code == listed_values or value is None:
+                self._too_large.add(column)
 
     def encode(self, rows: DataFrame, columns: Sequence[str], unseen_count: str | None = None) -> DataFrame:
         """Encode the columns in place, keeping every row.
@@ -57,21 +56,24 @@ class Encoder:
         If ``unseen_count`` is given, a column of that name counts each row's non-null values that the
         vocabulary lacks.
         """
-        joined = rows
+        names = [*rows.columns, *([unseen_count] if unseen_count else [])]
+        encoded, unseen = {}, F.lit(0)
         for column in columns:
-            joined = self._look_up(joined, column)
-        codes = {column: F.col(f"_code_{column}") for column in columns}
-        names = list(rows.columns)
-        changes = {column: F.coalesce(code, F.lit(self.spare_code(column))) for column, code in codes.items()}
-        if unseen_count is not None:
-            unseen = ((F.col(column).isNotNull() & code.isNull()).cast("int") for column, code in codes.items())
-            changes[unseen_count] = sum(unseen, F.lit(0))
-            names.append(unseen_count)
-        return joined.withColumns(changes).select(*map(column_named, names))
-
-    def _look_up(self, rows: DataFrame, column: str) -> DataFrame:
-        entries = self.vocabulary.where(F.col("column_name") == column)
+            look_up = self._join if column in self._too_large else self._search
+            rows, code, size = look_up(rows, column)
+            encoded[column] = F.coalesce(code, F.lit(size))
+            unseen += (F.col(column).isNotNull() & code.isNull()).cast("int")
+        if unseen_count:
+            encoded[unseen_count] = unseen
+        return rows.withColumns(encoded).select(*map(column_named, names))
+
+    def _search(self, rows: DataFrame, column: str) -> tuple[DataFrame, Column, int]:
+        """Frequent values stand first in the list, so most rows find theirs within a few steps."""
+        values = self._listed.get(column, [])
+        position = F.array_position(F.lit(values).cast("array<string>"), F.col(column))
+        return rows, F.nullif(position.cast("int") - 1, F.lit(-1)), len(values)
+
+    def _join(self, rows: DataFrame, column: str) -> tuple[DataFrame, Column, int]:
+        entries = self._vocabulary.where(F.col("column_name") == column)
         codes = entries.select(F.col("value").alias(column), F.col("code").alias(f"_code_{column}"))
-        if self._sizes.get(column, (0, 0))[1] <= self.broadcast_bytes:
-            return rows.join(F.broadcast(codes), column, "left")
-        return balanced_join([rows, codes], [column], "left")
+        return balanced_join([rows, codes], [column], "left"), F.col(f"_code_{column}"), entries.count()

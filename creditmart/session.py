@@ -50,6 +50,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from, as Spark has listed them. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a table that is part of the plan, so Spark knows its size and starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from creditmart import filesystem
 from creditmart.schemas import ddl
-from creditmart.session import local_table, persisted
+from creditmart.session import input_bytes, local_table, persisted
 
 log = logging.getLogger(__name__)
 
+_INPUT_BYTES_PER_SALT = 8 * 2**20
+_MAX_SALTS = 32
+
 
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that ``rows`` has rows for, and no others."""
@@ -171,9 +174,15 @@ class MonthlyTable:
 def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
     """Gather rows by month before a write, so that a task writes few files rather than one for every month.
 
-    Spark splits a large month over as many tasks as it needs, and merges small ones.
+    Spark splits a large month further by its compressed size, which understates one full of copies. So beyond
+    a small input each month is salted as well, by the task that read a row, which is the same on a retry.
     """
-    return rows.hint("rebalance", month_column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salts = min(input_bytes(rows) // _INPUT_BYTES_PER_SALT, cores, _MAX_SALTS)
+    if salts < 2:
+        return rows.hint("rebalance", month_column)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.hint("rebalance", month_column, "_salt").drop("_salt")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.ml.feature import StringIndexer
 
 from creditmart import schemas
 from creditmart.operators.cleaning import clean_attributes, clean_clickstream, clean_financials
-from creditmart.operators.encoding import BROADCAST_BYTES, Encoder, fit_vocabulary
+from creditmart.operators.encoding import LISTED_VALUE_BYTES, Encoder, fit_vocabulary
 from creditmart.operators.features import assemble_features, fit_feature_vocabulary, sum_measures, trailing_sums
 from creditmart.session import local_table
 from tests.builders import attribute, bag, click, financial, physical_plan, text_frame
@@ -19,9 +19,9 @@ def values(spark, texts):
     return local_table(spark, ((text, text) for text in texts), "text string, kind string")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
-def test_codes_fall_with_frequency_and_the_rest_share_one(spark, broadcast_bytes):
-    encoder = Encoder(fit_vocabulary(values(spark, FITTED), ["kind"]), broadcast_bytes)
+@pytest.mark.parametrize("listed_values", [3, 4], ids=["joined", "listed"])
+def test_codes_fall_with_frequency_and_the_rest_share_one(spark, listed_values):
+    encoder = Encoder(fit_vocabulary(values(spark, FITTED), ["kind"]), listed_values)
     encoded = encoder.encode(values(spark, ["c", "Z", "a", "b", None, "new", "c "]), ["kind"], unseen_count="unseen")
     assert encoded.columns == ["text", "kind", "unseen"]
     known = {("c", 0, 0), ("Z", 1, 0), ("a", 2, 0), ("b", 3, 0)}
@@ -39,15 +39,16 @@ def test_column_without_values_encodes_to_zero(spark):
     assert bag(encoder.encode(values(spark, ["x", None]), ["kind"])) == {("x", 0): 1, (None, 0): 1}
 
 
-def test_vocabulary_is_broadcast_only_within_its_size_limit(spark):
+def test_only_a_vocabulary_within_its_limits_becomes_part_of_the_plan(spark):
     rows = spark.range(10).selectExpr("cast(id as string) as kind")
     vocabulary = fit_vocabulary(rows, ["kind"])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        assert "Broadcast" in physical_plan(Encoder(vocabulary).encode(rows, ["kind"]))
-        assert "Broadcast" not in physical_plan(Encoder(vocabulary, broadcast_bytes=100).encode(rows, ["kind"]))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join" not in physical_plan(Encoder(vocabulary, listed_values=10).encode(rows, ["kind"]))
+    assert "Join" in physical_plan(Encoder(vocabulary, listed_values=9).encode(rows, ["kind"]))
+
+    long_values = values(spark, ["x" * LISTED_VALUE_BYTES + end for end in "aab"])
+    encoded = Encoder(fit_vocabulary(long_values, ["kind"])).encode(long_values, ["kind"])
+    assert "Join" in physical_plan(encoded)
+    assert bag(encoded.select("kind")) == {(0,): 2, (1,): 1}
 
 
 def test_sums_cover_int_columns_only_and_do_not_overflow(spark):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from creditmart.scratch import materialize, scratch_folder
 from creditmart.session import local_table, run_together
-from creditmart.sources.tables import KeyedTable, MonthlyTable, Table
+from creditmart.sources import tables
+from creditmart.sources.tables import KeyedTable, MonthlyTable, Table, grouped_by_month
 from tests.builders import bag, data_files, physical_plan
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
@@ -60,6 +61,18 @@ def test_a_failed_write_leaves_the_stored_months(spark, monthly):
     assert bag(monthly.read()) == {(JAN, "a"): 1}
 
 
+@pytest.mark.parametrize("bytes_per_salt", [1, 2**30], ids=["large input", "small input"])
+def test_a_month_is_written_by_several_tasks_only_if_the_input_is_large(spark, monthly, monkeypatch, bytes_per_salt):
+    monkeypatch.setattr(tables, "_INPUT_BYTES_PER_SALT", bytes_per_salt)
+    copies = spark.range(1000, numPartitions=8).select(F.lit(JAN).alias("snapshot_date"), F.lit("copy").alias("id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        assert monthly.replace(grouped_by_month(copies), [JAN]) == {JAN: 1000}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (len(data_files(monthly.path)) > 1) == (bytes_per_salt == 1 and spark.sparkContext.defaultParallelism > 1)
+
+
 def test_a_replayed_batch_replaces_itself(spark, monthly):
     for batch_id, name in ((0, "a"), (1, "b"), (1, "b")):
         monthly.put_batch(snapshots(spark, (JAN, name)), batch_id)
