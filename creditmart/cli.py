@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,25 +13,17 @@ from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefi
 from creditmart.functions.months import months_between
 from creditmart.operators.deliveries import source_files
 from creditmart.plans import bronze, gold, reporting, scoring, updates
-from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, backfill
+from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, BackfillReport, backfill, backfill_deliveries
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.deliveries import header_check, table_inventory
 from creditmart.session import session_builder
 from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_files
 from creditmart.streaming import customers, loans
-from creditmart.streaming.inbox import read_inbox
+from creditmart.streaming.inbox import FILES_PER_BATCH, read_inbox
 
 _SHOWN_ROWS = 200
 
-# Each stream with the columns of the files that it reads.
-_STREAM_COLUMNS = {
-    "labels": schemas.LOAN_TYPES,
-    "monthly-totals": schemas.LOAN_TYPES,
-    "watch-list": schemas.LOAN_TYPES,
-    "loan-files": ("file_path", "file_text"),
-    "latest-clicks": schemas.CLICKSTREAM_TYPES,
-    "financials": schemas.FINANCIAL_COLUMNS,
-}
+_STREAMS = ("labels", "monthly-totals", "watch-list", "loan-files", "latest-clicks", "financials")
 
 
 def _exports(mart: Datamart, args: argparse.Namespace) -> ExportFolder:
@@ -41,6 +34,11 @@ def _definition(args: argparse.Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
 
+def _show(report: BackfillReport) -> None:
+    report.row_counts.orderBy("layer", "table_name", "snapshot").show(_SHOWN_ROWS, truncate=False)
+    report.label_preview.show(truncate=False)
+
+
 def _backfill(mart: Datamart, args: argparse.Namespace) -> None:
     """Build all layers of the label store and the feature store for a range of months."""
     report = backfill(
@@ -55,8 +53,13 @@ def _backfill(mart: Datamart, args: argparse.Namespace) -> None:
         resume=args.resume,
         months_per_step=args.months_per_step,
     )
-    report.row_counts.orderBy("layer", "table_name", "snapshot").show(_SHOWN_ROWS, truncate=False)
-    report.label_preview.show(truncate=False)
+    _show(report)
+
+
+def _backfill_deliveries(mart: Datamart, args: argparse.Namespace) -> None:
+    """As backfill, from the CSV files in branch folders."""
+    files = read_delivered_files(mart.spark, args.folder)
+    _show(backfill_deliveries(mart, files, months_between(args.start, args.end), _definition(args)))
 
 
 def _label(mart: Datamart, args: argparse.Namespace) -> None:
@@ -113,15 +116,17 @@ def _score(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _stream(mart: Datamart, args: argparse.Namespace) -> None:
     """Work off the files that have arrived in an inbox, or keep doing so with --every."""
-    rows = read_inbox(mart.spark, args.inbox, _STREAM_COLUMNS[args.name], args.format)
-    months = months_between(args.start, args.end)
+    months, every = months_between(args.start, args.end), args.every
+    rows = partial(read_inbox, mart.spark, args.inbox, file_format=args.format)
+    loan_rows = partial(rows, schemas.LOAN_TYPES)
+    branch_files = partial(read_delivered_files, mart.spark, args.inbox, FILES_PER_BATCH)
     streams = {
-        "labels": lambda: loans.stream_labels(mart, rows, args.start, _definition(args), args.every),
-        "monthly-totals": lambda: loans.stream_monthly_totals(mart, rows, months, args.dpd, args.every),
-        "watch-list": lambda: loans.stream_watch_list(mart, rows, months, args.dpd, args.every),
-        "loan-files": lambda: loans.stream_loan_files(mart, rows, months, args.every),
-        "latest-clicks": lambda: customers.stream_latest_clicks(mart, rows, args.every),
-        "financials": lambda: customers.stream_financials(mart, rows, args.every),
+        "labels": lambda: loans.stream_labels(mart, loan_rows(), args.start, _definition(args), every),
+        "monthly-totals": lambda: loans.stream_monthly_totals(mart, loan_rows(), months, args.dpd, every),
+        "watch-list": lambda: loans.stream_watch_list(mart, loan_rows(), months, args.dpd, every),
+        "loan-files": lambda: loans.stream_loan_files(mart, branch_files(), months, every),
+        "latest-clicks": lambda: customers.stream_latest_clicks(mart, rows(schemas.CLICKSTREAM_TYPES), every),
+        "financials": lambda: customers.stream_financials(mart, rows(schemas.FINANCIAL_COLUMNS), every),
     }
     streams[args.name]().awaitTermination()
 
@@ -131,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     file_format.add_argument("--format", choices=FORMATS, default="csv", help="of the input files (default: csv)")
     source = argparse.ArgumentParser(add_help=False, parents=[file_format])
     source.add_argument("--source", required=True, help="folder of exports")
+    branches = argparse.ArgumentParser(add_help=False)
+    branches.add_argument("folder", help="holds one folder of CSV files per delivery")
     months = argparse.ArgumentParser(add_help=False)
     months.add_argument("--start", type=date.fromisoformat, default=FIRST_MONTH, help="default: %(default)s")
     months.add_argument("--end", type=date.fromisoformat, default=LAST_MONTH, help="default: %(default)s")
@@ -150,19 +157,20 @@ def _parser() -> argparse.ArgumentParser:
     options = command("backfill", _backfill, source, months, definition)
     options.add_argument("--resume", action="store_true", help="leave the months that an earlier run finished")
     options.add_argument("--months-per-step", type=int, help="note progress after this many months")
+    command("backfill-deliveries", _backfill_deliveries, branches, months, definition)
     command("label", _label, months, definition)
     command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
     command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
     command("as-of", _as_of).add_argument("cutoff", type=date.fromisoformat)
-    command("land", _land).add_argument("folder", help="holds one folder of CSV files per delivery")
+    command("land", _land, branches)
     command("report", _report, definition).add_argument("names", nargs="+", choices=sorted(reporting.REPORTS))
     options = command("train", _train, definition)
     options.add_argument("model", choices=scoring.MODELS)
     options.add_argument("--before", type=date.fromisoformat, default=scoring.HOLDOUT_FROM, help="default: %(default)s")
     command("score", _score, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
     options = command("stream", _stream, file_format, months, definition)
-    options.add_argument("name", choices=_STREAM_COLUMNS)
-    options.add_argument("--inbox", required=True, help="folder in which files arrive")
+    options.add_argument("name", choices=_STREAMS)
+    options.add_argument("--inbox", required=True, help="folder in which files, or branch folders, arrive")
     options.add_argument("--every", help='keep running, with a batch every so often, such as "10 minutes"')
     options.add_argument("--key-buckets", type=int, default=Datamart.key_buckets, help="of a table merged by key")
     parser.set_defaults(key_buckets=Datamart.key_buckets)

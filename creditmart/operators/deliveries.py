@@ -71,3 +71,9 @@ def bind_records(sources: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = (F.get("fields", F.col("_positions")[number]).alias(name) for number, name in enumerate(columns))
     quoted = records.select("file_path", *fields, "malformed")
     return quoted.withColumns({name: field_value(F.col(name)) for name in columns})
+
+
+def loadable_records(sources: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`bind_records` for the well-formed records of those files that have every named column."""
+    complete = sources.where(F.size(missing_columns(F.col("header"), F.lit(list(columns)))) == 0)
+    return bind_records(complete, columns).where(~F.col("malformed")).drop("malformed")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
+from creditmart.operators.deliveries import loadable_records, source_files
 from creditmart.plans import bronze, gold, silver
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.ledger import Ledger
+from creditmart.reports.deliveries import header_check
 from creditmart.reports.labels import preview
 from creditmart.reports.quality import row_counts
 from creditmart.session import local_table, run_together
@@ -62,13 +65,26 @@ def backfill(
     loans, customers = run_together(
         spark, [lambda: exports.read(schemas.LOANS), lambda: bronze.read_feature_exports(exports)]
     )
-    run_together(
-        spark,
-        [
-            lambda: backfill_labels(mart, loans, months, definition, resume=resume, months_per_step=months_per_step),
-            lambda: rebuild_features(mart, customers),
-        ],
-    )
+    labels = partial(backfill_labels, mart, loans, months, definition, resume=resume, months_per_step=months_per_step)
+    run_together(spark, [labels, partial(rebuild_features, mart, customers)])
+    return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
+
+
+def backfill_deliveries(
+    mart: Datamart, files: DataFrame, months: Sequence[date], definition: LabelDefinition = LabelDefinition()
+) -> BackfillReport:
+    """As :func:`backfill`, from the files that branches delivered, given as rows of ``file_path`` and ``file_text``.
+
+    Files that lack a column and malformed records are left out. The table ``reports/delivered_headers`` says
+    which files that concerns.
+    """
+    tables = {
+        name: loadable_records(source_files(files, [name]), columns).drop("file_path")
+        for name, columns in schemas.SOURCE_COLUMNS.items()
+    }
+    labels = partial(backfill_labels, mart, tables.pop(schemas.LOANS), months, definition)
+    checks = partial(mart.table("reports", "delivered_headers").replace, header_check(source_files(files)))
+    run_together(mart.spark, [labels, partial(rebuild_features, mart, tables), checks])
     return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
 
 

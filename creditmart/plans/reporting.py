@@ -14,6 +14,7 @@ from creditmart.operators.features import sum_measures, trailing_sums
 from creditmart.operators.loans import loan_panel
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.gold import labelled_features
+from creditmart.plans.scoring import latest_boosted
 from creditmart.reports import estimates, features, labels, portfolio, quality
 
 _BACKTEST_MONTHS = 12
@@ -85,12 +86,16 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "distinct-borrowers": lambda stored: estimates.distinct_borrowers(stored.loans, stored.dpd),
     "heavy-customers": lambda stored: estimates.heavy_customers(stored.loans),
     "duplicate-loans": lambda stored: quality.duplicate_keys(stored.loans, "loan_id", "snapshot_date"),
+    "customer-id-variants": lambda stored: quality.id_variants(
+        [stored.loans, stored.financials, stored.attributes, stored.clicks], "customer_id"
+    ),
     "default-rate-by-month": lambda stored: labels.default_rate_by_month(stored.labels, stored.months),
     "default-rate-by-category": lambda stored: labels.default_rate_by_category(
         stored.labelled, stored.mart.vocabulary.read()
     ),
     "default-rate-by-income": lambda stored: labels.default_rate_by_income_decile(stored.labelled),
     "feature-correlation": lambda stored: labels.feature_correlation(stored.labelled),
+    "information-value": lambda stored: labels.information_value(stored.labelled),
     "feature-timing": lambda stored: labels.feature_timing(
         stored.loans, stored.financials, stored.clicks, stored.definition.mob
     ),
@@ -106,6 +111,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "click-sums": lambda stored: sum_measures(stored.clicks),
     "click-trailing-sums": lambda stored: trailing_sums(stored.clicks),
     "backtest": lambda stored: backtest(stored.labelled, stored.months[-_BACKTEST_MONTHS:]),
+    "score-reasons": lambda stored: latest_boosted(stored.mart).reasons(stored.labelled).drop(*schemas.FEATURES),
 }
 
 

@@ -1,8 +1,10 @@
 """Audits and estimates over the exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmart import schemas
+from creditmart.operators.columns import conform
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import estimates, features, labels, quality
@@ -43,6 +45,19 @@ def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def id_variant_audit(spark: SparkSession, source: str) -> DataFrame:
+    """The loan and customer ids that are a more frequent id in another case or with white space around it."""
+    exports = {name: inputs.raw(spark, source, name) for name in schemas.SOURCE_COLUMNS}
+    loans = quality.id_variants([exports[schemas.LOANS]], "loan_id").withColumn("id_column", F.lit("loan_id"))
+    customers = quality.id_variants(exports.values(), "customer_id").withColumn("id_column", F.lit("customer_id"))
+    return loans.union(customers)
+
+
+def loan_term_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """The loans whose rows disagree on their customer, start date or tenure."""
+    return quality.term_conflicts(conform(inputs.raw(spark, source, schemas.LOANS), schemas.LOAN_TYPES))
+
+
 def unlabelled_loans(spark: SparkSession, source: str) -> DataFrame:
     """The loans that get no label, and why."""
     return labels.unlabelled_loans(inputs.raw(spark, source, schemas.LOANS), inputs.MONTHS)

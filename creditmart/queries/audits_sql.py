@@ -1,5 +1,7 @@
 """The exact results of :mod:`creditmart.queries.audits` in DuckDB SQL. The estimates have none."""
 
+import string
+
 from creditmart import schemas
 from creditmart.queries import inputs_sql as sql
 from creditmart.queries.inputs_sql import select, text, union
@@ -51,6 +53,26 @@ DUPLICATE_KEY_AUDIT = union(
     )
 )
 
+_PLAIN_SPELLING = f"""translate(regexp_replace(spelling, '^[[:space:]]+|[[:space:]]+$', '', 'g'),
+                                '{string.ascii_uppercase}', '{string.ascii_lowercase}')"""
+ID_VARIANT_AUDIT = select(
+    """SELECT spelling, usual_spelling, row_count, id_column
+       FROM spellings JOIN usual USING (id_column, plain) WHERE spelling <> usual_spelling""",
+    ids=union(
+        f"SELECT '{column}' AS id_column, {column} AS spelling FROM {table} WHERE {column} <> ''"
+        for table, column in ((schemas.LOANS, "loan_id"), *((table, "customer_id") for table in schemas.SOURCE_COLUMNS))
+    ),
+    spellings=f"SELECT id_column, spelling, {_PLAIN_SPELLING} AS plain, count(*) AS row_count FROM ids GROUP BY ALL",
+    usual="""SELECT id_column, plain, first(spelling ORDER BY row_count DESC, spelling) AS usual_spelling
+             FROM spellings GROUP BY id_column, plain""",
+)
+
+LOAN_TERM_CONFLICTS = union(
+    f"""SELECT loan_id, '{name}' AS column_name, min({name})::VARCHAR AS least, max({name})::VARCHAR AS greatest
+        FROM ({sql.TYPED_LOANS}) WHERE loan_id IS NOT NULL GROUP BY loan_id HAVING count(DISTINCT {name}) > 1"""
+    for name in ("customer_id", "loan_start_date", "tenure")
+)
+
 UNLABELLED_LOANS = f"""
     SELECT loan_id, max(installment_num) AS highest_installment,
            CASE WHEN coalesce(max(installment_num), 0) < 6 THEN 'not_reached'

@@ -43,3 +43,8 @@ def default_rate_by_income_decile(spark: SparkSession, source: str) -> DataFrame
 def feature_label_correlation(spark: SparkSession, source: str) -> DataFrame:
     """How strongly each numeric feature moves with the label."""
     return labels.feature_correlation(gold.labelled_features(inputs.both_stores(spark, source)))
+
+
+def feature_information_value(spark: SparkSession, source: str) -> DataFrame:
+    """The weight of evidence of each numeric feature's deciles, and the feature's information value."""
+    return labels.information_value(gold.labelled_features(inputs.both_stores(spark, source)))

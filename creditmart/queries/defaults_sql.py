@@ -55,3 +55,19 @@ FEATURE_LABEL_CORRELATION = select(
     stacked=sql.stacked(LABELLED_FEATURES, schemas.NUMERIC_FEATURES, "label"),
     known="SELECT * FROM stacked WHERE value IS NOT NULL",
 )
+
+FEATURE_INFORMATION_VALUE = select(
+    """SELECT * EXCLUDE (good, bad), ln(good / bad) AS weight_of_evidence,
+         sum((good - bad) * ln(good / bad)) OVER (PARTITION BY column_name) AS information_value
+       FROM shares""",
+    stacked=sql.stacked(LABELLED_FEATURES, schemas.NUMERIC_FEATURES, "label"),
+    ranked="""SELECT *, CAST(CASE WHEN value IS NULL THEN 0 ELSE
+                1 + 10 * (rank() OVER (feature ORDER BY value NULLS LAST) - 1) // count(value) OVER feature
+                END AS INTEGER) AS decile
+              FROM stacked WINDOW feature AS (PARTITION BY column_name)""",
+    deciles=f"""SELECT column_name, decile, min(value) AS min_value, max(value) AS max_value, {_RATES}
+                FROM ranked GROUP BY column_name, decile""",
+    shares="""SELECT *, (labels - defaults + 0.5e0) / sum(labels - defaults + 0.5e0) OVER feature AS good,
+                (defaults + 0.5e0) / sum(defaults + 0.5e0) OVER feature AS bad
+              FROM deciles WINDOW feature AS (PARTITION BY column_name)""",
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditmart import schemas
 from creditmart.operators.deliveries import bind_records, source_files
 from creditmart.plans import bronze
+from creditmart.plans.backfill import backfill_deliveries
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import deliveries
@@ -25,6 +26,12 @@ def folder_scan(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.table_inventory(sources)
 
 
+def landing_backfill(spark: SparkSession, source: str) -> DataFrame:
+    """Build a whole datamart from the delivered files alone, and count the rows of each table and month."""
+    files = inputs.raw(spark, source, schemas.DELIVERIES)
+    return backfill_deliveries(Datamart.temporary(spark), files, inputs.MONTHS).row_counts
+
+
 def csv_scan(spark: SparkSession, source: str) -> DataFrame:
     """The records of all delivered attribute files, bound by header name and flagged if malformed."""
     return bind_records(_sources(spark, source, [schemas.ATTRIBUTES]), schemas.ATTRIBUTE_COLUMNS)

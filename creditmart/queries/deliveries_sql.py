@@ -5,6 +5,7 @@ import string
 from creditmart import schemas
 from creditmart.queries import inputs_sql as sql
 from creditmart.queries.inputs_sql import each, select, union
+from creditmart.queries.layers_sql import STORED_ROWS
 
 
 def _fields(line: str) -> str:
@@ -28,7 +29,17 @@ RECORDS = f"""
     FROM (SELECT file_path, table_name, header, {_fields("record")} AS fields
           FROM (SELECT file_path, table_name, header, unnest(records) AS record FROM ({FILES})))"""
 
-BOUND_FIELD = "fields[list_position(header, '@')] AS @"
+_BOUND_FIELD = "fields[list_position(header, '@')] AS @"
+
+
+def loadable(table: str, keep: str = "file_path, ") -> str:
+    """The well-formed records of those delivered files of a main export that have all its columns."""
+    names = schemas.SOURCE_COLUMNS[table]
+    return f"""SELECT {keep}{each(_BOUND_FIELD, names)} FROM ({RECORDS})
+               WHERE table_name = '{table}' AND NOT malformed AND list_has_all(header, [{each("'@'", names)}])"""
+
+
+LANDING_BACKFILL = select(STORED_ROWS, **{table: loadable(table, keep="") for table in schemas.SOURCE_COLUMNS})
 
 FOLDER_SCAN = f"""
     SELECT table_name, count(*) AS file_count, CAST(sum(len(records)) AS BIGINT) AS record_count,
@@ -36,7 +47,7 @@ FOLDER_SCAN = f"""
     FROM ({FILES}) WHERE table_name <> '{schemas.LOANS}' GROUP BY table_name"""
 
 CSV_SCAN = f"""
-    SELECT file_path, {each(BOUND_FIELD, schemas.ATTRIBUTE_COLUMNS)}, malformed
+    SELECT file_path, {each(_BOUND_FIELD, schemas.ATTRIBUTE_COLUMNS)}, malformed
     FROM ({RECORDS}) WHERE table_name = '{schemas.ATTRIBUTES}'"""
 
 _WHOLE = "regexp_full_match(value, '[+-]?[0-9]+')"

@@ -25,6 +25,31 @@ SILVER_FEATURES = union(
     )
 )
 
+_MONTHLY_COUNTS = (
+    f"""SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(snapshot_date AS VARCHAR) AS snapshot,
+          count(stored) AS row_count
+        FROM ({sql.MONTHS}) LEFT JOIN (SELECT snapshot_date, true AS stored FROM ({rows})) USING (snapshot_date)
+        GROUP BY snapshot_date"""
+    for layer, table, rows in (
+        ("bronze", "loan_daily", sql.TYPED_LOANS),
+        ("silver", "loan_daily", SILVER_LOANS),
+        ("gold", "label_store", GOLD_LABEL_STORE),
+    )
+)
+_WHOLE_COUNTS = (
+    f"SELECT '{layer}', '{table}', 'all', count(*) FROM ({rows})"
+    for layer, table, rows in (
+        *(("bronze", table, text(table)) for table in (schemas.ATTRIBUTES, schemas.FINANCIALS, schemas.CLICKSTREAM)),
+        ("silver", schemas.ATTRIBUTES, SILVER_ATTRIBUTES),
+        ("silver", schemas.FINANCIALS, SILVER_FINANCIALS),
+        ("silver", schemas.CLICKSTREAM, SILVER_CLICKSTREAM),
+        ("silver", schemas.LATEST_CLICKS, SILVER_CLICKSTREAM_LATEST),
+        ("gold", "feature_store", GOLD_FEATURE_STORE),
+    )
+)
+# The rows of every table and month that a backfill stores.
+STORED_ROWS = union([*_MONTHLY_COUNTS, *_WHOLE_COUNTS])
+
 FEATURE_STORE_AS_OF = sql.feature_store(
     *(
         f"SELECT * FROM ({rows}) WHERE snapshot_date <= DATE '2023-12-01'"

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from creditmart import schemas
 from creditmart.operators.columns import require_values, stack
 from creditmart.operators.encoding import assign_codes, value_counts
-from creditmart.reports.shapes import for_each_column, with_tenth
+from creditmart.reports.shapes import SMOOTHING, for_each_column, with_tenth
 
 _BINS = 10
-# Added to every bin's count, so that an empty bin has a finite logarithm.
-_SMOOTHING = 0.5
 
 
 def source_coverage(financials: DataFrame, attributes: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,8 +74,8 @@ def stability(
     )
 
     def contribution(base: Column, current: Column) -> Column:
-        base_share = (base + _SMOOTHING) / (F.col("base_count") + _BINS * _SMOOTHING)
-        current_share = (current + _SMOOTHING) / (F.col("current_count") + _BINS * _SMOOTHING)
+        base_share = (base + SMOOTHING) / (F.col("base_count") + _BINS * SMOOTHING)
+        current_share = (current + SMOOTHING) / (F.col("current_count") + _BINS * SMOOTHING)
         return (current_share - base_share) * F.log(current_share / base_share)
 
     index = F.aggregate(F.zip_with("base", "current", contribution), F.lit(0.0), lambda total, part: total + part)

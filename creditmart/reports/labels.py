@@ -11,7 +11,14 @@ from creditmart.functions.delinquency import DEFAULT_MOB, LabelDefinition
 from creditmart.functions.text import read_date
 from creditmart.operators.columns import conform, require_values, stack
 from creditmart.operators.loans import at_mob
-from creditmart.reports.shapes import for_each_column, label_counts, with_default_rate, with_tenth
+from creditmart.reports.shapes import (
+    SMOOTHING,
+    for_each_column,
+    label_counts,
+    share_within,
+    with_default_rate,
+    with_tenth,
+)
 from creditmart.session import local_table
 
 MISSING_SIDE = -1
@@ -110,20 +117,71 @@ def default_rate_by_category(labelled: DataFrame, vocabulary: DataFrame) -> Data
     return with_default_rate(named.select("column_name", "code", "value", "labels", "defaults"))
 
 
-def default_rate_by_income_decile(labelled: DataFrame) -> DataFrame:
-    """Default rates over exact tenths of the labels by annual income. Equal incomes share one; none is decile 0."""
-    income = F.col("annual_income")
-    by_income = labelled.groupBy("annual_income").agg(*label_counts()).withColumn("known", income.isNotNull())
-    tenths = with_tenth(by_income, ["known"], "annual_income", "labels")
-    deciles = tenths.groupBy(F.when(F.col("known"), F.col("tenth") + 1).otherwise(0).alias("decile")).agg(
-        F.min(income).alias("min_income"),
-        F.max(income).alias("max_income"),
+def default_rate_by_decile(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Default rates over exact tenths of the labels by each numeric column, with their least, mean and top value.
+
+    Equal values share a decile, so one may be absent. Labels without a value form decile 0.
+    """
+    value = F.col("value")
+    by_value = stack(labelled, columns, keep=["label"], kind="double").groupBy("column_name", "value")
+    counts = by_value.agg(*label_counts()).withColumn("known", value.isNotNull())
+    tenths = with_tenth(counts, ["column_name", "known"], "value", "labels")
+    decile = F.when(F.col("known"), F.col("tenth") + 1).otherwise(0).alias("decile")
+    deciles = tenths.groupBy("column_name", decile).agg(
+        F.min(value).alias("min_value"),
+        (F.sum(value * F.col("labels")) / F.sum("labels")).alias("mean_value"),
+        F.max(value).alias("max_value"),
         F.sum("labels").alias("labels"),
         F.sum("defaults").alias("defaults"),
     )
     return with_default_rate(deciles)
 
 
+def default_rate_by_income_decile(labelled: DataFrame) -> DataFrame:
+    """:func:`default_rate_by_decile` for the annual income."""
+    return default_rate_by_decile(labelled, ["annual_income"]).select(
+        "decile",
+        F.col("min_value").cast("float").alias("min_income"),
+        F.col("max_value").cast("float").alias("max_income"),
+        "labels",
+        "defaults",
+        "default_rate",
+    )
+
+
+def information_value(labelled: DataFrame, features: Sequence[str] = schemas.NUMERIC_FEATURES) -> DataFrame:
+    """Each feature's deciles with their weight of evidence, and the information value that they add up to.
+
+    Unlike a correlation this also sees effects that are not monotonic, and those of a value being missing.
+    A positive weight marks a decile that is safer than average.
+    """
+    smoothed = default_rate_by_decile(labelled, features).withColumns(
+        {"bad": F.col("defaults") + SMOOTHING, "good": F.col("labels") - F.col("defaults") + SMOOTHING}
+    )
+    shares = smoothed.withColumns({name: share_within(name, "column_name") for name in ("good", "bad")})
+    weighed = shares.withColumn("weight_of_evidence", F.log(F.col("good") / F.col("bad")))
+    total = F.sum((F.col("good") - F.col("bad")) * F.col("weight_of_evidence")).over(Window.partitionBy("column_name"))
+    return weighed.withColumn("information_value", total).drop("mean_value", "good", "bad")
+
+
+def score_calibration(scored: DataFrame) -> DataFrame:
+    """For each decile of ``score``, the default rate that was predicted beside the one that came about.
+
+    ``defaults_caught`` is the share of all defaults that refusing this decile and the riskier ones would avoid.
+    """
+    deciles = default_rate_by_decile(require_values(scored, "score"), ["score"])
+    all_deciles = Window.partitionBy("column_name")
+    caught = F.sum("defaults").over(all_deciles.orderBy(F.desc("decile")))
+    return deciles.select(
+        "decile",
+        "labels",
+        "defaults",
+        F.col("mean_value").alias("mean_score"),
+        "default_rate",
+        F.try_divide(caught, F.sum("defaults").over(all_deciles)).alias("defaults_caught"),
+    )
+
+
 def feature_correlation(labelled: DataFrame, features: Sequence[str] = schemas.NUMERIC_FEATURES) -> DataFrame:
     """Each feature's Pearson correlation with the label, and its mean among defaults and among the others."""
     value, label = F.col("value"), F.col("label")

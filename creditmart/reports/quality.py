@@ -1,5 +1,6 @@
 """Audits of the sources: what the jobs repair, turn into null, repeat or leave out without saying so."""
 
+import string
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -16,6 +17,7 @@ from creditmart.operators.loans import PANEL_KEY
 from creditmart.reports.shapes import for_each_column
 from creditmart.session import local_table
 
+LOAN_TERMS = ("customer_id", "loan_start_date", "tenure")
 REPAIR_CLASSES = ("missing", "unusable", "sign_lost", "repaired", "clean")
 _PLAIN_NUMBER = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 _SIGN_BEFORE_DIGITS = r"^[^0-9-]*+-"
@@ -117,6 +119,34 @@ def duplicate_keys(rows: DataFrame, key: str, day: str | None = None) -> DataFra
     )
 
 
+def id_variants(tables: Iterable[DataFrame], column: str) -> DataFrame:
+    """The ids that differ from a more frequent one only in ASCII case or outer white space, beside that one.
+
+    Ids are compared exactly everywhere else, so each of these has a history or a feature row of its own.
+    """
+    ids = require_values(reduce(DataFrame.union, (rows.select(column) for rows in tables)), column)
+    spellings = ids.groupBy(F.col(column).alias("spelling")).agg(F.count("*").alias("row_count"))
+    trimmed = F.btrim("spelling", F.lit(string.whitespace))
+    same_id = Window.partitionBy(F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase))
+    usual = F.first("spelling").over(same_id.orderBy(F.desc("row_count"), "spelling"))
+    variants = spellings.select("spelling", usual.alias("usual_spelling"), "row_count")
+    return variants.where(F.col("spelling") != F.col("usual_spelling"))
+
+
+def term_conflicts(loans: DataFrame) -> DataFrame:
+    """The loans whose typed rows disagree on a term that is fixed at payout, with its least and greatest value.
+
+    A loan with two customers takes the features of whichever one its labelled row names. Nulls do not count.
+    """
+    ranges = (
+        F.struct(F.min(name).cast("string").alias("least"), F.max(name).cast("string").alias("greatest")).alias(name)
+        for name in LOAN_TERMS
+    )
+    per_loan = require_values(loans, "loan_id").groupBy("loan_id").agg(*ranges)
+    terms = stack(per_loan, LOAN_TERMS, keep=["loan_id"]).select("loan_id", "column_name", "value.*")
+    return terms.where(F.col("least") != F.col("greatest"))
+
+
 def snapshot_calendar(raw_loans: DataFrame, months: Iterable[date]) -> DataFrame:
     """Every month that the loan source spans, with the rows a snapshot takes and the mid-month rows it misses."""
     # The source has few different date texts, so they are counted before they are parsed.

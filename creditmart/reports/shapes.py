@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from creditmart.operators.ranking import with_running_total
 from creditmart.session import local_table
 
+# Added to every bin's count, so that an empty bin has a finite logarithm.
+SMOOTHING = 0.5
+
 
 def for_each_column(measured: DataFrame, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """One row per named column, given figures by ``column_name``. Where there are none, ``counts`` are 0."""

@@ -15,6 +15,7 @@ FORMATS = ("csv", "parquet")
 
 # Less input than this is parsed faster than it is handed to another task.
 _MIN_TASK_BYTES = 256 * 2**10
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,15 @@ class ExportFolder:
         return rows.repartition(tasks) if tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions() else rows
 
 
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty file below a folder as a row of ``file_path``, relative to it, and ``file_text``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(without_wildcards(folder))
+def read_delivered_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every non-empty file below a folder as a row of ``file_path``, relative to it, and ``file_text``.
+
+    With ``files_per_batch`` the result is a stream, which takes each file once, as it appears.
+    """
+    reader = spark.read if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     prefix = qualified(spark, folder).rstrip("/") + "/"
-    return files.select(
+    return reader.load(without_wildcards(folder)).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("content").cast("string").alias("file_text"),
     )

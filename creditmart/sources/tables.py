@@ -174,14 +174,15 @@ class MonthlyTable:
 def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
     """Gather rows by month before a write, so that a task writes few files rather than one for every month.
 
-    Spark splits a large month further by its compressed size, which understates one full of copies. So beyond
-    a small input each month is salted as well, by the task that read a row, which is the same on a retry.
+    A small input gets one file per month, written side by side. In a large one Spark splits months by their
+    compressed size, which understates one full of copies, so they are salted as well. The salt is the task
+    that read a row, which is the same on a retry.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    salts = min(input_bytes(rows) // _INPUT_BYTES_PER_SALT, cores, _MAX_SALTS)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    salts = input_bytes(rows) // _INPUT_BYTES_PER_SALT
     if salts < 2:
-        return rows.hint("rebalance", month_column)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        return rows.repartition(tasks, month_column)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % min(salts, tasks))
     return salted.hint("rebalance", month_column, "_salt").drop("_salt")
 
 

@@ -62,7 +62,7 @@ def stream_loan_files(
     complete = F.size("missing_columns") == 0
 
     def loadable(batch: DataFrame) -> DataFrame:
-        records = deliveries.bind_records(batch.where(complete), list(LOAN_TYPES)).where(~F.col("malformed"))
+        records = deliveries.loadable_records(batch, list(LOAN_TYPES))
         return refine_loans(grouped_by_month(at_months(records, months), "snapshot_month"))
 
     def set_aside(batch: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from creditmart.session import session_builder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session in which a failed task is tried once more, as it would be on a cluster."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -6,7 +6,7 @@ from creditmart import schemas
 from creditmart.cli import main
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.reporting import REPORTS
-from creditmart.streaming.loans import watch_list
+from creditmart.streaming.loans import landed_loans, watch_list
 from tests.builders import attribute, loan, write_csv_file
 
 
@@ -30,6 +30,9 @@ def run(mart, *arguments):
 
 
 def test_every_report_can_be_published(built):
+    with pytest.raises(LookupError, match="no boosted model"):
+        run(built, "report", "score-reasons")
+    run(built, "train", "boosted")
     run(built, "report", *REPORTS)
     assert all(built.table("reports", name).read().columns for name in REPORTS)
 
@@ -64,7 +67,24 @@ def test_deliveries_are_checked_and_landed(mart, tmp_path):
     assert mart.delivered_records.read().count() == 1
 
 
+def test_a_datamart_is_built_from_deliveries(mart, tmp_path):
+    write_csv_file(tmp_path / "in" / "north" / f"{schemas.LOANS}.csv", [loan()], reversed(loan()))
+    write_csv_file(tmp_path / "in" / "south" / f"{schemas.LOANS}.csv", [loan(loan_id="L2")], list(loan())[:-1])
+    write_csv_file(tmp_path / "in" / "south" / f"{schemas.ATTRIBUTES}.csv", [attribute()])
+    run(mart, "backfill-deliveries", str(tmp_path / "in"), "--start", "2023-07-01", "--end", "2023-07-01")
+    assert [row.loan_id for row in mart.label_store.read().collect()] == ["L1"]
+    assert [row.age for row in mart.feature_store.read().collect()] == [34]
+
+
 def test_a_stream_works_off_its_inbox(mart, tmp_path):
     write_csv_file(tmp_path / "inbox" / "1.csv", [loan(overdue_amt="1000"), loan(loan_id="L2")])
     run(mart, "stream", "watch-list", "--inbox", str(tmp_path / "inbox"))
     assert [row.loan_id for row in watch_list(mart).collect()] == ["L1"]
+
+
+def test_a_stream_takes_each_branch_file_once(mart, tmp_path):
+    for branch in ("north", "south"):
+        write_csv_file(tmp_path / "inbox" / branch / f"{schemas.LOANS}.csv", [loan(loan_id=branch)])
+        run(mart, "stream", "loan-files", "--inbox", str(tmp_path / "inbox"))
+    loaded = landed_loans(mart).read().select("loan_id", "file_path").collect()
+    assert sorted(loaded) == [(branch, f"{branch}/{schemas.LOANS}.csv") for branch in ("north", "south")]

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from creditmart.scratch import materialize, scratch_folder
@@ -61,6 +62,19 @@ def test_a_failed_write_leaves_the_stored_months(spark, monthly):
     assert bag(monthly.read()) == {(JAN, "a"): 1}
 
 
+def test_tasks_that_fail_midway_neither_double_rows_nor_counts(spark, monthly):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    ids = spark.range(40_000, numPartitions=2).select(F.lit(JAN).alias("snapshot_date"), F.col("id").cast("string"))
+    flaky = ids.mapInArrow(fail_at_first, ids.schema)
+    assert monthly.replace(flaky, [JAN]) == {JAN: 40_000}
+    assert monthly.read().count() == monthly.read().distinct().count() == 40_000
+    assert materialize(flaky)[1] == 40_000
+
+
 @pytest.mark.parametrize("bytes_per_salt", [1, 2**30], ids=["large input", "small input"])
 def test_a_month_is_written_by_several_tasks_only_if_the_input_is_large(spark, monthly, monkeypatch, bytes_per_salt):
     monkeypatch.setattr(tables, "_INPUT_BYTES_PER_SALT", bytes_per_salt)
