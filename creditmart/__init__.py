@@ -1,3 +1 @@
 """Label and feature stores for credit-default modelling, built with Spark."""
-
-__version__ = "0.1.0"

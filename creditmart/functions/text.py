@@ -26,7 +26,9 @@ def captured(text: Column, pattern: str) -> Column:
 
 def read_int(text: Column) -> Column:
     """A 32-bit int; a fraction is cut off, so ``-6.7`` is -6."""
-    return F.when(text.rlike(_INT), F.substring_index(text, ".", 1).try_cast("int"))
+    # Text of nothing but digits and minus signs is the usual case, and the cast reads it rightly without a pattern.
+    plain = F.ltrim(text, F.lit("0123456789-")) == ""
+    return F.when(plain, text).when(text.rlike(_INT), F.substring_index(text, ".", 1)).try_cast("int")
 
 
 def read_float(text: Column) -> Column:

@@ -8,13 +8,14 @@ import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions import repair
-from creditmart.operators.columns import conform, leading, require_columns, where_computed, within
+from creditmart.operators.columns import computed_once, conform, leading, require_columns, where_computed, within
 
 # The generated code of more rules than this outgrows the 8 KB up to which the JVM compiles a method.
 _RULES_PER_STEP = 7
@@ -50,30 +51,37 @@ FINANCIAL_RULES = {
 }
 
 
+def _steps(rules: Mapping[str, Rule]) -> list[dict[str, Rule]]:
+    """The rules that can cost a row its place, by name, a few at a time."""
+    deciding = [(name, rules[name]) for name in sorted(rules) if rules[name].accept]
+    return [dict(step) for step in batched(deciding, _RULES_PER_STEP)]
+
+
 def apply_rules(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """The rows that pass every rule, with their values repaired in place."""
     rows = require_columns(raw, rules)
-    deciding = [name for name, rule in rules.items() if rule.accept]
-    for first in range(0, len(deciding), _RULES_PER_STEP):
-        step = deciding[first : first + _RULES_PER_STEP]
-        repaired = rows.withColumns({name: rules[name].repair(F.col(name)) for name in step})
-        rows = where_computed(repaired, reduce(operator.and_, (rules[name].accept(F.col(name)) for name in step)))
+    for step in _steps(rules):
+        repaired = rows.withColumns({name: rule.repair(F.col(name)) for name, rule in step.items()})
+        passes = (rule.accept(F.col(name)) for name, rule in step.items())
+        rows = where_computed(repaired, reduce(operator.and_, passes))
     return rows.withColumns({name: rule.repair(F.col(name)) for name, rule in rules.items() if not rule.accept})
 
 
+def with_failures(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The rows unrepaired, with ``failed_columns``: in order, every column that fails its rule, not only the first."""
+    rows = require_columns(raw, rules).withColumn("failed_columns", F.array().cast("array<string>"))
+    for step in _steps(rules):
+        repaired = {f"_repaired_{name}": rule.repair(F.col(name)) for name, rule in step.items()}
+        passes = {name: rule.accept(F.col(f"_repaired_{name}")) for name, rule in step.items()}
+        failures = F.array(*(F.when(passed, "").otherwise(name) for name, passed in passes.items()))
+        so_far = F.concat("failed_columns", F.array_remove(failures, ""))
+        rows = rows.withColumns(repaired).withColumn("failed_columns", computed_once(so_far)).drop(*repaired)
+    return rows
+
+
 def rejected_rows(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """The rows that :func:`apply_rules` drops, unrepaired and without personal data.
-
-    ``failed_columns`` lists, in order, every column that failed and not only the first.
-    """
-    deciding = {name: rules[name] for name in sorted(rules) if rules[name].accept}
-    repaired = {f"_repaired_{name}": rule.repair(F.col(name)) for name, rule in deciding.items()}
-    passes = {name: rule.accept(F.col(f"_repaired_{name}")) for name, rule in deciding.items()}
-    failures = (F.when(passed, None).otherwise(name) for name, passed in passes.items())
-    rows = require_columns(raw, rules).withColumns(repaired).withColumn("failed_columns", F.array(*failures))
-    rejected = where_computed(rows, F.array_max("failed_columns").isNotNull())
-    listed = rejected.withColumn("failed_columns", F.array_compact("failed_columns"))
-    return listed.drop(*repaired, *schemas.PERSONAL_COLUMNS)
+    """The rows of :func:`with_failures` that :func:`apply_rules` drops, without personal data."""
+    return with_failures(raw, rules).where(F.size("failed_columns") > 0).drop(*schemas.PERSONAL_COLUMNS)
 
 
 def clean_attributes(raw: DataFrame, rules: Mapping[str, Rule] = ATTRIBUTE_RULES) -> DataFrame:

@@ -47,13 +47,18 @@ def require_values(rows: DataFrame, *names: str) -> DataFrame:
     return rows.na.drop(subset=list(names))
 
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a condition on columns that are costly to compute.
+def computed_once(value: Column) -> Column:
+    """The same value as the output of a generator, for a costly column that is filtered on later.
 
-    Spark would push a plain filter below the projection that defines them, and so parse their text once
-    more for every mention. It pushes no filter below the generator that it reads.
+    Spark would push the filter below the projection that defines the column, and so compute it once more
+    for every mention. It pushes none below the generator that it reads. Use one per ``withColumn``.
     """
-    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+    return F.explode(F.array(value))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, without computing the columns in the condition again."""
+    return rows.withColumn("_kept", computed_once(condition)).where("_kept").drop("_kept")
 
 
 def within(value: Column, low: float, high: float | None = None) -> Column:

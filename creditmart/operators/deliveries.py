@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.delimited import field_value, header_names, split_fields, text_lines
+from creditmart.operators.columns import computed_once
 
 _SOURCE_FILE = r"^[^/]*/([^/]*)\.csv\z"
 
@@ -23,8 +24,7 @@ def source_files(files: DataFrame, tables: Iterable[str] | None = None) -> DataF
     named = named.withColumn("table_name", F.regexp_extract("file_path", _SOURCE_FILE, 1))
     if tables is not None:
         named = named.where(F.col("table_name").isin(list(tables)))
-    # Coming from a generator, the lines are split once: a later filter cannot be pushed down to split them again.
-    split = named.withColumn("lines", F.explode(F.array(text_lines(F.coalesce("file_text", F.lit(""))))))
+    split = named.withColumn("lines", computed_once(text_lines(F.coalesce("file_text", F.lit("")))))
     lines = F.col("lines")
     return split.select(
         "file_path",

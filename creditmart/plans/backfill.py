@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,7 @@ def backfill_labels(
 ) -> list[date]:
     """Replace the given months of the bronze loans, the silver loans and the labels; returns those it built.
 
+    Labels of other definitions are left alone; :func:`creditmart.plans.gold.rebuild_stored_labels` renews them.
     With ``resume`` the months that an earlier run finished are left untouched. All months go through
     each layer in one write, unless ``months_per_step`` is set: smaller steps lose less when a run is
     stopped, but each reads the source again.
@@ -113,8 +115,7 @@ def backfill_labels(
     if not pending:
         return []
     ledger.note_started(pending)
-    size = months_per_step or len(pending)
-    for step in (pending[first : first + size] for first in range(0, len(pending), size)):
+    for step in batched(pending, months_per_step or len(pending)):
         bronze.land_loans(mart, raw, step)
         silver.build_loans(mart, step)
         gold.build_labels(mart, step, definition)

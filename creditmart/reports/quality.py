@@ -5,13 +5,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.months import month_spine
 from creditmart.functions.text import read_as, read_date
-from creditmart.operators.cleaning import FINANCIAL_RULES
+from creditmart.operators.cleaning import FINANCIAL_RULES, Rule, is_present, with_failures
 from creditmart.operators.columns import require_values, stack, where_computed
 from creditmart.operators.loans import PANEL_KEY
 from creditmart.reports.shapes import for_each_column
@@ -63,22 +63,18 @@ def table_summary(rows: DataFrame) -> DataFrame:
 def repair_audit(raw_financials: DataFrame) -> DataFrame:
     """For each numeric financial column, how many values fall in each of ``REPAIR_CLASSES``, the first that fits."""
     names = (*schemas.INCOME_COLUMNS, *schemas.COUNT_BOUNDS, *schemas.AMOUNT_COLUMNS)
-
-    def usable(name: str) -> Column:
-        rule = FINANCIAL_RULES[name]
-        value = rule.repair(F.col(name))
-        return rule.accept(value) if rule.accept else value.isNotNull()
-
-    pairs = (F.struct(F.col(name).alias("text"), usable(name).alias("usable")).alias(name) for name in names)
-    text, keeps_sign = F.col("value.text"), F.col("column_name").isin(*schemas.INCOME_COLUMNS)
+    # No income costs a row its place, but here an unreadable one counts as unusable too.
+    rules = {name: Rule(FINANCIAL_RULES[name].repair, FINANCIAL_RULES[name].accept or is_present) for name in names}
+    values = stack(with_failures(raw_financials, rules), names, keep=["failed_columns"])
+    text, keeps_sign = F.col("value"), F.col("column_name").isin(*schemas.INCOME_COLUMNS)
     outcome = (
         F.when(text.isNull(), "missing")
-        .when(~F.col("value.usable").eqNullSafe(True), "unusable")
+        .when(F.array_contains("failed_columns", F.col("column_name")), "unusable")
         .when(~keeps_sign & text.rlike(_SIGN_BEFORE_DIGITS), "sign_lost")
         .when(~text.rlike(_PLAIN_NUMBER), "repaired")
         .otherwise("clean")
     )
-    classified = stack(raw_financials.select(*pairs), names).select("column_name", outcome.alias("outcome"))
+    classified = values.select("column_name", outcome.alias("outcome"))
     measured = classified.groupBy("column_name").agg(
         *(F.count_if(F.col("outcome") == name).alias(name) for name in REPAIR_CLASSES)
     )

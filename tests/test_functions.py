@@ -28,6 +28,7 @@ def nulls(*texts: str) -> dict:
 
 CASES = {
     read_int: {"12": 12, " +7\t": 7, "-6.7": -6, "5.": 5, "007": 7, "-2147483648": -(2**31)}
+    | nulls("-", "--1", "1-2", "1-")
     | nulls("1e3", "12_", ".5", "2147483648", "n/a", " ", "４", "\x015", "1.2.3", "5 "),
     read_float: {"1.5": 1.5, " -.5 ": -0.5, "5.": 5.0, "1E2": 100.0, "0.1": f32(0.1), "16777217": 16777216.0}
     | nulls("1,250.00", "12.50_", "NaN", "Infinity", "1e39", "9" * 39, "5f", "0x1p3", "-", "."),
