@@ -12,10 +12,11 @@ from creditmart import schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
 from creditmart.operators.deliveries import source_files
-from creditmart.plans import bronze, gold, reporting, scoring, updates
+from creditmart.plans import bronze, gold, reporting, scoring, silver, updates
+from creditmart.plans.auditing import AUDITS, Audit
 from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, BackfillReport, backfill, backfill_deliveries
 from creditmart.plans.datamart import Datamart
-from creditmart.reports.deliveries import header_check, table_inventory
+from creditmart.reports.deliveries import header_check, inferred_types, table_inventory
 from creditmart.session import session_builder
 from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_files
 from creditmart.streaming import customers, loans
@@ -93,10 +94,27 @@ def _land(mart: Datamart, args: argparse.Namespace) -> None:
     """Check the files in branch folders, and land their records in bronze."""
     sources = source_files(read_delivered_files(mart.spark, args.folder))
     mart.table("reports", "delivered_headers").replace(header_check(sources))
+    mart.table("reports", "delivered_types").replace(inferred_types(sources))
     bronze.land_deliveries(mart, sources)
     table_inventory(sources).orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
 
 
+def _audit(mart: Datamart, args: argparse.Namespace) -> None:
+    """Audit the exports, keep the findings under ROOT/audits and show their first rows."""
+    audit = Audit(_exports(mart, args), months_between(args.start, args.end), args.mob)
+    for name in args.names:
+        findings = mart.table("audits", name)
+        findings.replace(AUDITS[name](audit))
+        findings.read().show(truncate=False)
+
+
+def _quarantine(mart: Datamart, args: argparse.Namespace) -> None:
+    """Keep the bronze attribute and financial rows that cleaning drops, with the reasons, under ROOT/quarantine."""
+    for name in silver.REJECTING_RULES:
+        rejected = silver.quarantine_rejects(mart, name, mart.features("bronze", name).read())
+        print(f"set aside {rejected.count()} rows of {name}")
+
+
 def _report(mart: Datamart, args: argparse.Namespace) -> None:
     """Compute reports from the stored tables, keep them under ROOT/reports and show their first rows."""
     for name in args.names:
@@ -163,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
     command("as-of", _as_of).add_argument("cutoff", type=date.fromisoformat)
     command("land", _land, branches)
+    command("audit", _audit, source, months, definition).add_argument("names", nargs="+", choices=AUDITS)
+    command("quarantine", _quarantine)
     command("report", _report, definition).add_argument("names", nargs="+", choices=sorted(reporting.REPORTS))
     options = command("train", _train, definition)
     options.add_argument("model", choices=scoring.MODELS)

@@ -84,11 +84,8 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "top-overdue": lambda stored: portfolio.top_overdue_customers(stored.loans),
     "time-to-default": lambda stored: portfolio.time_to_default(stored.loans, stored.months[0], stored.dpd),
     "distinct-borrowers": lambda stored: estimates.distinct_borrowers(stored.loans, stored.dpd),
-    "heavy-customers": lambda stored: estimates.heavy_customers(stored.loans),
     "duplicate-loans": lambda stored: quality.duplicate_keys(stored.loans, "loan_id", "snapshot_date"),
-    "customer-id-variants": lambda stored: quality.id_variants(
-        [stored.loans, stored.financials, stored.attributes, stored.clicks], "customer_id"
-    ),
+    "label-definitions": lambda stored: labels.compare_definitions(stored.loans),
     "default-rate-by-month": lambda stored: labels.default_rate_by_month(stored.labels, stored.months),
     "default-rate-by-category": lambda stored: labels.default_rate_by_category(
         stored.labelled, stored.mart.vocabulary.read()
@@ -107,7 +104,6 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "financial-stability": lambda stored: features.stability(
         stored.financials, stored.months[-1].year - 1, stored.months[-1].year
     ),
-    "financial-repairs": lambda stored: quality.repair_audit(stored.mart.features("bronze", schemas.FINANCIALS).read()),
     "click-sums": lambda stored: sum_measures(stored.clicks),
     "click-trailing-sums": lambda stored: trailing_sums(stored.clicks),
     "backtest": lambda stored: backtest(stored.labelled, stored.months[-_BACKTEST_MONTHS:]),

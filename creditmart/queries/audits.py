@@ -1,10 +1,8 @@
 """Audits and estimates over the exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditmart import schemas
-from creditmart.operators.columns import conform
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import estimates, features, labels, quality
@@ -14,20 +12,17 @@ BASE_YEAR, CURRENT_YEAR = 2023, 2024
 
 def snapshot_calendar(spark: SparkSession, source: str) -> DataFrame:
     """The months that the loan source spans, with the rows that a snapshot takes and misses."""
-    return quality.snapshot_calendar(inputs.raw(spark, source, schemas.LOANS), inputs.MONTHS)
+    return inputs.audit(spark, source).snapshot_calendar()
 
 
 def cleaning_repair_audit(spark: SparkSession, source: str) -> DataFrame:
     """How many values of each numeric financial column are accepted, repaired, stripped of a sign or unusable."""
-    return quality.repair_audit(inputs.raw(spark, source, schemas.FINANCIALS))
+    return inputs.audit(spark, source).financial_repairs()
 
 
 def cast_failure_audit(spark: SparkSession, source: str) -> DataFrame:
     """The loan and clickstream values that typing turns into null."""
-    tables = {schemas.LOANS: schemas.LOAN_TYPES, schemas.CLICKSTREAM: schemas.CLICKSTREAM_TYPES}
-    return quality.per_table(
-        {name: quality.cast_failures(inputs.raw(spark, source, name), types) for name, types in tables.items()}
-    )
+    return inputs.audit(spark, source).cast_failures()
 
 
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -47,20 +42,17 @@ def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def id_variant_audit(spark: SparkSession, source: str) -> DataFrame:
     """The loan and customer ids that are a more frequent id in another case or with white space around it."""
-    exports = {name: inputs.raw(spark, source, name) for name in schemas.SOURCE_COLUMNS}
-    loans = quality.id_variants([exports[schemas.LOANS]], "loan_id").withColumn("id_column", F.lit("loan_id"))
-    customers = quality.id_variants(exports.values(), "customer_id").withColumn("id_column", F.lit("customer_id"))
-    return loans.union(customers)
+    return inputs.audit(spark, source).id_variants()
 
 
 def loan_term_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """The loans whose rows disagree on their customer, start date or tenure."""
-    return quality.term_conflicts(conform(inputs.raw(spark, source, schemas.LOANS), schemas.LOAN_TYPES))
+    return inputs.audit(spark, source).term_conflicts()
 
 
 def unlabelled_loans(spark: SparkSession, source: str) -> DataFrame:
     """The loans that get no label, and why."""
-    return labels.unlabelled_loans(inputs.raw(spark, source, schemas.LOANS), inputs.MONTHS)
+    return inputs.audit(spark, source).unlabelled_loans()
 
 
 def feature_source_coverage(spark: SparkSession, source: str) -> DataFrame:
@@ -100,5 +92,4 @@ def approx_financial_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customer ids that hold a hundredth or more of the raw loan or clickstream rows."""
-    names = (schemas.LOANS, schemas.CLICKSTREAM)
-    return quality.per_table({name: estimates.heavy_customers(inputs.raw(spark, source, name)) for name in names})
+    return inputs.audit(spark, source).heavy_customers()

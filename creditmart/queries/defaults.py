@@ -1,17 +1,12 @@
 """Default rates, and what the features say about them."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 
-from creditmart.functions.delinquency import LabelDefinition
 from creditmart.plans import gold
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import features, labels
 
-CANDIDATE_DEFINITIONS = tuple(LabelDefinition(dpd, mob) for dpd, mob in product((30, 60, 90), (3, 6, 9, 12)))
-
 
 def default_rate_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The size and default rate of the label store, month by month and so far."""
@@ -20,7 +15,7 @@ def default_rate_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 def label_threshold_grid(spark: SparkSession, source: str) -> DataFrame:
     """Twelve candidate label definitions, by how many loans they label and call defaults."""
-    return labels.compare_definitions(inputs.loans(spark, source), CANDIDATE_DEFINITIONS)
+    return labels.compare_definitions(inputs.loans(spark, source))
 
 
 def feature_store_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from creditmart.operators.cleaning import CLEANERS
 from creditmart.operators.encoding import fit_vocabulary
 from creditmart.operators.loans import at_months, label_loans, refine_loans
 from creditmart.plans import gold, silver
+from creditmart.plans.auditing import Audit
 from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH
 from creditmart.plans.datamart import Datamart
 from creditmart.session import run_together
@@ -30,6 +31,11 @@ def raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return ExportFolder(spark, source, "parquet").read(name, like=_LIKE.get(name))
 
 
+def audit(spark: SparkSession, source: str, months: Sequence[date] = MONTHS) -> Audit:
+    """The audits of the exports."""
+    return Audit(ExportFolder(spark, source, "parquet"), months)
+
+
 def cleaned(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A customer export after its cleaner."""
     return CLEANERS[_LIKE.get(name, name)](raw(spark, source, name))

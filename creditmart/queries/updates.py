@@ -10,7 +10,6 @@ from creditmart.plans import gold, updates
 from creditmart.plans.backfill import backfill_labels
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
-from creditmart.reports import quality
 
 NEW_MONTH = date(2025, 1, 1)
 RERUN_MONTHS = (date(2024, 3, 1), date(2024, 6, 1), date(2024, 9, 1))
@@ -73,6 +72,4 @@ def feature_store_refresh(spark: SparkSession, source: str) -> DataFrame:
 
 def redelivery_diff(spark: SparkSession, source: str) -> DataFrame:
     """What the redelivery would add, remove or change in the two months that it resends whole."""
-    stored = inputs.loans(spark, source, schemas.LOANS, RESENT_MONTHS)
-    resent = inputs.loans(spark, source, schemas.LOAN_REDELIVERY, RESENT_MONTHS)
-    return quality.redelivery_diff(stored, resent)
+    return inputs.audit(spark, source, RESENT_MONTHS).redelivery_diff()

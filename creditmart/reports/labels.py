@@ -22,6 +22,7 @@ from creditmart.reports.shapes import (
 from creditmart.session import local_table
 
 MISSING_SIDE = -1
+CANDIDATE_DEFINITIONS = tuple(LabelDefinition(dpd, mob) for dpd in (30, 60, 90) for mob in (3, 6, 9, 12))
 
 # Why a loan has no label, by how near its best row at the label's month on book came to giving one.
 _NEAREST_MISS = ("row_missing", "bad_date", "off_cycle", "out_of_range")
@@ -44,7 +45,7 @@ def default_rate_by_month(labels: DataFrame, months: Sequence[date]) -> DataFram
     return with_default_rate(counts).withColumn("running_rate", running_rate)
 
 
-def compare_definitions(loans: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
+def compare_definitions(loans: DataFrame, definitions: Sequence[LabelDefinition] = CANDIDATE_DEFINITIONS) -> DataFrame:
     """How many silver rows each candidate definition would label and call defaults, from one pass."""
     grid = local_table(
         loans.sparkSession,

@@ -11,7 +11,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WHOLE_FILE_BYTES = 256 * 2**20
+# A file up to this size is always left to one task.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 
 def read_csv(
@@ -22,10 +23,12 @@ def read_csv(
     Values stay text unless ``infer_types`` is set, which costs a pass and turns an id ``007`` into 7.
     A part whose header differs from the others fails the read instead of being bound by position.
     """
-    files, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
-    # Only a reader that takes whole files can follow a quoted value over a line end. A file too large for
-    # one task is cut at line ends instead, once it is known that this gives the same records.
-    by_line = (largest or 0) > whole_file_bytes and _every_line_closes_its_quotes(spark, path)
+    sizes = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length"), F.sum("length"))
+    files, largest, total = (size or 0 for size in sizes.first())
+    # Only a reader that takes whole files can follow a quoted value over a line end. If one file would then
+    # hold up the job, files are cut at line ends instead, once it is known that this gives the same records.
+    holds_up = largest > max(whole_file_bytes, total / spark.sparkContext.defaultParallelism)
+    by_line = holds_up and _every_line_closes_its_quotes(spark, path)
     header = spark.read.options(**CSV_OPTIONS).csv(path).schema
     rows = spark.read.options(**CSV_OPTIONS).csv(
         path,

@@ -18,6 +18,7 @@ from creditmart.session import input_bytes, local_table, persisted
 
 log = logging.getLogger(__name__)
 
+_VERSION = "table_version"
 _INPUT_BYTES_PER_SALT = 8 * 2**20
 _MAX_SALTS = 32
 
@@ -60,13 +61,13 @@ class Dataset:
 class Table(Dataset):
     """A table that is written whole.
 
-    Its files lie in the subfolder ``version=current``. Being a partition, that folder can be swapped by a
-    job that is still reading it.
+    Its files lie in the subfolder ``table_version=current``. Being a partition, that folder can be swapped
+    by a job that is still reading it.
     """
 
     @property
     def _files(self) -> str:
-        return f"{self.path}/version=current"
+        return f"{self.path}/{_VERSION}=current"
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -78,8 +79,8 @@ class Table(Dataset):
 
     def rewrite(self, rows: DataFrame) -> int:
         """As :meth:`replace`, for rows derived from this very table. It stays whole until they are all written."""
-        current = rows.withColumn("version", F.lit("current"))
-        count = _write_counting(current, self.path, lambda rows: _overwrite_partitions(rows, self.path, "version"))
+        current = rows.withColumn(_VERSION, F.lit("current"))
+        count = _write_counting(current, self.path, lambda rows: _overwrite_partitions(rows, self.path, _VERSION))
         return count or self.replace(local_table(self.spark, [], rows.schema))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from creditmart import schemas
 from creditmart.cli import main
+from creditmart.plans.auditing import AUDITS
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.reporting import REPORTS
 from creditmart.streaming.loans import landed_loans, watch_list
@@ -37,6 +38,17 @@ def test_every_report_can_be_published(built):
     assert all(built.table("reports", name).read().columns for name in REPORTS)
 
 
+def test_every_audit_can_be_kept(mart, source):
+    run(mart, "audit", *source, *AUDITS)
+    assert all(mart.table("audits", name).read().columns for name in AUDITS)
+
+
+def test_silver_and_quarantine_add_up_to_bronze(built):
+    run(built, "quarantine")
+    kept, landed = (built.features(layer, schemas.ATTRIBUTES).read().count() for layer in ("silver", "bronze"))
+    assert 0 < built.quarantine(schemas.ATTRIBUTES).read().count() == landed - kept
+
+
 def test_a_model_is_trained_and_applied(built, source, capsys):
     run(built, "train", "logistic")
     assert "auc" in capsys.readouterr().out

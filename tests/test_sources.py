@@ -30,7 +30,7 @@ def delivered(spark, files):
 @pytest.mark.parametrize("whole_file_bytes", [1, 2**20], ids=["large files", "small files"])
 def test_csv_round_trip_changes_no_text(spark, tmp_path, texts, whole_file_bytes):
     rows = local_table(spark, ((first, second) for first in texts for second in texts), "first string, second string")
-    write_csv(rows, str(tmp_path / "t.csv"))
+    write_csv(rows.coalesce(1), str(tmp_path / "t.csv"))
     assert bag(read_csv(spark, str(tmp_path / "t.csv"), whole_file_bytes=whole_file_bytes)) == bag(rows)
 
 
