@@ -17,7 +17,7 @@ from creditmart.plans.auditing import AUDITS, Audit
 from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, BackfillReport, backfill, backfill_deliveries
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.deliveries import header_check, inferred_types, table_inventory
-from creditmart.session import session_builder
+from creditmart.session import run_together, session_builder
 from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_files
 from creditmart.streaming import customers, loans
 from creditmart.streaming.inbox import FILES_PER_BATCH, read_inbox
@@ -105,6 +105,7 @@ def _audit(mart: Datamart, args: argparse.Namespace) -> None:
     for name in args.names:
         findings = mart.table("audits", name)
         findings.replace(AUDITS[name](audit))
+        print(name)
         findings.read().show(truncate=False)
 
 
@@ -117,8 +118,11 @@ def _quarantine(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _report(mart: Datamart, args: argparse.Namespace) -> None:
     """Compute reports from the stored tables, keep them under ROOT/reports and show their first rows."""
-    for name in args.names:
-        reporting.publish(mart, name, _definition(args)).show(truncate=False)
+    names = list(dict.fromkeys(args.names))
+    reports = (partial(reporting.publish, mart, name, _definition(args)) for name in names)
+    for name, rows in zip(names, run_together(mart.spark, reports)):
+        print(name)
+        rows.show(truncate=False)
 
 
 def _train(mart: Datamart, args: argparse.Namespace) -> None:

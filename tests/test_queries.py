@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -55,25 +56,27 @@ ON_EMPTY_EXPORTS = (
     "label_threshold_grid",
     "feature_label_correlation",
 )
+CASES = [*(("odd", name) for name in QUERIES), *(("empty", name) for name in ON_EMPTY_EXPORTS)]
 
 
 @pytest.fixture(scope="module")
-def odd_exports(data_dir, tmp_path_factory):
-    return write_with_odd_rows(data_dir / "sf0.01", tmp_path_factory.mktemp("odd"))
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, started a few at a time, since one small query leaves most cores idle."""
+    folders = {
+        "odd": write_with_odd_rows(data_dir / "sf0.01", tmp_path_factory.mktemp("odd")),
+        "empty": write_without_rows(data_dir / "sf0.001", tmp_path_factory.mktemp("empty")),
+    }
 
+    def compare(exports, name):
+        query, statement = QUERIES[name]
+        assert_matches_sql(query(spark, str(folders[exports])), connect(folders[exports]), statement)
 
-@pytest.fixture(scope="module")
-def empty_exports(data_dir, tmp_path_factory):
-    return write_without_rows(data_dir / "sf0.001", tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, odd_exports, name):
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, str(odd_exports)), connect(odd_exports), statement)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_EXPORTS)
-def test_query_matches_its_sql_without_rows(spark, empty_exports, name):
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, str(empty_exports)), connect(empty_exports), statement)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
