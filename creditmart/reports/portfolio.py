@@ -8,21 +8,21 @@ before the shuffle.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditmart.functions.delinquency import BUCKETS, DEFAULT_DPD, dpd_bucket
 from creditmart.functions.months import month_number
 from creditmart.operators.columns import require_values
 from creditmart.operators.loans import PANEL_KEY, loan_panel
-from creditmart.operators.ranking import top_rows
+from creditmart.operators.ranking import top_rows, with_running_total
 from creditmart.reports.shapes import share_within
 from creditmart.session import local_table
 
 GONE = "gone"
 
 
-def _history() -> Window:
+def _history() -> WindowSpec:
     return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
@@ -236,7 +236,12 @@ def time_to_default(loans: DataFrame, started_from: date, threshold: int = DEFAU
     exits = lives.groupBy(F.coalesce("default_mob", "last_mob").alias("mob")).agg(
         F.count("default_mob").alias("defaults"), F.count_if(F.col("default_mob").isNull()).alias("censored")
     )
-    # From here on there is one row per month on book.
-    at_risk = F.sum(F.col("defaults") + F.col("censored")).over(Window.orderBy(F.desc("mob")))
-    survival = F.product(1 - F.col("defaults") / F.col("at_risk")).over(Window.orderBy("mob"))
-    return exits.select("mob", at_risk.alias("at_risk"), "defaults", "censored").withColumn("survival", survival)
+    by_mob = [F.asc("mob")]
+    counted = with_running_total(exits, [], by_mob, F.col("defaults") + F.col("censored")).select(
+        "mob", (F.col("weight_in_all") - F.col("weight_before")).alias("at_risk"), "defaults", "censored"
+    )
+    # The running product is a running sum of logarithms. Only the last month can lose every loan left.
+    hazard = F.col("defaults") / F.col("at_risk")
+    log_survival = F.col("weight_before") + F.log1p(-hazard)
+    curve = with_running_total(counted, [], by_mob, F.log1p(-hazard))
+    return curve.select(*counted.columns, F.when(hazard < 1, F.exp(log_survival)).otherwise(0.0).alias("survival"))

@@ -115,7 +115,8 @@ def stream_monthly_totals(
         running.put_batch(totals, batch_id)
 
         changed = running.read_batch(batch_id).where(F.col("changed_in") == batch_id)
-        monthly_totals(mart).replace(changed, changed.agg(F.collect_set("snapshot_date")).first()[0])
+        affected = changed.agg(F.collect_set("snapshot_date")).first()[0]
+        monthly_totals(mart).replace(grouped_by_month(changed), affected)
 
     new_rows = seen.where("is_new").select("snapshot_date", "dpd", "balance", "overdue_amt")
     return start(mart, "monthly_totals_stream", new_rows, store, every, output_mode="update")

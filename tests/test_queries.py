@@ -52,6 +52,7 @@ ON_EMPTY_EXPORTS = (
     "cast_failure_audit",
     "financials_stability",
     "roll_rate_projection",
+    "time_to_default",
     "default_rate_by_month",
     "label_threshold_grid",
     "feature_label_correlation",

@@ -83,6 +83,11 @@ def test_running_total_equals_a_serial_one(spark, one_task_rows):
         assert [row[3:] for row in ordered if row.name == group] == [(total, in_all) for total in before]
 
 
+def test_running_total_of_a_single_group(spark):
+    totals = with_running_total(spark.range(50), [], [F.asc("id")], F.lit(2), one_task_rows=7)
+    assert set(bag(totals)) == {(number, 2 * number, 100) for number in range(50)}
+
+
 def test_latest_row_is_one_whole_row_whatever_the_order(spark):
     january, march = date(2024, 1, 1), date(2024, 3, 1)
     rows = [
