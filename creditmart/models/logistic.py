@@ -27,7 +27,6 @@ INPUTS = (
 
 # The mean log loss is penalised by half of this times the squared weights of the standardised inputs.
 PENALTY = 0.01
-_TOLERANCE = 1e-9
 _INTERCEPT = "(intercept)"
 
 
@@ -68,7 +67,7 @@ def _examples(labelled: DataFrame, inputs: Sequence[str], *keep: str) -> DataFra
 
 def _fit(examples: DataFrame, inputs: Sequence[str], penalty: float) -> Scorecard:
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=penalty, standardization=True, tol=_TOLERANCE).fit(vectors)
+    model = LogisticRegression(regParam=penalty, standardization=True).fit(vectors)
     return Scorecard(float(model.intercept), dict(zip(inputs, map(float, model.coefficients.toArray()))))
 
 
