@@ -2,11 +2,16 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from creditmart.plans.datamart import Datamart
 from creditmart.session import session_builder
 
+# Each example is a Spark job over many values, so a few examples go far, and their time says nothing.
+settings.register_profile("spark", max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

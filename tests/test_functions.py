@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -62,7 +62,6 @@ def test_rules_take_linear_time_on_long_junk(spark):
     assert set(apply(spark, repair.duration_days, junk).values()) == {0}
 
 
-@settings(max_examples=10, deadline=None)
 @given(st.lists(st.floats(width=32, allow_nan=False, allow_infinity=False), min_size=50), st.integers(0, 6))
 def test_rounding_is_half_away_from_zero_on_the_exact_value(spark, numbers, scale):
     numbers += [f32(eighths / 8) for eighths in range(-40, 40)] + [f32(mills / 1000) for mills in range(5, 3000, 10)]

@@ -4,7 +4,7 @@ import csv
 import io
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from creditmart import schemas
@@ -111,7 +111,6 @@ def test_delivered_records_are_bound_to_their_own_header(spark):
     }
 
 
-@settings(max_examples=10, deadline=None)
 @given(st.lists(st.lists(st.text('a ,"\\é', max_size=5), min_size=3, max_size=3), min_size=20), st.booleans())
 def test_delivered_fields_equal_those_that_were_written(spark, records, quote_all):
     text = io.StringIO()

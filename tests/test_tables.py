@@ -87,6 +87,11 @@ def test_a_month_is_written_by_several_tasks_only_if_the_input_is_large(spark, m
     assert (len(data_files(monthly.path)) > 1) == (bytes_per_salt == 1 and spark.sparkContext.defaultParallelism > 1)
 
 
+def test_rows_of_unknown_size_can_be_grouped_by_month(spark, monthly):
+    rows = spark.createDataFrame([(JAN, "a"), (FEB, "b")], "snapshot_date date, id string")
+    assert monthly.replace(grouped_by_month(rows), [JAN, FEB]) == {JAN: 1, FEB: 1}
+
+
 def test_a_replayed_batch_replaces_itself(spark, monthly):
     for batch_id, name in ((0, "a"), (1, "b"), (1, "b")):
         monthly.put_batch(snapshots(spark, (JAN, name)), batch_id)
