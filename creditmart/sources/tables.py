@@ -172,19 +172,27 @@ class MonthlyTable:
             filesystem.make_folder(self.spark, folder)
 
 
-def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
-    """Gather rows by month before a write, so that a task writes few files rather than one for every month.
+def _grouped_for_write(rows: DataFrame, column: str, max_salts: int) -> DataFrame:
+    """Gather rows by a partition column, so that a task writes few files rather than one for every value.
 
-    A small input gets one file per month, written side by side. In a large one Spark splits months by their
-    compressed size, which understates one full of copies, so they are salted as well. The salt is the task
-    that read a row, which is the same on a retry.
+    A small input gets one file per value, written side by side. Of a large one Spark splits the big
+    partitions and merges the small. The salt is the task that read a row, which is the same on a retry.
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
     salts = input_bytes(rows) // _INPUT_BYTES_PER_SALT
     if salts < 2:
-        return rows.repartition(tasks, month_column)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % min(salts, tasks))
-    return salted.hint("rebalance", month_column, "_salt").drop("_salt")
+        return rows.repartition(tasks, column)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % min(salts, tasks, max_salts))
+    return salted.hint("rebalance", column, "_salt").drop("_salt")
+
+
+def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
+    """Gather rows by month before a write.
+
+    Spark measures a partition by its compressed size, which understates a month full of copies, so the
+    months of a large input are salted.
+    """
+    return _grouped_for_write(rows, month_column, _MAX_SALTS)
 
 
 @dataclass(frozen=True)
@@ -216,5 +224,6 @@ class KeyedTable:
             if touched := arrived.agg(F.collect_set(bucket)).first()[0]:
                 stored = _read_parquet(self.spark, self.path, {**self.types, column: "int"})
                 both = stored.where(F.col(column).isin(touched)).drop(column).unionByName(arrived)
-                merged = combine(both).withColumn(column, bucket).hint("rebalance", column)
+                # With one row per key the buckets are even and need no salt.
+                merged = _grouped_for_write(combine(both).withColumn(column, bucket), column, max_salts=1)
                 _overwrite_partitions(merged, self.path, column)

@@ -109,7 +109,9 @@ def test_a_table_can_be_rewritten_from_itself_and_survives_a_failure(spark, tmp_
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_salt", [1, 2**30], ids=["large input", "small input"])
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, monkeypatch, bytes_per_salt):
+    monkeypatch.setattr(tables, "_INPUT_BYTES_PER_SALT", bytes_per_salt)
     table = KeyedTable(spark, str(tmp_path / "t"), {"key": "string", "top": "int"}, "key", buckets=4)
 
     def merge(rows, into=table):
