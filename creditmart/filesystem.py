@@ -47,6 +47,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports file names."""
     filesystem, location = _locate(spark, path)

@@ -1,6 +1,5 @@
 """Picking and ordering rows without ever gathering a large group in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +38,8 @@ def with_running_total(
     """Add the sums of ``weight`` over a row's group, as ``weight_before`` the row and as ``weight_in_all``.
 
     Made for a few groups of any size; ``order`` must leave no ties. Beyond ``one_task_rows`` the rows are cut
-    into ranges that are summed apart, and each range starts from the total of those before it. Runs a job
-    at once, to learn the size.
+    into ranges, one per shuffle partition, that are summed apart, and each range starts from the total of those
+    before it. Runs a job at once, to learn the size.
     """
 
     def sums(value: Column, partition: Sequence[str], sort: Sequence[Column | str]) -> tuple[Column, Column]:
@@ -55,7 +54,7 @@ def with_running_total(
 
     # Range bounds are sampled, so the ranges are stored before two branches rely on them. As a struct, a
     # group with a null in it joins like any other.
-    ranged = rows.repartitionByRange(math.ceil(count / one_task_rows), *by, *order)
+    ranged = rows.repartitionByRange(*by, *order)
     ranged, _ = materialize(ranged.withColumn("_part", F.struct(*by, F.spark_partition_id().alias("_range"))))
     totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"))
     start, in_all = sums(F.col("_total"), [f"_part.{name}" for name in by], ["_part._range"])
