@@ -3,8 +3,10 @@
 All of it is one projection of built-in functions, so no text is shuffled.
 """
 
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
+RULES = ("punctuation", "navigation", "boilerplate")
 
 # What the notices of web sites say, in lower case.
 BOILERPLATE = (
@@ -33,8 +36,10 @@ BOILERPLATE = (
 MENU_ENTRIES = ("about us", "back to top", "contact us", "home", "log in", "menu", "next", "previous", "sign up")
 
 _SENTENCE_END = r"""[.!?…][)"'”’»]*(?:\s|$)|[。！？।؟]"""
-_NOISE = r"[#*$%&<>]+|[!?]{2,}"
-_SEPARATOR = r"[|>»›·•](?:\s|$)"
+# A line is searched once for runs of these marks, and the rules then look at the runs alone.
+_MARKS = r"[#*$%&|<>!?»·]+"
+_SEPARATOR = r"^[|>»·]$"
+_NOISE = r"[#*$%&<|]|[>!?]{2}"
 
 
 @dataclass(frozen=True)
@@ -51,49 +56,56 @@ class LineRules:
     max_repeated_percent: int = 20
 
 
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return "|".join(map(re.escape, phrases)) or "(?!)"
-
-
-def _failed_rule(line: Column, n_words: Column, rules: LineRules) -> Column:
-    """The name of the first rule that a line fails, or null."""
+def _failed_rule(line: Column, rules: LineRules) -> Column:
+    """The name of the first rule that a line, given as its text, words and marks, fails; null if it fails none."""
+    n_words = F.size(line["words"])
 
     def exceeds(pattern: str, share: float) -> Column:
-        count = F.regexp_count(line, F.lit(pattern))
-        return count > F.greatest(n_words * share, F.lit(1))
+        return F.size(F.filter(line["marks"], lambda run: run.rlike(pattern))) > F.greatest(n_words * share, F.lit(1))
 
+    def is_notice(lowered: Column) -> Column:
+        return reduce(operator.or_, map(lowered.contains, rules.boilerplate), F.lit(False))
+
+    menu = "|".join(map(re.escape, rules.menu_entries)) or "(?!)"
     is_short = n_words <= rules.max_notice_words
-    is_menu_entry = is_short & line.rlike(rf"(?i)^\W*(?:{_any_of(rules.menu_entries)})\W*$")
+    is_menu_entry = is_short & line["text"].rlike(rf"(?i)^\W*(?:{menu})\W*$")
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu_entry | exceeds(_SEPARATOR, rules.max_separators), "navigation")
-        .when(is_short & line.rlike(f"(?i){_any_of(rules.boilerplate)}"), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | exceeds(_NOISE, rules.max_noise), "punctuation")
+        .when(is_short & F.exists(F.array(F.lower(line["text"])), is_notice), "boilerplate")
+        .when(~line["text"].rlike(_SENTENCE_END) | exceeds(_NOISE, rules.max_noise), "punctuation")
     )
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Add n_repeat_words: how many ``words`` lie in a window that the text has more than once."""
+    """Add n_repeat_words: how many ``words`` lie in a window that the text has more than once, by 64-bit hashes."""
+
+    def window_at(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(F.get("words", at + step) for step in range(1, WINDOW_WORDS)))
+
     count = F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(0))
-    windows = F.transform(
-        F.slice("words", 1, count), lambda _, at: F.array_join(F.slice("words", at + 1, WINDOW_WORDS), " ")
-    )
-    rows = rows.withColumn("windows", windows)
+    rows = rows.withColumn("windows", F.transform(F.slice("words", 1, count), window_at))
 
     # Equal windows become neighbours when sorted. A text without any is not sorted at all.
     numbered = F.arrays_zip("windows", F.sequence(F.lit(0), F.size("windows") - 1).alias("start"))
-    rows = rows.withColumn("by_text", F.when(F.size(F.array_distinct("windows")) < count, F.sort_array(numbered)))
+    rows = rows.withColumn("by_hash", F.when(F.size(F.array_distinct("windows")) < count, F.sort_array(numbered)))
 
     def is_repeated(window: Column, at: Column) -> Column:
-        return window["windows"].isin(F.get("by_text", at - 1)["windows"], F.get("by_text", at + 1)["windows"])
+        before, after = (F.get("by_hash", at + step)["windows"] for step in (-1, 1))
+        return (window["windows"] == before) | (window["windows"] == after)
 
-    rows = rows.withColumn("starts", F.sort_array(F.filter("by_text", is_repeated)["start"]))
+    rows = rows.withColumn("starts", F.sort_array(F.filter("by_hash", is_repeated)["start"]))
     added = F.transform("starts", lambda start, at: F.least(start - F.get("starts", at - 1), F.lit(WINDOW_WORDS)))
     return rows.withColumn("n_repeat_words", F.coalesce(_total(added), F.lit(0)))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def _split_line(line: Column) -> Column:
+    words, marks = (F.regexp_extract_all(line, F.lit(pattern), 0) for pattern in (WORD, _MARKS))
+    return F.struct(line.alias("text"), words.alias("words"), marks.alias("marks"))
 
 
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -109,32 +121,29 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     A null text is empty: all counts are 0 and it is not kept. A text of any length is measured whole. Every row stands
     for itself. Columns other than doc_id and text are ignored, and no rows give no rows.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("lines", F.split("text", "\n"))
-    rows = rows.withColumn("line_words", F.transform("lines", lambda line: F.regexp_extract_all(line, F.lit(WORD), 0)))
-    failures = F.zip_with("lines", "line_words", lambda line, words: _failed_rule(line, F.size(words), rules))
-    rows = _with_repeated_words(rows.withColumns({"words": F.flatten("line_words"), "failures": failures}))
-
-    worded = F.filter("lines", lambda _, at: F.size(F.get("line_words", at)) > 0)
-    passed = F.filter("lines", lambda _, at: F.get("failures", at).isNull())
-    lost = F.zip_with("lines", "failures", lambda line, failure: F.when(failure.isNull(), 0).otherwise(F.length(line)))
-
-    def removed_by(rule: str) -> Column:
-        return F.size(F.filter("failures", lambda failure: failure == rule)).cast("long").alias(f"n_{rule}_lines")
-
-    removed = [removed_by(rule) for rule in ("punctuation", "navigation", "boilerplate")]
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("text"), F.transform(F.split(text, "\n"), _split_line).alias("lines"))
+    failures = F.transform("lines", lambda line: _failed_rule(line, rules))
+    rows = _with_repeated_words(rows.withColumns({"words": F.flatten("lines.words"), "failures": failures}))
+
+    worded = F.filter("lines", lambda line: F.size(line["words"]) > 0)["text"]
+    passed = F.filter("lines.text", lambda _, at: F.get("failures", at).isNull())
+    failed = F.filter("lines.text", lambda _, at: F.get("failures", at).isNotNull())
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count(F.concat_ws("", F.flatten("lines.marks")), F.lit(SYMBOL)),
+        "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
+        "n_repeat_words": F.col("n_repeat_words"),
+    }
+    removed = {f"n_{rule}_lines": F.size("failures") - F.size(F.array_remove("failures", rule)) for rule in RULES}
     measured = rows.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
-        *removed,
-        (_total(lost) / F.greatest(F.length("text"), F.lit(1))).alias("lost_share"),
-        F.array_join(passed, "\n").alias("clean_text"),
-    )
-    base_failed = (F.col("n_words") < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
+        *(count.cast("long").alias(name) for name, count in (counts | removed).items()),
+        (F.length(F.concat_ws("", failed)) / F.greatest(F.length("text"), F.lit(1))).alias("lost_share"),
+        F.concat_ws("\n", passed).alias("clean_text"),
     )
-    kept = ~base_failed & (F.col("lost_share") <= rules.max_lost)
-    return measured.select(*measured.columns[:6], base_failed.alias("base_failed"), kept.alias("kept"), *measured.columns[6:])
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    verdicts = base_failed.alias("base_failed"), (~base_failed & (F.col("lost_share") <= rules.max_lost)).alias("kept")
+    return measured.select("doc_id", *counts, *verdicts, *removed, "lost_share", "clean_text")
