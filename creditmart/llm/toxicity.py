@@ -1,6 +1,6 @@
-"""Toxicity as an ordered grade, by cumulative-link regression (McCullagh, 1980) on sparse word counts.
+"""Toxicity as an ordered grade, by cumulative-link regression (McCullagh, 1980) on sparse counts of words and stems.
 
-One weight per word gives a text its score, and rising thresholds cut that score into grades:
+One weight per term gives a text its score, and rising thresholds cut that score into grades:
 P(grade > j) = sigmoid(score - threshold[j]). Grade 0 is clean.
 """
 
@@ -19,6 +19,7 @@ from creditmart.llm.workers import text_function
 from creditmart.scratch import materialize
 
 MAX_TERMS = 256
+STEM_BYTES = (4, 5, 6)
 
 # Everyday English insults. They only grade texts that are already labelled toxic; the model learns its own terms.
 INSULTS = ("clown", "disgusting", "dumb", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -39,8 +40,13 @@ def severity_grade(
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    hashes = Words.find(texts, _IS_WORD, lower=True).hashes()
-    return Ragged(hashes.values.view(np.int64), hashes.offsets)
+    """The hashes of each word and of its stems, so that a word counts with endings that the model has not met."""
+    words = Words.find(texts, _IS_WORD, lower=True)
+    stems = [words._replace(ends=np.minimum(words.ends, words.starts + length)) for length in STEM_BYTES]
+    hashes = np.column_stack([part.hashes().values for part in (words, *stems)])
+    # A word is its own stem only once.
+    is_new = np.column_stack([np.ones(len(hashes), bool), *(stem.ends < words.ends for stem in stems)])
+    return Ragged(hashes.view(np.int64).ravel(), words.offsets * hashes.shape[1]).where(is_new.ravel())
 
 
 def _counted_terms(texts: pa.Array) -> pa.Array:
