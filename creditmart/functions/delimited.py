@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_THEN_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_CLOSED_FIELDS = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)*+\z'
 
 
 def text_lines(text: Column) -> Column:
@@ -23,13 +24,22 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def closes_its_quotes(line: Column) -> Column:
+    """Whether every field that opens with a quote also ends with one. A quote inside a plain field is text."""
+    return ~line.contains('"') | F.concat(line, F.lit(",")).rlike(_CLOSED_FIELDS)
+
+
 def field_value(field: Column) -> Column:
     """A field with its quoting undone and nothing trimmed; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def header_names(line: Column) -> Column:
     """The names in a header line in ASCII lower case, by position; an empty name is null."""
-    lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    return F.transform(split_fields(lowered), field_value)
+    return F.transform(split_fields(ascii_lower(line)), field_value)

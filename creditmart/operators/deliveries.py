@@ -49,14 +49,15 @@ def position_of(header: Column, name: Column | str) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def split_records(sources: DataFrame, *keep: Column | str) -> DataFrame:
+def split_records(sources: DataFrame, *keep: Column | str, mark_empty: bool = False) -> DataFrame:
     """One row per record of :func:`source_files`, with the file's ``keep`` columns.
 
     Adds ``record_no``, the ``record`` text, its ``fields``, and whether it is ``malformed`` by having
-    more or fewer fields than its header.
+    more or fewer fields than its header. With ``mark_empty`` a file without records has a row of nulls.
     """
     per_file = sources.select(*keep, F.size("header").alias("_width"), "records")
-    lines = per_file.select("*", F.posexplode("records").alias("record_no", "record")).drop("records")
+    explode = F.posexplode_outer if mark_empty else F.posexplode
+    lines = per_file.select("*", explode("records").alias("record_no", "record")).drop("records")
     split = lines.withColumns({"record_no": F.col("record_no") + 1, "fields": split_fields(F.col("record"))})
     return split.withColumn("malformed", F.size("fields") != F.col("_width")).drop("_width")
 

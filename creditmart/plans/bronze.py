@@ -12,9 +12,10 @@ from creditmart.functions.delimited import field_value
 from creditmart.operators import deliveries
 from creditmart.operators.loans import at_months
 from creditmart.plans.datamart import Datamart
-from creditmart.schemas import LOANS
+from creditmart.schemas import LOAN_TYPES, LOANS
+from creditmart.scratch import materialize
 from creditmart.session import run_together
-from creditmart.sources.exports import ExportFolder
+from creditmart.sources.exports import ExportFolder, read_appended
 from creditmart.sources.tables import grouped_by_month
 
 log = logging.getLogger(__name__)
@@ -42,22 +43,39 @@ def land_features(mart: Datamart, tables: dict[str, DataFrame]) -> dict[str, int
     return dict(zip(tables, run_together(mart.spark, writes)))
 
 
-def land_deliveries(mart: Datamart, sources: DataFrame) -> int:
+def stored_sources(files: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+    """:func:`creditmart.operators.deliveries.source_files`, kept in scratch space for the several jobs that need it.
+
+    Each file is then read and cut into lines once.
+    """
+    return materialize(deliveries.source_files(files, tables))[0]
+
+
+def land_deliveries(mart: Datamart, sources: DataFrame) -> None:
     """Replace the delivered tables with the records of their files, in one pass however many tables there are.
 
     ``sources`` are rows of :func:`creditmart.operators.deliveries.source_files`. Files of one table may
-    differ in their columns, so a record is a map from header name to value.
+    differ in their columns, so a record is a map from header name to value. A file without records is landed
+    as one row without a ``record_no``, so a table that arrives empty also replaces its old copy.
     """
     names = deliveries.column_names(F.col("header"))
     positions = F.transform(names, lambda name: deliveries.position_of(F.col("header"), name))
-    records = deliveries.split_records(sources, "file_path", "table_name", names.alias("names"), positions.alias("at"))
+    per_file = "file_path", "table_name", names.alias("names"), positions.alias("at")
+    records = deliveries.split_records(sources, *per_file, mark_empty=True)
     values = F.transform(F.transform("at", lambda position: F.get("fields", position)), field_value)
     table = mart.delivered_records
-    landed = records.withColumn("record", F.map_from_arrays("names", values)).select(*table.types)
-    return table.replace_present(landed, "table_name")
+    table.replace_present(records.withColumn("record", F.map_from_arrays("names", values)).select(*table.types), "table_name")
+
+
+def land_appended_loans(mart: Datamart, folder: str) -> DataFrame:
+    """Replace the bronze copy of the loan exports in a folder that other tools append to; returns it as stored."""
+    table = mart.table("bronze", "appended_loans")
+    table.replace(read_appended(mart.spark, folder, list(LOAN_TYPES)))
+    return table.read()
 
 
 def delivered_table(mart: Datamart, name: str, columns: Sequence[str]) -> DataFrame:
     """The well-formed landed records of one table as text columns, ready for the cleaners."""
-    records = mart.delivered_records.read().where((F.col("table_name") == name) & ~F.col("malformed"))
+    is_record = F.col("record_no").isNotNull()
+    records = mart.delivered_records.read().where((F.col("table_name") == name) & ~F.col("malformed") & is_record)
     return records.select(*(F.col("record")[column].alias(column) for column in columns))

@@ -12,6 +12,7 @@ from creditmart.plans.backfill import backfill_deliveries
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import deliveries
+from creditmart.scratch import materialize
 
 
 def _sources(spark: SparkSession, source: str, tables: Iterable[str] | None = None) -> DataFrame:
@@ -22,6 +23,7 @@ def _sources(spark: SparkSession, source: str, tables: Iterable[str] | None = No
 def folder_scan(spark: SparkSession, source: str) -> DataFrame:
     """Land every delivered table but the loans in bronze, and count its files, records and columns."""
     sources = _sources(spark, source).where(F.col("table_name") != schemas.LOANS)
+    sources, _ = materialize(sources)
     bronze.land_deliveries(Datamart.temporary(spark), sources)
     return deliveries.table_inventory(sources)
 

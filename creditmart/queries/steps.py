@@ -39,7 +39,7 @@ def csv_sink(spark: SparkSession, source: str) -> DataFrame:
     """The attributes as read back from a CSV copy: quotes, commas and outer spaces all survive."""
     path = Datamart.temporary(spark).path("attributes.csv")
     write_csv(inputs.raw(spark, source, schemas.ATTRIBUTES), path)
-    return read_csv(spark, path)
+    return read_csv(spark, path, multi_line=True)
 
 
 def snapshot_sink(spark: SparkSession, source: str) -> DataFrame:

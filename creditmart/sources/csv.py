@@ -1,7 +1,20 @@
-"""CSV with a header, read and written so that no text changes on the way."""
+"""CSV with a header, read and written so that no text changes on the way.
+
+A source declares whether its quoted values may hold line breaks. Neither the size of a file nor the number of cores
+has any say in which records are read.
+"""
+
+import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
+
+from creditmart.functions.delimited import closes_its_quotes, field_value, split_fields
+from creditmart.operators.columns import column_named
 
 # Quotes are doubled rather than escaped with a backslash, and white space belongs to the value.
 CSV_OPTIONS = {
@@ -11,38 +24,71 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file up to this size is always left to one task.
-WHOLE_FILE_BYTES = 32 * 2**20
+# Without quotes or a real separator, Spark's reader gives whole lines and still checks and skips each file's header.
+_WHOLE_LINES = {**CSV_OPTIONS, "sep": "\x1e\x1f\x1e", "quote": "", "escape": "", "mode": "FAILFAST"}
+# Left to itself, the reader would take the first line end of a file for the only kind.
+_MULTI_LINE = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n"}
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _header_names(header: str) -> list[str]:
+    """The names in lower case. An empty or repeated one is told apart by its position, as Spark does it."""
+    names = [name.lower() for name in next(csv.reader([header]))]
+    return [f"{name or '_c'}{at}" if not name or names.count(name) > 1 else name for at, name in enumerate(names)]
 
 
-def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def _line_records(reader: DataFrameReader | DataStreamReader, path: str, header: str) -> DataFrame:
+    lines = reader.options(**_WHOLE_LINES, enforceSchema="false").schema(_text_schema([header])).csv(path).toDF("line")
+    line = F.col("line")
+    problem = F.format_string("a line of %s leaves a quote open; values with line breaks need multi_line", F.lit(path))
+    fields = lines.select(F.when(closes_its_quotes(line), split_fields(line)).otherwise(F.raise_error(problem)).alias("f"))
+    names = _header_names(header)
+    quoted = fields.select(*(F.get("f", at).alias(name) for at, name in enumerate(names)))
+    return quoted.withColumns({name: field_value(column_named(name)) for name in names})
+
+
+def _multi_line_records(reader: DataFrameReader | DataStreamReader, path: str, header: str, check: bool) -> DataFrame:
+    names = _header_names(header)
+    schema = _text_schema(names)
+    rows = reader.options(**_MULTI_LINE, enforceSchema=not check).schema(schema).csv(path)
+    first, *others = map(column_named, names)
+    is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    last = column_named(names[-1])
+    without_return = F.when(last.endswith("\r"), F.nullif(F.left(last, F.length(last) - 1), F.lit(""))).otherwise(last)
+    return rows.where(~is_empty_line).withColumn(names[-1], without_return)
+
+
+def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_types: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of parts, with its header's names in lower case. Empty fields are null.
 
+    By default a record is a line. Line ends may be mixed, blank lines are skipped, a file of any size is split among
+    tasks, and a line that leaves a quote open fails the read. With ``multi_line`` quoted values may hold line breaks,
+    and each file is read by one task; a carriage return at the end of a record belongs to its line end.
+
     Values stay text unless ``infer_types`` is set, which costs a pass and turns an id ``007`` into 7.
     A part whose header differs from the others fails the read instead of being bound by position.
     """
-    sizes = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length"), F.sum("length"))
-    files, largest, total = (size or 0 for size in sizes.first())
-    # Only a reader that takes whole files can follow a quoted value over a line end. If one file would then
-    # hold up the job, files are cut at line ends instead, once it is known that this gives the same records.
-    holds_up = largest > max(whole_file_bytes, total / spark.sparkContext.defaultParallelism)
-    by_line = holds_up and _every_line_closes_its_quotes(spark, path)
-    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
-    rows = spark.read.options(**CSV_OPTIONS).csv(
-        path,
-        schema=None if infer_types else header,
-        inferSchema=infer_types,
-        enforceSchema=files <= 1,
-        multiLine=not by_line,
-    )
-    return rows.toDF(*(name.lower() for name in rows.columns))
-
-
-def _every_line_closes_its_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+    first_line = spark.read.options(**_WHOLE_LINES).csv(path)
+    if not first_line.columns:
+        return first_line
+    (header,) = first_line.columns
+    if multi_line:
+        rows = _multi_line_records(spark.read, path, header, check=len(first_line.inputFiles()) > 1)
+    else:
+        rows = _line_records(spark.read, path, header)
+    if not infer_types:
+        return rows
+    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=multi_line).dtypes
+    return rows.withColumns({name: column_named(name).try_cast(kind) for name, (_, kind) in zip(rows.columns, inferred)})
+
+
+def stream_csv(reader: DataStreamReader, folder: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """As :func:`read_csv`, for arriving files whose header is exactly ``columns``. Another header stops the stream."""
+    header = ",".join(columns)
+    return _multi_line_records(reader, folder, header, True) if multi_line else _line_records(reader, folder, header)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -1,13 +1,15 @@
 """A folder of exports, in which each ``NAME.csv`` or ``NAME.parquet`` is the table NAME."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.filesystem import list_names, qualified, size_in_bytes, without_wildcards
+from creditmart.functions.delimited import ascii_lower, field_value, header_names, split_fields
 from creditmart.operators.columns import as_text, require_columns
+from creditmart.operators.deliveries import position_of
 from creditmart.schemas import SOURCE_COLUMNS
 from creditmart.sources.csv import read_csv
 
@@ -20,11 +22,15 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """The tables directly in ``path``. A table is one file or a folder of parts under that name."""
+    """The tables directly in ``path``. A table is one file or a folder of parts under that name.
+
+    ``multi_line`` declares that quoted CSV values may hold line breaks; see :func:`creditmart.sources.csv.read_csv`.
+    """
 
     spark: SparkSession
     path: str
     format: str = "csv"
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -43,7 +49,7 @@ class ExportFolder:
         """
         path = f"{self.path}/{name}.{self.format}"
         if self.format == "csv":
-            rows = self._spread(read_csv(self.spark, without_wildcards(path)), path)
+            rows = self._spread(read_csv(self.spark, without_wildcards(path), multi_line=self.multi_line), path)
         else:
             rows = as_text(self._spread(self.spark.read.parquet(without_wildcards(path)), path))
         return require_columns(rows, SOURCE_COLUMNS.get(like or name, ()), name)
@@ -57,6 +63,34 @@ class ExportFolder:
         return rows.repartition(tasks) if tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions() else rows
 
 
+def read_appended(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The records of CSV files that were appended to, as the named text columns and ``malformed``.
+
+    Every file is bound to its own header, and is split among tasks however large it is. Lines end in LF or CRLF.
+    Empty lines are skipped, and so are those that repeat the header in any ASCII case. A record is malformed if it
+    has more or fewer fields than the header; what it or the header lacks is null.
+    """
+    text = spark.read.text(without_wildcards(folder), lineSep="\n", recursiveFileLookup=True)
+    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
+
+    # Rows are numbered as they are read, so the least number of a file's first split is its first line.
+    opening = lines.where((F.col("file_block_start") == 0) & (F.col("line") != ""))
+    opening = opening.withColumn("number", F.monotonically_increasing_id())
+    headers = opening.groupBy("file_path").agg(ascii_lower(F.min_by("line", "number")).alias("header"))
+    names = header_names(F.col("header"))
+    positions = F.array(*(position_of(names, name) for name in columns))
+    headers = headers.select("file_path", "header", F.size(names).alias("width"), positions.alias("positions"))
+
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header near the start of "), "file_path")))
+    is_header = (F.octet_length("line") == F.octet_length(header)) & (ascii_lower(F.col("line")) == header)
+    records = lines.where(F.col("line") != "").join(headers, "file_path", "left").where(~is_header)
+    records = records.select("width", "positions", split_fields(F.col("line")).alias("fields"))
+    fields = (F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns))
+    quoted = records.select(*fields, (F.size("fields") != F.col("width")).alias("malformed"))
+    return quoted.withColumns({name: field_value(F.col(name)) for name in columns})
+
+
 def read_delivered_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Every non-empty file below a folder as a row of ``file_path``, relative to it, and ``file_text``.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart.operators.columns import as_text
 from creditmart.plans.datamart import Datamart
 from creditmart.schemas import ddl
-from creditmart.sources.csv import CSV_OPTIONS
+from creditmart.sources.csv import stream_csv
 
 FILES_PER_BATCH = 1000
 
@@ -19,17 +19,17 @@ def read_inbox(
     columns: Iterable[str],
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The files that appear in a folder, each once, as a stream of the declared text columns.
 
     Parquet is bound by name. A CSV file whose header is not the declared one stops the stream rather
-    than being bound by position.
+    than being bound by position, and so does a quoted line break unless ``multi_line`` is set.
     """
-    schema = ddl(dict.fromkeys(columns, "string"))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false")
-    return as_text(reader.format(file_format).load(folder))
+        return stream_csv(reader, folder, list(columns), multi_line)
+    return as_text(reader.schema(ddl(dict.fromkeys(columns, "string"))).format(file_format).load(folder))
 
 
 def start(
@@ -38,13 +38,12 @@ def start(
     rows: DataFrame,
     store: Callable[[DataFrame, int], None],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch of ``rows`` and its number to ``store``.
 
     With ``every``, such as "10 minutes", the stream runs until it is stopped. Without, it works off
     what has arrived and ends. The checkpoint ``name`` says where a restart goes on.
     """
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", mart.path("control", name))
+    writer = rows.writeStream.option("checkpointLocation", mart.path("control", name))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(store).start()

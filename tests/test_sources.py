@@ -14,8 +14,8 @@ from creditmart.plans import bronze
 from creditmart.reports.deliveries import inferred_types
 from creditmart.session import local_table
 from creditmart.sources.csv import read_csv, write_csv
-from creditmart.sources.exports import ExportFolder, read_delivered_files
-from tests.builders import attribute, bag, physical_plan, write_csv_file
+from creditmart.sources.exports import ExportFolder, read_appended, read_delivered_files
+from tests.builders import attribute, bag, data_files, physical_plan, write_csv_file
 from tests.odd_exports import FILES
 
 AWKWARD = ("a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " outer ", "007", "#note", "é\U0001f600", "null", None)
@@ -26,25 +26,65 @@ def delivered(spark, files):
     return source_files(local_table(spark, files.items(), "file_path string, file_text string"))
 
 
-@pytest.mark.parametrize("texts", [AWKWARD, AWKWARD + LINE_BREAKS], ids=["single lines", "line breaks"])
-@pytest.mark.parametrize("whole_file_bytes", [1, 2**20], ids=["large files", "small files"])
-def test_csv_round_trip_changes_no_text(spark, tmp_path, texts, whole_file_bytes):
+@pytest.fixture(params=[2**27, 5], ids=["one split", "tiny splits"])
+def any_splits(spark, request):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield spark
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("texts, multi_line", [(AWKWARD, False), (AWKWARD, True), (AWKWARD + LINE_BREAKS, True)])
+def test_csv_round_trip_changes_no_text(spark, tmp_path, texts, multi_line):
     rows = local_table(spark, ((first, second) for first in texts for second in texts), "first string, second string")
     write_csv(rows.coalesce(1), str(tmp_path / "t.csv"))
-    assert bag(read_csv(spark, str(tmp_path / "t.csv"), whole_file_bytes=whole_file_bytes)) == bag(rows)
+    assert bag(read_csv(spark, str(tmp_path / "t.csv"), multi_line=multi_line)) == bag(rows)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    "content", [b"a,b\r\n1,x\n2,y\n3,\r\n", b'a,b\n1,x\r\n\r\n2,"y"\r\n3,""\r\n', b'"a","b"\r\n1,x\r\n\n2,y\r\n3']
+)
+def test_line_ends_never_change_the_records(any_splits, tmp_path, content, multi_line):
+    (tmp_path / "t.csv").write_bytes(content)
+    rows = read_csv(any_splits, str(tmp_path / "t.csv"), multi_line=multi_line)
+    assert rows.columns == ["a", "b"] and bag(rows) == {("1", "x"): 1, ("2", "y"): 1, ("3", None): 1}
+
+
+def test_a_line_of_spaces_is_blank_at_any_size(any_splits, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b"a,b\n   \n ,x\n")
+    assert bag(read_csv(any_splits, str(tmp_path / "t.csv"))) == {(" ", "x"): 1}
+
+
+def test_an_undeclared_line_break_fails_the_read_at_any_size(any_splits, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'a,b,c\n5" x,"p\nq",6" y\n')
+    with pytest.raises(Exception, match="leaves a quote open"):
+        read_csv(any_splits, str(tmp_path / "t.csv")).select("a").collect()
+    assert bag(read_csv(any_splits, str(tmp_path / "t.csv"), multi_line=True)) == {('5" x', "p\nq", '6" y'): 1}
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     write_csv_file(tmp_path / "t.csv", [{"id": number, "note": 'a,"b"'} for number in range(5000)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
     try:
-        rows = read_csv(spark, str(tmp_path / "t.csv"), whole_file_bytes=10_000)
+        rows = read_csv(spark, str(tmp_path / "t.csv"))
         assert rows.rdd.getNumPartitions() > 4
         assert bag(rows) == {(str(number), 'a,"b"'): 1 for number in range(5000)}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_appended_exports_lose_merge_and_alter_no_record(any_splits, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'\nB,a\r\n1, x\nb,A\n\r\n"2,""",y\rz\r\nB,a\r\n3\n4,5,6\n1, x')
+    (tmp_path / "2.csv").write_bytes(b"a,other\nB,a\n")
+    assert bag(read_appended(any_splits, str(tmp_path), ["a", "b"])) == {
+        (" x", "1", False): 2,
+        ("y\rz", '2,"', False): 1,
+        (None, "3", True): 1,
+        ("5", "4", True): 1,
+        ("B", None, False): 1,
+    }
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     write_csv_file(tmp_path / "t.csv", [{"ID": "007", "Day": "2024-01-01", "Rate": "1.5"}])
     assert read_csv(spark, str(tmp_path / "t.csv")).first().id == "007"
@@ -148,10 +188,18 @@ def test_files_of_a_folder_tree_land_under_their_table_names(spark, mart, tmp_pa
     paths = {row.file_path for row in files.collect()}
     assert paths == {"north/targets.csv", "south/targets.csv", "south/old/targets.csv"}
 
-    assert bronze.land_deliveries(mart, source_files(files)) == 2
+    bronze.land_deliveries(mart, source_files(files))
+    assert mart.delivered_records.read().count() == 2
     assert bag(bronze.delivered_table(mart, "targets", ["desk", "goal"])) == {("1", "5"): 1, (None, "7"): 1}
 
 
+def test_a_table_that_arrives_empty_replaces_its_old_copy(spark, mart):
+    bronze.land_deliveries(mart, delivered(spark, {"d/a.csv": "x\n1", "d/b.csv": "x\n2", "d/c.csv": "x\n3"}))
+    bronze.land_deliveries(mart, delivered(spark, {"e/a.csv": "x\n", "e/b.csv": "", "e/new.csv": "x"}))
+    assert [bronze.delivered_table(mart, name, ["x"]).count() for name in ("a", "b", "c", "new")] == [0, 0, 1, 0]
+    assert len({file.parent for file in data_files(mart.delivered_records.path)}) == 4
+
+
 def test_a_table_name_cannot_lead_out_of_its_folder(spark, mart, tmp_path):
     bronze.land_deliveries(mart, delivered(spark, {"d/...csv": "x\n1"}))
     assert [file.parent.name for file in (tmp_path / "mart").rglob("*.parquet")] == ["table_name=.."]
