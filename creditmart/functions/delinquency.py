@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditmart.functions.months import month_number
 from creditmart.functions.repair import saturated_int
 
 DEFAULT_DPD = 30
 DEFAULT_MOB = 6
 
-# Arrears against a tiny due amount would reach back beyond the calendar. They stay very late instead.
-MAX_MONTHS_BACK = 20_000
+# The calendar repeats every 400 years.
+_CYCLE_MONTHS, _CYCLE_DAYS = 4800, 146_097
 
 # Days-past-due buckets by their highest day; the rest is "90+", and a null dpd is "unknown".
 BUCKET_BOUNDS = {"current": 0, "1-29": 29, "30-59": 59, "60-89": 89}
@@ -50,13 +51,18 @@ def installments_missed(overdue: Column, due: Column) -> Column:
 
 
 def first_missed_date(snapshot: Column, missed: Column) -> Column:
-    """The day on which the oldest unpaid installment fell due; null if none was missed."""
-    return F.when(missed > 0, F.add_months(snapshot, -F.least(missed, F.lit(MAX_MONTHS_BACK))))
+    """The day on which the oldest unpaid installment fell due; null if none was missed, or if it is before year 1."""
+    return F.when((missed > 0) & (missed <= month_number(snapshot) - 12), F.add_months(snapshot, -missed))
 
 
-def days_past_due(snapshot: Column, first_missed: Column, overdue: Column) -> Column:
-    """Calendar days since the first missed payment: 0 without arrears, null if arrears cannot be dated."""
-    return F.when(overdue > 0, F.datediff(snapshot, first_missed)).otherwise(0)
+def days_past_due(snapshot: Column, missed: Column, overdue: Column) -> Column:
+    """Calendar days since the first missed payment: 0 without arrears, null if no installment accounts for them.
+
+    Arrears against a tiny due amount reach back beyond the calendar, so whole cycles of it are counted apart.
+    """
+    within_cycle = F.datediff(snapshot, F.add_months(snapshot, -(missed % _CYCLE_MONTHS)))
+    days = saturated_int(F.floor(missed / _CYCLE_MONTHS) * _CYCLE_DAYS + within_cycle)
+    return F.when(overdue > 0, F.when((missed > 0) & snapshot.isNotNull(), days)).otherwise(0)
 
 
 def default_flag(dpd: Column, threshold: int = DEFAULT_DPD) -> Column:

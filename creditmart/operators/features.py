@@ -48,20 +48,18 @@ def fit_feature_vocabulary(financials: DataFrame, attributes: DataFrame) -> Data
 
 
 def assemble_features(
-    encoder: Encoder, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame | None, how: str = "full"
+    encoder: Encoder, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame, how: str = "full"
 ) -> DataFrame:
     """One wide numeric row per customer, dated by their financials.
 
     Categories are encoded before the join, so all columns of a missing side are null, codes too.
-    Without ``latest_clicks`` the result has no clickstream columns. ``how="left"`` keeps only the
-    customers that have financials.
+    ``how="left"`` keeps only the customers that have financials.
     """
     sides = [
         encoder.encode(financials, schemas.FINANCIAL_CATEGORIES),
         encoder.encode(attributes.drop("snapshot_date"), schemas.ATTRIBUTE_CATEGORIES),
+        latest_clicks.drop("snapshot_date"),
     ]
-    if latest_clicks is not None:
-        sides.append(latest_clicks.drop("snapshot_date"))
     return leading(balanced_join(sides, ["customer_id"], how), ["customer_id", "snapshot_date"])
 
 

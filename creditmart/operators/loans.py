@@ -42,7 +42,7 @@ def with_delinquency(loans: DataFrame) -> DataFrame:
         loans.withColumn("mob", delinquency.months_on_book(F.col("installment_num")))
         .withColumn("installments_missed", delinquency.installments_missed(overdue, F.col("due_amt")))
         .withColumn("first_missed_date", delinquency.first_missed_date(snapshot, F.col("installments_missed")))
-        .withColumn("dpd", delinquency.days_past_due(snapshot, F.col("first_missed_date"), overdue))
+        .withColumn("dpd", delinquency.days_past_due(snapshot, F.col("installments_missed"), overdue))
     )
 
 
@@ -57,10 +57,15 @@ def at_mob(loans: DataFrame, mob: int) -> DataFrame:
     return loans.where(F.col("mob") == mob)
 
 
-def label_loans(loans: DataFrame, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
-    """One label per silver row at the definition's month on book. Earlier arrears do not count."""
+def label_loans(
+    loans: DataFrame, definition: LabelDefinition = LabelDefinition(), keep: Iterable[str] = ()
+) -> DataFrame:
+    """One label per silver row at the definition's month on book, with its columns ``keep``.
+
+    Earlier arrears do not count.
+    """
     label = {"label": delinquency.default_flag(F.col("dpd"), definition.dpd), "label_def": F.lit(definition.name)}
-    return at_mob(loans, definition.mob).withColumns(label).select(*LABEL_TYPES)
+    return at_mob(loans, definition.mob).withColumns(label).select(*LABEL_TYPES, *keep)
 
 
 def loan_panel(loans: DataFrame, *columns: str) -> DataFrame:

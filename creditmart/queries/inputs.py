@@ -83,20 +83,15 @@ def store_financial_vocabulary(mart: Datamart, source: str) -> Datamart:
     return mart
 
 
-def store_features(mart: Datamart, source: str, with_clicks: bool = True) -> Datamart:
+def store_features(mart: Datamart, source: str) -> Datamart:
     """Fill the feature store and the silver tables that it is built from."""
-    clicks = [schemas.LATEST_CLICKS] if with_clicks else []
-    store_silver_features(mart, source, schemas.FINANCIALS, schemas.ATTRIBUTES, *clicks)
-    gold.build_feature_store(mart, with_clicks)
+    store_silver_features(mart, source, schemas.FINANCIALS, schemas.ATTRIBUTES, schemas.LATEST_CLICKS)
+    gold.build_feature_store(mart)
     return mart
 
 
-def both_stores(spark: SparkSession, source: str, with_clicks: bool = True) -> Datamart:
-    """A new datamart with its label store and feature store.
-
-    The clickstream has one row per customer and so multiplies no label. Work that does not read its
-    columns can leave it out.
-    """
+def both_stores(spark: SparkSession, source: str) -> Datamart:
+    """A new datamart with its label store and feature store."""
     mart = Datamart.temporary(spark)
-    run_together(spark, [partial(store_labels, mart, source), partial(store_features, mart, source, with_clicks)])
+    run_together(spark, [partial(store_labels, mart, source), partial(store_features, mart, source)])
     return mart

@@ -84,17 +84,19 @@ def silver_loans(rows: str = text(schemas.LOANS), last: str = "2024-12-01", keep
     ratio = "coalesce(ceil(CAST(overdue_amt AS DOUBLE) / nullif(CAST(due_amt AS DOUBLE), 0)), 0)"
     return select(
         f"""SELECT {each("@", schemas.LOAN_TYPES)}, installment_num AS mob, installments_missed, first_missed_date,
-               CASE WHEN overdue_amt > 0 THEN CAST(snapshot_date - first_missed_date AS INTEGER) ELSE 0 END AS dpd
+               CASE WHEN overdue_amt > 0 THEN {_saturated("snapshot_date - reached")} ELSE 0 END AS dpd
                {each(", @", keep, "")}
             FROM dated""",
         loans=typed(rows, schemas.LOAN_TYPES | dict.fromkeys(keep, "string")),
         filled=f"""SELECT * REPLACE ({each("coalesce(@, 0) AS @", LOAN_NUMBERS)})
                    FROM loans WHERE {standard_month("snapshot_date", last)}""",
         missed=f"SELECT *, {_saturated(ratio)} AS installments_missed FROM filled",
-        dated="""SELECT *, CASE WHEN installments_missed > 0
-                   THEN CAST(snapshot_date - to_months(least(installments_missed, 20000)) AS DATE)
-                   END AS first_missed_date
-                 FROM missed""",
+        # Beyond 71 million months the days no longer fit an int, and soon DuckDB's calendar ends.
+        dated="""SELECT *, CASE WHEN installments_missed > 0 THEN make_date(
+                     (year(snapshot_date) * 12 + month(snapshot_date) - 1 - back + 96000000) // 12 - 8000000,
+                     (month(snapshot_date) - 1 - back + 96000000) % 12 + 1, 1) END AS reached,
+                   CASE WHEN year(reached) >= 1 THEN reached END AS first_missed_date
+                 FROM (SELECT *, least(installments_missed, 70570000) AS back FROM missed)""",
     )
 
 

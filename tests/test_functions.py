@@ -84,7 +84,9 @@ DELINQUENCY = {
     "overdue unknown": ("2023-07-01", "1000", None, 0, None, 0, 0),
     "paid ahead": ("2023-07-01", "1000", "-1500", -1, None, 0, 0),
     "ratio of floats just above 3": ("2023-07-01", "0.1", "0.3", 4, date(2023, 3, 1), 122, 1),
-    "beyond the calendar": ("2023-07-01", "1e-20", "1e20", 2**31 - 1, date(356, 11, 1), 608736, 1),
+    "back to the first day": ("2023-07-01", "1", "24270", 24270, date.min, date(2023, 7, 1).toordinal() - 1, 1),
+    "beyond the calendar": ("2023-07-01", "1", "24271", 24271, None, date(2023, 7, 1).toordinal() + 30, 1),
+    "beyond an int": ("2023-07-01", "1e-20", "1e20", 2**31 - 1, None, 2**31 - 1, 1),
 }
 
 
