@@ -57,6 +57,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"could not create {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports file names."""
     filesystem, location = _locate(spark, path)

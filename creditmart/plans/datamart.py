@@ -1,9 +1,10 @@
 """Where the tables of a datamart lie under its root folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import LabelDefinition
@@ -25,15 +26,10 @@ DELIVERED_RECORD_TYPES = {
 
 @dataclass(frozen=True)
 class Datamart:
-    """The bronze (raw), silver (cleaned) and gold (model-ready) tables under ``root``.
-
-    ``key_buckets`` is fixed once a stream has merged into a table. Choose it so that a bucket holds
-    about a gigabyte.
-    """
+    """The bronze (raw), silver (cleaned) and gold (model-ready) tables under ``root``."""
 
     spark: SparkSession
     root: str
-    key_buckets: int = 16
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Datamart":
@@ -55,9 +51,11 @@ class Datamart:
         """The table at a path below the root, for a job that only adds to it."""
         return GrowingTable(self.spark, self.path(*parts), types)
 
-    def keyed_table(self, layer: str, name: str, types: dict[str, str], key: str) -> KeyedTable:
-        """A table of a layer that is merged into by key."""
-        return KeyedTable(self.spark, self.path(layer, name), types, key, self.key_buckets)
+    def keyed_table(
+        self, layer: str, name: str, types: dict[str, str], combine: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """A table of a layer that a stream merges into by key."""
+        return KeyedTable(self.spark, self.path(layer, name), types, combine)
 
     def features(self, layer: str, name: str) -> Table:
         """A customer table of the bronze or the silver layer."""
@@ -67,6 +65,12 @@ class Datamart:
         """The customer tables stored in the bronze or the silver layer."""
         return filesystem.list_names(self.spark, self.path(layer, "features"))
 
+    def feature_tables(self) -> dict[tuple[str, str], Table]:
+        """The customer tables of all three layers, by layer and name."""
+        layers = ("bronze", "silver")
+        tables = {(layer, name): self.features(layer, name) for layer in layers for name in self.feature_names(layer)}
+        return tables | {("gold", "feature_store"): self.feature_store}
+
     def require_sole_loan_feed(self, feed: str) -> None:
         """Fail if the loans are filled in another of the ``LOAN_FEEDS``, whose months this one would corrupt."""
         if others := set(filesystem.list_names(self.spark, self.path("control"))) & set(LOAN_FEEDS) - {feed}:
@@ -110,6 +114,11 @@ class Datamart:
         names = filesystem.list_names(self.spark, self.label_store.path)
         return [LabelDefinition.named(name.removeprefix("label_def=")) for name in names]
 
+    @property
+    def published_labels(self) -> MonthlyTable:
+        """The labels of all definitions as numbered versions, each of which stays as it was published."""
+        return MonthlyTable(self.spark, self.path("gold", "published_labels"), schemas.LABEL_TYPES)
+
     @property
     def feature_store(self) -> Table:
         """One wide numeric row per customer."""

@@ -3,20 +3,24 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creditmart import schemas
+from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.cleaning import clean_financials
 from creditmart.operators.columns import require_values
 from creditmart.operators.features import assemble_features
 from creditmart.operators.joins import without_keys
-from creditmart.operators.loans import PANEL_KEY, at_months, refine_loans
+from creditmart.operators.loans import PANEL_KEY, at_months, label_loans, refine_loans
 from creditmart.operators.ranking import greatest_row, latest_row
 from creditmart.plans.datamart import Datamart
 from creditmart.scratch import materialize
-from creditmart.sources.tables import grouped_by_month
+from creditmart.session import run_together
+from creditmart.sources.tables import PartitionedTable, grouped_by_month
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +36,77 @@ def corrected_loans(mart: Datamart, months: Sequence[date] | None = None) -> Dat
     return _with_origin(mart.silver_loans_with(origin="string").read(months))
 
 
-def merge_loan_corrections(mart: Datamart, redelivery: DataFrame, months: Sequence[date]) -> list[date]:
-    """Merge raw loan rows of the given stored months into silver, and return the months that were rewritten.
+class Corrections(NamedTuple):
+    """A merged redelivery: a digest of its rows, the months it changed, and the number of rows that fit no month."""
 
-    All incoming rows of a loan and date replace all its stored ones. Rows without a loan id cannot be
-    matched and replace the content of the quarantine "loan_corrections". Labels are not rebuilt.
+    delivery: str
+    months: list[date]
+    unplaced_rows: int
+
+
+def unmatched_corrections(mart: Datamart) -> PartitionedTable:
+    """The redelivered rows that had no loan id, each with the digest of its ``delivery``."""
+    types = schemas.SILVER_LOAN_TYPES | {"delivery": "string"}
+    return PartitionedTable(mart.spark, mart.path("quarantine", "loan_corrections"), types)
+
+
+def merge_loan_corrections(mart: Datamart, redelivery: DataFrame, months: Sequence[date]) -> Corrections:
+    """Merge raw loan rows of the given stored months into silver, as one new version of it.
+
+    All incoming rows of a loan and date replace all its stored ones. Rows without a loan id cannot be matched and
+    go to :func:`unmatched_corrections`, beside those of earlier redeliveries. Labels are not rebuilt.
+    """
+    delivered, usable = Observation(), Observation()
+    has_id = F.col("loan_id").isNotNull()
+    incoming = refine_loans(at_months(redelivery.observe(delivered, F.count("*").alias("rows")), months)).observe(
+        usable,
+        F.sum(F.xxhash64(F.to_json(F.struct(*schemas.LOAN_TYPES))).cast("decimal(38,0)")).alias("digest"),
+        F.collect_set(F.when(has_id, F.col("snapshot_date"))).alias("months"),
+    )
+    incoming, placed = materialize(incoming)
+    delivery = f"{int(usable.get['digest'] or 0) % 2**64:016x}"
+    merged = Corrections(delivery, sorted(usable.get["months"]), delivered.get["rows"] - placed)
+    if merged.unplaced_rows:
+        log.warning("%d redelivered rows are dated on none of the months", merged.unplaced_rows)
+    unmatched = incoming.where(~has_id).withColumn("delivery", F.lit(delivery))
+    jobs = [partial(unmatched_corrections(mart).replace_present, unmatched, "delivery")]
+    if merged.months:
+        keyed = incoming.where(has_id).withColumn("origin", F.lit("redelivery"))
+        # Spark broadcasts the keys if it finds them few, and else splits the stored side's large partitions.
+        kept = corrected_loans(mart, merged.months).join(keyed.select(*PANEL_KEY).distinct(), list(PANEL_KEY), "anti")
+        silver = mart.silver_loans_with(origin="string")
+        jobs.append(partial(silver.merge, grouped_by_month(kept.unionByName(keyed)), merged.months))
+    run_together(mart.spark, jobs)
+    return merged
+
+
+def publish_labels(mart: Datamart, definitions: Sequence[LabelDefinition], months: Sequence[date], **notes: str) -> int:
+    """Publish the labels of the definitions and months, from silver, as the next version; returns its number.
+
+    The other months stay as the version before has them.
+    """
+    loans = mart.silver_loans.read(months)
+    labels = reduce(DataFrame.union, (label_loans(loans, definition) for definition in definitions))
+    names = ",".join(definition.name for definition in definitions)
+    mart.published_labels.merge(grouped_by_month(labels), months, definitions=names, **notes)
+    return mart.published_labels.versions.latest()
+
+
+def restate_labels(mart: Datamart, redelivery: DataFrame) -> int:
+    """Merge a redelivery into silver, and publish every definition's corrected months at once; returns the version.
+
+    A run that stops publishes nothing and can be repeated. The redelivery that made the current version adds none.
     """
-    incoming, _ = materialize(refine_loans(at_months(redelivery, months)))
-    mart.quarantine("loan_corrections").replace(incoming.where(F.col("loan_id").isNull()))
-
-    keyed = require_values(incoming, "loan_id").withColumn("origin", F.lit("redelivery"))
-    touched = sorted(keyed.agg(F.collect_set("snapshot_date")).first()[0])
-    if touched:
-        kept = without_keys(corrected_loans(mart, touched), keyed, PANEL_KEY)
-        mart.silver_loans_with(origin="string").replace(grouped_by_month(kept.unionByName(keyed)), touched)
-    return touched
+    published = mart.published_labels
+    current = published.versions.manifest()
+    if not current:
+        raise LookupError(f"{mart.root} has no published labels to restate")
+    merged = merge_loan_corrections(mart, redelivery, mart.silver_loans.months())
+    if current.get("delivery") == merged.delivery:
+        return published.versions.latest()
+    definitions = list(map(LabelDefinition.named, current["definitions"].split(",")))
+    months = sorted(set(merged.months) & set(published.months()))
+    return publish_labels(mart, definitions, months, delivery=merged.delivery)
 
 
 def merge_financials(mart: Datamart, update: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize(rows: DataFrame, compression: str | None = None) -> tuple[DataFrame, int]:
     """Cut the lineage of ``rows`` by writing them to scratch space; returns them as stored, and their number."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(filesystem.without_wildcards(path)), written.get["rows"]

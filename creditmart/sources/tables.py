@@ -1,26 +1,30 @@
 """Stored Parquet tables: written whole, added to, replaced month by month, or merged by key.
 
-Every change is one Spark write. Any that keeps some of the stored rows is staged by Spark and swapped in when
-the job commits, so a job that fails, or loses executors, leaves the table as it was.
+Rows that can be built again from the layer before *replace* a table's plain folders, by one Spark write. Rows that
+are merged from the table's own, and so have no other copy, go to a new folder, and a version that names it is
+published afterwards. A job that stops at any moment then leaves the table either as it was or wholly merged.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart import filesystem
 from creditmart.schemas import ddl
-from creditmart.session import input_bytes, local_table, persisted
+from creditmart.session import input_bytes, local_table
+from creditmart.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-_VERSION = "table_version"
+_PLAIN = "table_version=current"
 _INPUT_BYTES_PER_SALT = 8 * 2**20
 _MAX_SALTS = 32
+_RUNS_PER_MERGE = 8
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -58,30 +62,46 @@ class Dataset:
         return _read_parquet(self.spark, self.path, self.types)
 
 
-class Table(Dataset):
-    """A table that is written whole.
+def _empty_drafts(versions: Versions) -> None:
+    """Write no rows over those of earlier merges, once the current version needs none of them."""
+    for folder in versions.folders():
+        local_table(versions.spark, [], "nothing int").write.mode("overwrite").parquet(f"{versions.table_path}/{folder}")
 
-    Its files lie in the subfolder ``table_version=current``. Being a partition, that folder can be swapped
-    by a job that is still reading it.
-    """
+
+class Table(Dataset):
+    """A table that is written whole. Its plain folder is ``table_version=current``."""
 
     @property
-    def _files(self) -> str:
-        return f"{self.path}/{_VERSION}=current"
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return _read_parquet(self.spark, self._files, self.types)
+        return _read_parquet(self.spark, f"{self.path}/{self._versions.manifest().get('folder', _PLAIN)}", self.types)
 
     def replace(self, rows: DataFrame) -> int:
         """Write rows that come from elsewhere in place of earlier output; returns their number."""
-        return _write_counting(rows, self.path, lambda counted: counted.write.mode("overwrite").parquet(self._files))
+        count = self._write(rows, _PLAIN)
+        if self._versions.manifest():
+            self._versions.publish({})
+        return count
 
     def rewrite(self, rows: DataFrame) -> int:
         """As :meth:`replace`, for rows derived from this very table. It stays whole until they are all written."""
-        current = rows.withColumn(_VERSION, F.lit("current"))
-        count = _write_counting(current, self.path, lambda rows: _overwrite_partitions(rows, self.path, _VERSION))
-        return count or self.replace(local_table(self.spark, [], rows.schema))
+        folder = self._versions.new_folder()
+        count = self._write(rows, folder)
+        self._versions.publish({"folder": folder})
+        return count
+
+    def consolidate(self) -> None:
+        """Put the current rows in the plain folder, where any engine finds them, and leave no superseded row."""
+        if self._versions.manifest():
+            self.replace(self.read())
+        _empty_drafts(self._versions)
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        path = f"{self.path}/{folder}"
+        return _write_counting(rows, self.path, lambda counted: counted.write.mode("overwrite").parquet(path))
 
 
 class GrowingTable(Dataset):
@@ -117,19 +137,44 @@ class MonthlyTable:
     types: Mapping[str, str]
     month_column: str = "snapshot_date"
 
-    def months(self) -> list[date]:
-        """The stored months, in order."""
+    @property
+    def versions(self) -> Versions:
+        """One for each merge. Its ``months`` say which of them lie in another folder than the plain one."""
+        return Versions(self.spark, self.path)
+
+    def _merged(self, version: int | None = None) -> dict[date, str]:
+        return {date.fromisoformat(day): at for day, at in self.versions.manifest(version).get("months", {}).items()}
+
+    def _publish(self, merged: Mapping[date, str], **notes: str) -> None:
+        self.versions.publish({"months": {str(month): folder for month, folder in merged.items()}, **notes})
+
+    def _read_merged(self, merged: Mapping[date, str]) -> Iterator[DataFrame]:
+        for folder in sorted(set(merged.values())):
+            rows = _read_parquet(self.spark, f"{self.path}/{folder}", self.types)
+            yield rows.where(self._in(month for month in merged if merged[month] == folder))
+
+    def _plain_months(self) -> set[date]:
         prefix = f"{self.month_column}="
         names = filesystem.list_names(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def months(self) -> list[date]:
+        """The stored months, in order."""
+        return sorted(self._plain_months() | self._merged().keys())
 
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given months, whose files alone are opened, or of all. Fails on a month never stored."""
+    def read(self, months: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the given months, whose files alone are opened, or of all. Fails on a month never stored.
+
+        An earlier ``version`` reads as it was published, unless its months were replaced or consolidated since.
+        """
+        merged = self._merged(version)
         rows = _read_parquet(self.spark, self.path, self.types)
+        if merged:
+            rows = reduce(DataFrame.union, self._read_merged(merged), rows.where(~self._in(merged)))
         if months is None:
             return rows
         months = set(months)
-        if absent := sorted(months - set(self.months())):
+        if absent := sorted(months - self._plain_months() - merged.keys()):
             raise LookupError(f"{self.path} holds no snapshot for {', '.join(map(str, absent))}")
         return rows.where(self._in(months))
 
@@ -138,22 +183,40 @@ class MonthlyTable:
 
         A month without rows is emptied; rows of other months are ignored, and their snapshots left alone.
         """
+        stored_before = self._plain_months()
+        counts = self._write(rows, months, self.path)
+        for month, count in counts.items():
+            if count == 0:
+                self._store_empty(month, stored_before)
+        if (merged := self._merged()).keys() & counts.keys():
+            self._publish({month: folder for month, folder in merged.items() if month not in counts})
+        return counts
+
+    def merge(self, rows: DataFrame, months: Iterable[date], **notes: str) -> dict[date, int]:
+        """As :meth:`replace`, but all the months change at once, as a new version that also records ``notes``."""
+        folder = self.versions.new_folder()
+        counts = self._write(rows, months, f"{self.path}/{folder}")
+        self._publish(self._merged() | dict.fromkeys(counts, folder), **notes)
+        return counts
+
+    def consolidate(self) -> None:
+        """Put the merged months in their plain folders, where any engine finds them, and leave no superseded row."""
+        if merged := self._merged():
+            self.replace(reduce(DataFrame.union, self._read_merged(merged)), merged)
+        _empty_drafts(self.versions)
+
+    def _write(self, rows: DataFrame, months: Iterable[date], path: str) -> dict[date, int]:
         months = sorted(set(months))
+        filesystem.make_folder(self.spark, path)
         if not months:
-            filesystem.make_folder(self.spark, self.path)
             return {}
-        rows = rows.select(*self.types).where(self._in(months))
-        stored_before = set(self.months())
         written = Observation()
         tallies = ", ".join(f"count_if({self.month_column} = DATE'{month}')" for month in months)
-        counted = rows.observe(written, F.expr(f"array({tallies})").alias("rows"))
-        _overwrite_partitions(counted, self.path, self.month_column)
-
+        counted = rows.select(*self.types).where(self._in(months)).observe(written, F.expr(f"array({tallies})").alias("rows"))
+        _overwrite_partitions(counted, path, self.month_column)
         counts = dict(zip(months, written.get["rows"], strict=True))
         for month, count in counts.items():
             log.info("stored %d rows for %s in %s", count, month, self.path)
-            if count == 0:
-                self._store_empty(month, stored_before)
         return counts
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -172,58 +235,60 @@ class MonthlyTable:
             filesystem.make_folder(self.spark, folder)
 
 
-def _grouped_for_write(rows: DataFrame, column: str, max_salts: int) -> DataFrame:
-    """Gather rows by a partition column, so that a task writes few files rather than one for every value.
+def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
+    """Gather rows by month, so that a task writes few files rather than one for every month.
 
-    A small input gets one file per value, written side by side. Of a large one Spark splits the big
-    partitions and merges the small. The salt is the task that read a row, which is the same on a retry.
+    A small input gets one file per month, written side by side. Of a large one Spark splits the big partitions and
+    merges the small. It measures them by their compressed size, which understates a month full of copies, so they are
+    salted too. The salt is the task that read a row, which is the same on a retry.
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
     salts = input_bytes(rows) // _INPUT_BYTES_PER_SALT
     if salts < 2:
-        return rows.repartition(tasks, column)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % min(salts, tasks, max_salts))
-    return salted.hint("rebalance", column, "_salt").drop("_salt")
-
-
-def grouped_by_month(rows: DataFrame, month_column: str = "snapshot_date") -> DataFrame:
-    """Gather rows by month before a write.
-
-    Spark measures a partition by its compressed size, which understates a month full of copies, so the
-    months of a large input are salted.
-    """
-    return _grouped_for_write(rows, month_column, _MAX_SALTS)
+        return rows.repartition(tasks, month_column)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % min(salts, tasks))
+    return salted.hint("rebalance", month_column, "_salt").drop("_salt")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, spread over hash buckets so that a merge rewrites only those it touches."""
+    """A table with one row per key that a stream merges into, at a cost in proportion to each batch.
+
+    ``combine`` reduces any rows to one per key, in whatever order and groups it is applied. Each batch is stored
+    reduced, as a run of its own, and a reader combines the runs. Eight runs of equally many batches are merged into
+    one, so a row is rewritten, and a reader opens runs, only as often as the logarithm of the batches.
+    """
 
     spark: SparkSession
     path: str
     types: Mapping[str, str]
-    key: str
-    buckets: int
+    combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """All rows."""
-        return _read_parquet(self.spark, self.path, self.types)
-
-    def upsert(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge rows in. ``combine`` reduces stored and incoming rows together to one row per key.
-
-        If it ignores repeated rows, as a maximum does, merging the same rows again changes nothing.
-        """
-        column = f"bucket_of_{self.buckets}"
-        if any(not name.startswith(f"{column}=") for name in filesystem.list_names(self.spark, self.path)):
-            raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
-        filesystem.make_folder(self.spark, self.path)
-
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        with persisted(incoming.select(*self.types)) as arrived:
-            if touched := arrived.agg(F.collect_set(bucket)).first()[0]:
-                stored = _read_parquet(self.spark, self.path, {**self.types, column: "int"})
-                both = stored.where(F.col(column).isin(touched)).drop(column).unionByName(arrived)
-                # With one row per key the buckets are even and need no salt.
-                merged = _grouped_for_write(combine(both).withColumn(column, bucket), column, max_salts=1)
-                _overwrite_partitions(merged, self.path, column)
+        return self._combined(self._runs())
+
+    def upsert(self, incoming: DataFrame, batch_id: int) -> None:
+        """Merge in the rows of a batch. A replay of the batch changes nothing."""
+        runs = self._runs()
+        if runs and batch_id <= runs[-1][1]:
+            return
+        runs = self._publish(runs, (batch_id, batch_id), self.combine(incoming.select(*self.types)))
+        while len(newest := runs[-_RUNS_PER_MERGE:]) == _RUNS_PER_MERGE and len({b - a for a, b in newest}) == 1:
+            runs = self._publish(runs[:-_RUNS_PER_MERGE], (newest[0][0], batch_id), self._combined(newest))
+
+    def _runs(self) -> list[tuple[int, int]]:
+        """The first and last batch of each current run."""
+        return list(map(tuple, Versions(self.spark, self.path).manifest().get("runs", [])))
+
+    def _folder(self, run: tuple[int, int]) -> str:
+        return f"{self.path}/batches-{run[0]}-{run[1]}"
+
+    def _combined(self, runs: list[tuple[int, int]]) -> DataFrame:
+        folders = [filesystem.without_wildcards(self._folder(run)) for run in runs]
+        return self.combine(self.spark.read.schema(ddl(self.types)).parquet(*folders)).select(*self.types)
+
+    def _publish(self, before: list[tuple[int, int]], run: tuple[int, int], rows: DataFrame) -> list[tuple[int, int]]:
+        rows.write.mode("overwrite").parquet(self._folder(run))
+        Versions(self.spark, self.path).publish({"runs": [*before, run]})
+        return [*before, run]

@@ -14,7 +14,7 @@ from creditmart.streaming.inbox import start
 
 def latest_clicks(mart: Datamart) -> KeyedTable:
     """The table that :func:`stream_latest_clicks` keeps: one row per customer."""
-    return mart.keyed_table("silver", "latest_clicks", CLICKSTREAM_TYPES, "customer_id")
+    return mart.keyed_table("silver", "latest_clicks", CLICKSTREAM_TYPES, latest_row)
 
 
 def stream_latest_clicks(mart: Datamart, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -23,11 +23,7 @@ def stream_latest_clicks(mart: Datamart, raw: DataFrame, every: str | None = Non
     The stored row competes with the arriving ones by the rule of the batch job, so an older row that
     comes late replaces nothing and a replayed batch changes nothing.
     """
-
-    def store(clicks: DataFrame, batch_id: int) -> None:
-        latest_clicks(mart).upsert(clicks, latest_row)
-
-    return start(mart, "latest_clicks_stream", clean_clickstream(raw), store, every)
+    return start(mart, "latest_clicks_stream", clean_clickstream(raw), latest_clicks(mart).upsert, every)
 
 
 def encoded_financials(mart: Datamart) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streams over arriving loan rows and loan files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,7 @@ from creditmart.operators.columns import require_values, where_computed
 from creditmart.operators.loans import at_months, from_month, label_loans, refine_loans
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.portfolio import arrears
-from creditmart.schemas import LOAN_TYPES, LOANS, SILVER_LOAN_TYPES
+from creditmart.schemas import LOAN_TYPES, LOANS
 from creditmart.session import persisted
 from creditmart.sources.tables import GrowingTable, KeyedTable, MonthlyTable, grouped_by_month
 from creditmart.streaming.inbox import start
@@ -85,24 +86,40 @@ def monthly_totals(mart: Datamart) -> MonthlyTable:
     return MonthlyTable(mart.spark, mart.path("gold", "monthly_totals"), {"snapshot_date": "date", **_TOTAL_TYPES})
 
 
+def _row_digest() -> Column:
+    """Sixteen bytes that equal rows share. Adding 0 turns a negative zero into the zero that it equals."""
+    values = ((F.col(name) + F.lit(0).cast(kind) if kind == "float" else F.col(name)) for name, kind in LOAN_TYPES.items())
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def stream_monthly_totals(
     mart: Datamart, raw: DataFrame, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
 ) -> StreamingQuery:
     """Keep each month's rows, defaults, balance and arrears current, counting a resent row once.
 
-    The stream's state holds every different row of the given months, which is what it takes to know a
-    repeat however late it comes. A batch costs work in proportion to its own rows.
+    To know a repeat however late it comes, a digest of every different row is stored by month and batch. A batch
+    reads only the digests of its own months, and of earlier batches, so a replay finds the same rows new.
     """
-    # An aggregate merges copies before the shuffle, which dropDuplicates on a stream does not. All rows
-    # of a batch share one timestamp, so a row is new exactly if it was first and last seen at the same time.
-    arrivals = refine_loans(at_months(raw, months)).withColumn("arrived", F.current_timestamp())
-    seen = arrivals.groupBy(*SILVER_LOAN_TYPES).agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+    seen = MonthlyTable(mart.spark, mart.path("control", "seen_rows"), {"digest": "binary", "snapshot_date": "date"})
+    with_batches = replace(seen, types={**seen.types, "batch_id": "bigint"})
     # Each batch adds its new rows to the totals that the batch before it left, so a replay starts from the same.
     types = {"snapshot_date": "date", **_TOTAL_TYPES, "changed_in": "bigint"}
     running = mart.growing_table("control", "running_totals", types=types)
 
+    def new_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        present = set(batch.agg(F.collect_set("snapshot_date")).first()[0]) & set(seen.months())
+        if not present:
+            return batch
+        earlier = with_batches.read(present).where(F.col("batch_id") < batch_id)
+        return batch.join(earlier, "digest", "anti")
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("snapshot_date").agg(
+        with persisted(batch.distinct()) as different, persisted(new_rows(different, batch_id)) as new:
+            seen.put_batch(grouped_by_month(new), batch_id)
+            add_to_totals(new, batch_id)
+
+    def add_to_totals(new: DataFrame, batch_id: int) -> None:
+        added = new.groupBy("snapshot_date").agg(
             F.count("*").alias("loan_rows"),
             F.count_if(F.col("dpd") >= threshold).alias("default_rows"),
             F.sum("balance").alias("balance"),
@@ -118,12 +135,20 @@ def stream_monthly_totals(
         affected = changed.agg(F.collect_set("snapshot_date")).first()[0]
         monthly_totals(mart).replace(grouped_by_month(changed), affected)
 
-    new_rows = seen.where("is_new").select("snapshot_date", "dpd", "balance", "overdue_amt")
-    return start(mart, "monthly_totals_stream", new_rows, store, every, output_mode="update")
+    loans = refine_loans(at_months(raw, months))
+    measures = loans.select(_row_digest().alias("digest"), "snapshot_date", "dpd", "balance", "overdue_amt")
+    return start(mart, "monthly_totals_stream", measures, store, every)
+
+
+def _one_per_loan(entries: DataFrame) -> DataFrame:
+    dates = entries.select("loan_id", F.explode("default_dates").alias("day"), "worst_dpd")
+    return dates.groupBy("loan_id").agg(
+        F.sort_array(F.collect_set("day")).alias("default_dates"), F.max("worst_dpd").alias("worst_dpd")
+    )
 
 
 def _watched(mart: Datamart) -> KeyedTable:
-    return mart.keyed_table("gold", "watch_list", _WATCH_TYPES, "loan_id")
+    return mart.keyed_table("gold", "watch_list", _WATCH_TYPES, _one_per_loan)
 
 
 def watch_list(mart: Datamart) -> DataFrame:
@@ -149,14 +174,4 @@ def stream_watch_list(
     defaults = where_computed(loans, F.col("dpd") >= threshold).select(
         "loan_id", F.array("snapshot_date").alias("default_dates"), F.col("dpd").alias("worst_dpd")
     )
-
-    def one_per_loan(entries: DataFrame) -> DataFrame:
-        dates = entries.select("loan_id", F.explode("default_dates").alias("day"), "worst_dpd")
-        return dates.groupBy("loan_id").agg(
-            F.sort_array(F.collect_set("day")).alias("default_dates"), F.max("worst_dpd").alias("worst_dpd")
-        )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _watched(mart).upsert(batch, one_per_loan)
-
-    return start(mart, "watch_list_stream", defaults, store, every)
+    return start(mart, "watch_list_stream", defaults, _watched(mart).upsert, every)

@@ -41,9 +41,11 @@ def either_mode(spark, request) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def mart(spark, tmp_path) -> Datamart:
-    return Datamart(spark, str(tmp_path / "mart"), key_buckets=4)
+    return Datamart(spark, str(tmp_path / "mart"))

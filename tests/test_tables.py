@@ -1,9 +1,12 @@
 """Stored tables and scratch space."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from creditmart.scratch import materialize, scratch_folder
 from creditmart.session import local_table, run_together
 from creditmart.sources import tables
 from creditmart.sources.tables import KeyedTable, MonthlyTable, Table, grouped_by_month
+from creditmart.sources.versions import Versions
 from tests.builders import bag, data_files, physical_plan
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
@@ -109,24 +113,67 @@ def test_a_table_can_be_rewritten_from_itself_and_survives_a_failure(spark, tmp_
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
-@pytest.mark.parametrize("bytes_per_salt", [1, 2**30], ids=["large input", "small input"])
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, monkeypatch, bytes_per_salt):
-    monkeypatch.setattr(tables, "_INPUT_BYTES_PER_SALT", bytes_per_salt)
-    table = KeyedTable(spark, str(tmp_path / "t"), {"key": "string", "top": "int"}, "key", buckets=4)
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    @contextmanager
+    def stopped():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Versions, "publish", Mock(side_effect=InterruptedError))
+            yield
+
+    return stopped
+
 
-    def merge(rows, into=table):
-        incoming = local_table(spark, rows, "key string, top int")
-        into.upsert(incoming, lambda both: both.groupBy("key").agg(F.max("top").alias("top")))
+def test_a_merge_that_stops_between_write_and_switch_changes_nothing(spark, tmp_path, monthly, stop_before_publishing):
+    table = Table(spark, str(tmp_path / "whole"))
+    table.replace(spark.range(2))
+    monthly.replace(snapshots(spark, (JAN, "a"), (FEB, "b")), [JAN, FEB])
+    stored = data_files(tmp_path)
+    with stop_before_publishing():
+        table.rewrite(table.read().where("id > 0"))
+    with stop_before_publishing():
+        monthly.merge(snapshots(spark, (JAN, "new")), [JAN, FEB])
+    assert stored.items() < data_files(tmp_path).items()
+    assert (table.read().count(), bag(monthly.read())) == (2, {(JAN, "a"): 1, (FEB, "b"): 1})
+
+
+def test_merges_are_versions_until_they_are_consolidated_or_replaced(spark, monthly):
+    monthly.replace(snapshots(spark, (JAN, "a"), (FEB, "b")), [JAN, FEB])
+    for number in range(1, 6):
+        monthly.merge(snapshots(spark, (MAR, f"c{number}")), [FEB, MAR])
+        assert monthly.versions.latest() == number
+    assert (monthly.months(), bag(monthly.read([MAR], version=2))) == ([JAN, FEB, MAR], {(MAR, "c2"): 1})
+    monthly.replace(snapshots(spark, (FEB, "rerun")), [FEB])
+    current = {(JAN, "a"): 1, (FEB, "rerun"): 1, (MAR, "c5"): 1}
+    assert bag(monthly.read()) == current
+    monthly.consolidate()
+    assert bag(monthly.read()) == bag(spark.read.parquet(monthly.path).select(*monthly.types)) == current
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(monthly.path)) == 3
+
+
+def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path, monkeypatch, stop_before_publishing):
+    monkeypatch.setattr(tables, "_RUNS_PER_MERGE", 3)
+    types = {"key": "string", "top": "int"}
+    table = KeyedTable(spark, str(tmp_path / "t"), types, lambda rows: rows.groupBy("key").agg(F.max("top").alias("top")))
+
+    def merge(rows, batch_id):
+        table.upsert(local_table(spark, rows, "key string, top int"), batch_id)
 
-    merge([])
     assert table.read().isEmpty()
-    merge([(str(number), 1) for number in range(40)] + [(None, 1)])
+    merge([(str(number), 1) for number in range(400)] + [(None, 1)], 0)
     before = data_files(table.path)
-    merge([("7", 5), ("7", 0)])
-    assert len({file.parent for file in before.keys() - data_files(table.path).keys()}) == 1
-    assert dict(table.read().collect()) == {str(number): 1 for number in range(40)} | {None: 1, "7": 5}
-    with pytest.raises(ValueError, match="8 buckets"):
-        merge([("7", 9)], into=KeyedTable(**vars(table) | {"buckets": 8}))
+    with stop_before_publishing():
+        merge([("7", 5), ("7", 0)], 1)
+    for _ in range(2):
+        merge([("7", 5), ("7", 0)], 1)
+    after = data_files(table.path)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before.keys()) == 1
+
+    for batch_id in range(2, 10):
+        merge([("8", batch_id)], batch_id)
+    assert dict(table.read().collect()) == {str(number): 1 for number in range(400)} | {None: 1, "7": 5, "8": 9}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches-0-8", "batches-9-9"}
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
