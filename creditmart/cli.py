@@ -6,15 +6,21 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditmart import schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
-from creditmart.operators.deliveries import source_files
-from creditmart.plans import bronze, gold, reporting, scoring, silver, updates
+from creditmart.plans import bronze, erasure, gold, reporting, scoring, silver, updates
 from creditmart.plans.auditing import AUDITS, Audit
-from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, BackfillReport, backfill, backfill_deliveries
+from creditmart.plans.backfill import (
+    FIRST_MONTH,
+    LAST_MONTH,
+    BackfillReport,
+    backfill,
+    backfill_deliveries,
+    redeliver_features,
+)
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.deliveries import header_check, inferred_types, table_inventory
 from creditmart.session import run_together, session_builder
@@ -22,21 +28,26 @@ from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_fil
 from creditmart.streaming import customers, loans
 from creditmart.streaming.inbox import FILES_PER_BATCH, read_inbox
 
-_SHOWN_ROWS = 200
-
 _STREAMS = ("labels", "monthly-totals", "watch-list", "loan-files", "latest-clicks", "financials")
 
 
 def _exports(mart: Datamart, args: argparse.Namespace) -> ExportFolder:
-    return ExportFolder(mart.spark, args.source, args.format)
+    return ExportFolder(mart.spark, args.source, args.format, args.multi_line)
 
 
 def _definition(args: argparse.Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
 
-def _show(report: BackfillReport) -> None:
-    report.row_counts.orderBy("layer", "table_name", "snapshot").show(_SHOWN_ROWS, truncate=False)
+def _keep_and_show(mart: Datamart, name: str, summary: DataFrame) -> None:
+    """Store a summary, which has a row per table or month, under ROOT/reports and show all of it."""
+    table = mart.table("reports", name)
+    count = table.replace(summary)
+    table.read().orderBy(*summary.columns).show(count, truncate=False)
+
+
+def _show(mart: Datamart, report: BackfillReport) -> None:
+    _keep_and_show(mart, "stored_rows", report.row_counts)
     report.label_preview.show(truncate=False)
 
 
@@ -51,16 +62,17 @@ def _backfill(mart: Datamart, args: argparse.Namespace) -> None:
         args.dpd,
         args.mob,
         source_format=args.format,
+        multi_line=args.multi_line,
         resume=args.resume,
         months_per_step=args.months_per_step,
     )
-    _show(report)
+    _show(mart, report)
 
 
 def _backfill_deliveries(mart: Datamart, args: argparse.Namespace) -> None:
     """As backfill, from the CSV files in branch folders."""
     files = read_delivered_files(mart.spark, args.folder)
-    _show(backfill_deliveries(mart, files, months_between(args.start, args.end), _definition(args)))
+    _show(mart, backfill_deliveries(mart, files, months_between(args.start, args.end), _definition(args)))
 
 
 def _label(mart: Datamart, args: argparse.Namespace) -> None:
@@ -72,9 +84,47 @@ def _label(mart: Datamart, args: argparse.Namespace) -> None:
 def _correct_loans(mart: Datamart, args: argparse.Namespace) -> None:
     """Merge redelivered loan rows into the stored months and rebuild the labels of those they touch."""
     redelivery = _exports(mart, args).read(args.table, like=schemas.LOANS)
-    touched = updates.merge_loan_corrections(mart, redelivery, mart.silver_loans.months())
-    gold.rebuild_stored_labels(mart, touched)
-    print(f"rewrote {len(touched)} months")
+    merged = updates.merge_loan_corrections(mart, redelivery, mart.silver_loans.months())
+    gold.rebuild_stored_labels(mart, merged.months)
+    print(f"rewrote {len(merged.months)} months; {merged.unplaced_rows} rows are dated on no stored month")
+
+
+def _publish_labels(mart: Datamart, args: argparse.Namespace) -> None:
+    """Publish the labels of all stored definitions and months as a numbered version that never changes."""
+    print(f"published version {updates.publish_labels(mart, mart.label_definitions(), mart.silver_loans.months())}")
+
+
+def _restate_labels(mart: Datamart, args: argparse.Namespace) -> None:
+    """Merge redelivered loan rows, and publish the corrected labels of all definitions as one new version."""
+    version = updates.restate_labels(mart, _exports(mart, args).read(args.table, like=schemas.LOANS))
+    print(f"the labels are at version {version}")
+
+
+def _redeliver_features(mart: Datamart, args: argparse.Namespace) -> None:
+    """Rebuild the feature layers from a later folder; its tables replace their old copies and the others stay."""
+    _keep_and_show(mart, "feature_redelivery", redeliver_features(mart, _exports(mart, args)))
+
+
+def _point_in_time(mart: Datamart, args: argparse.Namespace) -> None:
+    """Give each label only those features that were known when its loan started."""
+    print(f"stored {gold.build_point_in_time_features(mart, _definition(args)).count()} rows")
+
+
+def _land_appended(mart: Datamart, args: argparse.Namespace) -> None:
+    """Land loan exports that other tools have appended to, with mixed line ends and repeated headers."""
+    bronze.land_appended_loans(mart, args.folder).groupBy("malformed").count().show()
+
+
+def _erase(mart: Datamart, args: argparse.Namespace) -> None:
+    """Erase from all layers the customers whom the exports last saw before a date."""
+    expired = erasure.expired_customers(map(_exports(mart, args).read, schemas.SOURCE_COLUMNS), args.cutoff)
+    _keep_and_show(mart, "erasure", erasure.erase_customers(mart, expired))
+
+
+def _consolidate(mart: Datamart, args: argparse.Namespace) -> None:
+    """Move merged rows to the plain Parquet folders that other engines read, and empty the superseded copies."""
+    tables = [mart.silver_loans_with(origin="string"), *mart.feature_tables().values()]
+    run_together(mart.spark, (table.consolidate for table in tables))
 
 
 def _update_financials(mart: Datamart, args: argparse.Namespace) -> None:
@@ -92,11 +142,11 @@ def _as_of(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _land(mart: Datamart, args: argparse.Namespace) -> None:
     """Check the files in branch folders, and land their records in bronze."""
-    sources = source_files(read_delivered_files(mart.spark, args.folder))
+    sources = bronze.stored_sources(read_delivered_files(mart.spark, args.folder))
     mart.table("reports", "delivered_headers").replace(header_check(sources))
     mart.table("reports", "delivered_types").replace(inferred_types(sources))
     bronze.land_deliveries(mart, sources)
-    table_inventory(sources).orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
+    _keep_and_show(mart, "delivered_tables", table_inventory(sources))
 
 
 def _audit(mart: Datamart, args: argparse.Namespace) -> None:
@@ -119,7 +169,7 @@ def _quarantine(mart: Datamart, args: argparse.Namespace) -> None:
 def _report(mart: Datamart, args: argparse.Namespace) -> None:
     """Compute reports from the stored tables, keep them under ROOT/reports and show their first rows."""
     names = list(dict.fromkeys(args.names))
-    reports = (partial(reporting.publish, mart, name, _definition(args)) for name in names)
+    reports = (partial(reporting.publish, mart, name, _definition(args), args.backtest_months) for name in names)
     for name, rows in zip(names, run_together(mart.spark, reports)):
         print(name)
         rows.show(truncate=False)
@@ -139,7 +189,7 @@ def _score(mart: Datamart, args: argparse.Namespace) -> None:
 def _stream(mart: Datamart, args: argparse.Namespace) -> None:
     """Work off the files that have arrived in an inbox, or keep doing so with --every."""
     months, every = months_between(args.start, args.end), args.every
-    rows = partial(read_inbox, mart.spark, args.inbox, file_format=args.format)
+    rows = partial(read_inbox, mart.spark, args.inbox, file_format=args.format, multi_line=args.multi_line)
     loan_rows = partial(rows, schemas.LOAN_TYPES)
     branch_files = partial(read_delivered_files, mart.spark, args.inbox, FILES_PER_BATCH)
     streams = {
@@ -156,6 +206,7 @@ def _stream(mart: Datamart, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     file_format = argparse.ArgumentParser(add_help=False)
     file_format.add_argument("--format", choices=FORMATS, default="csv", help="of the input files (default: csv)")
+    file_format.add_argument("--multi-line", action="store_true", help="quoted CSV values may hold line breaks")
     source = argparse.ArgumentParser(add_help=False, parents=[file_format])
     source.add_argument("--source", required=True, help="folder of exports")
     branches = argparse.ArgumentParser(add_help=False)
@@ -183,11 +234,20 @@ def _parser() -> argparse.ArgumentParser:
     command("label", _label, months, definition)
     command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
     command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
+    command("publish-labels", _publish_labels)
+    command("restate-labels", _restate_labels, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
+    command("redeliver-features", _redeliver_features, source)
+    command("point-in-time", _point_in_time, definition)
+    command("land-appended", _land_appended).add_argument("folder", help="holds the exports")
+    command("erase", _erase, source).add_argument("cutoff", type=date.fromisoformat)
+    command("consolidate", _consolidate)
     command("as-of", _as_of).add_argument("cutoff", type=date.fromisoformat)
     command("land", _land, branches)
     command("audit", _audit, source, months, definition).add_argument("names", nargs="+", choices=AUDITS)
     command("quarantine", _quarantine)
-    command("report", _report, definition).add_argument("names", nargs="+", choices=sorted(reporting.REPORTS))
+    options = command("report", _report, definition)
+    options.add_argument("names", nargs="+", choices=sorted(reporting.REPORTS))
+    options.add_argument("--backtest-months", type=int, default=reporting.BACKTEST_MONTHS, help="default: %(default)s")
     options = command("train", _train, definition)
     options.add_argument("model", choices=scoring.MODELS)
     options.add_argument("--before", type=date.fromisoformat, default=scoring.HOLDOUT_FROM, help="default: %(default)s")
@@ -196,8 +256,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--inbox", required=True, help="folder in which files, or branch folders, arrive")
     options.add_argument("--every", help='keep running, with a batch every so often, such as "10 minutes"')
-    options.add_argument("--key-buckets", type=int, default=Datamart.key_buckets, help="of a table merged by key")
-    parser.set_defaults(key_buckets=Datamart.key_buckets)
     return parser
 
 
@@ -208,4 +266,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("creditmart").setLevel(logging.INFO)
         spark = session_builder().getOrCreate()
-    args.run(Datamart(spark, args.root, args.key_buckets), args)
+    args.run(Datamart(spark, args.root), args)

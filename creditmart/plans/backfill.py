@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
-from creditmart.operators.deliveries import loadable_records, source_files
+from creditmart.operators.deliveries import loadable_records
 from creditmart.plans import bronze, gold, silver
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.ledger import Ledger
 from creditmart.reports.deliveries import header_check
 from creditmart.reports.labels import preview
 from creditmart.reports.quality import row_counts
+from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
 from creditmart.sources.exports import ExportFolder
+from creditmart.sources.tables import MonthlyTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,7 @@ def backfill(
     mob: int = DEFAULT_MOB,
     *,
     source_format: str = "csv",
+    multi_line: bool = False,
     resume: bool = False,
     months_per_step: int | None = None,
 ) -> BackfillReport:
@@ -57,7 +60,7 @@ def backfill(
     tables are rebuilt whole. Nothing is written if a main export is absent or lacks a column.
     """
     mart = Datamart(spark, root)
-    exports = ExportFolder(spark, source, source_format)
+    exports = ExportFolder(spark, source, source_format, multi_line)
     months = months_between(start, end)
     definition = LabelDefinition(dpd, mob)
 
@@ -79,12 +82,13 @@ def backfill_deliveries(
     Files that lack a column and malformed records are left out. The table ``reports/delivered_headers`` says
     which files that concerns.
     """
+    sources = bronze.stored_sources(files, schemas.SOURCE_COLUMNS)
     tables = {
-        name: loadable_records(source_files(files, [name]), columns).drop("file_path")
+        name: loadable_records(sources.where(F.col("table_name") == name), columns).drop("file_path")
         for name, columns in schemas.SOURCE_COLUMNS.items()
     }
     labels = partial(backfill_labels, mart, tables.pop(schemas.LOANS), months, definition)
-    checks = partial(mart.table("reports", "delivered_headers").replace, header_check(source_files(files)))
+    checks = partial(mart.table("reports", "delivered_headers").replace, header_check(sources))
     run_together(mart.spark, [labels, partial(rebuild_features, mart, tables), checks])
     return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
 
@@ -100,7 +104,7 @@ def backfill_labels(
 ) -> list[date]:
     """Replace the given months of the bronze loans, the silver loans and the labels; returns those it built.
 
-    Labels of other definitions are left alone; :func:`creditmart.plans.gold.rebuild_stored_labels` renews them.
+    Other definitions that have labels for a month are renewed too, so the store never mixes two versions of it.
     With ``resume`` the months that an earlier run finished are left untouched. All months go through
     each layer in one write, unless ``months_per_step`` is set: smaller steps lose less when a run is
     stopped, but each reads the source again.
@@ -119,6 +123,7 @@ def backfill_labels(
         bronze.land_loans(mart, raw, step)
         silver.build_loans(mart, step)
         gold.build_labels(mart, step, definition)
+        gold.rebuild_stored_labels(mart, step, but=definition)
         ledger.note_finished(step)
         log.info("finished %s to %s", step[0], step[-1])
     return pending
@@ -132,23 +137,45 @@ def rebuild_features(mart: Datamart, tables: dict[str, DataFrame]) -> None:
     gold.deliver_feature_store(mart)
 
 
-def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinition = LabelDefinition()) -> DataFrame:
-    """The ``row_count`` of every ``layer``, ``table_name`` and ``snapshot``, from the stored files' footers.
+def redeliver_features(mart: Datamart, exports: ExportFolder) -> DataFrame:
+    """Rebuild the feature layers from a later folder, whose tables replace their old copies while the others stay.
 
-    Each month asked for has a row, even if it is empty. A table without months has the snapshot "all".
+    Returns the rows_before and rows_after, column_count and different customers of each stored layer and table_name.
     """
+
+    def measured() -> DataFrame:
+        sizes = []
+        for (layer, name), table in mart.feature_tables().items():
+            rows = table.read()
+            customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(0).cast("bigint")
+            figures = F.count("*").alias("rows_after"), F.lit(len(rows.columns)).alias("column_count"), customers.alias("customers")
+            sizes.append(rows.agg(*figures).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"))
+        return reduce(DataFrame.union, sizes)
+
+    before, _ = materialize(measured().select("layer", "table_name", F.col("rows_after").alias("rows_before")))
+    rebuild_features(mart, bronze.read_feature_exports(exports))
+    after = measured()
+    return after.join(before, ["layer", "table_name"], "left").select(*before.columns, *after.columns[2:])
+
+
+def stored_tables(
+    mart: Datamart, definition: LabelDefinition = LabelDefinition()
+) -> tuple[dict[tuple[str, str], MonthlyTable], dict[tuple[str, str], Table]]:
+    """The tables that a backfill fills, by layer and name: those stored by month, and those stored whole."""
     monthly = {
         ("bronze", "loan_daily"): mart.bronze_loans,
         ("silver", "loan_daily"): mart.silver_loans,
         ("gold", "label_store"): mart.labels(definition),
     }
-    whole = {
-        (layer, name): mart.features(layer, name)
-        for layer in ("bronze", "silver")
-        for name in mart.feature_names(layer)
-    }
-    whole["gold", "feature_store"] = mart.feature_store
+    return monthly, mart.feature_tables()
+
 
+def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinition = LabelDefinition()) -> DataFrame:
+    """The ``row_count`` of every ``layer``, ``table_name`` and ``snapshot``, from the stored files' footers.
+
+    Each month asked for has a row, even if it is empty. A table without months has the snapshot "all".
+    """
+    monthly, whole = stored_tables(mart, definition)
     snapshots = {key: table.read().select(F.lit("all").alias("snapshot")) for key, table in whole.items()}
     expected = [(*key, "all") for key in whole]
     for key, table in monthly.items() if months else ():

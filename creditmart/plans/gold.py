@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
+from creditmart.operators import history
 from creditmart.operators.encoding import Encoder
 from creditmart.operators.features import assemble_features, attach_features, fit_feature_vocabulary
 from creditmart.operators.loans import label_loans
@@ -25,10 +26,11 @@ def build_labels(
     return mart.labels(definition).replace(grouped_by_month(labels), months)
 
 
-def rebuild_stored_labels(mart: Datamart, months: Sequence[date]) -> None:
+def rebuild_stored_labels(mart: Datamart, months: Sequence[date], but: LabelDefinition | None = None) -> None:
     """Bring every definition's labels in line with silver again, in those of the months that it has stored."""
     for definition in mart.label_definitions():
-        build_labels(mart, sorted(set(months) & set(mart.labels(definition).months())), definition)
+        if definition != but:
+            build_labels(mart, sorted(set(months) & set(mart.labels(definition).months())), definition)
 
 
 def _profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
@@ -38,19 +40,19 @@ def _profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit_and_store(
-    store: Table, vocabulary: Table, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame | None
+    store: Table, vocabulary: Table, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame
 ) -> int:
     vocabulary.replace(fit_feature_vocabulary(financials, attributes))
     return store.replace(assemble_features(Encoder(vocabulary.read()), financials, attributes, latest_clicks))
 
 
-def build_feature_store(mart: Datamart, with_clicks: bool = True) -> int:
+def build_feature_store(mart: Datamart) -> int:
     """Fit the category codes anew and replace the feature store from silver; returns its row count.
 
     The store takes each customer's latest clicks whatever their date, so it can know more than was
     known when a loan was granted. :func:`build_feature_store_as_of` does not.
     """
-    clicks = mart.features("silver", schemas.LATEST_CLICKS).read() if with_clicks else None
+    clicks = mart.features("silver", schemas.LATEST_CLICKS).read()
     return _fit_and_store(mart.feature_store, mart.vocabulary, *_profiles(mart), clicks)
 
 
@@ -76,3 +78,11 @@ def labelled_features(mart: Datamart, definition: LabelDefinition = LabelDefinit
     """The stored labels of one definition beside their customers' stored features."""
     labels = mart.label_store.read().where(F.col("label_def") == definition.name)
     return attach_features(labels, mart.feature_store.read())
+
+
+def build_point_in_time_features(mart: Datamart, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
+    """Store and return each label with only those silver features that were known when its own loan started."""
+    clicks = mart.features("silver", schemas.CLICKSTREAM).read()
+    table = mart.table("gold", "point_in_time_features")
+    table.replace(history.point_in_time_features(mart.silver_loans.read(), *_profiles(mart), clicks, definition))
+    return table.read()

@@ -11,13 +11,14 @@ from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.models.logistic import backtest
 from creditmart.operators.features import sum_measures, trailing_sums
+from creditmart.operators.history import borrower_history
 from creditmart.operators.loans import loan_panel
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.gold import labelled_features
 from creditmart.plans.scoring import latest_boosted
 from creditmart.reports import estimates, features, labels, portfolio, quality
 
-_BACKTEST_MONTHS = 12
+BACKTEST_MONTHS = 12
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Stored:
 
     mart: Datamart
     definition: LabelDefinition
+    backtest_months: int = BACKTEST_MONTHS
 
     @property
     def dpd(self) -> int:
@@ -80,6 +82,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "roll-rate-projection": lambda stored: portfolio.roll_rate_projection(stored.loans, stored.months[-1]),
     "latest-status": lambda stored: portfolio.latest_status(stored.loans, stored.dpd),
     "episodes": lambda stored: portfolio.delinquency_episodes(stored.loans, stored.months[-1]),
+    "borrower-history": lambda stored: borrower_history(stored.loans, stored.dpd),
     "customer-exposure": lambda stored: portfolio.customer_exposure(stored.loans, stored.dpd),
     "top-overdue": lambda stored: portfolio.top_overdue_customers(stored.loans),
     "time-to-default": lambda stored: portfolio.time_to_default(stored.loans, stored.months[0], stored.dpd),
@@ -106,13 +109,15 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     ),
     "click-sums": lambda stored: sum_measures(stored.clicks),
     "click-trailing-sums": lambda stored: trailing_sums(stored.clicks),
-    "backtest": lambda stored: backtest(stored.labelled, stored.months[-_BACKTEST_MONTHS:]),
+    "backtest": lambda stored: backtest(stored.labelled, stored.months[-stored.backtest_months :]),
     "score-reasons": lambda stored: latest_boosted(stored.mart).reasons(stored.labelled).drop(*schemas.FEATURES),
 }
 
 
-def publish(mart: Datamart, name: str, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
+def publish(
+    mart: Datamart, name: str, definition: LabelDefinition = LabelDefinition(), backtest_months: int = BACKTEST_MONTHS
+) -> DataFrame:
     """Compute one of ``REPORTS``, store it in place of its last edition, and return it as stored."""
     table = mart.table("reports", name)
-    table.replace(REPORTS[name](Stored(mart, definition)))
+    table.replace(REPORTS[name](Stored(mart, definition, backtest_months)))
     return table.read()

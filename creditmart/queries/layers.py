@@ -139,3 +139,11 @@ def feature_row_quarantine(spark: SparkSession, source: str) -> DataFrame:
 
     names = list(silver.REJECTING_RULES)
     return quality.per_table(dict(zip(names, run_together(spark, (partial(quarantined, name) for name in names)))))
+
+
+def point_in_time_features(spark: SparkSession, source: str) -> DataFrame:
+    """Each label with the customer's features as they were known when its loan started, so no future reaches a model."""
+    mart = Datamart.temporary(spark)
+    customers = partial(inputs.store_silver_features, mart, source, *_CUSTOMER_TABLES)
+    run_together(spark, [partial(inputs.store_silver_loans, mart, source), customers])
+    return gold.build_point_in_time_features(mart)

@@ -25,30 +25,39 @@ SILVER_FEATURES = union(
     )
 )
 
-_MONTHLY_COUNTS = (
-    f"""SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(snapshot_date AS VARCHAR) AS snapshot,
-          count(stored) AS row_count
-        FROM ({sql.MONTHS}) LEFT JOIN (SELECT snapshot_date, true AS stored FROM ({rows})) USING (snapshot_date)
-        GROUP BY snapshot_date"""
-    for layer, table, rows in (
-        ("bronze", "loan_daily", sql.TYPED_LOANS),
-        ("silver", "loan_daily", SILVER_LOANS),
-        ("gold", "label_store", GOLD_LABEL_STORE),
-    )
+# The tables that a backfill stores by month, and those that it stores whole.
+MONTHLY_TABLES = (
+    ("bronze", "loan_daily", sql.TYPED_LOANS),
+    ("silver", "loan_daily", SILVER_LOANS),
+    ("gold", "label_store", GOLD_LABEL_STORE),
 )
-_WHOLE_COUNTS = (
-    f"SELECT '{layer}', '{table}', 'all', count(*) FROM ({rows})"
-    for layer, table, rows in (
-        *(("bronze", table, text(table)) for table in (schemas.ATTRIBUTES, schemas.FINANCIALS, schemas.CLICKSTREAM)),
-        ("silver", schemas.ATTRIBUTES, SILVER_ATTRIBUTES),
-        ("silver", schemas.FINANCIALS, SILVER_FINANCIALS),
-        ("silver", schemas.CLICKSTREAM, SILVER_CLICKSTREAM),
-        ("silver", schemas.LATEST_CLICKS, SILVER_CLICKSTREAM_LATEST),
-        ("gold", "feature_store", GOLD_FEATURE_STORE),
-    )
+WHOLE_TABLES = (
+    *(("bronze", table, text(table)) for table in (schemas.ATTRIBUTES, schemas.FINANCIALS, schemas.CLICKSTREAM)),
+    ("silver", schemas.ATTRIBUTES, SILVER_ATTRIBUTES),
+    ("silver", schemas.FINANCIALS, SILVER_FINANCIALS),
+    ("silver", schemas.CLICKSTREAM, SILVER_CLICKSTREAM),
+    ("silver", schemas.LATEST_CLICKS, SILVER_CLICKSTREAM_LATEST),
+    ("gold", "feature_store", GOLD_FEATURE_STORE),
 )
-# The rows of every table and month that a backfill stores.
-STORED_ROWS = union([*_MONTHLY_COUNTS, *_WHOLE_COUNTS])
+
+
+def per_stored_snapshot(figures: str) -> str:
+    """Aggregates of ``customer_id`` and ``stored``, which is null for no row, in every table and month of a backfill."""
+    monthly = (
+        f"""SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(snapshot_date AS VARCHAR) AS snapshot, {figures}
+            FROM ({sql.MONTHS})
+            LEFT JOIN (SELECT snapshot_date, customer_id, true AS stored FROM ({rows})) USING (snapshot_date)
+            GROUP BY snapshot_date"""
+        for layer, table, rows in MONTHLY_TABLES
+    )
+    whole = (
+        f"SELECT '{layer}', '{table}', 'all', {figures} FROM (SELECT customer_id, true AS stored FROM ({rows}))"
+        for layer, table, rows in WHOLE_TABLES
+    )
+    return union([*monthly, *whole])
+
+
+STORED_ROWS = per_stored_snapshot("count(stored) AS row_count")
 
 FEATURE_STORE_AS_OF = sql.feature_store(
     *(
@@ -116,3 +125,21 @@ FEATURE_ROW_QUARANTINE = select(
         )
     ),
 )
+
+
+def _known_by_start(rows: str, columns: tuple[str, ...]) -> str:
+    known = f"""SELECT loan_start_date, side.* FROM (SELECT DISTINCT customer_id, loan_start_date FROM due) starts
+                JOIN ({rows}) side ON side.customer_id = starts.customer_id AND side.snapshot_date <= loan_start_date"""
+    return sql.greatest(known, "customer_id, loan_start_date", ["snapshot_date", *columns])
+
+
+POINT_IN_TIME_FEATURES = select(
+    f"""SELECT loan_id, customer_id, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def,
+          due.snapshot_date, loan_start_date, f.snapshot_date AS financials_date, a.snapshot_date AS attributes_date,
+          c.snapshot_date AS clickstream_date, {each("@", schemas.FEATURES)}
+        FROM due {each("LEFT JOIN @ USING (customer_id, loan_start_date)", "fac", " ")}""",
+    due=f"SELECT * FROM ({SILVER_LOANS}) WHERE mob = 6",
+    f=_known_by_start(SILVER_FINANCIALS, schemas.SILVER_FINANCIAL_COLUMNS),
+    a=_known_by_start(SILVER_ATTRIBUTES, schemas.SILVER_ATTRIBUTE_COLUMNS),
+    c=_known_by_start(SILVER_CLICKSTREAM, schemas.CLICK_MEASURES),
+)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditmart.operators import loans
+from creditmart.operators import history, loans
 from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH
+from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
 from creditmart.reports import portfolio
 
@@ -66,3 +67,8 @@ def top_overdue_customers(spark: SparkSession, source: str) -> DataFrame:
 def time_to_default(spark: SparkSession, source: str) -> DataFrame:
     """The share of loans that survive each month on book without a default."""
     return portfolio.time_to_default(inputs.loans(spark, source), FIRST_MONTH)
+
+
+def borrower_history(spark: SparkSession, source: str) -> DataFrame:
+    """For each loan, how its borrower had repaid the lender before it started."""
+    return history.borrower_history(inputs.store_silver_loans(Datamart.temporary(spark), source).silver_loans.read())

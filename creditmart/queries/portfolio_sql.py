@@ -124,3 +124,17 @@ TIME_TO_DEFAULT = select(
                count(*) FILTER (defaulted) AS defaults, count(*) FILTER (NOT defaulted) AS censored
              FROM lives GROUP BY exit_mob""",
 )
+
+BORROWER_HISTORY = select(
+    """SELECT starts.*, count(DISTINCT past.loan_id) AS prior_loans,
+         count(DISTINCT past.loan_id) FILTER (dpd >= 30) AS prior_defaults,
+         max(snapshot_date) FILTER (dpd >= 30) AS last_default_date, max(dpd) AS worst_dpd, max(snapshot_date) AS last_seen,
+         sum(balance::DOUBLE) FILTER (snapshot_date = latest) AS last_balance
+       FROM starts LEFT JOIN (
+         SELECT starts.loan_id AS of_loan, panel.*, max(snapshot_date) OVER (PARTITION BY starts.loan_id) AS latest
+         FROM starts JOIN panel ON starts.customer_id = panel.customer_id AND snapshot_date < start_date
+       ) past ON of_loan = starts.loan_id GROUP BY starts.loan_id, starts.customer_id, start_date""",
+    panel=LOAN_PANEL,
+    starts="""SELECT loan_id, arg_min(customer_id, snapshot_date) AS customer_id, min(loan_start_date) AS start_date
+              FROM panel GROUP BY loan_id""",
+)

@@ -1,16 +1,19 @@
 """Changing stores that already exist: more months, reruns, further definitions and later exports."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
-from creditmart.plans import gold, updates
-from creditmart.plans.backfill import backfill_labels
+from creditmart.plans import erasure, gold, updates
+from creditmart.plans.backfill import backfill_labels, rebuild_features
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
+from creditmart.session import run_together
 
+ERASURE_CUTOFF = date(2024, 1, 1)
 NEW_MONTH = date(2025, 1, 1)
 RERUN_MONTHS = (date(2024, 3, 1), date(2024, 6, 1), date(2024, 9, 1))
 RESENT_MONTHS = (date(2024, 3, 1), date(2024, 9, 1))
@@ -73,3 +76,13 @@ def feature_store_refresh(spark: SparkSession, source: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, source: str) -> DataFrame:
     """What the redelivery would add, remove or change in the two months that it resends whole."""
     return inputs.audit(spark, source, RESENT_MONTHS).redelivery_diff()
+
+
+def customer_erasure(spark: SparkSession, source: str) -> DataFrame:
+    """What is erased from every table and month of a datamart for the customers last seen before 2024."""
+    mart = Datamart.temporary(spark)
+    sources = {name: inputs.raw(spark, source, name) for name in schemas.SOURCE_COLUMNS}
+    customers = {name: rows for name, rows in sources.items() if name != schemas.LOANS}
+    labels = partial(backfill_labels, mart, sources[schemas.LOANS], inputs.MONTHS)
+    run_together(spark, [labels, partial(rebuild_features, mart, customers)])
+    return erasure.erase_customers(mart, erasure.expired_customers(sources.values(), ERASURE_CUTOFF))

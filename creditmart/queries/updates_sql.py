@@ -3,6 +3,7 @@
 from creditmart import schemas
 from creditmart.queries import inputs_sql as sql
 from creditmart.queries.inputs_sql import select, text, union
+from creditmart.queries.layers_sql import per_stored_snapshot
 
 _RESENT_LOANS = sql.silver_loans(text(schemas.LOAN_REDELIVERY))
 _RERUN = "snapshot_date IN (DATE '2024-03-01', DATE '2024-06-01', DATE '2024-09-01')"
@@ -58,3 +59,15 @@ REDELIVERY_DIFF = select(
     old_keys="SELECT loan_id, snapshot_date, count(*) AS old_size, max(dpd) AS old_dpd FROM old_rows GROUP BY ALL",
     new_keys="SELECT loan_id, snapshot_date, count(*) AS new_size, max(dpd) AS new_dpd FROM new_rows GROUP BY ALL",
 )
+
+_IS_EXPIRED = "coalesce(customer_id IN (FROM expired), false)"
+_SIGHTINGS = union(
+    f"SELECT customer_id, {sql.as_date('snapshot_date')} AS seen FROM ({text(name)})" for name in schemas.SOURCE_COLUMNS
+)
+CUSTOMER_ERASURE = select(
+    per_stored_snapshot(
+        f"""count(stored) FILTER ({_IS_EXPIRED}) AS rows_erased, count(stored) FILTER (NOT {_IS_EXPIRED}) AS rows_kept,
+            count(DISTINCT customer_id) FILTER ({_IS_EXPIRED}) AS customers_erased"""
+    ),
+    expired=f"SELECT customer_id FROM ({_SIGHTINGS}) GROUP BY customer_id HAVING max(seen) < DATE '2024-01-01'",
+)

@@ -17,6 +17,8 @@ _RANK_ACCURACY = 2000
 _TRACKED_IDS = 10_000
 # The sketches of all tasks meet in one, so their number is kept from growing with the data.
 _MAX_SKETCHING_TASKS = 4096
+# Sketches that can be united are first merged in this many groups, which leaves the scan as wide as it is.
+_FIRST_MERGES = 256
 
 
 def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFrame:
@@ -27,8 +29,7 @@ def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFr
     customer = F.col("customer_id")
     monthly = (
         require_values(loans, "customer_id")
-        .coalesce(_MAX_SKETCHING_TASKS)
-        .groupBy("snapshot_date")
+        .groupBy("snapshot_date", F.spark_partition_id() % _FIRST_MERGES)
         .agg(
             F.count("*").alias("loan_rows"),
             F.hll_sketch_agg(customer, _REGISTER_BITS).alias("borrowers"),

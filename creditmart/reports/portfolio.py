@@ -43,12 +43,9 @@ def arrears() -> Column:
 
 def panel_gaps(loans: DataFrame) -> DataFrame:
     """The runs of months missing between two rows of a loan."""
-    months = require_values(loans, "loan_id").select(*PANEL_KEY).distinct()
-    steps = months.select(
-        "loan_id",
-        F.lag("snapshot_date").over(_history()).alias("previous_date"),
-        F.col("snapshot_date").alias("next_date"),
-    )
+    months = require_values(loans, "loan_id").groupBy("loan_id").agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    steps = months.select("*", F.posexplode("days").alias("at", "next_date"))
+    steps = steps.withColumn("previous_date", F.get("days", F.col("at") - 1))
     return steps.select(
         "loan_id",
         F.add_months("previous_date", 1).alias("gap_start"),
@@ -105,9 +102,22 @@ def delinquency_buckets(loans: DataFrame) -> DataFrame:
 
 
 def _moves(loans: DataFrame) -> DataFrame:
-    """Each panel row's bucket beside the loan's bucket a month later."""
-    buckets = loan_panel(loans, "dpd").withColumn("from_bucket", dpd_bucket(F.col("dpd")))
-    return buckets.withColumn("to_bucket", F.coalesce(_next_month(F.col("from_bucket")), F.lit(GONE)))
+    """Each panel row's bucket beside the loan's bucket a month later, from a single shuffle.
+
+    A loan's rows become a set of numbers that each stand for a day and a bucket, so it stays small however often the
+    loan is repeated. The greatest of a day is the bucket of its panel row.
+    """
+    worse_last = F.lit([BUCKETS[-1], *BUCKETS[:-1]])
+    code = F.unix_date("snapshot_date") * 8 + (F.array_position(worse_last, dpd_bucket(F.col("dpd"))) - 1).cast("int")
+    seen = require_values(loans, "loan_id").groupBy("loan_id").agg(F.sort_array(F.collect_set(code)).alias("codes"))
+    panel = F.filter("codes", lambda one, at: ~F.shiftright(one, 3).eqNullSafe(F.shiftright(F.get("codes", at + 1), 3)))
+    steps = seen.select(panel.alias("panel")).select("panel", F.posexplode("panel").alias("at", "code"))
+    (day, bucket), (next_day, next_bucket) = (
+        (F.date_from_unix_date(F.shiftright(one, 3)), F.get(worse_last, one.bitwiseAND(7)))
+        for one in (F.col("code"), F.get("panel", F.col("at") + 1))
+    )
+    to_bucket = F.when(next_day == F.add_months(day, 1), next_bucket).otherwise(GONE)
+    return steps.select(day.alias("snapshot_date"), bucket.alias("from_bucket"), to_bucket.alias("to_bucket"))
 
 
 def roll_rates(loans: DataFrame, last_month: date) -> DataFrame:

@@ -53,7 +53,7 @@ def layers(mart):
 
 
 def test_backfill_builds_every_layer_and_a_second_run_changes_nothing(spark, exports, mart):
-    report = backfill(spark, str(exports), mart.root, "2023-07-20", "2023-10-01")
+    report = backfill(spark, str(exports), mart.root, "2023-07-20", "2023-10-01", multi_line=True)
 
     counts = {(row.layer, row.table_name, row.snapshot): row.row_count for row in report.row_counts.collect()}
     for layer, table, expected in (
@@ -87,7 +87,7 @@ def test_backfill_builds_every_layer_and_a_second_run_changes_nothing(spark, exp
     assert bag(delivered) == bag(as_text(mart.feature_store.read()))
 
     before = layers(mart), bag(mart.feature_store.read())
-    backfill(spark, str(exports), mart.root, JUL, OCT)
+    backfill(spark, str(exports), mart.root, JUL, OCT, multi_line=True)
     assert (layers(mart), bag(mart.feature_store.read())) == before
 
     as_of = gold.build_feature_store_as_of(mart, date(2024, 4, 30))
@@ -129,6 +129,25 @@ def test_definitions_do_not_overwrite_each_other(spark, mart):
     assert mart.label_definitions() == [LabelDefinition(30, 6), LabelDefinition(60, 5)]
 
 
+def test_a_rerun_renews_the_labels_of_every_definition(spark, mart):
+    backfill_labels(mart, text_frame(spark, LOANS), MONTHS)
+    gold.build_labels(mart, [JUL], LabelDefinition(60, 6))
+    backfill_labels(mart, text_frame(spark, [loan(overdue_amt="3000"), loan(snapshot_date="2023-10-01")]), [JUL, OCT])
+    assert bag(mart.label_store.read().select("label_def", "snapshot_date", "label")) == {
+        ("30dpd_6mob", JUL, 1): 1,
+        ("60dpd_6mob", JUL, 1): 1,
+        ("30dpd_6mob", OCT, 0): 1,
+    }
+
+
+def test_no_silver_table_holds_a_name_or_ssn(spark, mart):
+    personal = {"name": "Made Up", "ssn": "000-00-0000"}
+    tables = {"attributes_update": attribute(), schemas.FINANCIALS: financial(**personal), schemas.CLICKSTREAM: click(**personal)}
+    bronze.land_features(mart, {name: text_frame(spark, [row]) for name, row in tables.items()})
+    assert len(stored := silver.build_features(mart)) == 4
+    assert not any(personal.keys() & mart.features("silver", name).read().columns for name in stored)
+
+
 def stop_after(monkeypatch, module, job, month):
     """Make a job store the wrong rows for a month and then fail, as a run that is killed midway might."""
     real = getattr(module, job)

@@ -71,6 +71,21 @@ def test_later_exports_reach_the_gold_tables(built, source):
     run(built, "as-of", "2023-12-01")
 
 
+def test_labels_are_restated_features_redelivered_and_customers_erased(built, source, tmp_path):
+    run(built, "publish-labels")
+    run(built, "restate-labels", *source)
+    assert built.published_labels.versions.latest() == 2
+    run(built, "consolidate")
+    assert built.spark.read.parquet(built.silver_loans.path).count() == built.silver_loans.read().count()
+
+    write_csv_file(tmp_path / f"{schemas.ATTRIBUTES}.csv", [attribute()])
+    run(built, "redeliver-features", "--source", str(tmp_path))
+    assert built.features("silver", schemas.ATTRIBUTES).read().count() == 1
+    run(built, "point-in-time")
+    run(built, "erase", "2024-01-01", *source)
+    assert built.table("reports", "erasure").read().where("rows_erased > 0 and table_name like 'point%'").count() == 1
+
+
 def test_deliveries_are_checked_and_landed(mart, tmp_path):
     write_csv_file(tmp_path / "in" / "north" / f"{schemas.ATTRIBUTES}.csv", [attribute()], ["customer_id", "age"])
     run(mart, "land", str(tmp_path / "in"))

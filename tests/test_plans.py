@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from creditmart.queries import audits, deliveries, layers, portfolio, steps
+from creditmart import schemas
+from creditmart.plans.backfill import backfill_deliveries
+from creditmart.queries import audits, deliveries, inputs, layers, portfolio, steps
 from tests.builders import physical_plan
 
 # Each query with the most shuffles that it may take.
@@ -18,6 +20,8 @@ SHUFFLES = {
     layers.clickstream_trailing_sums: 2,
     audits.unlabelled_loans: 1,
     portfolio.loan_panel: 1,
+    portfolio.loan_panel_gaps: 1,
+    portfolio.roll_rates: 3,
     portfolio.balance_reconciliation: 2,
     portfolio.delinquency_episodes: 2,
     portfolio.vintage_curves: 3,
@@ -55,3 +59,24 @@ def test_only_the_columns_needed_are_read(spark, source, query, columns):
 
 def test_a_filtered_date_is_parsed_once(spark, source):
     assert physical_plan(steps.snapshot_filter(spark, source)).count("regexp_extract") == 1
+
+
+def test_roll_rates_shuffle_the_loans_once(spark, source):
+    assert physical_plan(portfolio.roll_rates(spark, source)).count("hashpartitioning(loan_id") == 1
+
+
+def test_delivered_files_are_read_once_for_a_whole_datamart(spark, mart, source):
+    files, reads = inputs.raw(spark, source, schemas.DELIVERIES), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    backfill_deliveries(mart, files.mapInArrow(counted, files.schema), inputs.MONTHS[:2])
+    assert reads.value == files.count()
+
+
+def test_the_models_and_default_rates_start_from_the_whole_feature_store(spark, source):
+    store = inputs.both_stores(spark, source).feature_store.read()
+    assert len(store.columns) == 43 and not store.where("fe_20 is not null").isEmpty()

@@ -46,6 +46,8 @@ ON_EMPTY_EXPORTS = (
     "loan_corrections_upsert",
     "feature_store_refresh",
     "label_preview",
+    "customer_erasure",
+    "point_in_time_features",
     "folder_scan",
     "snapshot_calendar",
     "cleaning_repair_audit",

@@ -1,9 +1,13 @@
 """Merging later exports into stored tables."""
 
 from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from creditmart import schemas
-from creditmart.plans import gold, silver, updates
+from creditmart.functions.delinquency import LabelDefinition
+from creditmart.plans import erasure, gold, silver, updates
 from creditmart.plans.backfill import backfill_labels, rebuild_features
 from tests.builders import attribute, bag, click, data_files, financial, loan, text_frame
 
@@ -19,9 +23,10 @@ def test_corrections_replace_all_rows_of_their_keys(spark, mart):
     august = data_files(f"{mart.silver_loans.path}/snapshot_date={AUG}")
     correction = loan(loan_id="fixed", balance="3", overdue_amt="5")
     incoming = [correction, correction, loan(loan_id="new"), loan(loan_id=None, balance="9")]
+    incoming.append(loan(snapshot_date="2030-01-01"))
 
     for _ in range(2):
-        assert updates.merge_loan_corrections(mart, text_frame(spark, incoming), [JUL, AUG]) == [JUL]
+        assert updates.merge_loan_corrections(mart, text_frame(spark, incoming), [JUL, AUG])[1:] == ([JUL], 1)
         assert bag(updates.corrected_loans(mart).select("loan_id", "snapshot_date", "balance", "origin")) == {
             ("fixed", JUL, 3, "redelivery"): 2,
             ("new", JUL, 4000, "redelivery"): 1,
@@ -29,13 +34,60 @@ def test_corrections_replace_all_rows_of_their_keys(spark, mart):
             (None, JUL, 4000, "original"): 1,
             ("fixed", AUG, 4000, "original"): 1,
         }
-        assert bag(mart.quarantine("loan_corrections").read().select("balance")) == {(9,): 1}
+        assert bag(updates.unmatched_corrections(mart).read().select("balance")) == {(9,): 1}
     assert data_files(f"{mart.silver_loans.path}/snapshot_date={AUG}") == august
 
     gold.rebuild_stored_labels(mart, [JUL])
     assert bag(mart.label_store.read().where("label = 1").select("loan_id")) == {("fixed",): 2}
 
 
+def test_a_second_redelivery_keeps_the_quarantined_rows_of_the_first(spark, mart):
+    backfill_labels(mart, text_frame(spark, [loan()]), [JUL])
+    for balance in ("1", "2", "1"):
+        updates.merge_loan_corrections(mart, text_frame(spark, [loan(loan_id=None, balance=balance)]), [JUL])
+    assert bag(updates.unmatched_corrections(mart).read().select("balance")) == {(1,): 1, (2,): 1}
+
+
+def test_a_restatement_is_one_new_version_and_the_same_redelivery_adds_none(spark, mart):
+    backfill_labels(mart, text_frame(spark, [loan(), loan(loan_id="L2"), loan(snapshot_date="2023-08-01")]), [JUL, AUG])
+    assert updates.publish_labels(mart, [LabelDefinition(30, 6), LabelDefinition(90, 6)], [JUL, AUG]) == 1
+    first = bag(mart.published_labels.read())
+    redelivery = [loan(overdue_amt="1000"), loan(loan_id="L2", installment_num="7")]
+    assert [updates.restate_labels(mart, text_frame(spark, rows)) for rows in (redelivery, redelivery[::-1])] == [2, 2]
+    assert len(first) == 6 and bag(mart.published_labels.read(version=1)) == first
+    assert bag(mart.published_labels.read().select("label_def", "snapshot_date", "label")) == {
+        ("30dpd_6mob", JUL, 1): 1,
+        ("90dpd_6mob", JUL, 0): 1,
+        ("30dpd_6mob", AUG, 0): 1,
+        ("90dpd_6mob", AUG, 0): 1,
+    }
+    assert updates.restate_labels(mart, text_frame(spark, [loan(snapshot_date="2030-01-01")])) == 3
+
+
+def test_erasure_leaves_no_trace_of_expired_customers_in_any_file(spark, mart):
+    ids = ("gone", "active", "undated", None)
+    loans = text_frame(spark, [*(loan(customer_id=one) for one in ("gone", "active", None)), loan(customer_id="gone", snapshot_date="2023-08-01")])
+    tables = {
+        schemas.FINANCIALS: [financial(customer_id="gone"), financial(customer_id="undated", snapshot_date="?")],
+        schemas.ATTRIBUTES: [attribute(customer_id="gone")],
+        schemas.CLICKSTREAM: [click(customer_id="active", snapshot_date="2024-01-01")],
+    }
+    tables = {name: text_frame(spark, rows) for name, rows in tables.items()}
+    backfill_labels(mart, loans, [JUL, AUG])
+    rebuild_features(mart, tables)
+    updates.publish_labels(mart, [LabelDefinition()], [JUL, AUG])
+    updates.restate_labels(mart, text_frame(spark, [loan(loan_id="L2", customer_id="gone")]))
+    expired = erasure.expired_customers([loans, *tables.values()], date(2024, 1, 1))
+
+    report = {row[:3]: row[3:] for row in erasure.erase_customers(mart, expired).collect()}
+    assert (report["silver", "loan_daily", str(JUL)], report["gold", "label_store", str(AUG)]) == ((2, 2, 1), (1, 0, 1))
+    stored = [row for file in data_files(mart.root) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["customer_id"] for row in stored if "customer_id" in row} == set(ids) - {"gone"}
+    assert not any("gone" in file.read_text() for file in Path(mart.root).rglob("*.csv"))
+    assert mart.features("bronze", schemas.ATTRIBUTES).read().isEmpty() and mart.silver_loans.read([AUG]).isEmpty()
+    assert {row.rows_erased for row in erasure.erase_customers(mart, expired).collect()} == {0}
+
+
 def profile(customer, day, rate, **changes):
     return financial(customer_id=customer, snapshot_date=day, interest_rate=rate, **changes)
 
