@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 A corpus repeats its words, and the library spends most of its time on words that it has met before. Where a
-tokenizer never looks across a space, each worker therefore encodes a word once and remembers its ids.
+tokenizer never looks beyond a word, each worker therefore encodes a word once and remembers its ids.
 """
 
 import json
@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,10 +22,11 @@ from creditmart.llm.workers import ship_package
 
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 1 << 22
-REMEMBERED_WORDS = 800_000
-REMEMBERED_BYTES = 1 << 25
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 1 << 26
 
 _WORDS_PER_CALL = 256
+_STOPS = ".,!"
 _PER_CHARACTER = {"NFC", "NFD", "Lowercase"}
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The word pattern of byte-level tokenizers that drop white space.
@@ -36,25 +38,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def stops_at_spaces(config: dict) -> bool:
-    """Whether a tokenizer is known to encode the two sides of a space apart, the space going with the second."""
+def splits_by_word(config: dict) -> bool:
+    """Whether a tokenizer is known to encode runs of letters, of punctuation and of white space apart."""
 
     def steps(part: dict | None, name: str) -> list[dict]:
         return part.get(name, [part]) if part else []
 
-    splits = steps(config["pre_tokenizer"], "pretokenizers")
-    by_word = bool(splits) and (
-        splits[0].get("use_regex") or (splits[0].get("pattern") == _WORD_PATTERN and splits[0]["invert"])
-    )
-    return bool(
-        by_word
-        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits[-1:] + splits[1:])
-        and all(s["type"] in _PER_CHARACTER or s == _SQUEEZE_SPACES for s in steps(config["normalizer"], "normalizers"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in config["added_tokens"])
+    def is_plain(split: dict) -> bool:
+        if split["type"] == "ByteLevel":
+            return not split["add_prefix_space"]
+        return split == {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True}
+
+    def spans_a_cut(token: dict) -> bool:
+        return bool(set(token["content"]) & set(f" \n{_STOPS}")) or token["lstrip"] or token["rstrip"]
+
+    splits, normalizers = steps(config["pre_tokenizer"], "pretokenizers"), steps(config["normalizer"], "normalizers")
+    return (
+        any(split.get("use_regex", True) for split in splits[:1])
+        and all(map(is_plain, splits))
+        and all(step["type"] in _PER_CHARACTER or step == _SQUEEZE_SPACES for step in normalizers)
+        and not any(map(spans_a_cut, config["added_tokens"]))
         and not config["model"].get("dropout")
     )
 
 
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of the texts, and between them the places that no token spans if ``splits_by_word`` holds."""
+    before, here, after = data[:-2], data[1:-1], data[2:]
+    follows_visible, precedes_visible = ((side > ord(" ")) & (side < 0x7F) for side in (before, after))
+    follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    # Where a run of white space begins, where its last space goes with the next word, and where letters end in a stop.
+    is_cut[1:-2] = (
+        (((here == ord(" ")) | (here == ord("\n"))) & follows_visible)
+        | ((here == ord(" ")) & precedes_visible)
+        | (np.logical_or.reduce([here == ord(stop) for stop in _STOPS]) & follows_letter)
+    )
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Gives exactly the ids that the library gives a whole text without special tokens, and then ``end_id``."""
 
@@ -62,7 +85,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = stops_at_spaces(json.loads(definition))
+        self._by_word = splits_by_word(json.loads(definition))
         self._end_id = end_id
         self._words = self._ids = pa.array([], pa.binary())
 
@@ -82,22 +105,21 @@ class Encoder:
         """The packed ids of each word. A full memory keeps its older half, which holds the frequent words."""
         while len(self._words) > REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_apart(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        met_again = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_apart(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places).take(coded.indices)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text is empty, and so has the end id alone."""
         data, offsets = text_bytes(texts)
         if self._by_word:
-            # A space beside a visible ASCII character is the edge of its run of white space, where a cut is safe.
-            visible = (data > ord(" ")) & (data < 0x7F)
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-            is_cut[offsets] = True
-            cuts = np.flatnonzero(is_cut)
+            cuts = _word_cuts(data, offsets)
             packed = text_bytes(self._recall(binary_array(Ragged(data, cuts))))
             ends = packed.offsets[np.searchsorted(cuts, offsets)]
         else:
