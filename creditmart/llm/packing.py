@@ -92,7 +92,7 @@ def pack_along_curve(
         partial(_encoded, encode=encode, dimensions=dimensions),
         "doc_id long, text_hash long, curve_key long, doc_tokens long, ids binary",
     )
-    encoded, _ = materialize(encoded.withColumn("row_id", F.monotonically_increasing_id()))
+    encoded, _ = materialize(encoded.withColumn("row_id", F.monotonically_increasing_id()), compression="zstd")
 
     # Only the keys are sorted. The ids meet their place afterwards, in one shuffle by an evenly spread number.
     copies = Window.partitionBy("doc_id", "text_hash").orderBy("row_id")
