@@ -122,7 +122,8 @@ def _matches(scanned: DataFrame, templates: list[_Template], vocabulary: list[st
     index = index.select("*", F.explode(prefix).alias("word"))
 
     least = min(template.needed for template in templates)
-    ordered = blocks.where(F.size("words") >= least).withColumn("words", F.array_intersect(F.lit(rarest_first), "words"))
+    ordered = blocks.where(F.size("words") >= least)
+    ordered = ordered.withColumn("words", F.array_intersect(F.lit(rarest_first), "words"))
     probes = ordered.select("*", F.posexplode(F.slice("words", 1, F.size("words") - least + 1)).alias("at", "word"))
     long_enough = F.size("words") >= F.col("needed")
     early_enough = F.size("words") - F.col("at") >= F.col("needed")

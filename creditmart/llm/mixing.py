@@ -109,7 +109,8 @@ def _rounded(sized: DataFrame, plan: DataFrame) -> DataFrame:
     The first takes documents while they fit. The second fills the gap with the next ones that are small beside it.
     """
     size = F.col("size")
-    drawn = sized.join(plan, "key").select("key", "size", _lot(F.col("doc_id"), size).alias("lot"), F.floor(_rate(size)).alias("whole"))
+    lot, floor = _lot(F.col("doc_id"), size).alias("lot"), F.floor(_rate(size)).alias("whole")
+    drawn = sized.join(plan, "key").select("key", "size", lot, floor)
     drawn, _ = materialize(drawn)
     whole = drawn.groupBy("key").agg(F.sum(size * F.col("whole")).alias("whole"))
     plan = plan.join(whole, "key").withColumn("gap", F.col("target") - F.col("whole")).drop("whole")
@@ -172,7 +173,8 @@ def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     A document without words gets no copy. Rows that agree in id, source and size get the same number each; a null id
     is a value like any other. Other columns are ignored, and no rows give no rows.
     """
-    rows = sized.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"), _key(F.col("source")).alias("key"))
+    rows = sized.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"))
+    rows = rows.withColumn("key", _key(F.col("source")))
     size = F.col("size")
     copies = _copies(F.col("doc_id"), size)
     return rows.join(plan, "key").select(
@@ -194,6 +196,7 @@ def sizes(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as the plan says."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", word_count("text").alias("size"), _key(F.col("source")).alias("key"))
+    size, key = word_count("text").alias("size"), _key(F.col("source")).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", size, key)
     copies = _copies(F.col("doc_id"), F.col("size")).cast("int")
     return rows.join(plan, "key").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

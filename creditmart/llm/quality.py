@@ -27,7 +27,9 @@ _TOLERANCE = 0.1
 
 def _byte_shape(byte: int) -> int:
     char = bytes([byte])
-    return ord("a") if char.islower() or byte > 0x7F else ord("A") if char.isupper() else ord("0") if char.isdigit() else byte
+    if char.islower() or byte > 0x7F:
+        return ord("a")
+    return ord("A") if char.isupper() else ord("0") if char.isdigit() else byte
 
 
 _SHAPE = np.array([_byte_shape(byte) for byte in range(256)], np.uint64)
@@ -156,7 +158,8 @@ def fit_quality_model(
     """
     spark = docs.sparkSession
     features = text_function(spark, lambda texts: _indicators(texts).to_arrow(), "array<int>")
-    sample = training_sample(docs, labels, label, max_rows).select("doc_id", "label", features("text").alias("features"))
+    sample = training_sample(docs, labels, label, max_rows)
+    sample = sample.select("doc_id", "label", features("text").alias("features"))
     folded = sample.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
     folded = folded.withColumn("is_own", F.pmod(F.hash("doc_id"), F.lit(FOLDS)) == F.col("fold"))
     fits = folded.repartitionById(FOLDS, "fold").groupBy("fold").applyInArrow(

@@ -7,8 +7,18 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import jaccard, language, licenses, line_rules, mixing, neighbours, packing, quality, records
-from creditmart.llm import toxicity
+from creditmart.llm import (
+    jaccard,
+    language,
+    licenses,
+    line_rules,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    records,
+    toxicity,
+)
 from creditmart.llm.labelled import fold, training_sample
 from creditmart.llm.tokenizing import ID_TYPE, tokenizer_file
 from creditmart.scratch import scratch_folder
@@ -84,7 +94,8 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     grade = toxicity.severity_grade(F.col("text"), F.col("label"))
     model = toxicity.fit_toxicity_model(sample.select("text", grade.alias("grade")))
     predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict(spark, "text").alias("predicted"))
-    return predicted.select("doc_id", "held_out", "predicted.*").withColumn("toxic", F.col("grade") > 0)
+    graded = predicted.select("doc_id", "held_out", "predicted.*")
+    return graded.withColumn("toxic", F.col("p_toxic") >= toxicity.TOXIC_FROM)
 
 
 def pack(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ WITH RECURSIVE texts AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
@@ -77,6 +78,7 @@ WITH sized AS (
         / (sum(weight) OVER () - coalesce(sum(weight) OVER capped, 0)) AS per_weight
     FROM sources WINDOW capped AS (ORDER BY source_size / weight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(per_weight) FROM levels))::DOUBLE AS target
+SELECT doc_id, size, source_size,
+    least(2 * source_size, weight * (SELECT max(per_weight) FROM levels))::DOUBLE AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """

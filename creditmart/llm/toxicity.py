@@ -18,8 +18,10 @@ from creditmart.llm.arrays import Ragged, Words, sigmoid
 from creditmart.llm.workers import text_function
 from creditmart.scratch import materialize
 
-MAX_TERMS = 256
-STEM_BYTES = (4, 5, 6)
+MAX_TERMS = 512
+STEM_BYTES = (4, 5, 6, 7)
+# Missing a toxic text costs more than losing a clean one, so a text is flagged well below even odds.
+TOXIC_FROM = 0.3
 
 # Everyday English insults. They only grade texts that are already labelled toxic; the model learns its own terms.
 INSULTS = ("clown", "disgusting", "dumb", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -73,14 +75,15 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, n_grades: int,
 
     def tails(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row the probability of at least its grade, and of a higher one."""
-        return np.where(grades > 0, sigmoid(below @ point), 1), np.where(grades < n_grades - 1, sigmoid(above @ point), 0)
+        at_least = np.where(grades > 0, sigmoid(below @ point), 1)
+        return at_least, np.where(grades < n_grades - 1, sigmoid(above @ point), 0)
 
     def loss(point: np.ndarray, ridge: np.ndarray) -> float:
         likelihoods = np.subtract(*tails(point))
         return -np.log(likelihoods).sum() + ridge @ point**2 / 2 if likelihoods.min() > 0 else np.inf
 
-    at_least = np.cumsum(np.bincount(grades)[::-1])[::-1][1:] / len(grades)
-    point = np.concatenate([np.zeros(n_terms), np.log(1 / at_least - 1)])
+    shares_above = np.cumsum(np.bincount(grades)[::-1])[::-1][1:] / len(grades)
+    point = np.concatenate([np.zeros(n_terms), np.log(1 / shares_above - 1)])
     ridge = np.concatenate([np.full(n_terms, sparsity), np.full(n_grades - 1, _RIDGE)])
     for _ in range(_MAX_STEPS):
         upper, lower = tails(point)
@@ -162,6 +165,7 @@ def fit_toxicity_model(
     cells = cells.join(F.broadcast(telling), "term").select("row", "term", "count").toArrow()
     terms, columns = np.unique(cells["term"].to_numpy(), return_inverse=True)
     features = np.zeros((len(grades), len(terms)))
-    features[np.searchsorted(rows["row"].to_numpy(), cells["row"].to_numpy()), columns] = _feature(cells["count"].to_numpy())
+    places = np.searchsorted(rows["row"].to_numpy(), cells["row"].to_numpy())
+    features[places, columns] = _feature(cells["count"].to_numpy())
     point = fit_cumulative_link(features, grades, n_grades, sparsity)
     return ToxicityModel(terms, point[: len(terms)], point[len(terms) :])

@@ -26,7 +26,7 @@ ODD_TEXTS = (
 )
 
 # Names that the operators use for their own columns.
-CLASHING = ("score", "size", "words", "key", "row_id", "row", "bucket", "ids", "copy", "label", "lines", "weight", "cap")
+CLASHING = "score size words key row_id row bucket ids copy label lines weight cap".split()
 
 
 def made_up_words(seed: int, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
@@ -51,4 +51,5 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """The odd texts, then a repeated row, an id that two texts share, and rows without an id."""
-    return [*enumerate(ODD_TEXTS), (50, prose(1)), (50, prose(1)), (51, prose(2)), (51, prose(3)), (None, prose(4)), (None, None)]
+    repeated = [(50, prose(1)), (50, prose(1)), (51, prose(2)), (51, prose(3))]
+    return [*enumerate(ODD_TEXTS), *repeated, (None, prose(4)), (None, None)]

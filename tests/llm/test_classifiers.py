@@ -24,7 +24,8 @@ def results(spark, column, texts):
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(seed, prose(seed, 30, parts), name) for name, parts in LANGUAGES.items() for seed in range(10)]
-    return fit_language_model(documents(spark, [*rows, (1, None, "dd"), (None, "123", "ee"), (2, "abc", None)], WITH_LANGUAGE))
+    rows += [(1, None, "dd"), (None, "123", "ee"), (2, "abc", None)]
+    return fit_language_model(documents(spark, rows, WITH_LANGUAGE))
 
 
 def test_unseen_texts_get_their_language(spark, language_model):
@@ -81,7 +82,8 @@ def test_junk_in_unseen_words_is_rejected_and_prose_kept(spark):
     rows = [(seed, prose(seed) if seed % 4 else junk(seed)) for seed in range(200)]
     labels = local_table(spark, [(seed, int(seed % 4 > 0)) for seed in range(200)], "doc_id long, quality int")
     model = fit_quality_model(documents(spark, rows), labels)
-    unseen = documents(spark, [(seed, prose(seed, 3000 if seed == 501 else 30) if seed % 2 else junk(seed)) for seed in range(500, 530)])
+    texts = {seed: prose(seed, 30) if seed % 2 else junk(seed) for seed in range(500, 530)} | {501: prose(501, 3000)}
+    unseen = documents(spark, texts.items())
     kept = keep_good(unseen, model)
     assert kept.columns == unseen.columns
     assert sorted(row.doc_id for row in kept.collect()) == list(range(501, 530, 2))
@@ -129,5 +131,6 @@ def test_without_rows_all_grades_are_equally_likely(spark):
 
 def test_grades_count_insults_only_in_texts_labelled_toxic(spark):
     rows = [("oaf " * 9, 0), (None, 1), ("OAF, oaf oafs", 1), ("oaf " * 3, 1), ("oaf " * 8, 1), ("oaf", None)]
-    graded = local_table(spark, rows, "text string, toxic int").select(severity_grade(F.col("text"), F.col("toxic"), ["oaf"]))
+    grade = severity_grade(F.col("text"), F.col("toxic"), ["oaf"])
+    graded = local_table(spark, rows, "text string, toxic int").select(grade)
     assert [row[0] for row in graded.collect()] == [0, 1, 1, 2, 3, None]

@@ -28,7 +28,7 @@ def groups_by_all_pairs(rows, width=5, percent=80):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
             old, new = group[one], group[other]
             group = [new if number == old else number for number in group]
-    ids = [[doc_id for (doc_id, _), number in zip(rows, group) if number == own and doc_id is not None] for own in group]
+    ids = [[row[0] for row, number in zip(rows, group) if number == own and row[0] is not None] for own in group]
     return Counter((row[0], len(own), min(named, default=None)) for row, own, named in zip(rows, sets, ids))
 
 
@@ -55,8 +55,8 @@ def test_two_similar_sets_share_a_signature_that_reaches_both(data, percent):
     one, other = (set(range(len(order))) - data.draw(places) for _ in range(2))
     if 100 * len(one & other) >= percent * len(one | other):
         left, right = (
-            prefix_signatures(len(own), [order[at] for at in sorted(own)], [widths[at] for at in sorted(own)], percent, 3)
-            for own in (one, other)
+            prefix_signatures(len(own), [order[at] for at in own], [widths[at] for at in own], percent, 3)
+            for own in (sorted(one), sorted(other))
         )
         assert any(left[key] >= len(other) and right[key] >= len(one) for key in left.keys() & right.keys())
 
@@ -90,7 +90,12 @@ def test_the_threshold_itself_links_and_odd_rows_have_their_stated_result(spark)
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
     rows = [(number, f"{prose(0, 120)} tail{number}") for number in range(1500)]
     assert bag(similar_groups(documents(spark, rows)).select("component_id")) == {(0,): 1500}
     assert sum(compared) < 3 * 1500

@@ -44,7 +44,8 @@ def test_the_join_finds_every_block_that_contains_enough_of_a_template(spark, co
 
 
 def test_a_notice_over_several_lines_is_found_by_paragraph_despite_an_edit(spark):
-    docs = documents(spark, [(0, "Intro.\n\nPermission is hereby granted, free of\ncharge, to anyone obtaining a copy\nof this person software")])
+    notice = "Permission is hereby granted, free of\ncharge, to anyone obtaining a copy\nof this person software"
+    docs = documents(spark, [(0, f"Intro.\n\n{notice}")])
     assert scan_licenses(docs).first().labels == []
     found = scan_licenses(docs, block_separator=r"\n\s*\n").first()
     assert (found.labels, found.matches[0].block, found.score) == (["mit"], 1, 14 / 15)
@@ -54,5 +55,6 @@ def test_odd_rows_each_get_a_row_without_python(spark):
     found = scan_licenses(documents(spark, [*odd_rows(), (50, "cc by")]))
     assert found.count() == len(odd_rows()) + 1
     assert bag(found.where("n_base > 0 or score > 0").select("doc_id", "n_words")) == {(50, 2): 1}
-    assert bag(found.where("doc_id in (0, 1, 10)").select("n_words", "first_word")) == {(0, None): 2, (150_000, None): 1}
+    extremes = found.where("doc_id in (0, 1, 10)").select("n_words", "first_word")
+    assert bag(extremes) == {(0, None): 2, (150_000, None): 1}
     assert "Python" not in physical_plan(found)

@@ -12,7 +12,7 @@ def cleaned(spark, texts, **rules):
 
 
 def test_failed_lines_are_removed_and_counted_by_rule(either_mode):
-    junk = ["Home | Shop | Help | Jobs", "  Back to top ", "This site uses Cookies.", "no end here", "Buy!! it### now$$$."]
+    junk = ["Home | Shop | Help | Jobs", "  Back to top ", "We follow a Cookie Policy.", "no end", "Buy!! it## now$$."]
     good = [prose(1, 80), "", "A price of $5 is fine, really! And a tail without an end", prose(2, 80)]
     (row,) = cleaned(either_mode, ["\n".join([junk[0], *good[:2], *junk[1:], *good[2:]])])
     assert row.clean_text == "\n".join(good)

@@ -33,8 +33,8 @@ def test_recall_is_high_and_scores_are_exact(spark, shard_values):
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, shard_values=shard_values).collect()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(1500)
-    assert sorted((row.query_id, row["rank"]) for row in found) == [(q, r) for q in range(0, 1500, 20) for r in range(1, 6)]
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 1500, 20) for rank in range(1, 6)]
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-12
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.95
 
 
@@ -46,7 +46,8 @@ def test_ties_go_to_the_smaller_ids_in_a_large_group_of_copies(spark):
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(either_mode):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1.0]), (None, [1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1.0])]
+    usable.append((None, [1.0, 0.0]))
     rows = embeddings(either_mode, [*usable, *enumerate(unusable, 10)])
     found = nearest_neighbours(rows.where("vec_id = 0 or vec_id >= 10"), rows).orderBy("rank")
     assert list(map(tuple, found.collect())) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]

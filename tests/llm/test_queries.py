@@ -87,4 +87,4 @@ def test_each_stage_works_on_what_the_last_kept_and_its_decisions_take_effect(sp
     assert len(everything) > len(good) >= len(identified) > len(unique) >= len(mix)
     assert not {10**6, 10**6 + 1, 10**6 + 5} & identified.keys()
     assert set(mix.values()) == {1, 2}
-    assert Counter(row.doc_id for row in corpus_pipeline.run(spark, tables).where("start = 0").select("doc_id").collect()) == mix
+    assert Counter(row.doc_id for row in corpus_pipeline.run(spark, tables).where("start = 0").collect()) == mix

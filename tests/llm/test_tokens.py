@@ -151,7 +151,8 @@ def test_pieces_fill_the_sequences_and_give_back_every_document(spark):
         rebuilt[-1][2].extend(unpacked(piece.ids))
         place += piece.length
     expected = [(doc_id, ids_of(PACKING_TOKENIZER, text)) for doc_id, text in odd_rows()]
-    assert Counter((key, size, tuple(ids)) for key, size, ids in rebuilt) == Counter((key, len(ids), tuple(ids)) for key, ids in expected)
+    whole = Counter((doc_id, len(ids), tuple(ids)) for doc_id, ids in expected)
+    assert Counter((doc_id, size, tuple(ids)) for doc_id, size, ids in rebuilt) == whole
     assert (pieces[-1].doc_id, pieces[-1].copy) == (50, 1)
 
     stream = [value for piece in pieces for value in unpacked(piece.ids)]
@@ -162,7 +163,8 @@ def test_pieces_fill_the_sequences_and_give_back_every_document(spark):
 def test_similar_documents_are_neighbours_however_the_input_is_dealt(spark):
     topics = [("ka", "lo", "mi"), ("str", "ung", "ach"), ("да", "не", "ли"), ("x1", "y2", "z3")]
     docs = documents(spark, [(number, prose(number, 150, topics[number % 4])) for number in range(120)])
-    first, second = (pack_along_curve(rows, tokenizer_file(PACKING_TOKENIZER), END_ID) for rows in (docs, docs.coalesce(1)))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    first, second = (pack_along_curve(rows, tokenizer, END_ID) for rows in (docs, docs.coalesce(1)))
     assert bag(first) == bag(second)
     order = [row.doc_id % 4 for row in first.where("start = 0").orderBy("sequence_id", "offset").collect()]
     assert np.mean(np.diff(order) == 0) > 0.85
