@@ -29,7 +29,8 @@ def as_of_join(
         daily = greatest_row(require_values(side, key, dated), [key, dated], values)
         timeline.append(daily.select(key, F.col(dated).alias("_day"), F.struct(dated, *values).alias(name)))
     events = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), timeline)
-    so_far = Window.partitionBy(key).orderBy("_day", F.asc_nulls_first("_asked")).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(key).orderBy("_day", F.asc_nulls_first("_asked"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     known = events.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in sides})
     return asking.join(known.where("_asked").drop("_asked"), [key, "_day"], "left").select(*rows.columns, *sides)
 

@@ -148,7 +148,8 @@ def redeliver_features(mart: Datamart, exports: ExportFolder) -> DataFrame:
         for (layer, name), table in mart.feature_tables().items():
             rows = table.read()
             customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(0).cast("bigint")
-            figures = F.count("*").alias("rows_after"), F.lit(len(rows.columns)).alias("column_count"), customers.alias("customers")
+            width = F.lit(len(rows.columns)).alias("column_count")
+            figures = F.count("*").alias("rows_after"), width, customers.alias("customers")
             sizes.append(rows.agg(*figures).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"))
         return reduce(DataFrame.union, sizes)
 

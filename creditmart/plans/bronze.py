@@ -64,7 +64,8 @@ def land_deliveries(mart: Datamart, sources: DataFrame) -> None:
     records = deliveries.split_records(sources, *per_file, mark_empty=True)
     values = F.transform(F.transform("at", lambda position: F.get("fields", position)), field_value)
     table = mart.delivered_records
-    table.replace_present(records.withColumn("record", F.map_from_arrays("names", values)).select(*table.types), "table_name")
+    landed = records.withColumn("record", F.map_from_arrays("names", values)).select(*table.types)
+    table.replace_present(landed, "table_name")
 
 
 def land_appended_loans(mart: Datamart, folder: str) -> DataFrame:

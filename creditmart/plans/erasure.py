@@ -29,12 +29,14 @@ class IncompleteErasure(RuntimeError):
 def expired_customers(sources: Iterable[DataFrame], cutoff: date) -> DataFrame:
     """The customer ids whose latest readable date in any raw source is before ``cutoff``. Ids compare exactly."""
     seen = (rows.select("customer_id", read_date(F.col("snapshot_date")).alias("day")) for rows in sources)
-    latest = require_values(reduce(DataFrame.union, seen), "customer_id").groupBy("customer_id").agg(F.max("day").alias("day"))
+    named = require_values(reduce(DataFrame.union, seen), "customer_id")
+    latest = named.groupBy("customer_id").agg(F.max("day").alias("day"))
     return latest.where(F.col("day") < cutoff).select("customer_id")
 
 
 def _snapshot(table: MonthlyTable | Table) -> Column:
-    return (F.col(table.month_column).cast("string") if isinstance(table, MonthlyTable) else F.lit(_WHOLE)).alias("snapshot")
+    snapshot = F.col(table.month_column).cast("string") if isinstance(table, MonthlyTable) else F.lit(_WHOLE)
+    return snapshot.alias("snapshot")
 
 
 def _tally(table: MonthlyTable | Table, expired: DataFrame) -> dict[str, tuple[int, int, int]]:
@@ -45,7 +47,8 @@ def _tally(table: MonthlyTable | Table, expired: DataFrame) -> dict[str, tuple[i
     marked = per_customer.join(expired.withColumn("expired", F.lit(True)), "customer_id", "left")
     is_expired = F.col("expired").isNotNull()
     sums = (F.sum(F.when(condition, F.col("count")).otherwise(0)) for condition in (is_expired, ~is_expired))
-    return {snapshot: tuple(counts) for snapshot, *counts in marked.groupBy("snapshot").agg(*sums, F.count("expired")).collect()}
+    tallies = marked.groupBy("snapshot").agg(*sums, F.count("expired"))
+    return {snapshot: tuple(counts) for snapshot, *counts in tallies.collect()}
 
 
 def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, int, int, int]]:
@@ -54,7 +57,8 @@ def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, i
     affected = [snapshot for snapshot, (rows, _, _) in before.items() if rows]
     if affected and isinstance(table, MonthlyTable):
         months = list(map(date.fromisoformat, affected))
-        table.merge(grouped_by_month(table.read(months).join(expired, "customer_id", "anti"), table.month_column), months)
+        kept = table.read(months).join(expired, "customer_id", "anti")
+        table.merge(grouped_by_month(kept, table.month_column), months)
     elif affected:
         rows = table.read()
         table.rewrite(rows.join(expired, rows["customer_id"] == expired["customer_id"], "anti"))
@@ -73,7 +77,8 @@ def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, i
 def _all_tables(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], MonthlyTable | Table]:
     monthly, whole = stored_tables(mart, definition)
     tables = monthly | whole | {("silver", "loan_daily"): mart.silver_loans_with(origin="string")}
-    tables |= {("gold", f"label_store/{other.name}"): mart.labels(other) for other in mart.label_definitions() if other != definition}
+    others = (other for other in mart.label_definitions() if other != definition)
+    tables |= {("gold", f"label_store/{other.name}"): mart.labels(other) for other in others}
     tables["gold", "published_labels"] = mart.published_labels
     tables |= {key: mart.table(*key) for key in (("gold", "point_in_time_features"), ("bronze", "appended_loans"))}
     tables |= {("quarantine", name): mart.quarantine(name) for name in (schemas.ATTRIBUTES, schemas.FINANCIALS)}

@@ -31,7 +31,7 @@ def store_loans(mart: Datamart, raw: DataFrame, months: Sequence[date]) -> dict[
 
 
 def store_feature(mart: Datamart, name: str, raw: DataFrame) -> int:
-    """Store a customer table, cleaned if its name has a cleaner, and never with a name or SSN; returns its row count."""
+    """Store a customer table, cleaned if its name has a cleaner and never with a name or SSN; returns its size."""
     cleaner = cleaning.CLEANERS.get(name)
     return mart.features("silver", name).replace((cleaner(raw) if cleaner else raw).drop(*schemas.PERSONAL_COLUMNS))
 

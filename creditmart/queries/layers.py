@@ -142,7 +142,7 @@ def feature_row_quarantine(spark: SparkSession, source: str) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, source: str) -> DataFrame:
-    """Each label with the customer's features as they were known when its loan started, so no future reaches a model."""
+    """Each label with the features that were known when its loan started, so that no future reaches a model."""
     mart = Datamart.temporary(spark)
     customers = partial(inputs.store_silver_features, mart, source, *_CUSTOMER_TABLES)
     run_together(spark, [partial(inputs.store_silver_loans, mart, source), customers])

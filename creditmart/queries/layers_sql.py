@@ -42,7 +42,7 @@ WHOLE_TABLES = (
 
 
 def per_stored_snapshot(figures: str) -> str:
-    """Aggregates of ``customer_id`` and ``stored``, which is null for no row, in every table and month of a backfill."""
+    """Aggregates of ``customer_id`` and ``stored``, which is null for no row, in each table and month of a backfill."""
     monthly = (
         f"""SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(snapshot_date AS VARCHAR) AS snapshot, {figures}
             FROM ({sql.MONTHS})

@@ -128,7 +128,8 @@ TIME_TO_DEFAULT = select(
 BORROWER_HISTORY = select(
     """SELECT starts.*, count(DISTINCT past.loan_id) AS prior_loans,
          count(DISTINCT past.loan_id) FILTER (dpd >= 30) AS prior_defaults,
-         max(snapshot_date) FILTER (dpd >= 30) AS last_default_date, max(dpd) AS worst_dpd, max(snapshot_date) AS last_seen,
+         max(snapshot_date) FILTER (dpd >= 30) AS last_default_date, max(dpd) AS worst_dpd,
+         max(snapshot_date) AS last_seen,
          sum(balance::DOUBLE) FILTER (snapshot_date = latest) AS last_balance
        FROM starts LEFT JOIN (
          SELECT starts.loan_id AS of_loan, panel.*, max(snapshot_date) OVER (PARTITION BY starts.loan_id) AS latest

@@ -43,7 +43,8 @@ def arrears() -> Column:
 
 def panel_gaps(loans: DataFrame) -> DataFrame:
     """The runs of months missing between two rows of a loan."""
-    months = require_values(loans, "loan_id").groupBy("loan_id").agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    days = F.sort_array(F.collect_set("snapshot_date")).alias("days")
+    months = require_values(loans, "loan_id").groupBy("loan_id").agg(days)
     steps = months.select("*", F.posexplode("days").alias("at", "next_date"))
     steps = steps.withColumn("previous_date", F.get("days", F.col("at") - 1))
     return steps.select(

@@ -44,7 +44,8 @@ def _line_records(reader: DataFrameReader | DataStreamReader, path: str, header:
     lines = reader.options(**_WHOLE_LINES, enforceSchema="false").schema(_text_schema([header])).csv(path).toDF("line")
     line = F.col("line")
     problem = F.format_string("a line of %s leaves a quote open; values with line breaks need multi_line", F.lit(path))
-    fields = lines.select(F.when(closes_its_quotes(line), split_fields(line)).otherwise(F.raise_error(problem)).alias("f"))
+    checked = F.when(closes_its_quotes(line), split_fields(line)).otherwise(F.raise_error(problem))
+    fields = lines.select(checked.alias("f"))
     names = _header_names(header)
     quoted = fields.select(*(F.get("f", at).alias(name) for at, name in enumerate(names)))
     return quoted.withColumns({name: field_value(column_named(name)) for name in names})
@@ -82,7 +83,8 @@ def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_
     if not infer_types:
         return rows
     inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=multi_line).dtypes
-    return rows.withColumns({name: column_named(name).try_cast(kind) for name, (_, kind) in zip(rows.columns, inferred)})
+    kinds = zip(rows.columns, (kind for _, kind in inferred))
+    return rows.withColumns({name: column_named(name).try_cast(kind) for name, kind in kinds})
 
 
 def stream_csv(reader: DataStreamReader, folder: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:

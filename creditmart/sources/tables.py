@@ -65,7 +65,8 @@ class Dataset:
 def _empty_drafts(versions: Versions) -> None:
     """Write no rows over those of earlier merges, once the current version needs none of them."""
     for folder in versions.folders():
-        local_table(versions.spark, [], "nothing int").write.mode("overwrite").parquet(f"{versions.table_path}/{folder}")
+        nothing = local_table(versions.spark, [], "nothing int")
+        nothing.write.mode("overwrite").parquet(f"{versions.table_path}/{folder}")
 
 
 class Table(Dataset):
@@ -212,7 +213,8 @@ class MonthlyTable:
             return {}
         written = Observation()
         tallies = ", ".join(f"count_if({self.month_column} = DATE'{month}')" for month in months)
-        counted = rows.select(*self.types).where(self._in(months)).observe(written, F.expr(f"array({tallies})").alias("rows"))
+        rows = rows.select(*self.types).where(self._in(months))
+        counted = rows.observe(written, F.expr(f"array({tallies})").alias("rows"))
         _overwrite_partitions(counted, path, self.month_column)
         counts = dict(zip(months, written.get["rows"], strict=True))
         for month, count in counts.items():

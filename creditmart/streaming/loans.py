@@ -88,7 +88,7 @@ def monthly_totals(mart: Datamart) -> MonthlyTable:
 
 def _row_digest() -> Column:
     """Sixteen bytes that equal rows share. Adding 0 turns a negative zero into the zero that it equals."""
-    values = ((F.col(name) + F.lit(0).cast(kind) if kind == "float" else F.col(name)) for name, kind in LOAN_TYPES.items())
+    values = (F.col(name) + F.lit(0).cast(kind) if kind == "float" else name for name, kind in LOAN_TYPES.items())
     return F.unhex(F.md5(F.to_json(F.struct(*values))))
 
 

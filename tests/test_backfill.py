@@ -142,7 +142,7 @@ def test_a_rerun_renews_the_labels_of_every_definition(spark, mart):
 
 def test_no_silver_table_holds_a_name_or_ssn(spark, mart):
     personal = {"name": "Made Up", "ssn": "000-00-0000"}
-    tables = {"attributes_update": attribute(), schemas.FINANCIALS: financial(**personal), schemas.CLICKSTREAM: click(**personal)}
+    tables = {"update": attribute(), schemas.FINANCIALS: financial(**personal), schemas.CLICKSTREAM: click(**personal)}
     bronze.land_features(mart, {name: text_frame(spark, [row]) for name, row in tables.items()})
     assert len(stored := silver.build_features(mart)) == 4
     assert not any(personal.keys() & mart.features("silver", name).read().columns for name in stored)

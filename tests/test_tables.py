@@ -154,7 +154,8 @@ def test_merges_are_versions_until_they_are_consolidated_or_replaced(spark, mont
 def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path, monkeypatch, stop_before_publishing):
     monkeypatch.setattr(tables, "_RUNS_PER_MERGE", 3)
     types = {"key": "string", "top": "int"}
-    table = KeyedTable(spark, str(tmp_path / "t"), types, lambda rows: rows.groupBy("key").agg(F.max("top").alias("top")))
+    top = F.max("top").alias("top")
+    table = KeyedTable(spark, str(tmp_path / "t"), types, lambda rows: rows.groupBy("key").agg(top))
 
     def merge(rows, batch_id):
         table.upsert(local_table(spark, rows, "key string, top int"), batch_id)

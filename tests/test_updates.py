@@ -66,7 +66,8 @@ def test_a_restatement_is_one_new_version_and_the_same_redelivery_adds_none(spar
 
 def test_erasure_leaves_no_trace_of_expired_customers_in_any_file(spark, mart):
     ids = ("gone", "active", "undated", None)
-    loans = text_frame(spark, [*(loan(customer_id=one) for one in ("gone", "active", None)), loan(customer_id="gone", snapshot_date="2023-08-01")])
+    july = (loan(customer_id=one) for one in ("gone", "active", None))
+    loans = text_frame(spark, [*july, loan(customer_id="gone", snapshot_date="2023-08-01")])
     tables = {
         schemas.FINANCIALS: [financial(customer_id="gone"), financial(customer_id="undated", snapshot_date="?")],
         schemas.ATTRIBUTES: [attribute(customer_id="gone")],

@@ -58,7 +58,7 @@ EXPORTS = {
         financial(customer_id="C5", annual_income=None, num_of_loan="11"),
     ],
     schemas.FINANCIALS_UPDATE: [*[financial(credit_mix="Bad")] * 2, financial(credit_mix="New")],
-    schemas.ATTRIBUTES: [attribute(age="30"), attribute(customer_id="C6", age="40"), attribute(customer_id="C6", age="50")],
+    schemas.ATTRIBUTES: [attribute(age="30"), *(attribute(customer_id="C6", age=age) for age in ("40", "50"))],
     schemas.CLICKSTREAM: [
         click(fe_1="5"),
         click(fe_1="2.9", snapshot_date="2023-07-01"),
@@ -136,7 +136,13 @@ WORKED = {
     ),
     audits.unlabelled_loans: (
         "loan_id < 'R'",
-        [("D", 3, "not_reached"), ("E", 7, "row_missing"), ("F", 6, "out_of_range"), ("G", 6, "off_cycle"), ("H", 6, "bad_date")],
+        [
+            ("D", 3, "not_reached"),
+            ("E", 7, "row_missing"),
+            ("F", 6, "out_of_range"),
+            ("G", 6, "off_cycle"),
+            ("H", 6, "bad_date"),
+        ],
     ),
     audits.snapshot_calendar: (
         "month_start in ('2022-11-01', '2022-12-01', '2023-01-01', '2023-07-01', '2024-03-01', '2024-04-01')",
@@ -218,7 +224,7 @@ def test_result_equals_the_one_worked_by_hand(spark, source, query):
     condition, expected = WORKED[query]
     result = query(spark, source).where(condition)
     for got, wanted in zip(result.orderBy(*result.columns).collect(), expected, strict=True):
-        assert tuple(got) == tuple(pytest.approx(value) if isinstance(value, int | float) and not isinstance(value, bool) else value for value in wanted)
+        assert tuple(got) == tuple(pytest.approx(value) if type(value) in (int, float) else value for value in wanted)
 
 
 def test_information_value_by_hand(spark, source):
@@ -229,7 +235,8 @@ def test_information_value_by_hand(spark, source):
 
 
 def test_a_label_gets_the_rows_of_its_start_day_and_none_later(spark, source):
-    sides = (inputs.cleaned(spark, source, name) for name in (schemas.FINANCIALS, schemas.ATTRIBUTES, schemas.CLICKSTREAM))
+    names = schemas.FINANCIALS, schemas.ATTRIBUTES, schemas.CLICKSTREAM
+    sides = (inputs.cleaned(spark, source, name) for name in names)
     known = history.point_in_time_features(inputs.loans(spark, source), *sides)
     assert bag(known.select("customer_id", "annual_income", "credit_mix", "age", "clickstream_date", "fe_1")) == {
         ("C1", 100, "Good", 30, date(2023, 1, 1), 5): 4,
