@@ -171,7 +171,10 @@ def similar_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The one row with the least id of each of ``similar_groups``, with all its columns."""
+    """The one row with the least id of each of ``similar_groups``, with all its columns.
+
+    Of a repeated row one stays. Null and blank texts are groups of their own, so they all stay.
+    """
     grouped = _grouped(docs, width, percent, CLASS_LIMITS, HOT_FROM)
     key = f"row_{uuid.uuid4().hex}"
     firsts = grouped.select(F.struct("first.doc_id", "first.text_hash").alias(key)).distinct()

@@ -154,7 +154,8 @@ def fit_quality_model(
     """Fit on at most ``max_rows`` documents, as ``training_sample`` picks them; a positive label means good.
 
     Four tasks each leave out a quarter of the sample. Their models are averaged, and the margins of the rows left out
-    calibrate the score. Without labelled rows every score is one half; with one class only, scores lean to it.
+    calibrate the score. Without labelled rows every score is one half; with one class only, scores lean to it. A null
+    text is empty, and columns other than doc_id, text and the label are ignored.
     """
     spark = docs.sparkSession
     features = text_function(spark, lambda texts: _indicators(texts).to_arrow(), "array<int>")
@@ -175,5 +176,5 @@ def fit_quality_model(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose text scores ``min_score`` or more."""
+    """The rows, with all their columns, whose text scores ``min_score`` or more. Repeated rows fare alike."""
     return docs.where(model.score(docs.sparkSession, "text") >= min_score)

@@ -13,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import count, groupby
+from itertools import count
 from urllib.parse import quote
 
 import numpy as np
@@ -141,12 +141,11 @@ def _read_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.
     for batch in batches:
         for first in range(0, batch.num_rows, _READ_ROWS):
             entries, rows = batch.slice(first, _READ_ROWS), []
-            for name, in_file in groupby(entries.to_pylist(), lambda entry: entry["file"]):
-                for entry in in_file:
-                    doc_id, ids = unframe(open_file(name).read_at(entry["n_bytes"], entry["offset"]))
-                    if (doc_id, len(ids)) != (entry["doc_id"], entry["n_tokens"]):
-                        raise CorruptRecord(f"the record at {entry['offset']} of {name} is not the indexed one")
-                    rows.append(ids.astype(ID_TYPE).tobytes())
+            for entry in entries.to_pylist():
+                doc_id, ids = unframe(open_file(entry["file"]).read_at(entry["n_bytes"], entry["offset"]))
+                if (doc_id, len(ids)) != (entry["doc_id"], entry["n_tokens"]):
+                    raise CorruptRecord(f"the record at {entry['offset']} of {entry['file']} is not the indexed one")
+                rows.append(ids.astype(ID_TYPE).tobytes())
             yield entries.select(["doc_id", "start"]).append_column("ids", pa.array(rows, pa.binary()))
 
 

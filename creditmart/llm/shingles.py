@@ -105,22 +105,17 @@ def _count_bucket(postings: pa.Table, n_buckets: int, hot: Broadcast) -> pa.Tabl
     return pa.table(_packed(holders[shared] % n_buckets, **columns))
 
 
-def _gather_sets(replies: pa.Table) -> pa.Table:
-    """Put the shared shingles of each set of a bucket together, from the rarest on."""
+def _gather_sets(replies: pa.Table, sizes: pa.Table) -> pa.Table:
+    """Put the shared shingles of each set of a bucket together, from the rarest on, beside the set's size."""
     holders, shingles, frequencies = (
         Ragged.from_arrow(replies[name]).values for name in ("holders", "shingles", "frequencies")
     )
     order = np.lexsort((shingles, frequencies, holders))
     offsets = run_offsets(holders[order])
+    keys, sizes = holders[order[offsets[:-1]]], sizes.sort_by("set_key")
     lists = [Ragged(values[order], offsets).to_arrow() for values in (shingles, frequencies)]
-    return pa.table([holders[order[offsets[:-1]]], *lists], ["set_key", "shingles", "frequencies"])
-
-
-def _with_sizes(replies: pa.Table, sizes: pa.Table) -> pa.Table:
-    sets = _gather_sets(replies)
-    keys, known = sets["set_key"].to_numpy(), sizes.sort_by("set_key")
-    at = np.searchsorted(known["set_key"].to_numpy(), keys)
-    return sets.append_column("size", known["n_shingles"].take(at))
+    size = sizes["n_shingles"].take(np.searchsorted(sizes["set_key"].to_numpy(), keys))
+    return pa.table([keys, *lists, size], ["set_key", "shingles", "frequencies", "size"])
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int, hot_from: int = HOT_FROM) -> ShingleSets:
@@ -149,6 +144,6 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, hot_from: int = HOT_
     sizes = documents.where(F.col("set_key").isNotNull()).select("set_key", "n_shingles").distinct()
     sizes = sizes.withColumn("bucket", F.pmod("set_key", F.lit(n_buckets)))
     sets = replies.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
-    sets = sets.applyInArrow(_with_sizes, "set_key long, shingles array<long>, frequencies array<long>, size long")
+    sets = sets.applyInArrow(_gather_sets, "set_key long, shingles array<long>, frequencies array<long>, size long")
     shared, _ = materialize(sets.where(100 * F.size("shingles").cast("long") >= percent * F.col("size")))
     return ShingleSets(documents, shared)

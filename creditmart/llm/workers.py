@@ -1,6 +1,7 @@
 """Running this package's batch functions on the executors."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -29,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark)}/{_PACKAGE.name}.zip"
+    path = f"{scratch_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     filesystem.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _shipped_to.add(context.applicationId)

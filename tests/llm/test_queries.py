@@ -11,7 +11,7 @@ import corpus_pipeline
 from creditmart.llm import queries, queries_sql
 from creditmart.scratch import materialize
 from tests.compare import assert_matches_sql, connect
-from tests.llm.corpus import CLASHING, ODD_TEXTS
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, odd_rows
 
 TABLES = ("documents", "labels", "embeddings")
 STATED_IN_SQL = {
@@ -72,6 +72,17 @@ def test_held_out_accuracy(spark, tables, query, table, predicted, truth, least)
     assert compared.agg(F.avg((F.col("guess") == F.col(truth)).cast("int"))).first()[0] >= least
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
+def test_a_stage_takes_null_ids_repeated_rows_and_clashing_columns(spark, tables, stage):
+    rows = [(doc_id, text, "aa" if doc_id else None, None) for doc_id, text in odd_rows()]
+    docs = documents(spark, rows, "doc_id long, text string, lang string, source string")
+    result = stage(spark, docs, tables)
+    if stage is corpus_pipeline.pack_sequences:
+        assert result.where("start = 0").count() == len(rows)
+    else:
+        assert result.dtypes == docs.dtypes and set() < set(result.collect()) <= set(docs.collect())
+
+
 def test_each_stage_works_on_what_the_last_kept_and_its_decisions_take_effect(spark, tables):
     docs = queries.read_table(spark, tables, "documents")
     ids = [Counter(row.doc_id for row in docs.select("doc_id").collect())]
