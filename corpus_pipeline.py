@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return rows of ``documents`` with all their columns. A stage's result is stored before the next reads it, so
 a lost executor costs part of one stage at most.
+
+Every stage reads whole texts of any length, takes a null text for an empty one, and gives no rows for no rows. Further
+columns, whatever their names, pass through the first four stages unchanged and are ignored by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +16,42 @@ from creditmart.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on those with a label, takes for junk."""
+    """Drop the documents that a classifier, fitted on those with a label, takes for junk.
+
+    Only the text decides, so repeated rows fare alike, and a score equal to the limit stays. Without labels all stay.
+    """
     return quality.keep_good(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language is in doubt."""
+    """Drop the documents that have no letter, or whose language is in doubt, as it is in a tie.
+
+    The model learns from the rows that have a ``lang``, and only the text decides. If no row has one, none stays.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of exact and near copies, keep the document with the least id."""
+    """Of every group of exact and near copies, keep the document with the least id.
+
+    A null id comes last, a repeated row stays once, and a text without words is a group of its own.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that each source has its share of the words. A repeat keeps its id."""
+    """Drop or repeat documents so that each source has its share of the words. A repeat keeps its id.
+
+    A null source is a source like any other, a text without words is dropped, and equal rows get equally many copies.
+    """
     return mixing.mixed(docs, standard_mix_plan(mixing.sizes(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids into sequences in which similar documents are neighbours; one row per piece."""
+    """Cut the token ids into sequences in which similar documents are neighbours; one row per piece.
+
+    Ties go by doc_id. A repeated row is packed each time, away from its other copies, and numbered in ``copy``.
+    """
     return pack(docs)
 
 
