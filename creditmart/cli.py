@@ -122,7 +122,7 @@ def _erase(mart: Datamart, args: argparse.Namespace) -> None:
 
 
 def _consolidate(mart: Datamart, args: argparse.Namespace) -> None:
-    """Move merged rows to the plain Parquet folders that other engines read, and empty the superseded copies."""
+    """Move merged rows to the plain Parquet folders that other engines read."""
     tables = [mart.silver_loans_with(origin="string"), *mart.feature_tables().values()]
     run_together(mart.spark, (table.consolidate for table in tables))
 

@@ -51,6 +51,13 @@ def _tally(table: MonthlyTable | Table, expired: DataFrame) -> dict[str, tuple[i
     return {snapshot: tuple(counts) for snapshot, *counts in tallies.collect()}
 
 
+def _blank_earlier_versions(table: MonthlyTable | Table) -> None:
+    """Write no rows over those of every merge. A consolidated table needs none of them, and any may name a customer."""
+    nothing = local_table(table.spark, [], "nothing int")
+    for folder in table.versions.folders():
+        nothing.write.mode("overwrite").parquet(f"{table.path}/{folder}")
+
+
 def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, int, int, int]]:
     """Rewrite the snapshots that hold an expired customer, leave no superseded copy, and check the outcome."""
     before = _tally(table, expired)
@@ -63,6 +70,7 @@ def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, i
         rows = table.read()
         table.rewrite(rows.join(expired, rows["customer_id"] == expired["customer_id"], "anti"))
     table.consolidate()
+    _blank_earlier_versions(table)
 
     after = _tally(table, expired) if affected else before
     if any(rows for rows, _, _ in after.values()):
@@ -86,7 +94,7 @@ def _all_tables(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str,
 
 
 def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
-    """Delete every row of the ``expired`` customer ids from the layers, their earlier versions and the CSV copy.
+    """Delete the ``expired`` customer ids from the layers and the CSV copy, and blank earlier versions.
 
     Returns rows_erased, rows_kept and customers_erased of each layer, table_name and snapshot. Other rows and the
     category codes stay as they are. A run that stops loses nothing and can be repeated. Stored reports, as-of stores,

@@ -80,15 +80,17 @@ def merge_loan_corrections(mart: Datamart, redelivery: DataFrame, months: Sequen
     return merged
 
 
-def publish_labels(mart: Datamart, definitions: Sequence[LabelDefinition], months: Sequence[date], **notes: str) -> int:
+def publish_labels(
+    mart: Datamart, definitions: Sequence[LabelDefinition], months: Sequence[date], delivery: str = ""
+) -> int:
     """Publish the labels of the definitions and months, from silver, as the next version; returns its number.
 
-    The other months stay as the version before has them.
+    The other months stay as the version before has them. ``delivery`` names the redelivery that caused it, if any.
     """
     loans = mart.silver_loans.read(months)
     labels = reduce(DataFrame.union, (label_loans(loans, definition) for definition in definitions))
     names = ",".join(definition.name for definition in definitions)
-    mart.published_labels.merge(grouped_by_month(labels), months, definitions=names, **notes)
+    mart.published_labels.merge(grouped_by_month(labels), months, definitions=names, delivery=delivery)
     return mart.published_labels.versions.latest()
 
 

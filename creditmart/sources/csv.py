@@ -53,8 +53,10 @@ def _line_records(reader: DataFrameReader | DataStreamReader, path: str, header:
 
 def _multi_line_records(reader: DataFrameReader | DataStreamReader, path: str, header: str, check: bool) -> DataFrame:
     names = _header_names(header)
-    schema = _text_schema(names)
-    rows = reader.options(**_MULTI_LINE, enforceSchema=not check).schema(schema).csv(path)
+    # The reader takes the carriage return of a line end for text, unless it follows a quote.
+    ending = "\r" if header.endswith("\r") and not header.endswith('"\r') else ""
+    schema = _text_schema([*names[:-1], names[-1] + ending])
+    rows = reader.options(**_MULTI_LINE, enforceSchema=not check).schema(schema).csv(path).toDF(*names)
     first, *others = map(column_named, names)
     is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
     last = column_named(names[-1])
@@ -72,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_
     Values stay text unless ``infer_types`` is set, which costs a pass and turns an id ``007`` into 7.
     A part whose header differs from the others fails the read instead of being bound by position.
     """
-    first_line = spark.read.options(**_WHOLE_LINES).csv(path)
+    first_line = spark.read.options(**_WHOLE_LINES).csv(path, lineSep="\n" if multi_line else None)
     if not first_line.columns:
         return first_line
     (header,) = first_line.columns

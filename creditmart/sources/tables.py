@@ -62,43 +62,36 @@ class Dataset:
         return _read_parquet(self.spark, self.path, self.types)
 
 
-def _empty_drafts(versions: Versions) -> None:
-    """Write no rows over those of earlier merges, once the current version needs none of them."""
-    for folder in versions.folders():
-        nothing = local_table(versions.spark, [], "nothing int")
-        nothing.write.mode("overwrite").parquet(f"{versions.table_path}/{folder}")
-
-
 class Table(Dataset):
     """A table that is written whole. Its plain folder is ``table_version=current``."""
 
     @property
-    def _versions(self) -> Versions:
+    def versions(self) -> Versions:
+        """One for each rewrite. Its ``folder`` says where the rows lie if not in the plain one."""
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return _read_parquet(self.spark, f"{self.path}/{self._versions.manifest().get('folder', _PLAIN)}", self.types)
+        return _read_parquet(self.spark, f"{self.path}/{self.versions.manifest().get('folder', _PLAIN)}", self.types)
 
     def replace(self, rows: DataFrame) -> int:
         """Write rows that come from elsewhere in place of earlier output; returns their number."""
         count = self._write(rows, _PLAIN)
-        if self._versions.manifest():
-            self._versions.publish({})
+        if self.versions.manifest():
+            self.versions.publish({})
         return count
 
     def rewrite(self, rows: DataFrame) -> int:
         """As :meth:`replace`, for rows derived from this very table. It stays whole until they are all written."""
-        folder = self._versions.new_folder()
+        folder = self.versions.new_folder()
         count = self._write(rows, folder)
-        self._versions.publish({"folder": folder})
+        self.versions.publish({"folder": folder})
         return count
 
     def consolidate(self) -> None:
-        """Put the current rows in the plain folder, where any engine finds them, and leave no superseded row."""
-        if self._versions.manifest():
+        """Put the current rows in the plain folder, where any engine finds them."""
+        if self.versions.manifest():
             self.replace(self.read())
-        _empty_drafts(self._versions)
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         path = f"{self.path}/{folder}"
@@ -147,7 +140,8 @@ class MonthlyTable:
         return {date.fromisoformat(day): at for day, at in self.versions.manifest(version).get("months", {}).items()}
 
     def _publish(self, merged: Mapping[date, str], **notes: str) -> None:
-        self.versions.publish({"months": {str(month): folder for month, folder in merged.items()}, **notes})
+        months = {str(month): folder for month, folder in merged.items()}
+        self.versions.publish(self.versions.manifest() | notes | {"months": months})
 
     def _read_merged(self, merged: Mapping[date, str]) -> Iterator[DataFrame]:
         for folder in sorted(set(merged.values())):
@@ -166,7 +160,7 @@ class MonthlyTable:
     def read(self, months: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given months, whose files alone are opened, or of all. Fails on a month never stored.
 
-        An earlier ``version`` reads as it was published, unless its months were replaced or consolidated since.
+        An earlier ``version`` reads as it was published, as far as its months were written by merges.
         """
         merged = self._merged(version)
         rows = _read_parquet(self.spark, self.path, self.types)
@@ -201,10 +195,9 @@ class MonthlyTable:
         return counts
 
     def consolidate(self) -> None:
-        """Put the merged months in their plain folders, where any engine finds them, and leave no superseded row."""
+        """Put the merged months in their plain folders, where any engine finds them."""
         if merged := self._merged():
             self.replace(reduce(DataFrame.union, self._read_merged(merged)), merged)
-        _empty_drafts(self.versions)
 
     def _write(self, rows: DataFrame, months: Iterable[date], path: str) -> dict[date, int]:
         months = sorted(set(months))
@@ -273,8 +266,10 @@ class KeyedTable:
     def upsert(self, incoming: DataFrame, batch_id: int) -> None:
         """Merge in the rows of a batch. A replay of the batch changes nothing."""
         runs = self._runs()
-        if runs and batch_id <= runs[-1][1]:
+        if runs and batch_id == runs[-1][1]:
             return
+        if runs and batch_id < runs[-1][1]:
+            raise ValueError(f"{self.path} already holds batch {runs[-1][1]}; was the stream's checkpoint lost?")
         runs = self._publish(runs, (batch_id, batch_id), self.combine(incoming.select(*self.types)))
         while len(newest := runs[-_RUNS_PER_MERGE:]) == _RUNS_PER_MERGE and len({b - a for a, b in newest}) == 1:
             runs = self._publish(runs[:-_RUNS_PER_MERGE], (newest[0][0], batch_id), self._combined(newest))

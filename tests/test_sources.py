@@ -50,6 +50,13 @@ def test_line_ends_never_change_the_records(any_splits, tmp_path, content, multi
     assert rows.columns == ["a", "b"] and bag(rows) == {("1", "x"): 1, ("2", "y"): 1, ("3", None): 1}
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_parts_may_end_their_lines_in_crlf(spark, tmp_path, multi_line):
+    for number in "12":
+        (tmp_path / f"{number}.csv").write_bytes(f"a,B\r\n{number},x\r\n".encode())
+    assert bag(read_csv(spark, str(tmp_path), multi_line=multi_line).select("b", "a")) == {("x", "1"): 1, ("x", "2"): 1}
+
+
 def test_a_line_of_spaces_is_blank_at_any_size(any_splits, tmp_path):
     (tmp_path / "t.csv").write_bytes(b"a,b\n   \n ,x\n")
     assert bag(read_csv(any_splits, str(tmp_path / "t.csv"))) == {(" ", "x"): 1}

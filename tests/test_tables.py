@@ -137,7 +137,7 @@ def test_a_merge_that_stops_between_write_and_switch_changes_nothing(spark, tmp_
     assert (table.read().count(), bag(monthly.read())) == (2, {(JAN, "a"): 1, (FEB, "b"): 1})
 
 
-def test_merges_are_versions_until_they_are_consolidated_or_replaced(spark, monthly):
+def test_merges_are_versions_that_stay_readable(spark, monthly):
     monthly.replace(snapshots(spark, (JAN, "a"), (FEB, "b")), [JAN, FEB])
     for number in range(1, 6):
         monthly.merge(snapshots(spark, (MAR, f"c{number}")), [FEB, MAR])
@@ -148,7 +148,7 @@ def test_merges_are_versions_until_they_are_consolidated_or_replaced(spark, mont
     assert bag(monthly.read()) == current
     monthly.consolidate()
     assert bag(monthly.read()) == bag(spark.read.parquet(monthly.path).select(*monthly.types)) == current
-    assert sum(pq.read_metadata(file).num_rows for file in data_files(monthly.path)) == 3
+    assert bag(monthly.read([MAR], version=2)) == {(MAR, "c2"): 1}
 
 
 def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path, monkeypatch, stop_before_publishing):
@@ -175,6 +175,8 @@ def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path
         merge([("8", batch_id)], batch_id)
     assert dict(table.read().collect()) == {str(number): 1 for number in range(400)} | {None: 1, "7": 5, "8": 9}
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches-0-8", "batches-9-9"}
+    with pytest.raises(ValueError, match="checkpoint"):
+        merge([("8", 0)], 0)
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

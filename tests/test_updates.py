@@ -87,6 +87,7 @@ def test_erasure_leaves_no_trace_of_expired_customers_in_any_file(spark, mart):
     assert not any("gone" in file.read_text() for file in Path(mart.root).rglob("*.csv"))
     assert mart.features("bronze", schemas.ATTRIBUTES).read().isEmpty() and mart.silver_loans.read([AUG]).isEmpty()
     assert {row.rows_erased for row in erasure.erase_customers(mart, expired).collect()} == {0}
+    assert updates.restate_labels(mart, text_frame(spark, [loan()])) > 2
 
 
 def profile(customer, day, rate, **changes):
