@@ -25,6 +25,7 @@ from creditmart.scratch import materialize
 CLASS_LIMITS = (16, 512)
 
 _SIGNATURE_MASK = (1 << 63) - 1
+_MEMBERS_PER_SALT = 64
 
 
 def _at_least(percent: int, size: int) -> int:
@@ -125,13 +126,18 @@ def _set_components(sets: DataFrame, percent: int, class_limits: Sequence[int])
     placed = _with_root(members.where(F.col("holders") > 2).drop("holders", "other"), roots)
     parts = placed.groupBy("signature", "root").count()
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    divided = parts.groupBy("signature").agg(F.count("*").alias("parts"), largest).where(F.col("parts") > 1)
+    salts = F.ceil(F.sum("count") / _MEMBERS_PER_SALT).alias("salts")
+    divided = parts.groupBy("signature").agg(F.count("*").alias("parts"), largest, salts).where(F.col("parts") > 1)
     undecided, n_undecided = materialize(placed.join(divided.drop("parts"), "signature"))
     if not n_undecided:
         return roots
+
+    # Those outside a signature's largest component meet all its holders, who are salted so that no task has them all.
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     outsiders = undecided.where(F.col("root") != F.col("largest"))
-    outsiders = outsiders.select("signature", holder, F.col("root").alias("other_root"))
-    across = undecided.join(outsiders, "signature").where(F.col("root") != F.col("other_root"))
+    outsiders = outsiders.select("signature", every_salt, holder, F.col("root").alias("other_root"))
+    across = undecided.withColumn("salt", F.pmod("set_key", "salts")).join(outsiders, ["signature", "salt"])
+    across = across.where(F.col("root") != F.col("other_root"))
     return connected_components(_verified(_pairs(across), sets, percent).union(roots))
 
 

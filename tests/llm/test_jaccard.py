@@ -72,7 +72,8 @@ def test_frequent_shingles_are_signatures_only_in_combination():
     [{}, {"class_limits": (2, 6), "hot_from": 3}, {"width": 2, "percent": 60, "class_limits": (1,)}],
     ids=["defaults", "combinations and hot shingles", "other threshold"],
 )
-def test_groups_equal_those_of_all_pairs(spark, settings_):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, settings_):
+    monkeypatch.setattr(jaccard, "_MEMBERS_PER_SALT", 2)
     rows = edited_families(len(settings_))
     expected = groups_by_all_pairs(rows, settings_.get("width", 5), settings_.get("percent", 80))
     assert 24 <= len({group for _, _, group in expected}) < len(rows)
