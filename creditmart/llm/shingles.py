@@ -24,7 +24,7 @@ HOT_FROM = 1_000
 
 _SLICE_BYTES = 1 << 21
 _REPEATS_IN_SLICE = 3
-_SURVEY = "doc_id long, text_hash long, n_shingles long, set_key long, shingle long, n_sets long"
+_CENSUS = "doc_id long, text_hash long, n_shingles long, set_key long, shingle long, n_sets long"
 
 
 class ShingleSets(NamedTuple):
@@ -52,9 +52,9 @@ def _read_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]
         yield batch, sets.sizes, keys, sets.where(np.repeat(is_new, sets.sizes))
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document, and a row per shingle that is frequent within one slice."""
-    names = [field.split()[0] for field in _SURVEY.split(",")]
+    names = [field.split()[0] for field in _CENSUS.split(",")]
     for batch, sizes, keys, new_sets in _read_sets(batches, width):
         blank = pa.nulls(batch.num_rows, pa.int64())
         columns = [batch["doc_id"], batch["text_hash"], sizes, pa.array(keys, mask=sizes == 0), blank, blank]
@@ -74,7 +74,7 @@ def _packed(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
 
 
 def _hot_frequencies(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """The surveyed frequency of the shingles in the first row of ``hot``, and 0 for all others."""
+    """The counted frequency of the shingles in the first row of ``hot``, and 0 for all others."""
     if not hot.size:
         return np.zeros(len(shingles), np.int64)
     at = np.minimum(np.searchsorted(hot[0], shingles), hot.shape[1] - 1)
@@ -98,8 +98,8 @@ def _count_bucket(postings: pa.Table, n_buckets: int, hot: Broadcast) -> pa.Tabl
     order = order[run_offsets(shingles[order], holders[order])[:-1]]
     shingles, holders = shingles[order], holders[order]
     runs = np.diff(run_offsets(shingles))
-    surveyed = _hot_frequencies(shingles, hot.value)
-    frequencies = np.where(surveyed > 0, surveyed, np.repeat(runs, runs))
+    counted = _hot_frequencies(shingles, hot.value)
+    frequencies = np.where(counted > 0, counted, np.repeat(runs, runs))
     shared = np.flatnonzero(frequencies > 1)
     columns = {"holders": holders[shared], "shingles": shingles[shared], "frequencies": frequencies[shared]}
     return pa.table(_packed(holders[shared] % n_buckets, **columns))
@@ -127,10 +127,10 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, hot_from: int = HOT_
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    survey, _ = materialize(texts.mapInArrow(partial(_survey, width=width), _SURVEY))
-    documents = survey.where(F.col("shingle").isNull()).drop("shingle", "n_sets")
+    census, _ = materialize(texts.mapInArrow(partial(_census, width=width), _CENSUS))
+    documents = census.where(F.col("shingle").isNull()).drop("shingle", "n_sets")
 
-    frequent = survey.groupBy("shingle").agg(F.sum("n_sets").alias("n_sets")).where(F.col("n_sets") >= hot_from)
+    frequent = census.groupBy("shingle").agg(F.sum("n_sets").alias("n_sets")).where(F.col("n_sets") >= hot_from)
     hottest = frequent.orderBy(F.desc("n_sets"), "shingle").limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
     hot = spark.sparkContext.broadcast(np.array([column.to_numpy() for column in hottest.columns]))
     total = documents.agg(F.sum("n_shingles")).first()[0] or 0
