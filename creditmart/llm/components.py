@@ -1,26 +1,27 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-Every step is an aggregate that combines before its shuffle and a join that Spark can split, so a node with a third
-of all links is no burden. The rounds grow with the logarithm of a component's size.
+Every step is an aggregate that combines before its shuffle and a salted join, so a node with a third of all links
+is no burden. The rounds grow with the logarithm of a component's size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.llm.lookup import look_up
 from creditmart.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return look_up(edges, least, "low", "high", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return look_up(edges, least, "high", "low").select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

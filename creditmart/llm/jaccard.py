@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.arrays import Ragged
 from creditmart.llm.components import connected_components
+from creditmart.llm.lookup import look_up
 from creditmart.llm.shingles import HOT_FROM, shingle_sets
 from creditmart.scratch import materialize
 
@@ -79,20 +80,26 @@ def _signatures(batches: Iterator[pa.RecordBatch], percent: int, limits: Sequenc
 
 
 def _pairs(candidates: DataFrame) -> DataFrame:
-    """The different pairs of a set and its ``other`` that pass the length and position filter."""
+    """Once each, the pairs of a set (``left``) and its ``other`` (``right``) that pass the length and position filter."""
     fitting = candidates.where(
         (F.col("set_key") != F.col("other.set_key"))
         & (F.col("size") <= F.col("other.reach"))
         & (F.col("other.size") <= F.col("reach"))
     )
     ends = ("set_key", "other.set_key")
-    return fitting.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+    pairs = fitting.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    pairs = pairs.agg(F.max("other.set_key").alias("right"))
+    left = F.when(F.col("right") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return pairs.select(left.alias("left"), "right")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    for side in ("left", "right"):
-        whole = F.struct("size", "shingles").alias(f"{side}_set")
-        pairs = pairs.join(sets.select(F.col("set_key").alias(side), whole), side)
+    """The pairs that are similar enough. One ``right`` may be paired with all of a large group."""
+    left, right = (
+        sets.select(F.col("set_key").alias(side), F.struct("size", "shingles").alias(f"{side}_set"))
+        for side in ("left", "right")
+    )
+    pairs = look_up(pairs, right, "right", "left").join(left, "left")
     common = F.size(F.array_intersect("left_set.shingles", "right_set.shingles")).cast("long")
     similar = (100 + percent) * common >= percent * (F.col("left_set.size") + F.col("right_set.size"))
     return pairs.where(similar).select("left", "right")
@@ -118,26 +125,27 @@ def _set_components(sets: DataFrame, percent: int, class_limits: Sequence[int])
     pivots = signatures.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("size").alias("least_size"), F.max(holder).alias("other")
     )
-    members = signatures.join(pivots.where(F.col("holders") > 1), "signature")
+    members = look_up(signatures, pivots.where(F.col("holders") > 1), "signature", "set_key")
     members = members.where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("other.reach")))
     members, _ = materialize(members.drop("least_size"))
     roots = connected_components(_verified(_pairs(members), sets, percent))
 
-    placed = _with_root(members.where(F.col("holders") > 2).drop("holders", "other"), roots)
-    parts = placed.groupBy("signature", "root").count()
+    # From here on a signature's holders are salted by their number, so that no task has them all.
+    salted = members.where(F.col("holders") > 2).withColumn("salts", F.ceil(F.col("holders") / _MEMBERS_PER_SALT))
+    placed = _with_root(salted.drop("holders", "other"), roots).withColumn("salt", F.pmod("set_key", "salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    parts = placed.groupBy("signature", "salts", "root").count()
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    salts = F.ceil(F.sum("count") / _MEMBERS_PER_SALT).alias("salts")
-    divided = parts.groupBy("signature").agg(F.count("*").alias("parts"), largest, salts).where(F.col("parts") > 1)
-    undecided, n_undecided = materialize(placed.join(divided.drop("parts"), "signature"))
+    divided = parts.groupBy("signature", "salts").agg(F.count("*").alias("parts"), largest).where(F.col("parts") > 1)
+    divided = divided.select("signature", every_salt, "largest")
+    undecided, n_undecided = materialize(placed.join(divided, ["signature", "salt"]))
     if not n_undecided:
         return roots
 
-    # Those outside a signature's largest component meet all its holders, who are salted so that no task has them all.
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    # Those outside a signature's largest component meet all its holders.
     outsiders = undecided.where(F.col("root") != F.col("largest"))
     outsiders = outsiders.select("signature", every_salt, holder, F.col("root").alias("other_root"))
-    across = undecided.withColumn("salt", F.pmod("set_key", "salts")).join(outsiders, ["signature", "salt"])
-    across = across.where(F.col("root") != F.col("other_root"))
+    across = undecided.join(outsiders, ["signature", "salt"]).where(F.col("root") != F.col("other_root"))
     return connected_components(_verified(_pairs(across), sets, percent).union(roots))
 
 
@@ -147,12 +155,14 @@ def _grouped(docs: DataFrame, width: int, percent: int, class_limits: Sequence[i
         raise ValueError("width must be positive, and percent from 1 to 100")
     documents, shared = shingle_sets(docs, width, percent, hot_from)
     is_empty = F.col("set_key").isNull()
-    linkable = _with_root(documents.where(~is_empty), _set_components(shared, percent, class_limits))
+    linkable = documents.where(~is_empty)
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    firsts = linkable.groupBy("root").agg(F.min(itself).alias("first"))
+    sets = linkable.groupBy("set_key").agg(F.min(itself).alias("first"))
+    sets, _ = materialize(_with_root(sets, _set_components(shared, percent, class_limits)))
+    firsts = look_up(sets.drop("first"), sets.groupBy("root").agg(F.min("first").alias("first")), "root", "set_key")
     columns = ("doc_id", "text_hash", "n_shingles")
     alone = documents.where(is_empty).select(*columns, itself.alias("first"))
-    return linkable.join(firsts, "root").select(*columns, "first").union(alone)
+    return look_up(linkable, firsts, "set_key", "doc_id").select(*columns, "first").union(alone)
 
 
 def similar_groups(
