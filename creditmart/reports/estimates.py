@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart import schemas
@@ -11,16 +11,18 @@ from creditmart.operators.columns import require_values
 
 # 2**14 HyperLogLog registers have a standard error of 0.8 percent.
 _REGISTER_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+# A KLL sketch of this size misplaces a percentile by under 0.1 percent of the values, 99 times in 100.
+_RANK_SKETCH_SIZE = 4096
 # A frequent-items sketch of this size miscounts by less than 0.1 percent of the rows.
 _TRACKED_IDS = 10_000
-# The sketches of all tasks meet in one, so their number is kept from growing with the data.
-_MAX_SKETCHING_TASKS = 4096
-# Sketches that can be united are first merged in this many groups, which leaves the scan as wide as it is.
+# The sketches of all tasks are first merged in this many groups, so that no task has to merge them all.
 _FIRST_MERGES = 256
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _FIRST_MERGES
+
+
 def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFrame:
     """Different borrowers, and those in default, per month, per year and in "all".
 
@@ -29,7 +31,7 @@ def distinct_borrowers(loans: DataFrame, threshold: int = DEFAULT_DPD) -> DataFr
     customer = F.col("customer_id")
     monthly = (
         require_values(loans, "customer_id")
-        .groupBy("snapshot_date", F.spark_partition_id() % _FIRST_MERGES)
+        .groupBy("snapshot_date", _merge_group())
         .agg(
             F.count("*").alias("loan_rows"),
             F.hll_sketch_agg(customer, _REGISTER_BITS).alias("borrowers"),
@@ -52,17 +54,29 @@ def quantiles(
     columns: Sequence[str] = schemas.NUMERIC_FINANCIALS,
     percentiles: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Percentiles of each column, each one of its actual values, with the exact number of values."""
-    shares = F.lit([percentile / 100 for percentile in percentiles])
+    """Percentiles of each column, each one of its actual values, with the exact number of values.
+
+    The sketches draw lots, so a rerun may give a neighbouring value.
+    """
     sketches = (
         F.struct(
-            F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, _RANK_ACCURACY).alias("values"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), _RANK_SKETCH_SIZE).alias("sketch"),
         )
         for name in columns
     )
-    per_column = rows.coalesce(_MAX_SKETCHING_TASKS).agg(F.array(*sketches).alias("all")).select(F.inline("all"))
+    parts = rows.groupBy(_merge_group()).agg(F.array(*sketches).alias("parts"))
+
+    def merged(position: int, name: str) -> Column:
+        part = F.col("parts")[position]
+        count = F.coalesce(F.sum(part["value_count"]), F.lit(0))
+        sketch = F.kll_merge_agg_double(part["sketch"], _RANK_SKETCH_SIZE)
+        values = F.kll_sketch_get_quantile_double(sketch, F.lit([percentile / 100 for percentile in percentiles]))
+        values = F.when(count > 0, values)
+        return F.struct(F.lit(name).alias("column_name"), count.alias("value_count"), values.alias("values"))
+
+    per_column = parts.agg(F.array(*(merged(*column) for column in enumerate(columns))).alias("all"))
+    per_column = per_column.select(F.inline("all"))
     spread = per_column.select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
     return spread.select("column_name", "percentile", "value_count", F.get("values", F.col("position")).alias("value"))
 
@@ -74,9 +88,13 @@ def heavy_customers(raw: DataFrame, share: float = 0.01) -> DataFrame:
     overlooked; none with less than half of ``share`` is listed.
     """
     cut = 0.75 * share
-    tracked = max(_TRACKED_IDS, round(100 / share))
-    top = F.call_function("approx_top_k", F.col("customer_id"), F.lit(int(1 / cut) + 1), F.lit(tracked))
-    known = require_values(raw, "customer_id").coalesce(_MAX_SKETCHING_TASKS)
-    sketch = known.agg(top.alias("top"), F.count("*").alias("total_rows"))
-    listed = sketch.select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
+    tracked = F.lit(max(_TRACKED_IDS, round(100 / share)))
+    counted = F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked)
+    parts = require_values(raw, "customer_id").groupBy(_merge_group())
+    parts = parts.agg(counted.alias("part"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("part"), tracked)
+    # Spark fails to combine no sketches. Grouped by a constant, no rows give no group.
+    sketch = parts.groupBy(F.lit(True)).agg(merged.alias("merged"), F.sum("rows").alias("total_rows"))
+    top = F.call_function("approx_top_k_estimate", F.col("merged"), F.lit(int(1 / cut) + 1))
+    listed = sketch.select(F.inline(top).alias("customer_id", "estimated_rows"), "total_rows")
     return listed.where(F.col("estimated_rows") >= cut * F.col("total_rows"))

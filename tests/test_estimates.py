@@ -9,7 +9,7 @@ from creditmart.queries import audits
 from creditmart.queries import inputs_sql as sql
 from creditmart.reports import estimates
 from creditmart.session import local_table
-from tests.builders import bag
+from tests.builders import bag, physical_plan
 from tests.compare import connect
 
 
@@ -54,6 +54,19 @@ def test_percentiles_of_a_column_without_values_are_null(spark):
     }
 
 
+def test_percentiles_of_no_rows_are_null(spark):
+    assert bag(estimates.quantiles(local_table(spark, [], "none int"), ["none"], [50])) == {("none", 50, 0, None): 1}
+
+
+def test_sketches_of_more_tasks_than_merge_groups_leave_the_scan_as_wide_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_FIRST_MERGES", 3)
+    customer = F.when(F.col("id") % 4 == 0, "house").otherwise(F.col("id").cast("string"))
+    rows = spark.range(2000, numPartitions=20).withColumn("customer_id", customer)
+    median, heavy = estimates.quantiles(rows, ["id"], [50]), estimates.heavy_customers(rows)
+    assert bag(median) == {("id", 50, 2000, 999.0): 1} and bag(heavy) == {("house", 500, 2000): 1}
+    assert "Coalesce" not in physical_plan(median) + physical_plan(heavy)
+
+
 def test_house_account_is_found_in_both_tables(spark, folder):
     listed = audits.approx_heavy_customers(spark, str(folder)).collect()
     for table in (schemas.LOANS, schemas.CLICKSTREAM):
