@@ -1,13 +1,15 @@
 """Properties of the physical plans that the reports need in order to scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from creditmart import schemas
-from creditmart.plans.backfill import backfill_deliveries
+from creditmart.plans import updates
+from creditmart.plans.backfill import backfill_deliveries, backfill_labels
 from creditmart.queries import audits, deliveries, inputs, layers, portfolio, steps
-from tests.builders import physical_plan
+from tests.builders import loan, physical_plan, text_frame
 
 # Each query with the most shuffles that it may take.
 SHUFFLES = {
@@ -65,6 +67,16 @@ def test_roll_rates_shuffle_the_loans_once(spark, source):
     assert physical_plan(portfolio.roll_rates(spark, source)).count("hashpartitioning(loan_id") == 1
 
 
+def test_a_few_corrections_read_the_stored_loans_once_and_do_not_shuffle_them_by_key(spark, mart, monkeypatch):
+    months, plans, grouped = [date(2023, 7, 1)], [], updates.grouped_by_month
+    backfill_labels(mart, text_frame(spark, [loan(loan_id="fixed"), loan(loan_id="kept")]), months)
+    monkeypatch.setattr(updates, "grouped_by_month", lambda rows: plans.append(physical_plan(rows)) or grouped(rows))
+    updates.merge_loan_corrections(mart, text_frame(spark, [loan(loan_id="fixed")]), months)
+    # One scan is of the stored loans and two are of the corrections, whose keys alone are shuffled.
+    assert plans[0].count("FileScan") == 3 and plans[0].count("Exchange hashpartitioning") == 1
+    assert re.search("BroadcastHashJoin.*LeftAnti", plans[0])
+
+
 def test_delivered_files_are_read_once_for_a_whole_datamart(spark, mart, source):
     files, reads = inputs.raw(spark, source, schemas.DELIVERIES), spark.sparkContext.accumulator(0)
 
