@@ -80,7 +80,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], percent: int, limits: Sequenc
 
 
 def _pairs(candidates: DataFrame) -> DataFrame:
-    """Once each, the pairs of a set (``left``) and its ``other`` (``right``) that pass the length and position filter."""
+    """The different pairs that pass the length and position filter, with the ``other`` set as ``right``."""
     fitting = candidates.where(
         (F.col("set_key") != F.col("other.set_key"))
         & (F.col("size") <= F.col("other.reach"))
