@@ -4,7 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 (vec_id, embedding). The results are flat summaries; the operators themselves also give texts, ids and files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.llm import (
@@ -15,8 +15,11 @@ from creditmart.llm import (
     mixing,
     neighbours,
     packing,
+    periodic,
+    prefix_trie,
     quality,
     records,
+    substrings,
     toxicity,
 )
 from creditmart.llm.labelled import fold, training_sample
@@ -118,3 +121,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's size and target."""
     sized = mixing.sizes(read_table(spark, folder, "documents"))
     return mixing.with_copies(sized, standard_mix_plan(sized))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur twice, and a digest of what it keeps."""
+    cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _more_repetitive(best: Column, run: Column) -> Column:
+    """Of two runs the one with more periods, compared exactly; of equal ones the first."""
+    return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repetitive one, and digests of all runs and of the collapsed text."""
+    found = periodic.collapse_periodic_runs(docs)
+    found = found.withColumn("best", F.aggregate("runs", F.get("runs", 0), _more_repetitive))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def prefix_trie_summary(turns: DataFrame, roster: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie by its least member and depth, with a byte of text counted as a token."""
+    nodes = prefix_trie.with_ending_digests(prefix_trie.build_prefix_trie(turns, roster))
+    return nodes.drop("node", "parent").withColumnRenamed("saved_bytes", "saved_tokens")
