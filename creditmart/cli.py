@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditmart import schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
-from creditmart.plans import bronze, erasure, gold, reporting, scoring, silver, updates
+from creditmart.plans import bronze, erasure, gold, inspection, repair, reporting, scoring, silver, updates
 from creditmart.plans.auditing import AUDITS, Audit
 from creditmart.plans.backfill import (
     FIRST_MONTH,
@@ -22,7 +22,7 @@ from creditmart.plans.backfill import (
     redeliver_features,
 )
 from creditmart.plans.datamart import Datamart
-from creditmart.reports.deliveries import header_check, inferred_types, table_inventory
+from creditmart.reports.deliveries import header_check, inferred_types, malformed_counts, table_inventory
 from creditmart.session import run_together, session_builder
 from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_files
 from creditmart.streaming import customers, loans
@@ -35,6 +35,10 @@ def _exports(mart: Datamart, args: argparse.Namespace) -> ExportFolder:
     return ExportFolder(mart.spark, args.source, args.format, args.multi_line)
 
 
+def _later_export(mart: Datamart, args: argparse.Namespace, like: str) -> DataFrame:
+    return bronze.admitted_rows(mart, _exports(mart, args), args.table, like)
+
+
 def _definition(args: argparse.Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
@@ -48,6 +52,8 @@ def _keep_and_show(mart: Datamart, name: str, summary: DataFrame) -> None:
 
 def _show(mart: Datamart, report: BackfillReport) -> None:
     _keep_and_show(mart, "stored_rows", report.row_counts)
+    if mart.malformed_records.exists():
+        _keep_and_show(mart, "malformed_records", malformed_counts(mart.malformed_records.read()))
     report.label_preview.show(truncate=False)
 
 
@@ -82,22 +88,38 @@ def _label(mart: Datamart, args: argparse.Namespace) -> None:
 
 
 def _correct_loans(mart: Datamart, args: argparse.Namespace) -> None:
-    """Merge redelivered loan rows into the stored months and rebuild the labels of those they touch."""
-    redelivery = _exports(mart, args).read(args.table, like=schemas.LOANS)
-    merged = updates.merge_loan_corrections(mart, redelivery, mart.silver_loans.months())
-    gold.rebuild_stored_labels(mart, merged.months)
+    """Merge redelivered loan rows into the stored months and restate all their labels, as one new version."""
+    merged = updates.merge_loan_corrections(mart, _later_export(mart, args, schemas.LOANS), mart.silver_loans.months())
     print(f"rewrote {len(merged.months)} months; {merged.unplaced_rows} rows are dated on no stored month")
 
 
-def _publish_labels(mart: Datamart, args: argparse.Namespace) -> None:
-    """Publish the labels of all stored definitions and months as a numbered version that never changes."""
-    print(f"published version {updates.publish_labels(mart, mart.label_definitions(), mart.silver_loans.months())}")
+def _versions(mart: Datamart, args: argparse.Namespace) -> None:
+    """List the kept versions of the loans and labels."""
+    _keep_and_show(mart, "versions", inspection.kept_versions(mart))
+
+
+def _rollback(mart: Datamart, args: argparse.Namespace) -> None:
+    """Make the loans and labels of a kept version current again, in all layers at once and without a source."""
+    print(f"version {mart.loan_versions.roll_back(args.version)} has the rows of version {args.version}")
+
+
+def _expire(mart: Datamart, args: argparse.Namespace) -> None:
+    """Give up the older versions of the loans and labels, and list the folders that are then safe to delete."""
+    for folder in mart.loan_versions.expire(args.keep).left:
+        print(folder)
+
+
+def _verify(mart: Datamart, args: argparse.Namespace) -> None:
+    """Check every snapshot of the three layers against what was written, and fail if one is damaged."""
+    findings = repair.verify(mart)
+    _keep_and_show(mart, "damage", findings)
+    if not findings.where("damaged").isEmpty():
+        raise SystemExit("some snapshots are damaged; run repair")
 
 
-def _restate_labels(mart: Datamart, args: argparse.Namespace) -> None:
-    """Merge redelivered loan rows, and publish the corrected labels of all definitions as one new version."""
-    version = updates.restate_labels(mart, _exports(mart, args).read(args.table, like=schemas.LOANS))
-    print(f"the labels are at version {version}")
+def _repair(mart: Datamart, args: argparse.Namespace) -> None:
+    """Build the damaged snapshots again, each from the layer before it, and leave all others untouched."""
+    _keep_and_show(mart, "damage", repair.repair(mart, _exports(mart, args)))
 
 
 def _redeliver_features(mart: Datamart, args: argparse.Namespace) -> None:
@@ -116,20 +138,20 @@ def _land_appended(mart: Datamart, args: argparse.Namespace) -> None:
 
 
 def _erase(mart: Datamart, args: argparse.Namespace) -> None:
-    """Erase from all layers the customers whom the exports last saw before a date."""
+    """Erase from all tables and versions the customers whom the exports last saw before a date."""
     expired = erasure.expired_customers(map(_exports(mart, args).read, schemas.SOURCE_COLUMNS), args.cutoff)
     _keep_and_show(mart, "erasure", erasure.erase_customers(mart, expired))
 
 
-def _consolidate(mart: Datamart, args: argparse.Namespace) -> None:
-    """Move merged rows to the plain Parquet folders that other engines read."""
-    tables = [mart.silver_loans_with(origin="string"), *mart.feature_tables().values()]
-    run_together(mart.spark, (table.consolidate for table in tables))
+def _land_export(mart: Datamart, args: argparse.Namespace) -> None:
+    """Land a CSV export whose values may span lines, with every record's number, and set malformed records aside."""
+    bronze.land_numbered_export(mart, args.name, args.path).groupBy("stored_in").count().show()
 
 
 def _update_financials(mart: Datamart, args: argparse.Namespace) -> None:
-    """Merge a later financials export into silver and the feature store, keeping the category codes."""
-    update = _exports(mart, args).read(args.table, like=schemas.FINANCIALS)
+    """Merge a later financials export into the profile history, silver and the feature store, keeping the codes."""
+    update = _later_export(mart, args, schemas.FINANCIALS)
+    updates.merge_into_financials_history(mart, update)
     updates.merge_financials(mart, update)
     print(f"refreshed {updates.refresh_feature_store(mart, update)} customers")
     gold.deliver_feature_store(mart)
@@ -182,7 +204,7 @@ def _train(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _score(mart: Datamart, args: argparse.Namespace) -> None:
     """Score a financials export with the stored logistic model into ROOT/scores/TABLE."""
-    scores = scoring.score_applicants(mart, _exports(mart, args).read(args.table, like=schemas.FINANCIALS))
+    scores = scoring.score_applicants(mart, _later_export(mart, args, schemas.FINANCIALS))
     print(f"scored {mart.table('scores', args.table).replace(scores)} rows")
 
 
@@ -234,13 +256,18 @@ def _parser() -> argparse.ArgumentParser:
     command("label", _label, months, definition)
     command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
     command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
-    command("publish-labels", _publish_labels)
-    command("restate-labels", _restate_labels, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
+    command("versions", _versions)
+    command("rollback", _rollback).add_argument("version", type=int)
+    command("expire", _expire).add_argument("--keep", type=int, required=True, help="how many of the latest versions")
+    command("verify", _verify)
+    command("repair", _repair, source)
     command("redeliver-features", _redeliver_features, source)
     command("point-in-time", _point_in_time, definition)
     command("land-appended", _land_appended).add_argument("folder", help="holds the exports")
     command("erase", _erase, source).add_argument("cutoff", type=date.fromisoformat)
-    command("consolidate", _consolidate)
+    options = command("land-export", _land_export)
+    options.add_argument("name", help="of the table")
+    options.add_argument("path", help="of the CSV file, or of a folder of parts")
     command("as-of", _as_of).add_argument("cutoff", type=date.fromisoformat)
     command("land", _land, branches)
     command("audit", _audit, source, months, definition).add_argument("names", nargs="+", choices=AUDITS)

@@ -2,12 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has created. It removes no others.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,13 +21,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in a folder, less those that Spark hides; none if the folder is absent."""
+def _entries(spark: SparkSession, folder: str, hidden: bool = False) -> dict:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+        return {}
+    entries = {entry.getPath().getName(): entry for entry in filesystem.listStatus(location)}
+    return {name: entries[name] for name in sorted(entries) if hidden or not name.startswith(("_", "."))}
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly in a folder, less those that Spark hides; none if the folder is absent."""
+    return list(_entries(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file of :func:`list_names`."""
+    return {name: entry.getLen() for name, entry in _entries(spark, folder).items()}
+
+
+def parquet_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """Every folder from ``root`` down, hidden or not, that itself holds a Parquet file."""
+    entries = _entries(spark, root, hidden=True)
+    if any(name.endswith(".parquet") for name in entries):
+        yield root
+    for name, entry in entries.items():
+        if entry.isDirectory():
+            yield from parquet_folders(spark, f"{root}/{name}")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -38,11 +61,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, folder: str) -> str:
+    """As :func:`make_folder`. If the folder is new, this application may later remove it again."""
+    if not exists(spark, folder):
+        make_folder(spark, folder)
+        _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder of :func:`make_own_folder`, or one directly in such a folder. Any other stays: returns False."""
+    if _own_folders.isdisjoint((folder, folder.rpartition("/")[0])):
+        return False
+    filesystem, location = _locate(spark, folder)
+    filesystem.cancelDeleteOnExit(location)
+    _own_folders.discard(folder)
+    return filesystem.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name in ``parent``. That folder alone is removed when the application exits."""
-    folder = f"{parent.rstrip('/')}/creditmart-{uuid.uuid4().hex}"
+    folder = make_own_folder(spark, f"{parent.rstrip('/')}/creditmart-{uuid.uuid4().hex}")
     filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
 
@@ -68,9 +108,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not taken."""
-    filesystem, location = _locate(spark, path)
-    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+    """Give a file or folder a name that is not taken."""
+    (filesystem, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
         raise FileExistsError(f"could not create {new_path}")
 
 

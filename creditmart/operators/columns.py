@@ -1,12 +1,15 @@
 """Schema enforcement and other row-by-row steps. None of them shuffles."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.text import read_as
 
+Rows = TypeVar("Rows")
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job names."""
@@ -17,8 +20,8 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the table") -> DataFrame:
-    """The same rows, if they have all the named columns."""
+def require_columns(rows: Rows, names: Iterable[str], table: str = "the table") -> Rows:
+    """The same DataFrame or CSV scan, if it has all the named columns."""
     present = set(rows.columns)
     if missing := [name for name in names if name not in present]:
         raise MissingColumnsError(f"{table} lacks the columns {', '.join(missing)}")

@@ -1,15 +1,20 @@
-"""Parsing the CSV files that branches deliver, given as rows of ``file_path`` and ``file_text``.
+"""Parsing the CSV files that branches deliver. Every file is bound to its own header before its lines become rows.
 
-Every file is bound to its own header, once, before its lines become rows. Nothing here shuffles.
+Files come whole, as rows of ``file_path`` and ``file_text``, and then nothing here shuffles. Or they come as the lines
+that :func:`creditmart.sources.exports.read_delivered_files` gives, and then no task ever holds all of a large one.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.delimited import field_value, header_names, split_fields, text_lines
+from creditmart.functions.delimited import field_value, header_names, split_fields, text_lines, without_return
 from creditmart.operators.columns import computed_once
+from creditmart.operators.joins import stored_for_lookup
+from creditmart.scratch import materialize
+
+LINES_PER_PIECE = 4096
 
 _SOURCE_FILE = r"^[^/]*/([^/]*)\.csv\z"
 
@@ -18,12 +23,15 @@ def source_files(files: DataFrame, tables: Iterable[str] | None = None) -> DataF
     """The files named ``FOLDER/NAME.csv``, if given only those of ``tables``.
 
     Returns ``file_path``, ``table_name``, the ``header`` as an array of names and the ``records`` as
-    an array of lines. Both arrays are empty for an empty file.
+    an array of lines. Both arrays are empty for an empty file. A file that came as lines has a row for
+    each piece of its records, with the number of ``records_before`` it.
     """
     named = files.where(F.col("file_path").rlike(_SOURCE_FILE))
     named = named.withColumn("table_name", F.regexp_extract("file_path", _SOURCE_FILE, 1))
     if tables is not None:
         named = named.where(F.col("table_name").isin(list(tables)))
+    if "file_text" not in files.columns:
+        return _in_pieces(named)
     split = named.withColumn("lines", computed_once(text_lines(F.coalesce("file_text", F.lit("")))))
     lines = F.col("lines")
     return split.select(
@@ -34,6 +42,45 @@ def source_files(files: DataFrame, tables: Iterable[str] | None = None) -> DataF
     )
 
 
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Gather neighbouring lines. Only the sizes and first lines of a file's pieces meet, to number its records."""
+    key = ["file_path", "split", "piece"]
+    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "line": without_return(F.col("line"))})
+    placed = placed.withColumn("piece", F.expr(f"place div {LINES_PER_PIECE}"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    pieces, _ = materialize(placed.groupBy(*key, "table_name").agg(F.array_remove(in_order, "").alias("lines")))
+
+    file = Window.partitionBy("file_path").orderBy("split", "piece")
+    sizes = pieces.select(*key, F.size("lines").alias("size"), F.get("lines", 0).alias("first"))
+    starts = sizes.select(
+        *key,
+        (F.sum("size").over(file) - F.col("size")).alias("lines_before"),
+        F.first("first", ignorenulls=True).over(file).alias("header"),
+        F.lead("size").over(file).isNull().alias("is_last"),
+    )
+    before, own = F.col("lines_before"), F.col("lines")
+    numbered = pieces.join(stored_for_lookup(starts), key).select(
+        "file_path",
+        "table_name",
+        F.coalesce(header_names(F.col("header")), F.array()).alias("header"),
+        F.when(before == 0, F.slice(own, 2, F.size(own))).otherwise(own).alias("records"),
+        F.greatest(before - 1, F.lit(0)).alias("records_before"),
+        "is_last",
+    )
+    stands_for_empty_file = F.col("is_last") & (F.col("records_before") == 0)
+    return numbered.where((F.size("records") > 0) | stands_for_empty_file).drop("is_last")
+
+
+def is_in_pieces(sources: DataFrame) -> bool:
+    """Whether a file may have several rows of :func:`source_files`."""
+    return "records_before" in sources.columns
+
+
+def records_before(sources: DataFrame) -> Column:
+    """How many records of its file precede a row of :func:`source_files`. Exactly one row of a file has none."""
+    return F.col("records_before") if is_in_pieces(sources) else F.lit(0).cast("bigint")
+
+
 def column_names(header: Column) -> Column:
     """The different non-empty names of a header."""
     return F.array_distinct(F.array_compact(header))
@@ -55,11 +102,13 @@ def split_records(sources: DataFrame, *keep: Column | str, mark_empty: bool = Fa
     Adds ``record_no``, the ``record`` text, its ``fields``, and whether it is ``malformed`` by having
     more or fewer fields than its header. With ``mark_empty`` a file without records has a row of nulls.
     """
-    per_file = sources.select(*keep, F.size("header").alias("_width"), "records")
+    first = (records_before(sources) + 1).alias("_first")
+    per_file = sources.select(*keep, F.size("header").alias("_width"), first, "records")
     explode = F.posexplode_outer if mark_empty else F.posexplode
     lines = per_file.select("*", explode("records").alias("record_no", "record")).drop("records")
-    split = lines.withColumns({"record_no": F.col("record_no") + 1, "fields": split_fields(F.col("record"))})
-    return split.withColumn("malformed", F.size("fields") != F.col("_width")).drop("_width")
+    number = F.col("record_no") + F.col("_first")
+    split = lines.withColumns({"record_no": number, "fields": split_fields(F.col("record"))})
+    return split.withColumn("malformed", F.size("fields") != F.col("_width")).drop("_width", "_first")
 
 
 def bind_records(sources: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,18 +1,42 @@
-"""What was known of a customer on a given day: as-of joins, and the features that they make free of hindsight."""
+"""What was known of a customer on a given day: periods of validity, as-of joins, and features free of hindsight."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, LabelDefinition
-from creditmart.operators.columns import require_values
+from creditmart.operators.columns import leading, require_values
 from creditmart.operators.loans import label_loans, loan_panel
 from creditmart.operators.ranking import greatest_row
 
 
+def with_periods(*deliveries: DataFrame, key: str = "customer_id", dated: str = "snapshot_date") -> DataFrame:
+    """One row per key and date, with whether it ``starts_period`` by changing a value, and that period's ``valid_to``.
+
+    A later delivery beats an earlier one, and then the greatest values win, column by column. Rows without key or date
+    are left out. A row that only confirms its period stays, because a backdated change before it makes it start one.
+    Rivals are settled before the shuffle, so the window over a key is no longer than the calendar.
+    """
+    values = [name for name in deliveries[0].columns if name not in (key, dated)]
+    numbered = (rows.withColumn("_delivery", F.lit(number)) for number, rows in enumerate(deliveries))
+    rivals = require_values(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered), key, dated)
+    daily = greatest_row(rivals, [key, dated], ["_delivery", *values]).select(key, dated, *values)
+
+    latest_first, state = Window.partitionBy(key).orderBy(F.desc(dated)), F.struct(*values)
+    marked = daily.withColumn("starts_period", ~state.eqNullSafe(F.lead(state).over(latest_first)))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return marked.withColumn("valid_to", F.min(F.when(F.col("starts_period"), F.col(dated))).over(later))
+
+
+def periods(history: DataFrame, key: str = "customer_id", dated: str = "snapshot_date") -> DataFrame:
+    """One row for each period of :func:`with_periods`, with ``valid_from`` and ``valid_to`` after the key."""
+    starts = history.where("starts_period").drop("starts_period").withColumnRenamed(dated, "valid_from")
+    return leading(starts, [key, "valid_from", "valid_to"])
+
+
 def as_of_join(
     rows: DataFrame, day: Column, sides: Mapping[str, DataFrame], key: str = "customer_id", dated: str = "snapshot_date"
 ) -> DataFrame:

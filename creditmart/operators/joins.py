@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.operators.columns import column_named
-from creditmart.session import local_table
+from creditmart.scratch import materialize
+from creditmart.session import input_bytes, local_table
 
 ROWS_PER_TASK = 500_000
 
@@ -21,6 +22,9 @@ ROWS_PER_TASK = 500_000
 MAX_HOT_KEYS = 1000
 MAX_SPLITS = 2048
 
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 def balanced_join(
     sides: Sequence[DataFrame], keys: Sequence[str], how: str, rows_per_task: int = ROWS_PER_TASK
@@ -52,6 +56,17 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return joined.where(F.col("_present").isNull()).select(*map(column_named, rows.columns))
 
 
+def may_broadcast(stored: DataFrame, count: int) -> bool:
+    """Whether a stored table of ``count`` rows is small enough for every executor to hold."""
+    return count <= MAX_BROADCAST_ROWS and input_bytes(stored) <= MAX_BROADCAST_BYTES
+
+
+def stored_for_lookup(rows: DataFrame) -> DataFrame:
+    """The rows in scratch space, marked to be broadcast if they prove small, and else to be joined by sorting."""
+    stored, count = materialize(rows)
+    return stored.hint("broadcast" if may_broadcast(stored, count) else "merge")
+
+
 def _hot_keys(sides: Sequence[DataFrame], keys: list[str], rows_per_task: int) -> DataFrame | None:
     """Keys too large for one task, each with its largest side and the number of parts to cut that into."""
     tagged = reduce(DataFrame.union, (side.select(*keys, F.lit(n).alias("_side")) for n, side in enumerate(sides)))

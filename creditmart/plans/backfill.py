@@ -16,14 +16,13 @@ from creditmart.functions.months import months_between
 from creditmart.operators.deliveries import loadable_records
 from creditmart.plans import bronze, gold, silver
 from creditmart.plans.datamart import Datamart
-from creditmart.plans.ledger import Ledger
 from creditmart.reports.deliveries import header_check
 from creditmart.reports.labels import preview
 from creditmart.reports.quality import row_counts
 from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
-from creditmart.sources.exports import ExportFolder
-from creditmart.sources.tables import MonthlyTable, Table
+from creditmart.sources.exports import Export, ExportFolder
+from creditmart.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +56,8 @@ def backfill(
     """Build the label store and the feature store under ``root`` from the exports in the folder ``source``.
 
     The range limits loans only: its months are replaced and all others left alone, while the customer
-    tables are rebuilt whole. Nothing is written if a main export is absent or lacks a column.
+    tables are rebuilt whole. Nothing is written if a main export is absent or lacks a column. Malformed
+    CSV records go to :attr:`Datamart.malformed_records`.
     """
     mart = Datamart(spark, root)
     exports = ExportFolder(spark, source, source_format, multi_line)
@@ -67,7 +67,7 @@ def backfill(
     if absent := sorted(set(schemas.SOURCE_COLUMNS) - set(exports.names())):
         raise FileNotFoundError(f"{source} has no {source_format} export of {', '.join(absent)}")
     loans, customers = run_together(
-        spark, [lambda: exports.read(schemas.LOANS), lambda: bronze.read_feature_exports(exports)]
+        spark, [lambda: exports.open(schemas.LOANS), lambda: bronze.read_feature_exports(exports)]
     )
     labels = partial(backfill_labels, mart, loans, months, definition, resume=resume, months_per_step=months_per_step)
     run_together(spark, [labels, partial(rebuild_features, mart, customers)])
@@ -77,7 +77,7 @@ def backfill(
 def backfill_deliveries(
     mart: Datamart, files: DataFrame, months: Sequence[date], definition: LabelDefinition = LabelDefinition()
 ) -> BackfillReport:
-    """As :func:`backfill`, from the files that branches delivered, given as rows of ``file_path`` and ``file_text``.
+    """As :func:`backfill`, from the files that branches delivered (see :mod:`creditmart.operators.deliveries`).
 
     Files that lack a column and malformed records are left out. The table ``reports/delivered_headers`` says
     which files that concerns.
@@ -95,7 +95,7 @@ def backfill_deliveries(
 
 def backfill_labels(
     mart: Datamart,
-    raw: DataFrame,
+    raw: Export,
     months: Sequence[date],
     definition: LabelDefinition = LabelDefinition(),
     *,
@@ -104,32 +104,47 @@ def backfill_labels(
 ) -> list[date]:
     """Replace the given months of the bronze loans, the silver loans and the labels; returns those it built.
 
-    Other definitions that have labels for a month are renewed too, so the store never mixes two versions of it.
-    With ``resume`` the months that an earlier run finished are left untouched. All months go through
-    each layer in one write, unless ``months_per_step`` is set: smaller steps lose less when a run is
-    stopped, but each reads the source again.
+    All layers are published together as one version, with the labels of every other definition that has those months.
+    A run that stops publishes nothing. With ``resume`` the months that an earlier run finished are left untouched.
+    ``months_per_step`` makes a version of every so many months: less is lost when a run stops, but each step reads
+    the source again.
     """
     if months_per_step is not None and months_per_step < 1:
         raise ValueError("months_per_step must be at least 1")
     mart.require_sole_loan_feed("ledger")
     filesystem.make_folder(mart.spark, mart.label_store.path)
 
-    ledger = Ledger(mart, definition)
-    pending = sorted(set(months) - (ledger.finished_months() if resume else set()))
+    pending = sorted(set(months) - (finished_months(mart, definition) if resume else set()))
     if not pending:
         return []
-    ledger.note_started(pending)
+    mart.loan_versions.note_started(map(str, pending))
     for step in batched(pending, months_per_step or len(pending)):
-        bronze.land_loans(mart, raw, step)
-        silver.build_loans(mart, step)
-        gold.build_labels(mart, step, definition)
-        gold.rebuild_stored_labels(mart, step, but=definition)
-        ledger.note_finished(step)
+        with mart.loan_run("backfill", months=f"{step[0]} to {step[-1]}") as run:
+            bronze.land_loans(run, raw, step)
+            silver.build_loans(run, step)
+            gold.build_labels(run, step, definition)
+            gold.rebuild_stored_labels(run, step, but=definition)
+            run.version.finishes.update(map(str, step))
         log.info("finished %s to %s", step[0], step[-1])
     return pending
 
 
-def rebuild_features(mart: Datamart, tables: dict[str, DataFrame]) -> None:
+def _loan_layers(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], VersionedTable]:
+    return {
+        ("bronze", "loan_daily"): mart.bronze_loans,
+        ("silver", "loan_daily"): mart.silver_loans,
+        ("gold", "label_store"): mart.labels(definition),
+    }
+
+
+def finished_months(mart: Datamart, definition: LabelDefinition = LabelDefinition()) -> set[date]:
+    """The months that are published in every layer, even if empty, unless a rerun has since started and stopped."""
+    mart.loan_versions.settle()
+    published = (set(table.months()) for table in _loan_layers(mart.at_version(), definition).values())
+    return set.intersection(*published) - set(map(date.fromisoformat, mart.loan_versions.unfinished()))
+
+
+def rebuild_features(mart: Datamart, tables: dict[str, Export]) -> None:
     """Replace all layers of the feature store, and its CSV copy, from the raw customer tables."""
     bronze.land_features(mart, tables)
     silver.build_features(mart)
@@ -159,24 +174,13 @@ def redeliver_features(mart: Datamart, exports: ExportFolder) -> DataFrame:
     return after.join(before, ["layer", "table_name"], "left").select(*before.columns, *after.columns[2:])
 
 
-def stored_tables(
-    mart: Datamart, definition: LabelDefinition = LabelDefinition()
-) -> tuple[dict[tuple[str, str], MonthlyTable], dict[tuple[str, str], Table]]:
-    """The tables that a backfill fills, by layer and name: those stored by month, and those stored whole."""
-    monthly = {
-        ("bronze", "loan_daily"): mart.bronze_loans,
-        ("silver", "loan_daily"): mart.silver_loans,
-        ("gold", "label_store"): mart.labels(definition),
-    }
-    return monthly, mart.feature_tables()
-
-
 def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinition = LabelDefinition()) -> DataFrame:
     """The ``row_count`` of every ``layer``, ``table_name`` and ``snapshot``, from the stored files' footers.
 
     Each month asked for has a row, even if it is empty. A table without months has the snapshot "all".
     """
-    monthly, whole = stored_tables(mart, definition)
+    mart, whole = mart.at_version(), mart.feature_tables()
+    monthly = _loan_layers(mart, definition)
     snapshots = {key: table.read().select(F.lit("all").alias("snapshot")) for key, table in whole.items()}
     expected = [(*key, "all") for key in whole]
     for key, table in monthly.items() if months else ():

@@ -1,35 +1,75 @@
-"""Bronze: the sources as they came, with every value still text."""
+"""Bronze: the sources as they came, with every value still text. What is no row of its table goes to a quarantine."""
 
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creditmart.functions.delimited import field_value
 from creditmart.operators import deliveries
+from creditmart.operators.columns import leading, require_columns
 from creditmart.operators.loans import at_months
 from creditmart.plans.datamart import Datamart
-from creditmart.schemas import LOAN_TYPES, LOANS
+from creditmart.schemas import LOAN_TYPES, LOANS, SOURCE_COLUMNS
 from creditmart.scratch import materialize
 from creditmart.session import run_together
-from creditmart.sources.exports import ExportFolder, read_appended
+from creditmart.sources.csv import CsvScan, scan_numbered_csv
+from creditmart.sources.exports import Export, ExportFolder, read_appended
+from creditmart.sources.receipts import delivery_digest
 from creditmart.sources.tables import grouped_by_month
 
 log = logging.getLogger(__name__)
 
 
-def land_loans(mart: Datamart, raw: DataFrame, months: Sequence[date]) -> dict[date, int]:
-    """Replace the given monthly snapshots in a single pass over the loan source; returns their row counts."""
-    return mart.bronze_loans.replace(grouped_by_month(at_months(raw, months), "snapshot_month"), months)
+def quarantine_malformed(mart: Datamart, name: str, scan: CsvScan) -> DataFrame:
+    """Store the malformed records of an export beside those of earlier ones, and return them as stored.
 
+    The same export again adds nothing.
+    """
+    found = Observation()
+    rejects = scan.rejects().withColumn("table_name", F.lit(name))
+    rejects, count = materialize(rejects.observe(found, delivery_digest(rejects.columns).alias("delivery")))
+    delivery, table = F.lit(found.get["delivery"]), mart.malformed_records
+    rejects = rejects.withColumn("delivery", delivery).select(*table.types)
+    if not count:
+        return rejects
+    log.warning("set aside %d malformed records of %s in %s", count, name, table.path)
+    table.replace_present(rejects, "delivery")
+    return table.read().where(F.col("delivery") == delivery)
+
+
+class _Landing:
+    """The ``rows`` of an export, for one write. Its malformed records are counted on the way, at no further pass."""
+
+    def __init__(self, mart: Datamart, name: str, export: Export) -> None:
+        self._mart, self._name, self._export, self._tally = mart, name, export, Observation()
+        self.rows = export.rows(tally=self._tally) if isinstance(export, CsvScan) else export
+
+    def finish(self, n_written: int) -> None:
+        """Set the malformed records aside. Spark drops the count of a branch that gave no rows, so that is searched."""
+        if isinstance(self._export, CsvScan) and (not n_written or self._tally.get["rejected"]):
+            quarantine_malformed(self._mart, self._name, self._export)
+
+
+def land_loans(mart: Datamart, raw: Export, months: Sequence[date]) -> dict[date, int]:
+    """Replace the given monthly snapshots in a single pass over the loan source; returns their row counts.
+
+    A malformed record has no date that could be trusted, so all are set aside, whatever the months.
+    """
+    landing = _Landing(mart, LOANS, raw)
+    with mart.loan_run("landing") as run:
+        counts = run.bronze_loans.replace(grouped_by_month(at_months(landing.rows, months), "snapshot_month"), months)
+        landing.finish(sum(counts.values()))
+    return counts
 
-def read_feature_exports(source: ExportFolder, exclude: Iterable[str] = (LOANS,)) -> dict[str, DataFrame]:
+
+def read_feature_exports(source: ExportFolder, exclude: Iterable[str] = (LOANS,)) -> dict[str, Export]:
     """Every table of the source folder but the loans, by name. A file without even a header is no table."""
     names = source.names(exclude)
-    tables = dict(zip(names, run_together(source.spark, (partial(source.read, name) for name in names))))
+    tables = dict(zip(names, run_together(source.spark, (partial(source.open, name) for name in names))))
     for name in names:
         if not tables[name].columns:
             log.warning("skipped the empty export %s", name)
@@ -37,10 +77,43 @@ def read_feature_exports(source: ExportFolder, exclude: Iterable[str] = (LOANS,)
     return tables
 
 
-def land_features(mart: Datamart, tables: dict[str, DataFrame]) -> dict[str, int]:
+def land_features(mart: Datamart, tables: dict[str, Export]) -> dict[str, int]:
     """Store each table whole under its name, in place of earlier output; returns their row counts."""
-    writes = (partial(mart.features("bronze", name).replace, rows) for name, rows in tables.items())
-    return dict(zip(tables, run_together(mart.spark, writes)))
+
+    def land(name: str) -> int:
+        landing = _Landing(mart, name, tables[name])
+        count = mart.features("bronze", name).replace(landing.rows)
+        landing.finish(count)
+        return count
+
+    return dict(zip(tables, run_together(mart.spark, (partial(land, name) for name in tables))))
+
+
+def admitted_rows(mart: Datamart, source: ExportFolder, name: str, like: str) -> DataFrame:
+    """The rows of a later export that is applied without being landed, once its malformed records are set aside."""
+    export = source.open(name, like)
+    if isinstance(export, DataFrame):
+        return export
+    quarantine_malformed(mart, name, export)
+    return export.rows()
+
+
+def land_numbered_export(mart: Datamart, name: str, path: str) -> DataFrame:
+    """Land a CSV export whose values may span lines so that every record can be traced to its place in its file.
+
+    Well-formed records replace the table ``bronze/numbered/NAME`` and the others are set aside. A file that ends inside
+    quotes or lacks a column fails before anything is written. Returns all records as stored: file_path, record_no,
+    whether it is ``stored_in`` "bronze" or "quarantine", its field_count, and its values under the header's names.
+    """
+    scan = require_columns(scan_numbered_csv(mart.spark, path), SOURCE_COLUMNS.get(name, ()), name)
+    table, place = mart.table("bronze", "numbered", name), ("file_path", "record_no")
+    jobs = partial(table.replace, scan.rows(*place)), partial(quarantine_malformed, mart, name, scan)
+    _, rejects = run_together(mart.spark, jobs)
+
+    landed = table.read().withColumns({"stored_in": F.lit("bronze"), "field_count": F.lit(len(scan.columns))})
+    values = (F.get("fields", at) for at in range(len(scan.columns)))
+    set_aside = rejects.select(*place, F.lit("quarantine"), F.size("fields"), *values)
+    return leading(landed, [*place, "stored_in", "field_count"]).union(set_aside)
 
 
 def stored_sources(files: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:

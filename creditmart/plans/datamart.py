@@ -1,35 +1,53 @@
 """Where the tables of a datamart lie under its root folder."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.encoding import VOCABULARY_TYPES, Encoder
 from creditmart.scratch import scratch_folder
-from creditmart.sources.tables import Dataset, GrowingTable, KeyedTable, MonthlyTable, PartitionedTable, Table
+from creditmart.sources.store import Draft, Version, VersionedStore, VersionedTable
+from creditmart.sources.tables import Dataset, GrowingTable, KeyedTable, PartitionedTable, Table
 
 # The ways of filling the silver loans, by the folder under "control" in which each keeps its progress.
 LOAN_FEEDS = ("ledger", "label_stream", "loan_file_stream")
 
 DELIVERED_RECORD_TYPES = {
     "file_path": "string",
-    "record_no": "int",
+    "record_no": "bigint",
     "malformed": "boolean",
     "record": "map<string,string>",
     "table_name": "string",
 }
+MALFORMED_RECORD_TYPES = {
+    "table_name": "string",
+    "file_path": "string",
+    "record_no": "bigint",
+    "problem": "string",
+    "fields": "array<string>",
+    "delivery": "string",
+}
+_DEFINITION_FOLDER = "label_def="
 
 
 @dataclass(frozen=True)
 class Datamart:
-    """The bronze (raw), silver (cleaned) and gold (model-ready) tables under ``root``."""
+    """The bronze (raw), silver (cleaned) and gold (model-ready) tables under ``root``.
+
+    The loans and labels of all layers share their versions. They are read as they currently are, unless ``version``
+    says otherwise: see :meth:`at_version` and :meth:`loan_run`.
+    """
 
     spark: SparkSession
     root: str
+    version: Version | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Datamart":
@@ -81,9 +99,9 @@ class Datamart:
         return self.table("quarantine", name)
 
     @property
-    def bronze_loans(self) -> MonthlyTable:
-        """The loan source as text, by month."""
-        return MonthlyTable(self.spark, self.path("bronze", "loan_daily"), schemas.BRONZE_LOAN_TYPES, "snapshot_month")
+    def malformed_records(self) -> PartitionedTable:
+        """The CSV records that could not be landed, in one folder for each ``delivery`` that had any."""
+        return PartitionedTable(self.spark, self.path("quarantine", "malformed_records"), MALFORMED_RECORD_TYPES)
 
     @property
     def delivered_records(self) -> PartitionedTable:
@@ -91,33 +109,78 @@ class Datamart:
         return PartitionedTable(self.spark, self.path("bronze", "deliveries"), DELIVERED_RECORD_TYPES)
 
     @property
-    def silver_loans(self) -> MonthlyTable:
+    def loan_versions(self) -> VersionedStore:
+        """The versions of the bronze loans, the silver loans and the labels."""
+        return VersionedStore(self.spark, self.path(), self.path("control", "ledger"))
+
+    def at_version(self, number: int | None = None) -> "Datamart":
+        """The datamart with its loans and labels as a kept version has them, by default the one that is current now."""
+        return replace(self, version=self.loan_versions.version(number))
+
+    @contextmanager
+    def loan_run(self, job: str, **notes: str) -> Iterator["Datamart"]:
+        """Gives a datamart whose writes to loans and labels only it sees, until the block ends and publishes them all.
+
+        A run within a run is part of it.
+        """
+        if isinstance(self.version, Draft):
+            yield self
+            return
+        if self.version is not None:
+            raise ValueError(f"version {self.version.number} is published and cannot be written to")
+        self.require_sole_loan_feed("ledger")
+        with self.loan_versions.run(job, **notes) as draft:
+            yield replace(self, version=draft)
+
+    def _loan_table(self, parts: tuple[str, ...], types: dict[str, str], month: str = "snapshot_date") -> VersionedTable:
+        path = self.path(*parts)
+        return VersionedTable(self.spark, path, types, month, store=self.loan_versions, version=self.version)
+
+    @property
+    def bronze_loans(self) -> VersionedTable:
+        """The loan source as text, by month."""
+        return self._loan_table(("bronze", "loan_daily"), schemas.BRONZE_LOAN_TYPES, "snapshot_month")
+
+    @property
+    def silver_loans(self) -> VersionedTable:
         """Typed loan rows with their delinquency, by month."""
         return self.silver_loans_with()
 
-    def silver_loans_with(self, **extra_types: str) -> MonthlyTable:
+    def silver_loans_with(self, **extra_types: str) -> VersionedTable:
         """The silver loans with further columns, which are null in rows that were stored without them."""
-        return MonthlyTable(self.spark, self.path("silver", "loan_daily"), schemas.SILVER_LOAN_TYPES | extra_types)
+        return self._loan_table(("silver", "loan_daily"), schemas.SILVER_LOAN_TYPES | extra_types)
+
+    @property
+    def loan_corrections(self) -> VersionedTable:
+        """The redelivered rows that silver holds in place of bronze's, so that it can be built again from the two."""
+        return self._loan_table(("silver", "loan_corrections"), schemas.SILVER_LOAN_TYPES | {"origin": "string"})
 
     @property
-    def label_store(self) -> Dataset:
+    def label_store(self) -> "LabelStore":
         """The labels of all definitions and months, for reading. They are written through :meth:`labels`."""
-        return Dataset(self.spark, self.path("gold", "label_store"), schemas.LABEL_TYPES)
+        return LabelStore(self, self.path("gold", "label_store"))
 
-    def labels(self, definition: LabelDefinition) -> MonthlyTable:
+    def labels(self, definition: LabelDefinition) -> VersionedTable:
         """The part of the label store that holds one definition."""
         types = {name: kind for name, kind in schemas.LABEL_TYPES.items() if name != "label_def"}
-        return MonthlyTable(self.spark, self.path("gold", "label_store", f"label_def={definition.name}"), types)
+        return self._loan_table(("gold", "label_store", _DEFINITION_FOLDER + definition.name), types)
 
     def label_definitions(self) -> list[LabelDefinition]:
         """The definitions that the label store holds."""
-        names = filesystem.list_names(self.spark, self.label_store.path)
-        return [LabelDefinition.named(name.removeprefix("label_def=")) for name in names]
-
-    @property
-    def published_labels(self) -> MonthlyTable:
-        """The labels of all definitions as numbered versions, each of which stays as it was published."""
-        return MonthlyTable(self.spark, self.path("gold", "published_labels"), schemas.LABEL_TYPES)
+        version = self.version or self.loan_versions.version()
+        paths = sorted(version.tables) if version.number else filesystem.list_names(self.spark, self.label_store.path)
+        return [LabelDefinition.named(name) for path in paths if (name := path.partition(_DEFINITION_FOLDER)[2])]
+
+    def loan_tables(self, main: LabelDefinition = LabelDefinition()) -> dict[tuple[str, str], VersionedTable]:
+        """All versioned tables with all their columns, by layer and name. Only ``main`` is plain "label_store"."""
+        tables = {
+            ("bronze", "loan_daily"): self.bronze_loans,
+            ("silver", "loan_daily"): self.silver_loans_with(origin="string"),
+            ("silver", "loan_corrections"): self.loan_corrections,
+        }
+        for one in self.label_definitions():
+            tables["gold", "label_store" if one == main else f"label_store/{one.name}"] = self.labels(one)
+        return tables
 
     @property
     def feature_store(self) -> Table:
@@ -136,3 +199,19 @@ class Datamart:
     def as_of(self, cutoff: date, name: str) -> Table:
         """A gold table as built from the rows known at ``cutoff``."""
         return self.table("gold", f"{name}_as_of", f"cutoff={cutoff}")
+
+
+@dataclass(frozen=True)
+class LabelStore:
+    """All label tables of a datamart as one."""
+
+    mart: Datamart
+    path: str
+
+    def read(self) -> DataFrame:
+        """All rows, of one version."""
+        mart = self.mart if self.mart.version else self.mart.at_version()
+        parts = [mart.labels(one).read().withColumn("label_def", F.lit(one.name)) for one in mart.label_definitions()]
+        if not parts:
+            return Dataset(mart.spark, self.path, schemas.LABEL_TYPES).read()
+        return reduce(DataFrame.union, parts).select(*schemas.LABEL_TYPES)

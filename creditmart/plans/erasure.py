@@ -1,29 +1,43 @@
-"""Erasing customers who have long been inactive from every layer that a backfill fills."""
+"""Erasing customers who have long been inactive from every Parquet file under a datamart's root, in every version."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart import filesystem, schemas
+from creditmart import filesystem
+from creditmart.functions.delimited import field_value, split_fields
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.functions.text import read_date
-from creditmart.operators.columns import require_values
+from creditmart.operators.columns import column_named, require_values
+from creditmart.operators.joins import may_broadcast, without_keys
 from creditmart.plans import gold
-from creditmart.plans.backfill import stored_tables
 from creditmart.plans.datamart import Datamart
 from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
-from creditmart.sources.tables import MonthlyTable, Table, grouped_by_month
+from creditmart.sources.receipts import folder_name
+from creditmart.sources.store import VersionedTable
+from creditmart.sources.tables import DRAFTS, PLAIN_FOLDER, Table, grouped_by_month, replace_folder
 
 _REPORT = "layer string, table_name string, snapshot string, rows_erased long, rows_kept long, customers_erased long"
 _WHOLE = "all"
 
 
 class IncompleteErasure(RuntimeError):
-    """A table still holds an expired customer."""
+    """A folder still holds an expired customer, or cannot be shown not to."""
+
+
+class _Tally(NamedTuple):
+    expired_rows: int = 0
+    other_rows: int = 0
+    customers: int = 0
 
 
 def expired_customers(sources: Iterable[DataFrame], cutoff: date) -> DataFrame:
@@ -34,76 +48,155 @@ def expired_customers(sources: Iterable[DataFrame], cutoff: date) -> DataFrame:
     return latest.where(F.col("day") < cutoff).select("customer_id")
 
 
-def _snapshot(table: MonthlyTable | Table) -> Column:
-    snapshot = F.col(table.month_column).cast("string") if isinstance(table, MonthlyTable) else F.lit(_WHOLE)
-    return snapshot.alias("snapshot")
+def _named_ids(rows: DataFrame) -> Column:
+    """A row's customer id. If it has no such column, as in audits and raw records, any of its texts may be one."""
+    if "customer_id" in rows.columns:
+        return F.array("customer_id")
+    texts = {"string": F.array, "array<string>": F.array_compact, "map<string,string>": F.map_values}
+    lists = [texts[kind](column_named(name)) for name, kind in rows.dtypes if kind in texts]
+    if ("record", "string") in rows.dtypes:
+        lists.append(F.transform(split_fields(F.col("record")), field_value))
+    return F.flatten(F.array_compact(F.array(*lists).cast("array<array<string>>")))
+
+
+class _Expired:
+    """The ids to erase. Few are broadcast; many are joined with the hot keys, such as a house account, split."""
+
+    def __init__(self, ids: DataFrame) -> None:
+        ids, count = materialize(ids.select("customer_id").distinct())
+        self._are_few = may_broadcast(ids, count)
+        self._ids = F.broadcast(ids) if self._are_few else ids
+
+    def _hits(self, lists: DataFrame) -> DataFrame:
+        """Those of different lists of ``_ids`` that hold an expired one."""
+        each = lists.select("_ids", F.explode("_ids").alias("customer_id"))
+        return each.join(self._ids, "customer_id", "semi").groupBy("_ids").agg(F.min("customer_id").alias("_hit"))
+
+    def tally(self, rows: DataFrame, part: Column) -> dict[str, _Tally]:
+        """For each ``part`` of the rows, those that name an expired customer, all others, and those customers."""
+        groups = rows.groupBy(part.alias("_part"), _named_ids(rows).alias("_ids")).count()
+        alone = self._ids.select(F.array("customer_id").alias("_ids"), F.col("customer_id").alias("_hit"))
+        marked = groups.join(alone if "customer_id" in rows.columns else self._hits(groups), "_ids", "left")
+        is_hit = F.col("_hit").isNotNull()
+        sums = (F.sum(F.when(condition, F.col("count")).otherwise(0)) for condition in (is_hit, ~is_hit))
+        tallies = marked.groupBy("_part").agg(*sums, F.count_distinct("_hit")).collect()
+        return {part: _Tally(*counts) for part, *counts in tallies}
+
+    def removed_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that name none of them."""
+        if "customer_id" not in rows.columns:
+            listed = rows.withColumn("_ids", _named_ids(rows))
+            return without_keys(listed, self._hits(listed), ["_ids"]).drop("_ids")
+        if self._are_few:
+            return rows.join(self._ids, "customer_id", "anti").select(*map(column_named, rows.columns))
+        return without_keys(rows, self._ids, ["customer_id"])
 
 
-def _tally(table: MonthlyTable | Table, expired: DataFrame) -> dict[str, tuple[int, int, int]]:
-    """By snapshot: the stored rows of expired customers, all other rows, and those customers."""
-    rows = table.read()
-    customer = F.col("customer_id") if "customer_id" in rows.columns else F.lit(None).cast("string")
-    per_customer = rows.groupBy(_snapshot(table), customer.alias("customer_id")).count()
-    marked = per_customer.join(expired.withColumn("expired", F.lit(True)), "customer_id", "left")
-    is_expired = F.col("expired").isNotNull()
-    sums = (F.sum(F.when(condition, F.col("count")).otherwise(0)) for condition in (is_expired, ~is_expired))
-    tallies = marked.groupBy("snapshot").agg(*sums, F.count("expired"))
-    return {snapshot: tuple(counts) for snapshot, *counts in tallies.collect()}
+def _require_only_others(path: str, before: dict[str, _Tally], after: dict[str, _Tally]) -> None:
+    if any(after.get(part, _Tally()) != _Tally(other_rows=tally.other_rows) for part, tally in before.items()):
+        raise IncompleteErasure(f"{path} does not hold exactly the rows of the other customers")
 
 
-def _blank_earlier_versions(table: MonthlyTable | Table) -> None:
-    """Write no rows over those of every merge. A consolidated table needs none of them, and any may name a customer."""
-    nothing = local_table(table.spark, [], "nothing int")
-    for folder in table.versions.folders():
-        nothing.write.mode("overwrite").parquet(f"{table.path}/{folder}")
+def _affected(tallies: dict[str, _Tally]) -> dict[str, _Tally]:
+    return {part: tally for part, tally in tallies.items() if tally.expired_rows}
 
 
-def _erase(table: MonthlyTable | Table, expired: DataFrame) -> list[tuple[str, int, int, int]]:
-    """Rewrite the snapshots that hold an expired customer, leave no superseded copy, and check the outcome."""
-    before = _tally(table, expired)
-    affected = [snapshot for snapshot, (rows, _, _) in before.items() if rows]
-    if affected and isinstance(table, MonthlyTable):
+def _erase_from_months(table: VersionedTable, months: list[date], expired: _Expired) -> dict[str, _Tally]:
+    month = F.col(table.month_column).cast("string")
+    before = expired.tally(table.read(months), month)
+    if affected := _affected(before):
         months = list(map(date.fromisoformat, affected))
-        kept = table.read(months).join(expired, "customer_id", "anti")
-        table.merge(grouped_by_month(kept, table.month_column), months)
-    elif affected:
-        rows = table.read()
-        table.rewrite(rows.join(expired, rows["customer_id"] == expired["customer_id"], "anti"))
-    table.consolidate()
-    _blank_earlier_versions(table)
-
-    after = _tally(table, expired) if affected else before
-    if any(rows for rows, _, _ in after.values()):
-        raise IncompleteErasure(f"{table.path} still holds expired customers")
-    nothing = (0, 0, 0)
-    return [
-        (snapshot, before.get(snapshot, nothing)[0], after.get(snapshot, nothing)[1], before.get(snapshot, nothing)[2])
-        for snapshot in (map(str, table.months()) if isinstance(table, MonthlyTable) else [_WHOLE])
-    ]
-
-
-def _all_tables(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], MonthlyTable | Table]:
-    monthly, whole = stored_tables(mart, definition)
-    tables = monthly | whole | {("silver", "loan_daily"): mart.silver_loans_with(origin="string")}
-    others = (other for other in mart.label_definitions() if other != definition)
-    tables |= {("gold", f"label_store/{other.name}"): mart.labels(other) for other in others}
-    tables["gold", "published_labels"] = mart.published_labels
-    tables |= {key: mart.table(*key) for key in (("gold", "point_in_time_features"), ("bronze", "appended_loans"))}
-    tables |= {("quarantine", name): mart.quarantine(name) for name in (schemas.ATTRIBUTES, schemas.FINANCIALS)}
-    return {key: table for key, table in tables.items() if filesystem.exists(mart.spark, table.path)}
+        table.substitute(grouped_by_month(expired.removed_from(table.read(months)), table.month_column), months)
+        _require_only_others(table.path, affected, expired.tally(table.renewed().read(months), month))
+    return before
+
+
+def _erase_from_versions(table: VersionedTable, expired: _Expired) -> dict[str, _Tally]:
+    """Go through the kept versions, and through a month that several share only once. Tallies the current one."""
+    seen, tallies = set(), []
+    for version in reversed(table.store.kept()):
+        table = table.renewed(version.number)
+        months = [month for month, snapshot in table.snapshots().items() if (month, snapshot.write) not in seen]
+        found = _erase_from_months(table, months, expired) if months else {}
+        tallies.append({str(month): found.get(str(month), _Tally()) for month in months})
+        seen.update((month, snapshot.write) for month, snapshot in table.renewed().snapshots().items())
+    return tallies[0]
+
+
+def _erase_from_table(table: Table, expired: _Expired) -> dict[str, _Tally]:
+    before = expired.tally(table.read(), F.lit(_WHOLE))
+    if _affected(before):
+        table.rewrite(expired.removed_from(table.read()))
+        _require_only_others(table.path, before, expired.tally(table.read(), F.lit(_WHOLE)))
+    return before or {_WHOLE: _Tally()}
+
+
+def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired: _Expired) -> dict[str, _Tally]:
+    """For neighbouring folders that no receipt covers: batches of a stream, deliveries, or leftovers of a killed run."""
+
+    def read(*chosen: str) -> DataFrame:
+        folders = (filesystem.without_wildcards(f"{parent}/{name}") for name in chosen)
+        return mart.spark.read.parquet(*folders, recursiveFileLookup=True)
+
+    def tally(*chosen: str) -> dict[str, _Tally]:
+        return {unquote(name): found for name, found in expired.tally(read(*chosen), folder_name()).items()}
+
+    try:
+        affected = _affected(tally(*names))
+    except (PySparkException, Py4JJavaError) as error:
+        raise IncompleteErasure(f"{parent} cannot be read; delete it if nothing needs it, and erase again") from error
+    for name in affected:
+        if "=" not in name:
+            raise IncompleteErasure(f"{parent}/{name} names expired customers, but is no table of the datamart")
+        replace_folder(expired.removed_from(read(name)), f"{parent}/{name}")
+    if affected:
+        _require_only_others(parent, affected, tally(*affected))
+    return affected
+
+
+def _other_folders(mart: Datamart) -> dict[str, list[str]]:
+    """By parent, the folders of Parquet files that are no snapshot of a kept version, no model and no vocabulary."""
+    store = mart.loan_versions
+    tables = (store.snapshots(version, table) for version in store.kept() for table in version.tables)
+    versioned = {snapshot.folder for snapshots in tables for snapshot in snapshots.values()}
+    by_parent = defaultdict(list)
+    for folder in filesystem.parquet_folders(mart.spark, mart.path()):
+        if folder not in versioned and not folder.startswith((mart.path("models"), mart.vocabulary.path)):
+            parent, _, name = folder.rpartition("/")
+            by_parent[parent].append(name)
+    return by_parent
 
 
 def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
-    """Delete the ``expired`` customer ids from the layers and the CSV copy, and blank earlier versions.
+    """Delete the rows of the ``expired`` customer ids from every table, every kept version and the CSV copy.
 
-    Returns rows_erased, rows_kept and customers_erased of each layer, table_name and snapshot. Other rows and the
-    category codes stay as they are. A run that stops loses nothing and can be repeated. Stored reports, as-of stores,
-    landed deliveries, unmatched corrections and the tables of streams are not covered.
+    Returns rows_erased, rows_kept and customers_erased of each layer, table_name and snapshot: of all those in the three
+    layers, and of any other that lost a row. All other rows and the category codes stay as they are, no version is
+    added, and a folder without such a row is not touched. A run that stops can be repeated.
     """
-    mart.require_sole_loan_feed("ledger")
-    expired, _ = materialize(expired.select("customer_id").distinct())
-    tables = _all_tables(mart, definition)
-    tallies = run_together(mart.spark, (partial(_erase, table, expired) for table in tables.values()))
-    if ("gold", "feature_store") in tables:
+    ids, store = _Expired(expired), mart.loan_versions
+    versioned = {
+        key: table
+        for version in store.kept()
+        for key, table in mart.at_version(version.number).loan_tables(definition).items()
+    }
+    jobs = (partial(_erase_from_versions, table, ids) for table in versioned.values())
+    report = dict(zip(versioned, run_together(mart.spark, jobs)))
+    store.free()
+
+    layers = {table.path: key for key, table in mart.feature_tables().items()}
+    for path in {parent.partition(f"/{DRAFTS}/")[0] for parent in _other_folders(mart) if f"/{DRAFTS}/" in parent}:
+        Table(mart.spark, path).settle()
+
+    def erase(parent: str, names: list[str]) -> None:
+        table = Table(mart.spark, parent)
+        is_table = names == [PLAIN_FOLDER] and table.versions.latest()
+        tallies = _erase_from_table(table, ids) if is_table else _erase_from_folders(mart, parent, names, ids)
+        layer, _, name = parent.removeprefix(mart.path()).strip("/").partition("/")
+        report[layers.get(parent, (layer, name))] = tallies if parent in layers else _affected(tallies)
+
+    run_together(mart.spark, (partial(erase, *folders) for folders in _other_folders(mart).items()))
+    if mart.feature_store.exists():
         gold.deliver_feature_store(mart)
-    return local_table(mart.spark, [(*key, *row) for key, rows in zip(tables, tallies) for row in rows], _REPORT)
+    rows = [(*key, snapshot, *tally) for key, tallies in report.items() for snapshot, tally in tallies.items()]
+    return local_table(mart.spark, rows, _REPORT)

@@ -29,11 +29,11 @@ def build_labels(
 def rebuild_stored_labels(mart: Datamart, months: Sequence[date], but: LabelDefinition | None = None) -> None:
     """Bring every definition's labels in line with silver again, in those of the months that it has stored."""
     for definition in mart.label_definitions():
-        if definition != but:
-            build_labels(mart, sorted(set(months) & set(mart.labels(definition).months())), definition)
+        if definition != but and (stored := set(months) & set(mart.labels(definition).months())):
+            build_labels(mart, sorted(stored), definition)
 
 
-def _profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
+def stored_profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
     """The stored silver financials and attributes."""
     financials = mart.features("silver", schemas.FINANCIALS).read().drop("origin")
     return financials, mart.features("silver", schemas.ATTRIBUTES).read()
@@ -53,13 +53,13 @@ def build_feature_store(mart: Datamart) -> int:
     known when a loan was granted. :func:`build_feature_store_as_of` does not.
     """
     clicks = mart.features("silver", schemas.LATEST_CLICKS).read()
-    return _fit_and_store(mart.feature_store, mart.vocabulary, *_profiles(mart), clicks)
+    return _fit_and_store(mart.feature_store, mart.vocabulary, *stored_profiles(mart), clicks)
 
 
 def build_feature_store_as_of(mart: Datamart, cutoff: date) -> DataFrame:
     """Store and return the feature store of only those silver rows dated up to ``cutoff``, with codes of its own."""
     known = F.col("snapshot_date") <= cutoff
-    financials, attributes = (rows.where(known) for rows in _profiles(mart))
+    financials, attributes = (rows.where(known) for rows in stored_profiles(mart))
     clicks = mart.as_of(cutoff, "latest_clicks")
     clicks.replace(latest_row(mart.features("silver", schemas.CLICKSTREAM).read().where(known)))
     store = mart.as_of(cutoff, "feature_store")
@@ -84,5 +84,5 @@ def build_point_in_time_features(mart: Datamart, definition: LabelDefinition = L
     """Store and return each label with only those silver features that were known when its own loan started."""
     clicks = mart.features("silver", schemas.CLICKSTREAM).read()
     table = mart.table("gold", "point_in_time_features")
-    table.replace(history.point_in_time_features(mart.silver_loans.read(), *_profiles(mart), clicks, definition))
+    table.replace(history.point_in_time_features(mart.silver_loans.read(), *stored_profiles(mart), clicks, definition))
     return table.read()

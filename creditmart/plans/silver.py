@@ -20,20 +20,32 @@ REJECTING_RULES = {schemas.ATTRIBUTES: cleaning.ATTRIBUTE_RULES, schemas.FINANCI
 def build_loans(mart: Datamart, months: Sequence[date]) -> dict[date, int]:
     """Replace the given silver months from bronze; returns their row counts.
 
-    Bronze files already hold one month each, so this needs no shuffle.
+    Bronze files already hold one month each, so this needs no shuffle. Earlier corrections to those months lapse.
     """
-    return mart.silver_loans.replace(refine_loans(mart.bronze_loans.read(months)), months)
+    with mart.loan_run("refining") as run:
+        return _replace_loans(run, run.bronze_loans.read(months), months)
 
 
 def store_loans(mart: Datamart, raw: DataFrame, months: Sequence[date]) -> dict[date, int]:
     """As :func:`build_loans`, straight from a source that needs no bronze copy."""
-    return mart.silver_loans.replace(refine_loans(grouped_by_month(at_months(raw, months), "snapshot_month")), months)
+    with mart.loan_run("refining") as run:
+        return _replace_loans(run, grouped_by_month(at_months(raw, months), "snapshot_month"), months)
 
 
-def store_feature(mart: Datamart, name: str, raw: DataFrame) -> int:
-    """Store a customer table, cleaned if its name has a cleaner and never with a name or SSN; returns its size."""
+def _replace_loans(run: Datamart, snapshots: DataFrame, months: Sequence[date]) -> dict[date, int]:
+    run.loan_corrections.drop(months)
+    return run.silver_loans.replace(refine_loans(snapshots), months)
+
+
+def cleaned_feature(name: str, raw: DataFrame) -> DataFrame:
+    """A customer table, cleaned if its name has a cleaner, and never with a name or SSN."""
     cleaner = cleaning.CLEANERS.get(name)
-    return mart.features("silver", name).replace((cleaner(raw) if cleaner else raw).drop(*schemas.PERSONAL_COLUMNS))
+    return (cleaner(raw) if cleaner else raw).drop(*schemas.PERSONAL_COLUMNS)
+
+
+def store_feature(mart: Datamart, name: str, raw: DataFrame) -> int:
+    """Store the :func:`cleaned_feature` of a customer table; returns its size."""
+    return mart.features("silver", name).replace(cleaned_feature(name, raw))
 
 
 def store_latest_clicks(mart: Datamart, clicks: DataFrame) -> int:

@@ -3,24 +3,26 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creditmart import schemas
-from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.cleaning import clean_financials
 from creditmart.operators.columns import require_values
 from creditmart.operators.features import assemble_features
+from creditmart.operators.history import periods, with_periods
 from creditmart.operators.joins import without_keys
-from creditmart.operators.loans import PANEL_KEY, at_months, label_loans, refine_loans
+from creditmart.operators.loans import PANEL_KEY, at_months, refine_loans
 from creditmart.operators.ranking import greatest_row, latest_row
+from creditmart.plans import gold
 from creditmart.plans.datamart import Datamart
 from creditmart.scratch import materialize
 from creditmart.session import run_together
-from creditmart.sources.tables import PartitionedTable, grouped_by_month
+from creditmart.sources.receipts import delivery_digest
+from creditmart.sources.tables import PartitionedTable, Table, grouped_by_month
 
 log = logging.getLogger(__name__)
 
@@ -50,65 +52,53 @@ def unmatched_corrections(mart: Datamart) -> PartitionedTable:
     return PartitionedTable(mart.spark, mart.path("quarantine", "loan_corrections"), types)
 
 
+def apply_corrections(loans: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Silver rows in which all rows of a loan and date that ``corrections`` has are replaced by all of its own."""
+    # Spark broadcasts the keys if it finds them few, and else splits the stored side's large partitions.
+    kept = _with_origin(loans).join(corrections.select(*PANEL_KEY).distinct(), list(PANEL_KEY), "anti")
+    return kept.unionByName(corrections)
+
+
 def merge_loan_corrections(mart: Datamart, redelivery: DataFrame, months: Sequence[date]) -> Corrections:
-    """Merge raw loan rows of the given stored months into silver, as one new version of it.
+    """Merge raw loan rows of the given stored months into silver and restate every label definition, as one version.
 
     All incoming rows of a loan and date replace all its stored ones. Rows without a loan id cannot be matched and
-    go to :func:`unmatched_corrections`, beside those of earlier redeliveries. Labels are not rebuilt.
+    go to :func:`unmatched_corrections`, beside those of earlier redeliveries. A run that stops publishes nothing,
+    and the redelivery that made the current version adds no other.
     """
     delivered, usable = Observation(), Observation()
     has_id = F.col("loan_id").isNotNull()
     incoming = refine_loans(at_months(redelivery.observe(delivered, F.count("*").alias("rows")), months)).observe(
         usable,
-        F.sum(F.xxhash64(F.to_json(F.struct(*schemas.LOAN_TYPES))).cast("decimal(38,0)")).alias("digest"),
+        delivery_digest(schemas.LOAN_TYPES).alias("delivery"),
         F.collect_set(F.when(has_id, F.col("snapshot_date"))).alias("months"),
     )
     incoming, placed = materialize(incoming)
-    delivery = f"{int(usable.get['digest'] or 0) % 2**64:016x}"
-    merged = Corrections(delivery, sorted(usable.get["months"]), delivered.get["rows"] - placed)
+    merged = Corrections(usable.get["delivery"], sorted(usable.get["months"]), delivered.get["rows"] - placed)
     if merged.unplaced_rows:
         log.warning("%d redelivered rows are dated on none of the months", merged.unplaced_rows)
-    unmatched = incoming.where(~has_id).withColumn("delivery", F.lit(delivery))
-    jobs = [partial(unmatched_corrections(mart).replace_present, unmatched, "delivery")]
-    if merged.months:
-        keyed = incoming.where(has_id).withColumn("origin", F.lit("redelivery"))
-        # Spark broadcasts the keys if it finds them few, and else splits the stored side's large partitions.
-        kept = corrected_loans(mart, merged.months).join(keyed.select(*PANEL_KEY).distinct(), list(PANEL_KEY), "anti")
-        silver = mart.silver_loans_with(origin="string")
-        jobs.append(partial(silver.merge, grouped_by_month(kept.unionByName(keyed)), merged.months))
-    run_together(mart.spark, jobs)
+    if mart.loan_versions.version().notes.get("delivery") == merged.delivery:
+        mart.loan_versions.settle()
+        return merged
+
+    unmatched = incoming.where(~has_id).withColumn("delivery", F.lit(merged.delivery))
+    keyed = incoming.where(has_id).withColumn("origin", F.lit("redelivery"))
+    with mart.loan_run("corrections", delivery=merged.delivery) as run:
+        jobs = [partial(job, run, keyed, merged.months) for job in (_restate, _record_corrections) if merged.months]
+        run_together(mart.spark, [*jobs, partial(unmatched_corrections(mart).replace_present, unmatched, "delivery")])
     return merged
 
 
-def publish_labels(
-    mart: Datamart, definitions: Sequence[LabelDefinition], months: Sequence[date], delivery: str = ""
-) -> int:
-    """Publish the labels of the definitions and months, from silver, as the next version; returns its number.
-
-    The other months stay as the version before has them. ``delivery`` names the redelivery that caused it, if any.
-    """
-    loans = mart.silver_loans.read(months)
-    labels = reduce(DataFrame.union, (label_loans(loans, definition) for definition in definitions))
-    names = ",".join(definition.name for definition in definitions)
-    mart.published_labels.merge(grouped_by_month(labels), months, definitions=names, delivery=delivery)
-    return mart.published_labels.versions.latest()
-
+def _restate(run: Datamart, corrections: DataFrame, months: list[date]) -> None:
+    silver = run.silver_loans_with(origin="string")
+    silver.replace(grouped_by_month(apply_corrections(silver.read(months), corrections)), months)
+    gold.rebuild_stored_labels(run, months)
 
-def restate_labels(mart: Datamart, redelivery: DataFrame) -> int:
-    """Merge a redelivery into silver, and publish every definition's corrected months at once; returns the version.
 
-    A run that stops publishes nothing and can be repeated. The redelivery that made the current version adds none.
-    """
-    published = mart.published_labels
-    current = published.versions.manifest()
-    if not current:
-        raise LookupError(f"{mart.root} has no published labels to restate")
-    merged = merge_loan_corrections(mart, redelivery, mart.silver_loans.months())
-    if current.get("delivery") == merged.delivery:
-        return published.versions.latest()
-    definitions = list(map(LabelDefinition.named, current["definitions"].split(",")))
-    months = sorted(set(merged.months) & set(published.months()))
-    return publish_labels(mart, definitions, months, delivery=merged.delivery)
+def _record_corrections(run: Datamart, corrections: DataFrame, months: list[date]) -> None:
+    table = run.loan_corrections
+    in_force = apply_corrections(table.read(set(months) & set(table.months())), corrections)
+    table.replace(in_force.hint("rebalance", table.month_column), months)
 
 
 def merge_financials(mart: Datamart, update: DataFrame) -> DataFrame:
@@ -153,3 +143,33 @@ def refresh_feature_store(mart: Datamart, update: DataFrame) -> int:
         mart.feature_store.rewrite(kept.unionByName(refreshed, allowMissingColumns=True).select(*store.columns))
     log.info("refreshed the features of %d customers", affected)
     return affected
+
+
+def _history_table(mart: Datamart) -> Table:
+    return mart.table("silver", "financials_history")
+
+
+def financials_history(mart: Datamart) -> DataFrame:
+    """Each customer's successive financial profiles, each from ``valid_from`` up to, but not on, ``valid_to``."""
+    return periods(_history_table(mart).read())
+
+
+def build_financials_history(mart: Datamart) -> int:
+    """Start the history anew from the stored silver financials; returns the number of dated profiles."""
+    financials = mart.features("silver", schemas.FINANCIALS).read().drop("origin")
+    return _history_table(mart).replace(with_periods(financials))
+
+
+def merge_into_financials_history(mart: Datamart, update: DataFrame) -> int:
+    """Fit a raw financials export into the history, which is built first if there is none; returns its new size.
+
+    An incoming profile beats the stored one of its date, and a backdated one may precede or split a period. Only the
+    periods of the customers that the export names are worked out again.
+    """
+    table = _history_table(mart)
+    if not table.versions.latest():
+        build_financials_history(mart)
+    incoming, _ = materialize(require_values(clean_financials(update), "customer_id", "snapshot_date"))
+    stored, named = table.read(), incoming.select("customer_id").distinct()
+    known = stored.join(named, "customer_id", "semi").drop("starts_period", "valid_to")
+    return table.rewrite(stored.join(named, "customer_id", "anti").unionByName(with_periods(known, incoming)))

@@ -1,17 +1,17 @@
 """Changing stores that already exist: more months, reruns, further definitions and later exports."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
-from creditmart.plans import erasure, gold, updates
-from creditmart.plans.backfill import backfill_labels, rebuild_features
+from creditmart.plans import erasure, gold, inspection, updates
+from creditmart.plans.backfill import backfill_labels
 from creditmart.plans.datamart import Datamart
 from creditmart.queries import inputs
-from creditmart.session import run_together
+from creditmart.scratch import materialize
 
 ERASURE_CUTOFF = date(2024, 1, 1)
 NEW_MONTH = date(2025, 1, 1)
@@ -80,9 +80,29 @@ def redelivery_diff(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_erasure(spark: SparkSession, source: str) -> DataFrame:
     """What is erased from every table and month of a datamart for the customers last seen before 2024."""
-    mart = Datamart.temporary(spark)
-    sources = {name: inputs.raw(spark, source, name) for name in schemas.SOURCE_COLUMNS}
-    customers = {name: rows for name, rows in sources.items() if name != schemas.LOANS}
-    labels = partial(backfill_labels, mart, sources[schemas.LOANS], inputs.MONTHS)
-    run_together(spark, [labels, partial(rebuild_features, mart, customers)])
-    return erasure.erase_customers(mart, erasure.expired_customers(sources.values(), ERASURE_CUTOFF))
+    sources = (inputs.raw(spark, source, name) for name in schemas.SOURCE_COLUMNS)
+    return erasure.erase_customers(inputs.all_layers(spark, source), erasure.expired_customers(sources, ERASURE_CUTOFF))
+
+
+def label_store_sync(spark: SparkSession, source: str) -> DataFrame:
+    """What the plain folders and the labelled features hold after a backfill, a correction and a rerun in turn."""
+    mart, redelivery = inputs.all_layers(spark, source), inputs.raw(spark, source, schemas.LOAN_REDELIVERY)
+
+    def measured(run_no: int) -> DataFrame:
+        figures = inspection.plain_figures(mart).select(F.lit(run_no).alias("run_no"), "*")
+        inspection.require_plain_labels_current(mart)
+        return materialize(figures)[0]
+
+    built = measured(1)
+    updates.merge_loan_corrections(mart, redelivery, inputs.MONTHS)
+    corrected = measured(2)
+    backfill_labels(mart, redelivery, RERUN_MONTHS)
+    return built.union(corrected).union(measured(3))
+
+
+def financials_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's financial profiles with the period in which each held, after the later export is merged in."""
+    mart = inputs.store_silver_features(Datamart.temporary(spark), source, schemas.FINANCIALS)
+    updates.build_financials_history(mart)
+    updates.merge_into_financials_history(mart, inputs.raw(spark, source, schemas.FINANCIALS_UPDATE))
+    return updates.financials_history(mart)

@@ -71,3 +71,44 @@ CUSTOMER_ERASURE = select(
     ),
     expired=f"SELECT customer_id FROM ({_SIGHTINGS}) GROUP BY customer_id HAVING max(seen) < DATE '2024-01-01'",
 )
+
+
+def rerun(loans: str) -> str:
+    """A statement of silver loans, with the three months that are run again taken from the redelivery instead."""
+    return union([f"SELECT * FROM ({loans}) WHERE NOT {_RERUN}", f"SELECT * FROM ({_RESENT_LOANS}) WHERE {_RERUN}"])
+
+
+_IS_LABEL, _IS_DEFAULT = "mob = 6", "mob = 6 AND dpd >= 30"
+LABEL_STORE_SYNC = select(
+    union(
+        f"""SELECT {run_no} AS run_no, snapshot_date, count(mob) AS silver_rows,
+              coalesce(sum(dpd), 0)::BIGINT AS dpd_total,
+              count(*) FILTER ({_IS_LABEL}) AS labels, count(*) FILTER ({_IS_DEFAULT}) AS defaults,
+              coalesce(sum(coalesce(feature_rows, 1)) FILTER ({_IS_LABEL}), 0)::BIGINT AS labelled_rows,
+              coalesce(sum(coalesce(feature_rows, 1)) FILTER ({_IS_DEFAULT}), 0)::BIGINT AS labelled_defaults
+            FROM ({sql.MONTHS}) LEFT JOIN {loans} USING (snapshot_date) LEFT JOIN customers USING (customer_id)
+            GROUP BY snapshot_date"""
+        for run_no, loans in enumerate(("built", "corrected", "run_again"), 1)
+    ),
+    built=sql.SILVER_LOANS,
+    corrected=f"SELECT * EXCLUDE (origin) FROM ({LOAN_CORRECTIONS_UPSERT})",
+    run_again=rerun("FROM corrected"),
+    customers=f"SELECT customer_id, count(*) AS feature_rows FROM ({sql.feature_store()}) GROUP BY customer_id",
+)
+
+_PROFILE = [name for name in schemas.SILVER_FINANCIAL_COLUMNS if name not in ("customer_id", "snapshot_date")]
+_BY_DATE = "OVER (PARTITION BY customer_id ORDER BY snapshot_date)"
+FINANCIALS_HISTORY = select(
+    f"""SELECT customer_id, snapshot_date AS valid_from, lead(snapshot_date) {_BY_DATE} AS valid_to,
+          {sql.each("@", _PROFILE)}
+        FROM changes""",
+    profiles=f"SELECT *, 0 AS delivery FROM ({sql.SILVER_FINANCIALS}) UNION ALL SELECT *, 1 FROM ({sql.CLEANED_UPDATE})",
+    winners=sql.greatest(
+        "FROM profiles WHERE customer_id IS NOT NULL AND snapshot_date IS NOT NULL",
+        "customer_id, snapshot_date",
+        ["delivery", *_PROFILE],
+    ),
+    changes=f"""FROM winners
+                QUALIFY row_number() {_BY_DATE} = 1
+                  OR {sql.each(f"@ IS DISTINCT FROM lag(@) {_BY_DATE}", _PROFILE, " OR ")}""",
+)

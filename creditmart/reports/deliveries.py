@@ -1,4 +1,4 @@
-"""Checks on delivered files before they are loaded. Each takes rows of ``operators.deliveries.source_files``."""
+"""Checks on delivered files. ``sources`` are rows of :func:`creditmart.operators.deliveries.source_files`."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.delimited import field_value, split_fields
 from creditmart.functions.text import DECIMAL, read_date
-from creditmart.operators.deliveries import column_names, missing_columns, position_of
+from creditmart.operators.deliveries import column_names, is_in_pieces, missing_columns, position_of, records_before
 from creditmart.schemas import SOURCE_COLUMNS
 
 # Each of the three number types holds the ones before it.
@@ -16,17 +16,27 @@ _TYPES = ("int", "bigint", "double", "date", "string")
 
 def table_inventory(sources: DataFrame) -> DataFrame:
     """Files, records and different header names of each delivered table."""
-    per_file = sources.select(
-        "table_name", F.size("records").alias("records"), F.posexplode_outer("header").alias("position", "name")
+    per_name = sources.select(
+        "table_name",
+        F.size("records").alias("records"),
+        (records_before(sources) == 0).alias("opens_file"),
+        F.posexplode_outer("header").alias("position", "name"),
     )
-    first_of_file = F.coalesce("position", F.lit(0)) == 0
-    return per_file.groupBy("table_name").agg(
-        F.count_if(first_of_file).alias("file_count"),
-        F.sum(F.when(first_of_file, F.col("records"))).alias("record_count"),
+    is_first_name = F.coalesce("position", F.lit(0)) == 0
+    return per_name.groupBy("table_name").agg(
+        F.count_if(is_first_name & F.col("opens_file")).alias("file_count"),
+        F.sum(F.when(is_first_name, F.col("records"))).alias("record_count"),
         F.count_distinct("name").cast("int").alias("column_count"),
     )
 
 
+def malformed_counts(rejects: DataFrame) -> DataFrame:
+    """How many quarantined records, from how many files, each delivery of a table had with each problem."""
+    return rejects.groupBy("table_name", "delivery", "problem").agg(
+        F.count("*").alias("record_count"), F.count_distinct("file_path").alias("file_count")
+    )
+
+
 def header_check(sources: DataFrame, expected: Mapping[str, Sequence[str]] = SOURCE_COLUMNS) -> DataFrame:
     """For each file of a known table, its missing and extra columns and its malformed records.
 
@@ -39,7 +49,7 @@ def header_check(sources: DataFrame, expected: Mapping[str, Sequence[str]] = SOU
     by_table = F.create_map(*(F.lit(part) for name, columns in expected.items() for part in (name, list(columns))))
     header, wanted = F.col("header"), by_table[F.col("table_name")]
     malformed = F.filter("records", lambda record: F.size(split_fields(record)) != F.size(header))
-    return sources.where(F.col("table_name").isin(list(expected))).select(
+    checked = sources.where(F.col("table_name").isin(list(expected))).select(
         "file_path",
         "table_name",
         listed(missing_columns(header, wanted)).alias("missing_columns"),
@@ -48,6 +58,11 @@ def header_check(sources: DataFrame, expected: Mapping[str, Sequence[str]] = SOU
         F.size(malformed).cast("bigint").alias("malformed_count"),
         (F.size(missing_columns(header, wanted)) == 0).alias("accepted"),
     )
+    if not is_in_pieces(sources):
+        return checked
+    counts = ("record_count", "malformed_count")
+    files = checked.groupBy(*(name for name in checked.columns if name not in counts))
+    return files.agg(*(F.sum(name).alias(name) for name in counts)).select(*checked.columns)
 
 
 def _narrowest_type(value: Column) -> Column:

@@ -1,12 +1,17 @@
 """Scratch space in the folder that the cluster shares, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart import filesystem
 
+_tracked: ContextVar[list[str]] = ContextVar("tracked")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application exits.
@@ -26,7 +31,25 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, compression: str | None = None) -> tuple[DataFrame, int]:
     """Cut the lineage of ``rows`` by writing them to scratch space; returns them as stored, and their number."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
+    _tracked.get([]).append(folder)
+    path = f"{folder}/rows"
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(filesystem.without_wildcards(path)), written.get["rows"]
+
+
+@contextmanager
+def tracked_scratch(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives a function that frees what this thread has materialized in the block, except the ``keep_last`` tables."""
+    folders: list[str] = []
+
+    def free(keep_last: int = 0) -> None:
+        while len(folders) > keep_last:
+            filesystem.remove_own(spark, folders.pop(0))
+
+    token = _tracked.set(folders)
+    try:
+        yield free
+    finally:
+        _tracked.reset(token)

@@ -1,20 +1,30 @@
-"""CSV with a header, read and written so that no text changes on the way.
+"""CSV with a header, read and written so that no text changes and no record goes missing on the way.
 
-A source declares whether its quoted values may hold line breaks. Neither the size of a file nor the number of cores
-has any say in which records are read.
+A source declares whether its quoted values may hold line breaks. Either way a file of any size is split among tasks,
+and neither its size nor the number of cores has any say in which records are read.
 """
 
 import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
-
-from creditmart.functions.delimited import closes_its_quotes, field_value, split_fields
-from creditmart.operators.columns import column_named
+from pyspark.sql.types import StructType
+
+from creditmart.functions.delimited import (
+    closes_its_quotes,
+    ends_inside_quotes,
+    field_value,
+    header_names,
+    split_fields,
+    text_records,
+)
+from creditmart.operators.columns import column_named, computed_once
+from creditmart.session import local_table
+from creditmart.sources.lines import join_records, number_marked, read_lines
 
 # Quotes are doubled rather than escaped with a backslash, and white space belongs to the value.
 CSV_OPTIONS = {
@@ -24,14 +34,65 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Without quotes or a real separator, Spark's reader gives whole lines and still checks and skips each file's header.
-_WHOLE_LINES = {**CSV_OPTIONS, "sep": "\x1e\x1f\x1e", "quote": "", "escape": "", "mode": "FAILFAST"}
-# Left to itself, the reader would take the first line end of a file for the only kind.
-_MULTI_LINE = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n"}
+# No line holds an LF. With that for every special character, Spark's reader gives whole lines as they are, and still
+# checks and skips each file's header.
+_WHOLE_LINES = {**CSV_OPTIONS, "sep": "\n", "quote": "\n", "escape": "\n", "mode": "FAILFAST"}
+_BYTE_ORDER_MARK = "\ufeff"
+
 
+@dataclass(frozen=True)
+class CsvScan:
+    """The names in a CSV table's header, and its ``records`` as text, to be taken as rows or as rejects.
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    Records that were read ``by_line`` have no numbers yet, and may turn out to be only part of one.
+    """
+
+    columns: list[str]
+    records: DataFrame
+    by_line: bool = False
+
+    def rows(self, *keep: str, tally: Observation | None = None) -> DataFrame:
+        """The well-formed records as text columns, after their own columns ``keep``. An empty field is null.
+
+        ``tally`` counts the ``rejected`` ones during the first job that reads the rows.
+        """
+        checked = self._checked()
+        if tally is not None:
+            checked = checked.select(*keep, "fields", "problem").observe(tally, F.count("problem").alias("rejected"))
+        return self._as_columns(checked.where(F.col("problem").isNull()), keep)
+
+    def all_rows(self) -> DataFrame:
+        """Every record as a row. The last fields of a short one are null; any other problem fails the job."""
+        fits = F.col("problem").isNull() | (F.col("problem") == "field_count") & (F.size("fields") < len(self.columns))
+        complaint = F.format_string("%s has a malformed record (%s)", "file_path", "problem")
+        return self._as_columns(self._checked().where(F.assert_true(fits, complaint).isNull()), ())
+
+    def rejects(self) -> DataFrame:
+        """The malformed records: file_path, record_no from 1, their ``problem`` and all their ``fields``.
+
+        The problem is "stray_quote" if text follows a closing quote, and else "field_count".
+        """
+        fields = split_fields(F.col("record"))
+        problem = self._problem(fields)
+        marked = problem.isNotNull()
+        malformed = number_marked(self.records, marked) if self.by_line else self.records.where(marked)
+        values = F.transform(fields, lambda one: F.when(closes_its_quotes(one), field_value(one)).otherwise(one))
+        return malformed.select("file_path", "record_no", problem.alias("problem"), values.alias("fields"))
+
+    def _problem(self, fields: Column) -> Column:
+        """A quote left open is no reject but an error, because the lines after it could pass for records."""
+        record = F.col("record")
+        complaint = F.format_string("%s leaves a quote open; values with line breaks need multi_line", "file_path")
+        quoting = F.when(ends_inside_quotes(record) & self.by_line, F.raise_error(complaint)).otherwise("stray_quote")
+        return F.when(~closes_its_quotes(record), quoting).when(F.size(fields) != len(self.columns), "field_count")
+
+    def _checked(self) -> DataFrame:
+        split = self.records.withColumn("fields", computed_once(split_fields(F.col("record"))))
+        return split.withColumn("problem", self._problem(F.col("fields")))
+
+    def _as_columns(self, split: DataFrame, keep: Sequence[str]) -> DataFrame:
+        quoted = split.select(*keep, *(F.get("fields", at).alias(name) for at, name in enumerate(self.columns)))
+        return quoted.withColumns({name: field_value(column_named(name)) for name in self.columns})
 
 
 def _header_names(header: str) -> list[str]:
@@ -40,48 +101,58 @@ def _header_names(header: str) -> list[str]:
     return [f"{name or '_c'}{at}" if not name or names.count(name) > 1 else name for at, name in enumerate(names)]
 
 
-def _line_records(reader: DataFrameReader | DataStreamReader, path: str, header: str) -> DataFrame:
-    lines = reader.options(**_WHOLE_LINES, enforceSchema="false").schema(_text_schema([header])).csv(path).toDF("line")
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.ltrim(text, F.lit(_BYTE_ORDER_MARK))).otherwise(text)
+
+
+def _scan_lines(reader: DataFrameReader | DataStreamReader, path: str, header: str) -> CsvScan:
+    lines = reader.options(**_WHOLE_LINES, enforceSchema="false").schema(StructType().add(header, "string")).csv(path)
+    split = F.col("_metadata.file_block_start").alias("split")
+    # The reader drops a byte order mark from the first line of every split, so it has to go from all lines.
+    records = lines.select("_metadata.file_path", split, _without_mark(column_named(header)).alias("record"))
+    return CsvScan(_header_names(header), records, by_line=True)
+
+
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether no line leaves a quote open, and none would be cut at a CR, taken for blank or lose a mark."""
     line = F.col("line")
-    problem = F.format_string("a line of %s leaves a quote open; values with line breaks need multi_line", F.lit(path))
-    checked = F.when(closes_its_quotes(line), split_fields(line)).otherwise(F.raise_error(problem))
-    fields = lines.select(checked.alias("f"))
-    names = _header_names(header)
-    quoted = fields.select(*(F.get("f", at).alias(name) for at, name in enumerate(names)))
-    return quoted.withColumns({name: field_value(column_named(name)) for name in names})
-
-
-def _multi_line_records(reader: DataFrameReader | DataStreamReader, path: str, header: str, check: bool) -> DataFrame:
-    names = _header_names(header)
-    # The reader takes the carriage return of a line end for text, unless it follows a quote.
-    ending = "\r" if header.endswith("\r") and not header.endswith('"\r') else ""
-    schema = _text_schema([*names[:-1], names[-1] + ending])
-    rows = reader.options(**_MULTI_LINE, enforceSchema=not check).schema(schema).csv(path).toDF(*names)
-    first, *others = map(column_named, names)
-    is_empty_line = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
-    last = column_named(names[-1])
-    without_return = F.when(last.endswith("\r"), F.nullif(F.left(last, F.length(last) - 1), F.lit(""))).otherwise(last)
-    return rows.where(~is_empty_line).withColumn(names[-1], without_return)
+    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    looks_blank = (line < "!") & line.rlike(r"\A(?!\r\z)[\x00-\x20]+\z")
+    is_special = ends_inside_quotes(line) | has_inner_return | looks_blank | line.startswith(_BYTE_ORDER_MARK)
+    return read_lines(spark.read, path).where(is_special).isEmpty()
 
 
-def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_types: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of parts, with its header's names in lower case. Empty fields are null.
+def scan_numbered_csv(spark: SparkSession, path: str) -> CsvScan:
+    """As :func:`scan_csv` with ``multi_line``, and every record has its ``file_path`` and its ``record_no`` there."""
+    headers, records = join_records(read_lines(spark.read, path))
+    different = headers.groupBy(header_names(F.col("record"))).agg(F.min("record"), F.min("file_path")).take(2)
+    if len(different) > 1:
+        raise ValueError(f"in {different[1][2]} the header does not conform to that of {different[0][2]}")
+    return CsvScan(_header_names(different[0][1]) if different else [], records)
+
 
-    By default a record is a line. Line ends may be mixed, blank lines are skipped, a file of any size is split among
-    tasks, and a line that leaves a quote open fails the read. With ``multi_line`` quoted values may hold line breaks,
-    and each file is read by one task; a carriage return at the end of a record belongs to its line end.
+def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> CsvScan:
+    """Open a CSV file, or a folder of parts. A part with another header fails rather than being bound by position.
+
+    By default a record is a line, and the files are read in one pass. Line ends may be mixed, a line of only white
+    space is skipped, a byte order mark before a line is no text, and a quote left open fails the job that meets it.
+
+    With ``multi_line`` a record ends at the first LF or CRLF outside quotes. A quick pass looks for a quoted line
+    break, and only if there is one are the lines shuffled and joined. A file that ends inside quotes fails at once.
+    """
+    if multi_line and not _lines_are_records(spark, path):
+        return scan_numbered_csv(spark, path)
+    if first_line := spark.read.options(**_WHOLE_LINES).csv(path).columns:
+        return _scan_lines(spark.read, path, first_line[0])
+    return CsvScan([], local_table(spark, [], "file_path string, record_no bigint, record string"))
+
+
+def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_types: bool = False) -> DataFrame:
+    """All rows of :func:`scan_csv`, with names in lower case. A record that would lose text fails the job.
 
     Values stay text unless ``infer_types`` is set, which costs a pass and turns an id ``007`` into 7.
-    A part whose header differs from the others fails the read instead of being bound by position.
     """
-    first_line = spark.read.options(**_WHOLE_LINES).csv(path, lineSep="\n" if multi_line else None)
-    if not first_line.columns:
-        return first_line
-    (header,) = first_line.columns
-    if multi_line:
-        rows = _multi_line_records(spark.read, path, header, check=len(first_line.inputFiles()) > 1)
-    else:
-        rows = _line_records(spark.read, path, header)
+    rows = scan_csv(spark, path, multi_line=multi_line).all_rows()
     if not infer_types:
         return rows
     inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=multi_line).dtypes
@@ -90,11 +161,25 @@ def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_
 
 
 def stream_csv(reader: DataStreamReader, folder: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """As :func:`read_csv`, for arriving files whose header is exactly ``columns``. Another header stops the stream."""
-    header = ",".join(columns)
-    return _multi_line_records(reader, folder, header, True) if multi_line else _line_records(reader, folder, header)
+    """As :func:`read_csv`, for arriving files whose header is exactly ``columns``. Another header stops the stream.
+
+    A stream cannot look at a file beforehand, so with ``multi_line`` each file is read by one task.
+    """
+    if not multi_line:
+        return _scan_lines(reader, folder, ",".join(columns)).all_rows()
+    texts = reader.text(folder, wholetext=True)
+    records = computed_once(text_records(_without_mark(F.col("value"))))
+    files = texts.select("_metadata.file_path", records.alias("records"))
+    differs = header_names(F.get("records", 0)) != F.lit(list(columns))
+    complaint = F.format_string("in %s the header does not conform to the declared one", "file_path")
+    after_header = F.when(differs, F.raise_error(complaint)).otherwise(F.slice("records", 2, F.size("records")))
+    return CsvScan(list(columns), files.select("file_path", F.explode(after_header).alias("record"))).all_rows()
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV parts, each with the header. ``mode="overwrite"`` replaces earlier output."""
-    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Write a folder of CSV parts, each with the header. ``mode="overwrite"`` replaces earlier output.
+
+    The values of a sole column are all quoted, since an empty one would else be a blank line. So is a first value that
+    starts with a byte order mark, which the writer does for whatever it is told begins a comment.
+    """
+    rows.write.mode(mode).options(**CSV_OPTIONS, comment=_BYTE_ORDER_MARK).csv(path, quoteAll=len(rows.columns) == 1)

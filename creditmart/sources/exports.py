@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.filesystem import list_names, qualified, size_in_bytes, without_wildcards
-from creditmart.functions.delimited import ascii_lower, field_value, header_names, split_fields
+from creditmart.functions.delimited import ascii_lower, field_value, header_names, split_fields, without_return
 from creditmart.operators.columns import as_text, require_columns
 from creditmart.operators.deliveries import position_of
+from creditmart.operators.joins import stored_for_lookup
 from creditmart.schemas import SOURCE_COLUMNS
-from creditmart.sources.csv import read_csv
+from creditmart.sources.csv import CsvScan, scan_csv
+from creditmart.sources.lines import read_lines
 
 FORMATS = ("csv", "parquet")
 
+# Rows of text, or CSV records of which some may turn out malformed.
+Export = DataFrame | CsvScan
+
 # Less input than this is parsed faster than it is handed to another task.
 _MIN_TASK_BYTES = 256 * 2**10
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PART_BITS = 27
 
 
 @dataclass(frozen=True)
@@ -42,17 +47,19 @@ class ExportFolder:
         stems = (name.removesuffix(ending) for name in list_names(self.spark, self.path) if name.endswith(ending))
         return sorted(set(stems) - set(exclude))
 
-    def read(self, name: str, like: str | None = None) -> DataFrame:
-        """A table as text, with empty text as null and names in lower case.
-
-        Fails if one of the main exports, or a later export ``like`` one of them, lacks a column.
-        """
+    def open(self, name: str, like: str | None = None) -> Export:
+        """A table, ready to be landed. Fails if a main export, or a later one ``like`` it, lacks a column."""
         path = f"{self.path}/{name}.{self.format}"
         if self.format == "csv":
-            rows = self._spread(read_csv(self.spark, without_wildcards(path), multi_line=self.multi_line), path)
+            export = scan_csv(self.spark, without_wildcards(path), multi_line=self.multi_line)
         else:
-            rows = as_text(self._spread(self.spark.read.parquet(without_wildcards(path)), path))
-        return require_columns(rows, SOURCE_COLUMNS.get(like or name, ()), name)
+            export = as_text(self._spread(self.spark.read.parquet(without_wildcards(path)), path))
+        return require_columns(export, SOURCE_COLUMNS.get(like or name, ()), name)
+
+    def read(self, name: str, like: str | None = None) -> DataFrame:
+        """The rows that landing a table would keep, as text, with empty text as null and names in lower case."""
+        export = self.open(name, like)
+        return export.rows() if isinstance(export, CsvScan) else export
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Deal out an export that Spark would leave to a few of the cores, since parsing costs far more than reading.
@@ -70,21 +77,23 @@ def read_appended(spark: SparkSession, folder: str, columns: Sequence[str]) -> D
     Empty lines are skipped, and so are those that repeat the header in any ASCII case. A record is malformed if it
     has more or fewer fields than the header; what it or the header lacks is null.
     """
-    text = spark.read.text(without_wildcards(folder), lineSep="\n", recursiveFileLookup=True)
-    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
+    lines = read_lines(spark.read.option("recursiveFileLookup", True), without_wildcards(folder))
+    lines = lines.withColumn("line", without_return(F.col("line")))
 
     # Rows are numbered as they are read, so the least number of a file's first split is its first line.
-    opening = lines.where((F.col("file_block_start") == 0) & (F.col("line") != ""))
+    opening = lines.where((F.col("split") == 0) & (F.col("line") != ""))
     opening = opening.withColumn("number", F.monotonically_increasing_id())
-    headers = opening.groupBy("file_path").agg(ascii_lower(F.min_by("line", "number")).alias("header"))
+    headers = opening.groupBy("file_path", "file_size").agg(ascii_lower(F.min_by("line", "number")).alias("header"))
     names = header_names(F.col("header"))
     positions = F.array(*(position_of(names, name) for name in columns))
-    headers = headers.select("file_path", "header", F.size(names).alias("width"), positions.alias("positions"))
+    # Headers too many to broadcast are joined part by part, so that a large file still goes to many tasks.
+    parts = F.explode(F.sequence(F.lit(0), F.shiftright("file_size", _PART_BITS))).alias("part")
+    headers = headers.select("file_path", parts, "header", F.size(names).alias("width"), positions.alias("positions"))
 
     header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header near the start of "), "file_path")))
     is_header = (F.octet_length("line") == F.octet_length(header)) & (ascii_lower(F.col("line")) == header)
-    records = lines.where(F.col("line") != "").join(headers, "file_path", "left").where(~is_header)
+    lines = lines.where(F.col("line") != "").withColumn("part", F.shiftright("split", _PART_BITS))
+    records = lines.join(stored_for_lookup(headers), ["file_path", "part"], "left").where(~is_header)
     records = records.select("width", "positions", split_fields(F.col("line")).alias("fields"))
     fields = (F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns))
     quoted = records.select(*fields, (F.size("fields") != F.col("width")).alias("malformed"))
@@ -92,14 +101,13 @@ def read_appended(spark: SparkSession, folder: str, columns: Sequence[str]) -> D
 
 
 def read_delivered_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Every non-empty file below a folder as a row of ``file_path``, relative to it, and ``file_text``.
+    """The :func:`creditmart.sources.lines.read_lines` of all CSV files below a folder, with paths relative to it.
 
     With ``files_per_batch`` the result is a stream, which takes each file once, as it appears.
     """
     reader = spark.read if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-    prefix = qualified(spark, folder).rstrip("/") + "/"
-    return reader.load(without_wildcards(folder)).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    lines = read_lines(reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv"), without_wildcards(folder))
+    # A batch and a stream spell the scheme of a URL differently, so the path is cut by its number of parts.
+    depth = len([part for part in qualified(spark, folder).split("/") if part])
+    relative = F.regexp_replace("file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return lines.withColumn("file_path", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))

@@ -1,27 +1,31 @@
 """Stored Parquet tables: written whole, added to, replaced month by month, or merged by key.
 
-Rows that can be built again from the layer before *replace* a table's plain folders, by one Spark write. Rows that
-are merged from the table's own, and so have no other copy, go to a new folder, and a version that names it is
-published afterwards. A job that stops at any moment then leaves the table either as it was or wholly merged.
+Once a job has ended, a table's plain folders hold its current rows. Tables that have to change together, and keep
+their earlier states, are in :mod:`creditmart.sources.store`.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditmart import filesystem
 from creditmart.schemas import ddl
 from creditmart.session import input_bytes, local_table
+from creditmart.sources.receipts import DifferentRows, Receipt, damaged_folders, read_as_written, row_hash
 from creditmart.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-_PLAIN = "table_version=current"
+PLAIN_FOLDER = "table_version=current"
+DRAFTS = "_drafts"
+
 _INPUT_BYTES_PER_SALT = 8 * 2**20
 _MAX_SALTS = 32
 _RUNS_PER_MERGE = 8
@@ -37,12 +41,20 @@ def _read_parquet(spark: SparkSession, path: str, types: Mapping[str, str] | Non
     return spark.read.parquet(path) if types is None else spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
-def _write_counting(rows: DataFrame, path: str, write: Callable[[DataFrame], None]) -> int:
-    written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
-    log.info("stored %d rows in %s", count, path)
-    return count
+def replace_folder(rows: DataFrame, folder: str) -> Receipt:
+    """Make ``rows`` the content of a folder named ``column=value``. What it holds stays until they are all written."""
+    spark, written = rows.sparkSession, Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"), F.sum(row_hash(rows)).alias("digest"))
+    parent, _, name = folder.rpartition("/")
+    column, _, value = name.partition("=")
+    if not filesystem.exists(spark, folder):
+        counted.write.parquet(folder)
+    else:
+        _overwrite_partitions(counted.select("*", F.lit(unquote(value)).alias(column)), parent, column)
+        if not written.get["rows"]:
+            rows.limit(0).write.mode("overwrite").parquet(folder)
+    log.info("stored %d rows in %s", written.get["rows"], folder)
+    return Receipt(written.get["rows"], written.get["digest"] or 0, filesystem.file_sizes(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -63,39 +75,58 @@ class Dataset:
 
 
 class Table(Dataset):
-    """A table that is written whole. Its plain folder is ``table_version=current``."""
+    """A table that is written whole, to the folder ``table_version=current``, with a receipt beside it."""
 
     @property
     def versions(self) -> Versions:
-        """One for each rewrite. Its ``folder`` says where the rows lie if not in the plain one."""
+        """One for each write: the ``folder`` of the rows, their ``schema`` and their ``receipt``."""
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return _read_parquet(self.spark, f"{self.path}/{self.versions.manifest().get('folder', _PLAIN)}", self.types)
+        """All rows. Fails if a file is lost."""
+        if not (manifest := self.versions.manifest()):
+            return _read_parquet(self.spark, f"{self.path}/{PLAIN_FOLDER}", self.types)
+        schema = ddl(self.types) if self.types else StructType.fromJson(manifest["schema"])
+        return read_as_written(self.spark.read.schema(schema), self._written(manifest))
+
+    def is_damaged(self) -> bool:
+        """Whether the files, or the rows in them, are no longer those that were written."""
+        if not (manifest := self.versions.manifest()):
+            raise LookupError(f"no write to {self.path} has ever ended")
+        return bool(damaged_folders(self.spark, self._written(manifest), StructType.fromJson(manifest["schema"])))
 
     def replace(self, rows: DataFrame) -> int:
         """Write rows that come from elsewhere in place of earlier output; returns their number."""
-        count = self._write(rows, _PLAIN)
-        if self.versions.manifest():
-            self.versions.publish({})
-        return count
-
-    def rewrite(self, rows: DataFrame) -> int:
-        """As :meth:`replace`, for rows derived from this very table. It stays whole until they are all written."""
-        folder = self.versions.new_folder()
-        count = self._write(rows, folder)
-        self.versions.publish({"folder": folder})
-        return count
-
-    def consolidate(self) -> None:
-        """Put the current rows in the plain folder, where any engine finds them."""
-        if self.versions.manifest():
+        receipt = replace_folder(rows, f"{self.path}/{PLAIN_FOLDER}")
+        self._publish(PLAIN_FOLDER, rows, receipt)
+        return receipt.rows
+
+    def rewrite(self, rows: DataFrame, identical: bool = False) -> int:
+        """As :meth:`replace`, for rows that have no other copy, or that must prove ``identical`` to those once written.
+
+        They are published in a draft folder first, so a job that stops at any moment leaves the old or the new table.
+        """
+        name = f"{DRAFTS}/{uuid.uuid4().hex}"
+        draft = filesystem.make_own_folder(self.spark, f"{self.path}/{name}")
+        receipt = replace_folder(rows, f"{draft}/{PLAIN_FOLDER}")
+        if identical and not receipt.has_rows_of(Receipt(*self.versions.manifest()["receipt"])):
+            filesystem.remove_own(self.spark, draft)
+            raise DifferentRows(f"the rows built again for {self.path} are not those that it held")
+        self._publish(f"{name}/{PLAIN_FOLDER}", rows, receipt)
+        self.settle()
+        filesystem.remove_own(self.spark, draft)
+        return receipt.rows
+
+    def settle(self) -> None:
+        """Put the current rows in the plain folder, if a rewrite stopped before it did."""
+        if self.versions.manifest().get("folder", PLAIN_FOLDER) != PLAIN_FOLDER:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        path = f"{self.path}/{folder}"
-        return _write_counting(rows, self.path, lambda counted: counted.write.mode("overwrite").parquet(path))
+    def _written(self, manifest: dict) -> dict[str, Receipt]:
+        return {f"{self.path}/{manifest['folder']}": Receipt(*manifest["receipt"])}
+
+    def _publish(self, folder: str, rows: DataFrame, receipt: Receipt) -> None:
+        self.versions.publish({"folder": folder, "schema": rows.schema.jsonValue(), "receipt": receipt})
 
 
 class GrowingTable(Dataset):
@@ -117,9 +148,9 @@ class GrowingTable(Dataset):
 class PartitionedTable(Dataset):
     """A table with one folder for each value of a column."""
 
-    def replace_present(self, rows: DataFrame, column: str) -> int:
-        """Replace the folders of those values that ``rows`` has; returns the number of rows."""
-        return _write_counting(rows, self.path, lambda counted: _overwrite_partitions(counted, self.path, column))
+    def replace_present(self, rows: DataFrame, column: str) -> None:
+        """Replace the folders of those values that ``rows`` has."""
+        _overwrite_partitions(rows, self.path, column)
 
 
 @dataclass(frozen=True)
@@ -131,88 +162,50 @@ class MonthlyTable:
     types: Mapping[str, str]
     month_column: str = "snapshot_date"
 
-    @property
-    def versions(self) -> Versions:
-        """One for each merge. Its ``months`` say which of them lie in another folder than the plain one."""
-        return Versions(self.spark, self.path)
-
-    def _merged(self, version: int | None = None) -> dict[date, str]:
-        return {date.fromisoformat(day): at for day, at in self.versions.manifest(version).get("months", {}).items()}
-
-    def _publish(self, merged: Mapping[date, str], **notes: str) -> None:
-        months = {str(month): folder for month, folder in merged.items()}
-        self.versions.publish(self.versions.manifest() | notes | {"months": months})
-
-    def _read_merged(self, merged: Mapping[date, str]) -> Iterator[DataFrame]:
-        for folder in sorted(set(merged.values())):
-            rows = _read_parquet(self.spark, f"{self.path}/{folder}", self.types)
-            yield rows.where(self._in(month for month in merged if merged[month] == folder))
-
-    def _plain_months(self) -> set[date]:
-        prefix = f"{self.month_column}="
-        names = filesystem.list_names(self.spark, self.path)
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
     def months(self) -> list[date]:
         """The stored months, in order."""
-        return sorted(self._plain_months() | self._merged().keys())
-
-    def read(self, months: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the given months, whose files alone are opened, or of all. Fails on a month never stored.
+        prefix = f"{self.month_column}="
+        names = filesystem.list_names(self.spark, self.path)
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
-        An earlier ``version`` reads as it was published, as far as its months were written by merges.
-        """
-        merged = self._merged(version)
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given months, whose files alone are opened, or of all. Fails on a month never stored."""
         rows = _read_parquet(self.spark, self.path, self.types)
-        if merged:
-            rows = reduce(DataFrame.union, self._read_merged(merged), rows.where(~self._in(merged)))
-        if months is None:
-            return rows
-        months = set(months)
-        if absent := sorted(months - self._plain_months() - merged.keys()):
-            raise LookupError(f"{self.path} holds no snapshot for {', '.join(map(str, absent))}")
-        return rows.where(self._in(months))
+        return rows if months is None else rows.where(self._in(self._among(months, self.months())))
 
     def replace(self, rows: DataFrame, months: Iterable[date]) -> dict[date, int]:
         """Make ``rows`` the content of the given months in one write, and return the count of each.
 
         A month without rows is emptied; rows of other months are ignored, and their snapshots left alone.
         """
-        stored_before = self._plain_months()
-        counts = self._write(rows, months, self.path)
-        for month, count in counts.items():
+        stored_before = set(self.months())
+        sums = self._write(rows, months, lambda counted: _overwrite_partitions(counted, self.path, self.month_column))
+        for month, (count, _) in sums.items():
             if count == 0:
                 self._store_empty(month, stored_before)
-        if (merged := self._merged()).keys() & counts.keys():
-            self._publish({month: folder for month, folder in merged.items() if month not in counts})
-        return counts
-
-    def merge(self, rows: DataFrame, months: Iterable[date], **notes: str) -> dict[date, int]:
-        """As :meth:`replace`, but all the months change at once, as a new version that also records ``notes``."""
-        folder = self.versions.new_folder()
-        counts = self._write(rows, months, f"{self.path}/{folder}")
-        self._publish(self._merged() | dict.fromkeys(counts, folder), **notes)
-        return counts
-
-    def consolidate(self) -> None:
-        """Put the merged months in their plain folders, where any engine finds them."""
-        if merged := self._merged():
-            self.replace(reduce(DataFrame.union, self._read_merged(merged)), merged)
-
-    def _write(self, rows: DataFrame, months: Iterable[date], path: str) -> dict[date, int]:
-        months = sorted(set(months))
-        filesystem.make_folder(self.spark, path)
-        if not months:
+        return {month: count for month, (count, _) in sums.items()}
+
+    def _write(
+        self, rows: DataFrame, months: Iterable[date], write: Callable[[DataFrame], None]
+    ) -> dict[date, tuple[int, int]]:
+        """Write the rows of the months, and take each month's count and digest on the way."""
+        if not (months := sorted(set(months))):
             return {}
-        written = Observation()
-        tallies = ", ".join(f"count_if({self.month_column} = DATE'{month}')" for month in months)
         rows = rows.select(*self.types).where(self._in(months))
-        counted = rows.observe(written, F.expr(f"array({tallies})").alias("rows"))
-        _overwrite_partitions(counted, path, self.month_column)
-        counts = dict(zip(months, written.get["rows"], strict=True))
-        for month, count in counts.items():
-            log.info("stored %d rows for %s in %s", count, month, self.path)
-        return counts
+        conditions = [f"{self.month_column} = DATE'{month}'" for month in months]
+        counts = F.expr(f"array({', '.join(f'count_if({condition})' for condition in conditions)})")
+        digests = F.expr(f"array({', '.join(f'sum(if({condition}, _hash, 0))' for condition in conditions)})")
+        hashed, written = rows.withColumn("_hash", row_hash(rows, but=self.month_column)), Observation()
+        write(hashed.observe(written, counts.alias("counts"), digests.alias("digests")).drop("_hash"))
+        sums = zip(months, written.get["counts"], written.get["digests"], strict=True)
+        log.info("stored %d rows for %d months in %s", sum(written.get["counts"]), len(months), self.path)
+        return {month: (count, digest or 0) for month, count, digest in sums}
+
+    def _among(self, months: Iterable[date], stored: Iterable[date]) -> set[date]:
+        months = set(months)
+        if absent := sorted(months.difference(stored)):
+            raise LookupError(f"{self.path} holds no snapshot for {', '.join(map(str, absent))}")
+        return months
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream to its months. A replay replaces the batch's rows instead of doubling them."""
@@ -251,7 +244,8 @@ class KeyedTable:
 
     ``combine`` reduces any rows to one per key, in whatever order and groups it is applied. Each batch is stored
     reduced, as a run of its own, and a reader combines the runs. Eight runs of equally many batches are merged into
-    one, so a row is rewritten, and a reader opens runs, only as often as the logarithm of the batches.
+    one, so a row is rewritten, and a reader opens runs, only as often as the logarithm of the batches. The runs that
+    were merged stay for their readers until the next batch comes.
     """
 
     spark: SparkSession
@@ -270,22 +264,29 @@ class KeyedTable:
             return
         if runs and batch_id < runs[-1][1]:
             raise ValueError(f"{self.path} already holds batch {runs[-1][1]}; was the stream's checkpoint lost?")
+        for folder in self.superseded():
+            filesystem.remove_own(self.spark, folder)
         runs = self._publish(runs, (batch_id, batch_id), self.combine(incoming.select(*self.types)))
         while len(newest := runs[-_RUNS_PER_MERGE:]) == _RUNS_PER_MERGE and len({b - a for a, b in newest}) == 1:
             runs = self._publish(runs[:-_RUNS_PER_MERGE], (newest[0][0], batch_id), self._combined(newest))
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. A stream frees those that it wrote since it was last started."""
+        stored = {f"{self.path}/{name}" for name in filesystem.list_names(self.spark, self.path)}
+        return sorted(stored.difference(map(self._folder, self._runs())))
+
     def _runs(self) -> list[tuple[int, int]]:
         """The first and last batch of each current run."""
         return list(map(tuple, Versions(self.spark, self.path).manifest().get("runs", [])))
 
     def _folder(self, run: tuple[int, int]) -> str:
-        return f"{self.path}/batches-{run[0]}-{run[1]}"
+        return f"{self.path}/batches={run[0]}-{run[1]}"
 
     def _combined(self, runs: list[tuple[int, int]]) -> DataFrame:
         folders = [filesystem.without_wildcards(self._folder(run)) for run in runs]
         return self.combine(self.spark.read.schema(ddl(self.types)).parquet(*folders)).select(*self.types)
 
     def _publish(self, before: list[tuple[int, int]], run: tuple[int, int], rows: DataFrame) -> list[tuple[int, int]]:
-        rows.write.mode("overwrite").parquet(self._folder(run))
+        rows.write.mode("overwrite").parquet(filesystem.make_own_folder(self.spark, self._folder(run)))
         Versions(self.spark, self.path).publish({"runs": [*before, run]})
         return [*before, run]

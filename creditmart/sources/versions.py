@@ -1,4 +1,4 @@
-"""The numbered versions of a stored table. A version is a small JSON file that says which folders hold its rows."""
+"""The numbered manifests of a stored table. A manifest is a small JSON file that says which files hold its rows."""
 
 import json
 import uuid
@@ -41,17 +41,9 @@ class Versions:
             raise LookupError(f"{self.table_path} has no version {number}")
         return json.loads(filesystem.read_text(self.spark, f"{self._folder}/{number}.json"))
 
-    def publish(self, manifest: dict) -> int:
-        """Make this the current version, and return its number."""
-        number, draft = self.latest() + 1, f"{self._folder}/_{uuid.uuid4().hex}"
+    def publish(self, manifest: dict, after: int | None = None) -> int:
+        """Make this the current version, and return its number. Fails if another has followed ``after`` meanwhile."""
+        number, draft = (self.latest() if after is None else after) + 1, f"{self._folder}/_{uuid.uuid4().hex}"
         filesystem.write_bytes(self.spark, draft, json.dumps(manifest, sort_keys=True).encode())
         filesystem.rename(self.spark, draft, f"{self._folder}/{number}.json")
         return number
-
-    def new_folder(self) -> str:
-        """A name below the table for rows that no reader sees until a version names it."""
-        return f"_drafts/{uuid.uuid4().hex}"
-
-    def folders(self) -> list[str]:
-        """Every such folder that was written, whether a version names it or not."""
-        return [f"_drafts/{name}" for name in filesystem.list_names(self.spark, f"{self.table_path}/_drafts")]

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart.operators.columns import as_text
 from creditmart.plans.datamart import Datamart
 from creditmart.schemas import ddl
+from creditmart.scratch import tracked_scratch
 from creditmart.sources.csv import stream_csv
 
 FILES_PER_BATCH = 1000
@@ -24,7 +25,7 @@ def read_inbox(
     """The files that appear in a folder, each once, as a stream of the declared text columns.
 
     Parquet is bound by name. A CSV file whose header is not the declared one stops the stream rather
-    than being bound by position, and so does a quoted line break unless ``multi_line`` is set.
+    than being bound by position. So does a surplus field, and a quoted line break unless ``multi_line`` is set.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
@@ -42,8 +43,15 @@ def start(
     """Pass each batch of ``rows`` and its number to ``store``.
 
     With ``every``, such as "10 minutes", the stream runs until it is stopped. Without, it works off
-    what has arrived and ends. The checkpoint ``name`` says where a restart goes on.
+    what has arrived and ends. The checkpoint ``name`` says where a restart goes on. The scratch space
+    that a batch takes is freed when it ends.
     """
+
+    def store_and_free(batch: DataFrame, batch_id: int) -> None:
+        with tracked_scratch(mart.spark) as free:
+            store(batch, batch_id)
+            free()
+
     writer = rows.writeStream.option("checkpointLocation", mart.path("control", name))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(store).start()
+    return timed.foreachBatch(store_and_free).start()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart.functions.delinquency import DEFAULT_DPD, LabelDefinition
 from creditmart.operators import deliveries
 from creditmart.operators.columns import require_values, where_computed
+from creditmart.operators.joins import stored_for_lookup
 from creditmart.operators.loans import at_months, from_month, label_loans, refine_loans
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.portfolio import arrears
@@ -54,12 +55,11 @@ def refused_loan_files(mart: Datamart) -> GrowingTable:
 def stream_loan_files(
     mart: Datamart, files: DataFrame, months: Sequence[date], every: str | None = None
 ) -> StreamingQuery:
-    """Load delivered loan files, given as rows of ``file_path`` and ``file_text``, into silver.
+    """Load delivered loan files, given whole or as lines (see :mod:`creditmart.operators.deliveries`), into silver.
 
     A file that lacks a column is refused whole, and a record with too few or too many fields is set aside.
     """
     missing = deliveries.missing_columns(F.col("header"), F.lit(list(LOAN_TYPES)))
-    sources = deliveries.source_files(files, [LOANS]).withColumn("missing_columns", missing)
     complete = F.size("missing_columns") == 0
 
     def loadable(batch: DataFrame) -> DataFrame:
@@ -72,13 +72,13 @@ def stream_loan_files(
         records = malformed.select("file_path", "record_no", "record", F.lit("field_count").alias("reason"))
         return refused.unionByName(records, allowMissingColumns=True)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        with persisted(deliveries.source_files(arrived, [LOANS]).withColumn("missing_columns", missing)) as batch:
             landed_loans(mart).put_batch(loadable(batch), batch_id)
             refused_loan_files(mart).put_batch(set_aside(batch), batch_id)
 
     mart.require_sole_loan_feed("loan_file_stream")
-    return start(mart, "loan_file_stream", sources, store, every)
+    return start(mart, "loan_file_stream", files, store, every)
 
 
 def monthly_totals(mart: Datamart) -> MonthlyTable:
@@ -92,6 +92,16 @@ def _row_digest() -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*values))))
 
 
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a batch whose ``digest`` is not stored.
+
+    An anti join cannot broadcast its left side, so a few late rows would shuffle all that is stored. The store is
+    therefore first cut down to the digests of the batch.
+    """
+    resent = stored.select("digest").join(stored_for_lookup(batch.select("digest")), "digest", "semi")
+    return batch.join(resent, "digest", "anti")
+
+
 def stream_monthly_totals(
     mart: Datamart, raw: DataFrame, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
 ) -> StreamingQuery:
@@ -110,8 +120,7 @@ def stream_monthly_totals(
         present = set(batch.agg(F.collect_set("snapshot_date")).first()[0]) & set(seen.months())
         if not present:
             return batch
-        earlier = with_batches.read(present).where(F.col("batch_id") < batch_id)
-        return batch.join(earlier, "digest", "anti")
+        return unseen_rows(batch, with_batches.read(present).where(F.col("batch_id") < batch_id))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch.distinct()) as different, persisted(new_rows(different, batch_id)) as new:

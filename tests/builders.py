@@ -2,7 +2,8 @@
 
 import csv
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +78,16 @@ def write_csv_file(path: Path, rows: Sequence[dict], columns: Iterable[str] | No
         writer.writerows(rows)
 
 
+@contextmanager
+def split_into(spark: SparkSession, size: int) -> Iterator[SparkSession]:
+    """Have Spark cut the files that it reads into splits of so many bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield spark
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def apply(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
     """What a column function gives for each text, computed by tasks as it is for stored rows."""
     rows = local_table(spark, ([text] for text in texts), "text string").repartition(1)

@@ -1,15 +1,25 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from creditmart.plans.datamart import Datamart
 from creditmart.session import session_builder
+from creditmart.sources.versions import Versions
+from tests.builders import split_into
 
-# Each example is a Spark job over many values, so a few examples go far, and their time says nothing.
-settings.register_profile("spark", max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+# Each example is a Spark job over many values, so a few go far, their time says nothing, and shrinking takes too long.
+settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    phases=[Phase.explicit, Phase.reuse, Phase.generate],
+    suppress_health_check=[HealthCheck.too_slow],
+)
 settings.load_profile("spark")
 
 
@@ -38,6 +48,26 @@ def either_mode(spark, request) -> SparkSession:
     spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+@pytest.fixture(params=[2**27, 5], ids=["one split", "tiny splits"])
+def any_splits(spark, request) -> SparkSession:
+    """The session reading each small file with one task, and again with one for every few bytes."""
+    with split_into(spark, request.param):
+        yield spark
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A block in which a job writes all its rows and then fails, just as it is about to publish them."""
+
+    @contextmanager
+    def stopped():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Versions, "publish", Mock(side_effect=InterruptedError))
+            yield
+
+    return stopped
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -8,7 +8,7 @@ from creditmart.plans.auditing import AUDITS
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.reporting import REPORTS
 from creditmart.streaming.loans import landed_loans, watch_list
-from tests.builders import attribute, loan, write_csv_file
+from tests.builders import attribute, bag, data_files, loan, write_csv_file
 
 
 @pytest.fixture(scope="module")
@@ -71,13 +71,34 @@ def test_later_exports_reach_the_gold_tables(built, source):
     run(built, "as-of", "2023-12-01")
 
 
-def test_labels_are_restated_features_redelivered_and_customers_erased(built, source, tmp_path):
-    run(built, "publish-labels")
-    run(built, "restate-labels", *source)
-    assert built.published_labels.versions.latest() == 2
-    run(built, "consolidate")
+def test_a_run_is_rolled_back_and_old_versions_expire(built, source):
+    first = bag(built.at_version(1).label_store.read())
+    run(built, "rollback", "1")
+    assert bag(built.label_store.read()) == first
+    run(built, "correct-loans", *source)
+    assert bag(built.label_store.read()) != first
     assert built.spark.read.parquet(built.silver_loans.path).count() == built.silver_loans.read().count()
+    run(built, "expire", "--keep", "2")
+    run(built, "versions")
+    assert built.table("reports", "versions").read().select("version").distinct().count() == 2
+
+
+def test_a_lost_file_is_reported_and_repaired(built, source):
+    min(data_files(built.silver_loans.path)).unlink()
+    with pytest.raises(SystemExit, match="damaged"):
+        run(built, "verify")
+    run(built, "repair", *source)
+    assert built.table("reports", "damage").read().where("damaged").count() == 1
+
+
+def test_an_export_with_line_breaks_is_landed(mart, tmp_path, capsys):
+    (tmp_path / "notes.csv").write_bytes(b'id,note\n1,"two\nlines"\n2\n')
+    run(mart, "land-export", "notes", str(tmp_path / "notes.csv"))
+    assert "quarantine" in capsys.readouterr().out
+    assert mart.table("bronze", "numbered", "notes").read().first()[1:] == (1, "1", "two\nlines")
+
 
+def test_features_are_redelivered_and_customers_erased(built, source, tmp_path):
     write_csv_file(tmp_path / f"{schemas.ATTRIBUTES}.csv", [attribute()])
     run(built, "redeliver-features", "--source", str(tmp_path))
     assert built.features("silver", schemas.ATTRIBUTES).read().count() == 1

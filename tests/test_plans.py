@@ -9,6 +9,7 @@ from creditmart import schemas
 from creditmart.plans import updates
 from creditmart.plans.backfill import backfill_deliveries, backfill_labels
 from creditmart.queries import audits, deliveries, inputs, layers, portfolio, steps
+from creditmart.streaming.loans import unseen_rows
 from tests.builders import loan, physical_plan, text_frame
 
 # Each query with the most shuffles that it may take.
@@ -77,6 +78,14 @@ def test_a_few_corrections_read_the_stored_loans_once_and_do_not_shuffle_them_by
     assert re.search("BroadcastHashJoin.*LeftAnti", plans[0])
 
 
+def test_a_few_late_rows_cut_the_stored_digests_down_before_any_shuffle(spark):
+    stored = spark.range(10_000_000).selectExpr("id as digest")
+    new = unseen_rows(spark.range(9_999_999, 10_000_001).selectExpr("id as digest"), stored)
+    below_semi_join = physical_plan(new).partition("LeftSemi, BuildRight")[2]
+    assert "Range (0, 10000000" in below_semi_join and "hashpartitioning" not in below_semi_join
+    assert new.collect() == [(10_000_000,)]
+
+
 def test_delivered_files_are_read_once_for_a_whole_datamart(spark, mart, source):
     files, reads = inputs.raw(spark, source, schemas.DELIVERIES), spark.sparkContext.accumulator(0)
 

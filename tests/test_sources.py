@@ -8,14 +8,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditmart import schemas
+from creditmart.operators import deliveries, joins
 from creditmart.operators.columns import MissingColumnsError
 from creditmart.operators.deliveries import bind_records, source_files
 from creditmart.plans import bronze
-from creditmart.reports.deliveries import inferred_types
+from creditmart.reports.deliveries import header_check, inferred_types, table_inventory
 from creditmart.session import local_table
 from creditmart.sources.csv import read_csv, write_csv
 from creditmart.sources.exports import ExportFolder, read_appended, read_delivered_files
-from tests.builders import attribute, bag, data_files, physical_plan, write_csv_file
+from tests.builders import attribute, bag, data_files, physical_plan, split_into, write_csv_file
 from tests.odd_exports import FILES
 
 AWKWARD = ("a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " outer ", "007", "#note", "é\U0001f600", "null", None)
@@ -26,13 +27,6 @@ def delivered(spark, files):
     return source_files(local_table(spark, files.items(), "file_path string, file_text string"))
 
 
-@pytest.fixture(params=[2**27, 5], ids=["one split", "tiny splits"])
-def any_splits(spark, request):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
-    yield spark
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.mark.parametrize("texts, multi_line", [(AWKWARD, False), (AWKWARD, True), (AWKWARD + LINE_BREAKS, True)])
 def test_csv_round_trip_changes_no_text(spark, tmp_path, texts, multi_line):
     rows = local_table(spark, ((first, second) for first in texts for second in texts), "first string, second string")
@@ -130,8 +124,8 @@ def test_exports_are_found_by_file_stem_and_bound_by_name(spark, tmp_path):
 
     tables = bronze.read_feature_exports(exports, exclude=["skipped"])
     assert list(tables) == [schemas.ATTRIBUTES, "rates[1]"]
-    assert tables[schemas.ATTRIBUTES].first().asDict() == row
-    assert tables["rates[1]"].count() == 1
+    assert tables[schemas.ATTRIBUTES].rows().first().asDict() == row
+    assert tables["rates[1]"].rows().count() == 1
     with pytest.raises(MissingColumnsError):
         exports.read("skipped", like=schemas.ATTRIBUTES)
 
@@ -200,6 +194,40 @@ def test_files_of_a_folder_tree_land_under_their_table_names(spark, mart, tmp_pa
     assert bag(bronze.delivered_table(mart, "targets", ["desk", "goal"])) == {("1", "5"): 1, (None, "7"): 1}
 
 
+@pytest.mark.parametrize("split_bytes", [2**27, 40])
+def test_files_read_in_pieces_give_what_whole_texts_give(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(deliveries, "LINES_PER_PIECE", 3)
+    records = "".join(f"C{number},{number}{',' * (number % 7 == 0)}\r\n" for number in range(50))
+    files = {path: text for path, text in FILES.items() if text} | {
+        "a+b%20c/features_attributes.csv": "\n" * 90 + "Customer_ID,age\n" + records,
+        "only/header.csv": "\nx,y\n" + "\n" * 60,
+        "only/blanks.csv": "\r\n" * 40,
+    }
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    with split_into(spark, split_bytes):
+        pieces = source_files(read_delivered_files(spark, str(tmp_path)))
+    whole = delivered(spark, {path: text for path, text in files.items() if "/." not in path})
+
+    def numbered(sources):
+        return deliveries.split_records(sources, "file_path", mark_empty=True).drop("fields")
+
+    assert pieces.where("size(records) > 3").isEmpty()
+    for report in (numbered, table_inventory, header_check, inferred_types):
+        assert bag(report(pieces)) == bag(report(whole))
+
+
+def test_appended_lines_are_not_shuffled_unless_the_headers_are_too_many(spark, tmp_path, monkeypatch):
+    (tmp_path / "1.csv").write_bytes(b"a,b\n1,x\n")
+    plan = physical_plan(read_appended(spark, str(tmp_path), ["a"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rows = read_appended(spark, str(tmp_path), ["a"])
+    assert "Broadcast" not in physical_plan(rows) and "part#" in physical_plan(rows).split("hashpartitioning")[1][:50]
+    assert bag(rows) == {("1", False): 1}
+
+
 def test_a_table_that_arrives_empty_replaces_its_old_copy(spark, mart):
     bronze.land_deliveries(mart, delivered(spark, {"d/a.csv": "x\n1", "d/b.csv": "x\n2", "d/c.csv": "x\n3"}))
     bronze.land_deliveries(mart, delivered(spark, {"e/a.csv": "x\n", "e/b.csv": "", "e/new.csv": "x"}))

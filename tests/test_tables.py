@@ -1,6 +1,5 @@
 """Stored tables and scratch space."""
 
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +10,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from creditmart.scratch import materialize, scratch_folder
+from creditmart import filesystem
+from creditmart.scratch import materialize, scratch_folder, tracked_scratch
 from creditmart.session import local_table, run_together
 from creditmart.sources import tables
+from creditmart.sources.receipts import DamagedSnapshot
 from creditmart.sources.tables import KeyedTable, MonthlyTable, Table, grouped_by_month
-from creditmart.sources.versions import Versions
 from tests.builders import bag, data_files, physical_plan
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
@@ -113,42 +113,38 @@ def test_a_table_can_be_rewritten_from_itself_and_survives_a_failure(spark, tmp_
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
-@pytest.fixture
-def stop_before_publishing(monkeypatch):
-    @contextmanager
-    def stopped():
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Versions, "publish", Mock(side_effect=InterruptedError))
-            yield
-
-    return stopped
-
-
-def test_a_merge_that_stops_between_write_and_switch_changes_nothing(spark, tmp_path, monthly, stop_before_publishing):
+def test_a_rewrite_that_stops_between_write_and_switch_changes_nothing(spark, tmp_path, stop_before_publishing):
     table = Table(spark, str(tmp_path / "whole"))
     table.replace(spark.range(2))
-    monthly.replace(snapshots(spark, (JAN, "a"), (FEB, "b")), [JAN, FEB])
     stored = data_files(tmp_path)
     with stop_before_publishing():
         table.rewrite(table.read().where("id > 0"))
-    with stop_before_publishing():
-        monthly.merge(snapshots(spark, (JAN, "new")), [JAN, FEB])
-    assert stored.items() < data_files(tmp_path).items()
-    assert (table.read().count(), bag(monthly.read())) == (2, {(JAN, "a"): 1, (FEB, "b"): 1})
+    assert stored.items() < data_files(tmp_path).items() and table.read().count() == 2
 
 
-def test_merges_are_versions_that_stay_readable(spark, monthly):
-    monthly.replace(snapshots(spark, (JAN, "a"), (FEB, "b")), [JAN, FEB])
-    for number in range(1, 6):
-        monthly.merge(snapshots(spark, (MAR, f"c{number}")), [FEB, MAR])
-        assert monthly.versions.latest() == number
-    assert (monthly.months(), bag(monthly.read([MAR], version=2))) == ([JAN, FEB, MAR], {(MAR, "c2"): 1})
-    monthly.replace(snapshots(spark, (FEB, "rerun")), [FEB])
-    current = {(JAN, "a"): 1, (FEB, "rerun"): 1, (MAR, "c5"): 1}
-    assert bag(monthly.read()) == current
-    monthly.consolidate()
-    assert bag(monthly.read()) == bag(spark.read.parquet(monthly.path).select(*monthly.types)) == current
-    assert bag(monthly.read([MAR], version=2)) == {(MAR, "c2"): 1}
+def test_a_rewrite_ends_in_the_plain_folder_and_leaves_no_copy(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "t"))
+    table.replace(spark.range(5))
+    table.rewrite(table.read().where("id > 1"))
+    assert sorted(row["id"] for file in data_files(table.path) for row in pq.read_table(file).to_pylist()) == [2, 3, 4]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "settle", Mock(side_effect=InterruptedError))
+        table.rewrite(table.read().where("id > 3"))
+    assert bag(table.read()) == {(4,): 1}
+    table.settle()
+    assert bag(spark.read.parquet(table.path).select("id")) == {(4,): 1}
+
+
+def test_a_failed_replacement_leaves_the_table_and_a_lost_file_fails_the_read(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    table.replace(spark.range(4, numPartitions=2))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(spark.range(4).where(F.assert_true(F.col("id") < 3, "lost").isNull()))
+    assert table.read().count() == 4 and not table.is_damaged()
+    min(data_files(table.path)).unlink()
+    with pytest.raises(DamagedSnapshot):
+        table.read()
 
 
 def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path, monkeypatch, stop_before_publishing):
@@ -174,7 +170,8 @@ def test_a_small_batch_rewrites_no_stored_file_and_runs_stay_few(spark, tmp_path
     for batch_id in range(2, 10):
         merge([("8", batch_id)], batch_id)
     assert dict(table.read().collect()) == {str(number): 1 for number in range(400)} | {None: 1, "7": 5, "8": 9}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches-0-8", "batches-9-9"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches=0-8", "batches=9-9"}
+    assert {file.parent.name for file in data_files(table.path)} == {"batches=0-8", "batches=9-9"}
     with pytest.raises(ValueError, match="checkpoint"):
         merge([("8", 0)], 0)
 
@@ -186,6 +183,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(Path(shared.removeprefix("file:")).as_posix() in file for file in rows.inputFiles())
 
 
+def test_tracked_scratch_space_is_freed_and_no_folder_that_the_library_did_not_make(spark, tmp_path):
+    def is_there(rows):
+        return filesystem.exists(spark, rows.inputFiles()[0])
+
+    before, _ = materialize(spark.range(1))
+    with tracked_scratch(spark) as free:
+        first, last = (materialize(spark.range(1))[0] for _ in range(2))
+        free(keep_last=1)
+    assert list(map(is_there, (before, first, last))) == [True, False, True]
+    assert not filesystem.remove_own(spark, filesystem.make_own_folder(spark, str(tmp_path))) and tmp_path.exists()
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

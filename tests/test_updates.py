@@ -1,15 +1,16 @@
 """Merging later exports into stored tables."""
 
 from datetime import date
-from pathlib import Path
 
-import pyarrow.parquet as pq
+import pytest
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
-from creditmart.plans import erasure, gold, silver, updates
-from creditmart.plans.backfill import backfill_labels, rebuild_features
-from tests.builders import attribute, bag, click, data_files, financial, loan, text_frame
+from creditmart.plans import gold, inspection, silver, updates
+from creditmart.plans.backfill import backfill_labels, rebuild_features, redeliver_features
+from creditmart.sources.exports import ExportFolder
+from creditmart.sources.receipts import DamagedSnapshot
+from tests.builders import attribute, bag, click, data_files, financial, loan, text_frame, write_csv_file
 
 JUL, AUG = date(2023, 7, 1), date(2023, 8, 1)
 
@@ -36,8 +37,6 @@ def test_corrections_replace_all_rows_of_their_keys(spark, mart):
         }
         assert bag(updates.unmatched_corrections(mart).read().select("balance")) == {(9,): 1}
     assert data_files(f"{mart.silver_loans.path}/snapshot_date={AUG}") == august
-
-    gold.rebuild_stored_labels(mart, [JUL])
     assert bag(mart.label_store.read().where("label = 1").select("loan_id")) == {("fixed",): 2}
 
 
@@ -49,45 +48,75 @@ def test_a_second_redelivery_keeps_the_quarantined_rows_of_the_first(spark, mart
 
 
 def test_a_restatement_is_one_new_version_and_the_same_redelivery_adds_none(spark, mart):
-    backfill_labels(mart, text_frame(spark, [loan(), loan(loan_id="L2"), loan(snapshot_date="2023-08-01")]), [JUL, AUG])
-    assert updates.publish_labels(mart, [LabelDefinition(30, 6), LabelDefinition(90, 6)], [JUL, AUG]) == 1
-    first = bag(mart.published_labels.read())
+    loans = text_frame(spark, [loan(), loan(loan_id="L2"), loan(snapshot_date="2023-08-01")])
+    with mart.loan_run("backfill") as run:
+        backfill_labels(run, loans, [JUL, AUG])
+        gold.build_labels(run, [JUL, AUG], LabelDefinition(90, 6))
+    first = bag(mart.label_store.read())
+
+    def restated(rows):
+        updates.merge_loan_corrections(mart, text_frame(spark, rows), [JUL, AUG])
+        return mart.loan_versions.version().number
+
     redelivery = [loan(overdue_amt="1000"), loan(loan_id="L2", installment_num="7")]
-    assert [updates.restate_labels(mart, text_frame(spark, rows)) for rows in (redelivery, redelivery[::-1])] == [2, 2]
-    assert len(first) == 6 and bag(mart.published_labels.read(version=1)) == first
-    assert bag(mart.published_labels.read().select("label_def", "snapshot_date", "label")) == {
+    assert [restated(redelivery), restated(redelivery[::-1])] == [2, 2]
+    assert len(first) == 6 and bag(mart.at_version(1).label_store.read()) == first
+    assert bag(mart.label_store.read().select("label_def", "snapshot_date", "label")) == {
         ("30dpd_6mob", JUL, 1): 1,
         ("90dpd_6mob", JUL, 0): 1,
         ("30dpd_6mob", AUG, 0): 1,
         ("90dpd_6mob", AUG, 0): 1,
     }
-    assert updates.restate_labels(mart, text_frame(spark, [loan(snapshot_date="2030-01-01")])) == 3
+    assert restated([loan(snapshot_date="2030-01-01")]) == 3
+
+
+def test_the_plain_folders_and_the_labelled_features_follow_every_run(spark, mart):
+    tables = {schemas.FINANCIALS: [financial()] * 2, schemas.ATTRIBUTES: [attribute()], schemas.CLICKSTREAM: [click()]}
+    rebuild_features(mart, {name: text_frame(spark, rows) for name, rows in tables.items()})
+
+    def figures():
+        inspection.require_plain_labels_current(mart)
+        return sorted(map(tuple, inspection.plain_figures(mart).collect()))
 
+    loans = [loan(), loan(loan_id="young", installment_num="2"), loan(customer_id="C9", snapshot_date="2023-08-01")]
+    backfill_labels(mart, text_frame(spark, loans), [JUL, AUG])
+    assert figures() == [(JUL, 2, 0, 1, 0, 2, 0), (AUG, 1, 0, 1, 0, 1, 0)]
+    correction = text_frame(spark, [loan(overdue_amt="1000")])
+    updates.merge_loan_corrections(mart, correction, [JUL, AUG])
+    assert figures() == [(JUL, 2, 30, 1, 1, 2, 2), (AUG, 1, 0, 1, 0, 1, 0)]
+    backfill_labels(mart, correction, [AUG])
+    assert figures() == [(JUL, 2, 30, 1, 1, 2, 2), (AUG, 0, 0, 0, 0, 0, 0)]
 
-def test_erasure_leaves_no_trace_of_expired_customers_in_any_file(spark, mart):
-    ids = ("gone", "active", "undated", None)
-    july = (loan(customer_id=one) for one in ("gone", "active", None))
-    loans = text_frame(spark, [*july, loan(customer_id="gone", snapshot_date="2023-08-01")])
+    stray = min(data_files(mart.label_store.path))
+    stray.with_name("stray.parquet").write_bytes(stray.read_bytes())
+    with pytest.raises(DamagedSnapshot):
+        inspection.require_plain_labels_current(mart)
+
+
+def test_the_report_of_a_feature_redelivery(spark, mart, tmp_path):
     tables = {
-        schemas.FINANCIALS: [financial(customer_id="gone"), financial(customer_id="undated", snapshot_date="?")],
-        schemas.ATTRIBUTES: [attribute(customer_id="gone")],
-        schemas.CLICKSTREAM: [click(customer_id="active", snapshot_date="2024-01-01")],
+        schemas.FINANCIALS: [financial(), financial(customer_id="C2")],
+        schemas.ATTRIBUTES: [attribute(), attribute(age="old")],
+        schemas.CLICKSTREAM: [click(), click(), click(customer_id="C3")],
+    }
+    rebuild_features(mart, {name: text_frame(spark, rows) for name, rows in tables.items()})
+    later = [financial(customer_id="C4"), financial(customer_id=None), financial(num_of_loan="99")]
+    write_csv_file(tmp_path / "later" / f"{schemas.FINANCIALS}.csv", later)
+    write_csv_file(tmp_path / "later" / f"{schemas.ATTRIBUTES}.csv", [], attribute())
+    write_csv_file(tmp_path / "later" / "desks.csv", [{"desk": "1"}])
+    report = redeliver_features(mart, ExportFolder(spark, str(tmp_path / "later")))
+    assert {row[:2]: row[2:] for row in report.collect()} == {
+        ("bronze", schemas.FINANCIALS): (2, 3, 22, 2),
+        ("bronze", schemas.ATTRIBUTES): (2, 0, 6, 0),
+        ("bronze", schemas.CLICKSTREAM): (3, 3, 22, 2),
+        ("bronze", "desks"): (None, 1, 1, 0),
+        ("silver", schemas.FINANCIALS): (2, 2, 21, 1),
+        ("silver", schemas.ATTRIBUTES): (1, 0, 4, 0),
+        ("silver", schemas.CLICKSTREAM): (3, 3, 22, 2),
+        ("silver", schemas.LATEST_CLICKS): (2, 2, 22, 2),
+        ("silver", "desks"): (None, 1, 1, 0),
+        ("gold", "feature_store"): (3, 4, 43, 3),
     }
-    tables = {name: text_frame(spark, rows) for name, rows in tables.items()}
-    backfill_labels(mart, loans, [JUL, AUG])
-    rebuild_features(mart, tables)
-    updates.publish_labels(mart, [LabelDefinition()], [JUL, AUG])
-    updates.restate_labels(mart, text_frame(spark, [loan(loan_id="L2", customer_id="gone")]))
-    expired = erasure.expired_customers([loans, *tables.values()], date(2024, 1, 1))
-
-    report = {row[:3]: row[3:] for row in erasure.erase_customers(mart, expired).collect()}
-    assert (report["silver", "loan_daily", str(JUL)], report["gold", "label_store", str(AUG)]) == ((2, 2, 1), (1, 0, 1))
-    stored = [row for file in data_files(mart.root) for row in pq.ParquetFile(file).read().to_pylist()]
-    assert {row["customer_id"] for row in stored if "customer_id" in row} == set(ids) - {"gone"}
-    assert not any("gone" in file.read_text() for file in Path(mart.root).rglob("*.csv"))
-    assert mart.features("bronze", schemas.ATTRIBUTES).read().isEmpty() and mart.silver_loans.read([AUG]).isEmpty()
-    assert {row.rows_erased for row in erasure.erase_customers(mart, expired).collect()} == {0}
-    assert updates.restate_labels(mart, text_frame(spark, [loan()])) > 2
 
 
 def profile(customer, day, rate, **changes):
@@ -132,6 +161,31 @@ def test_the_latest_profile_wins_and_then_the_incoming_one(spark, mart):
         assert merged.count() == 6
 
 
+def test_a_backdated_profile_precedes_splits_or_joins_stored_periods(spark, mart):
+    def month(number):
+        return date(2023, number, 1)
+
+    def profiles(*entries):
+        return text_frame(spark, [profile(one, at and str(month(at)), rate) for one, at, rate in entries])
+
+    stored = [("split", 2, "1"), ("split", 6, "1"), ("joined", 1, "1"), ("joined", 2, "9"), ("joined", 3, "1")]
+    stored += [("tied", 1, "3"), ("tied", 1, "4"), ("undated", None, "1"), (None, 1, "1")]
+    update = [("split", 4, "2"), ("split", 1, "7"), ("joined", 2, "1"), ("new", 5, "5"), ("tied", 9, "999")]
+    silver.store_feature(mart, schemas.FINANCIALS, profiles(*stored))
+    for entries in (update, update[::-1] * 2):
+        updates.merge_into_financials_history(mart, profiles(*entries))
+        history = updates.financials_history(mart).select("customer_id", "valid_from", "valid_to", "interest_rate")
+        assert sorted(map(tuple, history.collect())) == [
+            ("joined", month(1), None, 1),
+            ("new", month(5), None, 5),
+            ("split", month(1), month(2), 7),
+            ("split", month(2), month(4), 1),
+            ("split", month(4), month(6), 2),
+            ("split", month(6), None, 1),
+            ("tied", month(1), None, 4),
+        ]
+
+
 def test_a_refresh_changes_only_the_winners_and_no_code(spark, mart):
     tables = {
         schemas.FINANCIALS: STORED,
