@@ -3,26 +3,40 @@
 A Gaussian projection is 2-stable: a projected squared distance, divided by the true one, is chi-square distributed.
 Rows are therefore verified in the order of their projected distance, which a kd-tree gives, until a row as near as
 the k-th best so far would have turned up with the wanted confidence.
+
+The top levels of the tree part the rows into cells, and each cell's subtree is built once, by one task. A query searches
+its own cell first. That gives it a horizon, and it goes on only to the cells whose box reaches within it.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.arrays import Ragged
+from creditmart.llm.arrays import Ragged, offsets_of, run_offsets
+from creditmart.llm.spans import places_in
 from creditmart.llm.workers import ship_package
 from creditmart.operators.ranking import top_rows
+from creditmart.scratch import materialize
 
 SHARD_VALUES = 1 << 20
 LEAF_ROWS = 128
+# The top of the tree is fitted on so many rows a cell, and broadcast. A cell too large for one task has several shards.
+MAX_CELLS = 4096
+SAMPLE_ROWS_PER_CELL = 64
 
 _FIRST_VERIFIED = 64
+_VISITS_AT_ONCE = 10_000
 _ROUNDING = 1e-12
+_VECTOR = "vec_id long, vector array<double>"
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -39,31 +53,60 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class KdTree:
-    """Points split at the median of their widest dimension, down to leaves that each have a bounding box."""
+def kd_leaves(points: np.ndarray, leaf_rows: int = LEAF_ROWS) -> np.ndarray:
+    """The leaf of each point, when they are split at the median of their widest dimension again and again."""
+    leaves, waiting = np.empty(len(points), np.int64), [(1, np.arange(len(points)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if len(rows) <= leaf_rows:
+            leaves[rows] = node
+        else:
+            box = points[rows]
+            waiting += enumerate(np.array_split(rows[np.argsort(box[:, box.var(axis=0).argmax()])], 2), 2 * node)
+    return leaves
 
-    def __init__(self, points: np.ndarray, leaf_rows: int = LEAF_ROWS):
-        self.points = points
-        self.leaves = list(self._split(np.arange(len(points)), leaf_rows))
-        self.lows = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
-        self.highs = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
 
-    def _split(self, rows: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
-        if len(rows) <= leaf_rows:
-            yield rows
-            return
-        box = self.points[rows]
-        ordered = rows[np.argsort(box[:, box.var(axis=0).argmax()])]
-        for half in np.array_split(ordered, 2):
-            yield from self._split(half, leaf_rows)
+def _box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    gaps = np.maximum(lows - points, 0) + np.maximum(points - highs, 0)
+    return np.einsum("...j,...j->...", gaps, gaps)
+
+
+class TreeTop:
+    """The first levels of a kd-tree, fitted on a sample. Node ``n`` has the children ``2 * n`` and ``2 * n + 1``."""
+
+    def __init__(self, sample: np.ndarray, levels: int):
+        self.levels, self.axes, self.medians = levels, np.zeros(1 << levels, np.intp), np.zeros(1 << levels)
+        boxes = {1: sample}
+        for node in range(1, 1 << levels):
+            if len(box := boxes.pop(node)):
+                self.axes[node] = box.var(axis=0).argmax()
+                self.medians[node] = np.median(box[:, self.axes[node]])
+            above = box[:, self.axes[node]] > self.medians[node]
+            boxes[2 * node], boxes[2 * node + 1] = box[~above], box[above]
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell, counted from 0, in which each point lies."""
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(self.levels):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.medians[nodes])
+        return nodes - (1 << self.levels)
+
+
+class KdTree:
+    """Points in the leaves that :func:`kd_leaves` has given them, each leaf with its bounding box."""
+
+    def __init__(self, points: np.ndarray, leaves: np.ndarray):
+        order = np.argsort(leaves, kind="stable")
+        starts = run_offsets(leaves[order])[:-1]
+        self.points, self.leaves = points, np.split(order, starts[1:])
+        self.lows, self.highs = (extreme.reduceat(points[order], starts) for extreme in (np.minimum, np.maximum))
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All rows with their squared distances from ``point``, in ascending order and in growing batches.
 
         Leaves are opened by the distance of their box. A row is given once no closed box can hold a nearer one.
         """
-        gaps = np.maximum(self.lows - point, 0) + np.maximum(point - self.highs, 0)
-        bounds = np.einsum("ij,ij->i", gaps, gaps)
+        bounds = _box_distances(point, self.lows, self.highs)
         queue = np.argsort(bounds)
         rows, distances = np.empty(0, np.intp), np.empty(0)
         opened, size = 0, _FIRST_VERIFIED
@@ -83,8 +126,8 @@ class KdTree:
             rows, distances = rows[~certain], distances[~certain]
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = Ragged.from_arrow(rows["vector"]).values.reshape(rows.num_rows, -1).astype(np.float64)
+def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = Ragged.from_arrow(lists).values.reshape(len(lists), -1).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
@@ -97,39 +140,165 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
-def _search_shard(
-    shard: pa.Table, queries: pa.Table, k: int, projections: int, stretch: float, seed: int
-) -> pa.Table:
-    """Index one shard, and find each query's k nearest rows in it."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows and queries.num_rows:
-        ids, vectors = shard["vec_id"].to_numpy(), _unit_vectors(shard)
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        tree = KdTree(vectors @ directions)
-        for query_id, query in zip(queries["vec_id"].to_pylist(), _unit_vectors(queries)):
-            best_ids, best_scores = np.empty(0, np.int64), np.empty(0)
-            least, horizon = -np.inf, np.inf
-            for rows, distances in tree.nearest_first(query @ directions):
-                if distances[0] > horizon:
+@cache
+def _directions(dimensions: int, projections: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((dimensions, projections))
+
+
+class _Search(NamedTuple):
+    """The settings of a search. ``stretch`` is the chi-square quantile of its confidence."""
+
+    k: int
+    projections: int
+    stretch: float
+    seed: int
+
+    def points(self, lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The projections of vectors of any lengths."""
+        sizes, points = Ragged.from_arrow(lists).sizes, np.empty((len(lists), self.projections))
+        for size in np.unique(sizes).tolist():
+            own = sizes == size
+            points[own] = _unit_vectors(lists.filter(own)) @ _directions(size, self.projections, self.seed)
+        return points
+
+    def horizon(self, least: np.ndarray | float) -> np.ndarray | float:
+        """The projected squared distance beyond which a row is unlikely to reach the cosine ``least``."""
+        return self.stretch * (2 - 2 * least + _ROUNDING)
+
+    def in_shard(self, shard: pa.Table, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with those of its k nearest rows in the shard that reach its ``least``, and the new least."""
+        ids, vectors = shard["vec_id"].to_numpy(), _unit_vectors(shard["vector"])
+        tree = KdTree(self.points(shard["vector"]), shard["leaf"].to_numpy())
+
+        def nearest(query_id: int, least: float, query: np.ndarray, point: np.ndarray) -> tuple:
+            best = np.empty(0, np.int64), np.empty(0)
+            for rows, distances in tree.nearest_first(point):
+                if distances[0] > self.horizon(least):
                     break
-                rows = rows[(distances <= horizon) & (ids[rows] != query_id)]
+                rows = rows[(distances <= self.horizon(least)) & (ids[rows] != query_id)]
                 scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
                 better = scores >= least
-                best_ids, best_scores = _best(
-                    np.concatenate([best_ids, ids[rows[better]]]), np.concatenate([best_scores, scores[better]]), k
-                )
-                if len(best_ids) == k:
-                    least = best_scores[-1]
-                    horizon = stretch * (2 - 2 * least + _ROUNDING)
-            found.append((np.full(len(best_ids), query_id, np.int64), best_ids, best_scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+                best = _best(np.append(best[0], ids[rows[better]]), np.append(best[1], scores[better]), self.k)
+                least = best[1][-1] if len(best[1]) == self.k else least
+            return least, *best
+
+        for block in blocks:
+            asked = block["vec_id"].to_pylist(), block["least"].to_pylist(), _unit_vectors(block["vector"])
+            yield _answered(block, *zip(*map(nearest, *asked, self.points(block["vector"]))))
+
+
+def _answered(queries: pa.RecordBatch, least: Sequence, ids: Sequence, scores: Sequence) -> pa.RecordBatch:
+    asked = {name: queries[name] for name in ("vec_id", "vector", "shard")}
+    found = {"ids": pa.array(ids, pa.list_(pa.int64())), "scores": pa.array(scores, pa.list_(pa.float64()))}
+    return pa.record_batch({**asked, "least": pa.array(least), **found})
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    """Each shard's rows come first, and its queries, however many, stream past them."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy(False) for name in ("shard", "dimensions", "asks")]
+            for start, end in pairwise(run_offsets(*keys).tolist()):
+                yield tuple(key[start] for key in keys), batch[start:end]
+
+    held, shard = None, None
+    for (*place, asks), group in groupby(pieces(), itemgetter(0)):
+        blocks = map(itemgetter(1), group)
+        if not asks:
+            held, shard = place, pa.Table.from_batches(blocks)
+        elif place == held:
+            yield from search.in_shard(shard, blocks)
+        else:
+            yield from (_answered(block, block["least"], [[]] * len(block), [[]] * len(block)) for block in blocks)
+
+
+class _Cells(NamedTuple):
+    """The bounding box of each cell's rows, and the offsets that part the numbers of all shards among the cells."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+    shards: np.ndarray
+
+
+def _located(batches: Iterator[pa.RecordBatch], search: _Search, top: TreeTop) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = search.points(batch["vector"])
+        lists = Ragged(points.ravel(), np.arange(len(points) + 1) * search.projections).to_arrow()
+        yield batch.append_column("point", lists).append_column("cell", pa.array(top.cells(points)))
+
+
+def _further_visits(batches: Iterator[pa.RecordBatch], search: _Search, cells: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each query once for every shard, but the one that it has seen, of the cells within its horizon."""
+    lows, highs, shards = cells.value
+    at_once = _VISITS_AT_ONCE // int(shards[-1]) + 1
+    for block in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
+        distances = _box_distances(search.points(block["vector"])[:, None], lows, highs)
+        queries, near = np.nonzero(distances <= search.horizon(block["least"].to_numpy())[:, None])
+        visited = places_in(shards[near], shards[near + 1])
+        visits = block.take(queries[visited.owners()])
+        is_new = visits["shard"].to_numpy() != visited.values
+        yield visits.drop_columns("shard").append_column("shard", pa.array(visited.values)).filter(is_new)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dimensions"))
+    return usable.select(F.col("vec_id").cast("long"), vector.cast("array<double>").alias("vector"))
+
+
+class _Index:
+    """The candidates, stored with their shard and their leaf in its tree."""
+
+    def __init__(self, candidates: DataFrame, search: _Search, shard_values: int):
+        # Ties go to the smaller id, so of any number of equal vectors only the first k, and a query's own, can be found.
+        first_copies = top_rows(candidates.distinct(), ["vector"], [F.asc("vec_id")], search.k + 1, "copy")
+        rows, count = materialize(first_copies.drop("copy"))
+        n_values = F.sum(F.size("vector")).alias("n_values")
+        levels = min((rows.agg(n_values).first()[0] or 0) // shard_values, MAX_CELLS - 1).bit_length()
+        self._search, self._top = search, TreeTop(np.empty((0, search.projections)), 0)
+        is_drawn = F.xxhash64("vector", "vec_id") % (count // (SAMPLE_ROWS_PER_CELL << levels) + 1) == 0
+        sample = self._located(rows.where(is_drawn)).select("point").toArrow()["point"]
+        self._top = TreeTop(Ragged.from_arrow(sample).values.reshape(-1, search.projections), levels)
+
+        boxes = (F.array(*(of(F.col("point")[at]) for at in range(search.projections))) for of in (F.min, F.max))
+        (lows, highs), n_shards = np.full((2, 1 << levels, search.projections), np.inf), np.ones(1 << levels, np.int64)
+        for cell, size, *box in self._located(rows).groupBy("cell").agg(n_values, *boxes).collect():
+            lows[cell], highs[cell], n_shards[cell] = *box, size // (2 * shard_values) + 1
+        self._cells = rows.sparkSession.sparkContext.broadcast(_Cells(lows, highs, offsets_of(n_shards)))
+
+        def with_leaves(shard: pa.Table) -> pa.Table:
+            return shard.append_column("leaf", pa.array(kd_leaves(search.points(shard["vector"]))))
+
+        shards = self.at_home(rows).withColumn("dimensions", F.size("vector")).groupBy("shard", "dimensions")
+        self._rows, _ = materialize(shards.applyInArrow(with_leaves, f"{_VECTOR}, shard long, dimensions int, leaf long"))
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        locate = partial(_located, search=self._search, top=self._top)
+        return rows.mapInArrow(locate, f"{_VECTOR}, point array<double>, cell long")
+
+    def at_home(self, rows: DataFrame) -> DataFrame:
+        """Each row with a ``shard`` of the cell in which it lies."""
+        offsets = F.lit(self._cells.value.shards)
+        first, end = offsets[F.col("cell")], offsets[F.col("cell") + 1]
+        shard = first + F.pmod(F.xxhash64("vec_id", "vector"), end - first)
+        return self._located(rows).select("vec_id", "vector", shard.alias("shard"))
+
+    def further_visits(self, answers: DataFrame) -> DataFrame:
+        """The queries again, each with every other ``shard`` that could hold a row as near as its ``least``."""
+        route = partial(_further_visits, search=self._search, cells=self._cells)
+        return answers.drop("ids", "scores").mapInArrow(route, f"{_VECTOR}, least double, shard long")
+
+    def answers(self, visits: DataFrame) -> DataFrame:
+        """Each visit with the ``ids`` and ``scores`` that it finds in its shard."""
+        asking = visits.withColumn("dimensions", F.size("vector"))
+        both = self._rows.unionByName(asking, allowMissingColumns=True).withColumn("asks", F.col("leaf").isNull())
+        tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = both.repartitionById(tasks, F.col("shard").cast("int"))
+        ordered = ordered.sortWithinPartitions("shard", "dimensions", "asks", "vec_id")
+        columns = f"{_VECTOR}, shard long, least double, ids array<long>, scores array<double>"
+        return ordered.mapInArrow(partial(_search_shards, search=self._search), columns)
 
 
 def nearest_neighbours(
@@ -144,33 +313,22 @@ def nearest_neighbours(
     """Each query's ``k`` candidates of the largest cosine: query_id, rank from 1, vec_id and the exact score.
 
     Both tables have vec_id and embedding; other columns are ignored. Each true neighbour is found with a probability
-    of at least ``confidence``. All candidates are indexed, in shards of about ``shard_values`` numbers, and blocks of
-    queries of that size visit every shard.
+    of at least ``confidence``. All candidates are indexed, in shards of about ``shard_values`` numbers. Only the cuts
+    between the cells come from a sample, of about ``SAMPLE_ROWS_PER_CELL`` rows for up to ``MAX_CELLS`` cells.
 
     A query never finds its own id, ties go to the smaller id, and an id that is repeated counts once, by its best
     row. Rows take no part if their id is null or their vector is null, zero, or holds null or a non-finite number.
-    Vectors of different lengths are not compared. With fewer than ``k`` candidates all are returned.
+    Vectors of different lengths are not compared. With fewer than ``k`` candidates all are returned, and without
+    queries or candidates there are no rows.
     """
     if k < 1 or projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, projections positive and even, and confidence between 0 and 1")
     ship_package(candidates.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
-    n_blocks, n_shards = (
-        (rows.agg(F.sum("dimensions")).first()[0] or 0) // shard_values + 1 for rows in (queries, candidates)
-    )
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_own)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    cell = ("shard", "block", "dimensions")
-    shards = dealt(candidates, "shard", n_shards, "block", n_blocks).groupBy(*cell)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*cell)
-    stretch = chi_square_quantile(confidence, projections)
-    search = partial(_search_shard, k=k, projections=projections, stretch=stretch, seed=seed)
-    found = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: search(shard, block), "query_id long, vec_id long, score double"
-    )
+    search = _Search(k, projections, chi_square_quantile(confidence, projections), seed)
+    index = _Index(_usable(candidates), search, shard_values)
+    at_home, _ = materialize(index.answers(index.at_home(_usable(queries)).withColumn("least", F.lit(-math.inf))))
+    answers = at_home.union(index.answers(index.further_visits(at_home)))
+    found = answers.select("vec_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_rows(once, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from creditmart.llm.neighbours import KdTree, chi_square_quantile, nearest_neighbours
+from creditmart.llm import neighbours
+from creditmart.llm.neighbours import KdTree, chi_square_quantile, kd_leaves, nearest_neighbours
 from creditmart.session import local_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -21,13 +22,14 @@ def test_chi_square_quantiles_equal_the_tabled_ones():
 
 def test_the_tree_gives_every_point_once_from_the_nearest_on():
     points = np.random.default_rng(0).standard_normal((700, 4)).round(1)
-    rows, distances = map(np.concatenate, zip(*KdTree(points, leaf_rows=8).nearest_first(np.zeros(4))))
+    rows, distances = map(np.concatenate, zip(*KdTree(points, kd_leaves(points, 8)).nearest_first(np.zeros(4))))
     assert sorted(rows) == list(range(700))
     assert distances == pytest.approx(np.sort((points**2).sum(axis=1)))
 
 
-@pytest.mark.parametrize("shard_values", [1 << 20, 2000], ids=["one shard", "shards and blocks"])
-def test_recall_is_high_and_scores_are_exact(spark, shard_values):
+@pytest.mark.parametrize("shard_values", [1 << 20, 2000], ids=["one shard", "cells of several shards"])
+def test_recall_is_high_and_scores_are_exact(spark, monkeypatch, shard_values):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 4)
     vectors = np.random.default_rng(1).standard_normal((1500, 32)) * np.arange(1, 1501)[:, None]
     rows = embeddings(spark, enumerate(vectors.tolist()))
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, shard_values=shard_values).collect()
@@ -38,6 +40,20 @@ def test_recall_is_high_and_scores_are_exact(spark, shard_values):
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.95
 
 
+def test_among_clustered_vectors_a_query_visits_few_shards_however_many_there_are(spark, monkeypatch):
+    visits, answers = [], neighbours._Index.answers
+    monkeypatch.setattr(neighbours._Index, "answers", lambda *both: visits.append(both[1].count()) or answers(*both))
+    generator = np.random.default_rng(2)
+    for size in (2000, 8000):
+        vectors = generator.standard_normal((size // 20, 16)).repeat(20, axis=0)
+        vectors += 0.01 * generator.standard_normal(vectors.shape)
+        rows = embeddings(spark, enumerate(vectors.tolist()))
+        found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, shard_values=2048).collect()
+        assert len(found) == size // 4 and all(row.vec_id // 20 == row.query_id // 20 for row in found)
+        # There are 16 shards at first and then 64.
+        assert sum(visits[-2:]) < 3 * size / 20
+
+
 def test_ties_go_to_the_smaller_ids_in_a_large_group_of_copies(spark):
     rows = embeddings(spark, [(number, [0.3, -1.7, 2.9]) for number in range(900)])
     found = nearest_neighbours(rows.where("vec_id = 2"), rows, shard_values=1000).orderBy("rank")
