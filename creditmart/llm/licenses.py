@@ -22,30 +22,40 @@ MAX_TEMPLATE_WORDS = 100_000
 # Labels with phrases that count wherever their words stand in a row.
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
 
-# Labels with the names and key sentences of public licences.
-TEMPLATES = (
+# Labels with the names of public licences. Their few words mean something only in their order.
+NAMES = (
     ("agpl", "GNU Affero General Public License"),
-    ("apache", "Apache License, Version 2.0"),
-    ("apache", "Licensed under the Apache License; you may not use this file except in compliance with the License"),
-    ("bsd", "BSD Clause License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "Creative Commons Attribution License"),
+    ("apache", "Apache License"),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD 2-Clause"),
+    ("bsd", "BSD 3-Clause"),
+    ("cc-by", "Creative Commons Attribution"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND 4.0"),
+    ("cc-by-nd", "CC BY-ND"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 Public Domain Dedication"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "Public Domain Dedication"),
     ("gpl", "GNU General Public License"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit", "MIT License"),
     ("mpl", "Mozilla Public License"),
+)
+
+# Labels with the key sentences of public licences, which count even if reworded a little.
+TEMPLATES = (
+    ("apache", "Licensed under the Apache License; you may not use this file except in compliance with the License"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# The end of a sentence or a paragraph. A single line break is none, since notices are wrapped.
+SENTENCE_END = r"[.!?]\s|\n[ \t\r]*+\n"
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -53,19 +63,27 @@ class _Template(NamedTuple):
     label: str
     words: frozenset[str]
     needed: int
+    in_a_row: str
 
 
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(_LOWER))
 
 
-def _templates(templates: Sequence[tuple[str, str]], containment: float) -> list[_Template]:
-    sets = [(label, frozenset(_words(text))) for label, text in templates]
-    if not 0 < containment <= 1 or not sets or not all(words for _, words in sets):
+def _templates(
+    templates: Sequence[tuple[str, str]], names: Sequence[tuple[str, str]], containment: float
+) -> list[_Template]:
+    def template(label: str, text: str, share: Fraction, in_a_row: str) -> _Template:
+        words = frozenset(_words(text))
+        return _Template(label, words, math.ceil(share * len(words)), in_a_row)
+
+    sets = [template(label, text, Fraction(str(containment)), "") for label, text in templates]
+    sets += [template(label, text, Fraction(1), f" {' '.join(_words(text))} ") for label, text in names]
+    if not 0 < containment <= 1 or not sets or not all(one.words for one in sets):
         raise ValueError("containment must be above 0 and at most 1, and every template needs a word")
-    if sum(len(words) for _, words in sets) > MAX_TEMPLATE_WORDS:
+    if sum(len(one.words) for one in sets) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates are broadcast, and may hold {MAX_TEMPLATE_WORDS} words in all")
-    return [_Template(label, words, math.ceil(Fraction(str(containment)) * len(words))) for label, words in sets]
+    return sets
 
 
 def _places(words: Column, phrase: list[str]) -> Column:
@@ -78,6 +96,20 @@ def _places(words: Column, phrase: list[str]) -> Column:
     return F.when(possible, F.array_compact(starts)).otherwise(F.array().cast("array<int>"))
 
 
+def _cut_down(blocks: Column, vocabulary: list[str]) -> Column:
+    """The blocks that have words of a template: their number, those words, and their ``wording`` with its gaps."""
+    known = F.transform(blocks, lambda block: F.transform(block, lambda word: F.when(word.isin(vocabulary), word)))
+    numbered = F.transform(known, lambda words, at: F.struct(at.alias("block"), words.alias("words")))
+    return F.transform(
+        F.filter(numbered, lambda one: F.array_max(one["words"]).isNotNull()),
+        lambda one: F.struct(
+            one["block"].alias("block"),
+            F.array_distinct(F.array_compact(one["words"])).alias("words"),
+            F.format_string(" %s ", F.array_join(one["words"], " ", "")).alias("wording"),
+        ),
+    )
+
+
 def _scanned(docs: DataFrame, phrases: Sequence[tuple[str, str]], vocabulary: list[str], separator: str) -> DataFrame:
     """The one pass over the texts: phrase counts, and each block cut down to the words that templates have."""
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
@@ -91,7 +123,7 @@ def _scanned(docs: DataFrame, phrases: Sequence[tuple[str, str]], vocabulary: li
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.array(*found).cast("array<struct<label: string, places: array<int>>>").alias("found"),
-        F.transform("blocks", lambda block: F.array_intersect(F.lit(vocabulary), block)).alias("blocks"),
+        _cut_down(F.col("blocks"), vocabulary).alias("blocks"),
     )
     places = F.flatten("found.places")
     return searched.select(
@@ -108,14 +140,14 @@ def _scanned(docs: DataFrame, phrases: Sequence[tuple[str, str]], vocabulary: li
 
 def _matches(scanned: DataFrame, templates: list[_Template], vocabulary: list[str]) -> DataFrame:
     """row_id, block, label and containment of every block and template that meet the threshold."""
-    blocks = scanned.select("row_id", F.posexplode("blocks").alias("block", "words"))
+    blocks = scanned.select("row_id", F.inline("blocks"))
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
     entries = []
-    for label, words, needed in templates:
+    for label, words, needed, in_a_row in templates:
         ordered = [word for word in rarest_first if word in words]
-        fields = {"label": label, "template": ordered, "needed": needed}
+        fields = {"label": label, "template": ordered, "needed": needed, "in_a_row": in_a_row}
         entries.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
     prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
     index = scanned.sparkSession.range(1).select(F.inline(F.array(*entries)))
@@ -132,6 +164,7 @@ def _matches(scanned: DataFrame, templates: list[_Template], vocabulary: list[st
     # A pair meets at every word that both prefixes have, and counts at the first.
     common = F.array_intersect("words", "template")
     verified = candidates.where((F.size(common) >= F.col("needed")) & (F.get(common, 0) == F.col("word")))
+    verified = verified.where(F.col("wording").contains(F.col("in_a_row")))
     return verified.select("row_id", "block", "label", (F.size(common) / F.size("template")).alias("containment"))
 
 
@@ -140,22 +173,25 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Sequence[tuple[str, str]] = PHRASES,
     containment: float = 0.85,
-    block_separator: str = r"\n",
+    block_separator: str = SENTENCE_END,
+    names: Sequence[tuple[str, str]] = NAMES,
 ) -> DataFrame:
     """One row per row of ``docs``, with the licences that its text names.
 
     Words are runs of digits, ASCII letters in lower case and non-ASCII characters. A block is the text between two
     matches of the pattern ``block_separator``, which must match no word. It carries a template's label if it holds at
-    least the share ``containment`` of the template's different words, in any order.
+    least the share ``containment`` of the template's different words, in any order. The ``names`` are joined alike,
+    but a block has to hold all their words, in a row.
 
     Returns doc_id and n_words; for the phrases n_base places, the first_word and last_word at which one starts, and
     their base_labels; ``labels`` of both kinds; ``score``, which is 1 with a phrase and else the best containment or
     0; and the ``matches`` as block number, label and containment. Labels are sorted arrays without repeats.
 
-    A null text is empty: no words, null positions, no labels. Every row stands for itself, whether its id is null or
-    repeated. Columns other than doc_id and text are ignored, and no rows give no rows.
+    A null text is empty: no words, null positions, no labels. A text of any length is searched whole. Every row stands
+    for itself, whether its id is null or repeated. Columns other than doc_id and text are ignored, and no rows
+    give no rows.
     """
-    sets = _templates(templates, containment)
+    sets = _templates(templates, names, containment)
     vocabulary = sorted(frozenset().union(*(template.words for template in sets)))
     scanned, _ = materialize(_scanned(docs, phrases, vocabulary, block_separator))
     match = F.struct("block", "label", "containment")

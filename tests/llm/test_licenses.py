@@ -38,19 +38,30 @@ def test_the_join_finds_every_block_that_contains_enough_of_a_template(spark, co
         for label, words in templates.items()
         if len(words & set(block)) / len(words) >= containment
     }
-    docs = documents(spark, enumerate("\n".join(map(" ".join, blocks)) for blocks in texts))
+    docs = documents(spark, enumerate("\n\n".join(map(" ".join, blocks)) for blocks in texts))
     found = scan_licenses(docs, [(label, " ".join(words)) for label, words in templates.items()], [], containment)
     assert expected and bag(found.selectExpr("doc_id", "inline(matches)")) == dict.fromkeys(expected, 1)
 
 
-def test_a_notice_over_several_lines_is_found_by_paragraph_despite_an_edit(spark):
+def test_a_notice_over_several_lines_is_found_despite_an_edit(spark):
     notice = "Permission is hereby granted, free of\ncharge, to anyone obtaining a copy\nof this person software"
-    docs = documents(spark, [(0, f"Intro.\n\n{notice}")])
-    assert scan_licenses(docs).first().labels == []
-    found = scan_licenses(docs, block_separator=r"\n\s*\n").first()
+    found = scan_licenses(documents(spark, [(0, f"Intro\n\n{notice}")])).first()
     assert (found.labels, found.matches[0].block, found.score) == (["mit"], 1, 14 / 15)
 
 
+def test_wrapped_notices_are_labelled_and_chance_words_are_not(spark):
+    texts = {
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ["bsd"],
+        '# Licensed under the Apache\n# License, Version 2.0 (the "License");\n# you may not use this file': ["apache"],
+        "you can redistribute it and/or modify\r\nit under the terms of the GNU GPL, a public license": ["gpl"],
+        "The professor at MIT lost a driving license.": [],
+        "She teaches at MIT. License plates are sold in the hall.": [],
+        "Take the license, MIT said, by CC in NC.": [],
+    }
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.labels for row in found.collect()] == list(texts.values())
+
+
 def test_odd_rows_each_get_a_row_without_python(spark):
     found = scan_licenses(documents(spark, [*odd_rows(), (50, "cc by")]))
     assert found.count() == len(odd_rows()) + 1
