@@ -27,6 +27,7 @@ CLASS_LIMITS = (16, 512)
 
 _SIGNATURE_MASK = (1 << 63) - 1
 _MEMBERS_PER_SALT = 64
+_SKETCH_WORDS = 16
 
 
 def _at_least(percent: int, size: int) -> int:
@@ -93,6 +94,29 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     return pairs.select(left.alias("left"), "right")
 
 
+def _sketches(shingles: pa.Array) -> pa.Array:
+    """For each set a fixed number of bits, each of which is the parity of the shingles that fall on it."""
+    sets = Ragged.from_arrow(shingles)
+    words, bits = np.divmod(sets.values % (64 * _SKETCH_WORDS), 64)
+    sketches = np.zeros(len(shingles) * _SKETCH_WORDS, np.int64)
+    np.bitwise_xor.at(sketches, sets.owners() * _SKETCH_WORDS + words, 1 << bits)
+    return Ragged(sketches, np.arange(len(shingles) + 1) * _SKETCH_WORDS).to_arrow()
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches cannot rule out. Each bit in which two differ takes a shingle that only one has."""
+    sketch = F.struct("size", F.size("shingles").alias("shared"), F.arrow_udf(_sketches, "array<long>")("shingles"))
+    sketch = sketch.cast("struct<size: long, shared: long, bits: array<long>>")
+    sketches, _ = materialize(sets.select("set_key", sketch.alias("sketch")))
+    left, right = (sketches.toDF(side, f"{side}_set") for side in ("left", "right"))
+    pairs = look_up(materialize(pairs)[0], right, "right", "left").join(left, "left")
+    words = ((F.col("left_set.bits")[at], F.col("right_set.bits")[at]) for at in range(_SKETCH_WORDS))
+    differing = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in words)
+    twice_common = F.col("left_set.shared") + F.col("right_set.shared") - differing
+    possible = (100 + percent) * twice_common >= 2 * percent * (F.col("left_set.size") + F.col("right_set.size"))
+    return materialize(pairs.where(possible).select("left", "right"))[0]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar enough. One ``right`` may be paired with all of a large group."""
     left, right = (
@@ -146,7 +170,8 @@ def _set_components(sets: DataFrame, percent: int, class_limits: Sequence[int])
     outsiders = undecided.where(F.col("root") != F.col("largest"))
     outsiders = outsiders.select("signature", every_salt, holder, F.col("root").alias("other_root"))
     across = undecided.join(outsiders, ["signature", "salt"]).where(F.col("root") != F.col("other_root"))
-    return connected_components(_verified(_pairs(across), sets, percent).union(roots))
+    # Texts put together from the same passages meet here in great numbers, so only likely pairs fetch their sets.
+    return connected_components(_verified(_plausible(_pairs(across), sets, percent), sets, percent).union(roots))
 
 
 def _grouped(docs: DataFrame, width: int, percent: int, class_limits: Sequence[int], hot_from: int) -> DataFrame:
@@ -178,9 +203,9 @@ def similar_groups(
     Two documents link if their intersection is at least ``percent`` of their union. Shingles and sets are compared
     by 64-bit hashes. ``class_limits`` and ``hot_from`` change the work, never the result.
 
-    A text of fewer words is one shingle. A null or blank text has none and links with nothing. Repeated rows are
-    returned as often as they came. A row without an id links like any other, but names no group. Columns other
-    than doc_id and text are ignored, and no rows give no rows.
+    A text of fewer words is one shingle, and one of any length counts whole. A null or blank text has none and links
+    with nothing. Repeated rows are returned as often as they came. A row without an id links like any other, but names
+    no group. Columns other than doc_id and text are ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, width, percent, class_limits, hot_from)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))

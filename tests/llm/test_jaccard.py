@@ -102,6 +102,22 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 3 * 1500
 
 
+def test_of_texts_made_from_the_same_passages_few_but_the_linked_fetch_their_sets(spark, monkeypatch):
+    counts, plausible = [], jaccard._plausible
+
+    def counting(pairs, sets, percent):
+        likely = plausible(pairs, sets, percent)
+        counts.extend([pairs.count(), likely.count(), jaccard._verified(likely, sets, percent).count()])
+        return likely
+
+    monkeypatch.setattr(jaccard, "_plausible", counting)
+    generator, passages = random.Random(0), [prose(seed, 64) for seed in range(12)]
+    rows = [(number, " ".join(generator.sample(passages, 5))) for number in range(400)]
+    assert bag(similar_groups(documents(spark, rows))) == groups_by_all_pairs(rows)
+    candidates, fetching, linked = counts
+    assert candidates > 5000 and fetching <= 3 * linked + 20
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(3, prose(1)), (2, prose(1) + " more"), (2, prose(1) + " more"), (4, None), (None, "x")])
     kept = drop_near_duplicates(docs)
