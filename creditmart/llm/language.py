@@ -2,7 +2,8 @@
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.arrays import Ragged, offsets_of, text_bytes
 from creditmart.llm.workers import ship_package, sliced, text_function
+from creditmart.operators.columns import computed_once
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 17
 MAX_LANGUAGES = 256
+# A language's usual n-grams are its most frequent ones, which together make up this share of its text.
+USUAL_SHARE = 0.999
 
 _FEATURES = 1 << FEATURE_BITS
 _LANGUAGES_PER_FLUSH = 32
@@ -81,14 +85,15 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, the logarithm of each one's share, and of each feature's probability in each."""
+    """The languages in order, the logarithms of their shares and of each feature's probability, and which are usual."""
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    is_usual: np.ndarray
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (score, familiarity) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages and len(texts):
             features, has_letter = _features(texts)
             columns = features.values.astype(np.intp)
@@ -96,18 +101,31 @@ class LanguageModel:
             # Every character is in n-grams of each length, so their evidence is averaged.
             joint = np.array(sums, np.float64).T / LONGEST_NGRAM + self.log_priors
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            longest = Ragged(columns[LONGEST_NGRAM - 1 :: LONGEST_NGRAM], features.offsets // LONGEST_NGRAM)
+            usual = self.is_usual[np.repeat(joint.argmax(axis=1), longest.sizes), longest.values]
+            familiarity = has_letter * longest.where(usual).sizes / np.maximum(longest.sizes, 1)
             best, score = np.where(has_letter, joint.argmax(axis=1), best), np.where(has_letter, posterior, 0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score, familiarity], ["lang_pred", "score", "familiarity"])
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of lang_pred and its posterior probability as ``score``, from the whole text alone.
 
+        The posterior only weighs the learnt languages against each other, and is near 1 even for a text in none of them.
+        ``familiarity`` tells those apart: the share of a text's longest n-grams that are usual in its language.
+
         Ties go to the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is
         every text if the model learnt no language.
         """
         shared = spark.sparkContext.broadcast(self)
-        return text_function(spark, lambda texts: shared.value._predict(texts), "lang_pred string, score double")(text)
+        fields = "lang_pred string, score double, familiarity double"
+        return text_function(spark, lambda texts: shared.value._predict(texts), fields)(text)
+
+
+def _usual(counts: np.ndarray) -> np.ndarray:
+    rising = np.sort(counts)
+    totals = np.cumsum(rising, dtype=np.float64)
+    return counts >= rising[np.searchsorted(totals, (1 - USUAL_SHARE) * totals[-1])]
 
 
 def fit_language_model(docs: DataFrame, smoothing: float = 0.1, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
@@ -130,15 +148,34 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1, max_languages: i
     cells = counts.select(place.alias("place"), "feature", "count").toArrow()
     matrix = np.zeros((len(languages), _FEATURES), np.float32)
     matrix[cells["place"].to_numpy(), cells["feature"].to_numpy()] = cells["count"].to_numpy()
+    is_usual = np.array(list(map(_usual, matrix)))
 
     # A feature that no language has is no evidence, rather than evidence for the one with the least text.
     known = matrix.any(axis=0)
     matrix += smoothing
     matrix = np.log(matrix / matrix[:, known].sum(axis=1, keepdims=True)) * known
     documents = np.array([count for _, count in shares], np.float64)
-    return LanguageModel(languages, np.log(documents / max(documents.sum(), 1)), matrix)
+    return LanguageModel(languages, np.log(documents / max(documents.sum(), 1)), matrix, is_usual)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
-    """The rows, with all their columns, whose language the model tells with a probability of ``min_score`` or more."""
-    return docs.where(model.predict(docs.sparkSession, "text")["score"] >= min_score)
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.6,
+    min_familiarity: float = 0.6,
+) -> DataFrame:
+    """The rows, with all their columns, that are clearly in one of ``languages``, by default any that the model learnt.
+
+    A text goes if its language is in doubt, or if it is too unlike even the likeliest one. Asking for a language that
+    the model lacks is an error, and so is having rows to judge with a model that learnt none.
+    """
+    wanted = model.languages if languages is None else sorted(languages)
+    if unknown := [language for language in wanted if language not in model.languages]:
+        raise ValueError(f"the model has not learnt {', '.join(unknown)}")
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("the model has learnt no language; some rows need a lang and a text with a letter")
+    name = f"language_{uuid.uuid4().hex}"
+    found, judged = F.col(name), docs.withColumn(name, computed_once(model.predict(docs.sparkSession, "text")))
+    is_clear = (found["score"] >= min_score) & (found["familiarity"] >= min_familiarity)
+    return judged.where(found["lang_pred"].isin(wanted) & is_clear).drop(name)

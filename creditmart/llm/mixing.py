@@ -195,7 +195,11 @@ def sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as the plan says."""
+    """The rows of ``docs`` with all their columns, each as often as the plan says.
+
+    A null source is one like any other, and a text without words, null too, is dropped. A text of any length counts
+    whole, equal rows get equally many copies, further columns pass through whatever their names, and no rows give none.
+    """
     size, key = word_count("text").alias("size"), _key(F.col("source")).alias("key")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", size, key)
     copies = _copies(F.col("doc_id"), F.col("size")).cast("int")

@@ -123,7 +123,8 @@ def pack_along_curve(
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """sequence_id, n_tokens, the ``offsets`` at which its pieces start, and its ``ids`` in the pieces' format.
 
-    A sequence is padded to ``sequence_tokens``, unless its length is a power of two.
+    A sequence is padded to ``sequence_tokens``, unless its length is a power of two. The pieces have no nulls, ties or
+    repeats, since each has a place of its own. Other columns are ignored, and no pieces give no sequences.
     """
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")

@@ -21,7 +21,7 @@ MIN_SCORE = 0.3
 
 _WORD_FEATURES, _SHAPE_FEATURES = 1 << 20, 1 << 16
 _FEATURES = _WORD_FEATURES + _SHAPE_FEATURES
-_MAX_EPOCHS = 30
+_MAX_EPOCHS = 1000
 _TOLERANCE = 0.1
 
 
@@ -90,8 +90,8 @@ def dual_coordinate_descent(
                 bias += (dual - duals[at]) * sign
                 duals[at] = dual
         if violation < _TOLERANCE:
-            break
-    return weights, bias
+            return weights, bias
+    raise RuntimeError(f"the margins have not settled after {_MAX_EPOCHS} epochs; lower the cost")
 
 
 def _fit_fold(sample: pa.Table, cost: float) -> pa.Table:

@@ -94,10 +94,9 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
     sample = training_sample(docs, read_table(spark, folder, "labels").where(~held_out), "toxic")
-    grade = toxicity.severity_grade(F.col("text"), F.col("label"))
-    model = toxicity.fit_toxicity_model(sample.select("text", grade.alias("grade")))
+    model = toxicity.fit_toxicity_model(toxicity.grade_by_margin(sample))
     predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict(spark, "text").alias("predicted"))
-    graded = predicted.select("doc_id", "held_out", "predicted.*")
+    graded = predicted.select("doc_id", "held_out", "predicted.*").drop("margin")
     return graded.withColumn("toxic", F.col("p_toxic") >= toxicity.TOXIC_FROM)
 
 

@@ -113,7 +113,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     written last, and a folder that has one already is an error.
 
     A null text is empty. Null ids come first, and rows that share an id are all written, ordered by their text.
-    Columns other than doc_id and text are ignored. No rows give an empty index.
+    A text of any length is one record. Columns other than doc_id and text are ignored. No rows give an empty index.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, f"{folder}/index"):

@@ -4,9 +4,10 @@ One weight per term gives a text its score, and rising thresholds cut that score
 P(grade > j) = sigmoid(score - threshold[j]). Grade 0 is clean.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +17,27 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.arrays import Ragged, Words, sigmoid
 from creditmart.llm.workers import text_function
+from creditmart.operators.joins import stored_for_lookup
 from creditmart.scratch import materialize
 
-MAX_TERMS = 512
 STEM_BYTES = (4, 5, 6, 7)
 # Missing a toxic text costs more than losing a clean one, so a text is flagged well below even odds.
 TOXIC_FROM = 0.3
 
-# Everyday English insults. They only grade texts that are already labelled toxic; the model learns its own terms.
-INSULTS = ("clown", "disgusting", "dumb", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
 # The chi-square value, at one degree of freedom, that chance exceeds once in a thousand.
 _SIGNIFICANT = 10.83
 _RIDGE = 1e-3
-_MAX_STEPS = 60
+_MAX_STEPS = 1000
 _IS_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
 
 
-def severity_grade(
-    text: Column, toxic: Column, insults: Sequence[str] = INSULTS, steps: Sequence[int] = (3, 8)
-) -> Column:
-    """Grades from yes-or-no labels: 0 if clean, else 1 and one more for each of ``steps`` that its insults reach."""
-    found = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(rf"(?i)\b(?:{'|'.join(map(re.escape, insults))})\b"))
-    return F.when(toxic > 0, sum(((found >= step).cast("int") for step in steps), F.lit(1))).when(toxic <= 0, 0)
+class Sparse(NamedTuple):
+    """The cells of a matrix that are not 0, and its number of columns."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
 
 
 def _terms(texts: pa.Array) -> Ragged:
@@ -61,44 +60,67 @@ def _feature(counts: np.ndarray) -> np.ndarray:
     return np.log2(1 + counts)
 
 
-def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, n_grades: int, sparsity: float) -> np.ndarray:
-    """The weights and then the thresholds of greatest likelihood, by damped Newton steps.
+def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system that is known only by its products; ``scale`` is about its diagonal."""
+    solution, rest, direction = np.zeros(len(target)), target, target / scale
+    size = first_size = rest @ direction
+    while size > 1e-6 * first_size:
+        image = times(direction)
+        length = size / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        size, last_size = rest @ (rest / scale), size
+        direction = rest / scale + size / last_size * direction
+    return solution
+
+
+def fit_cumulative_link(features: Sparse, grades: np.ndarray, n_grades: int, sparsity: float) -> np.ndarray:
+    """The weights and then the thresholds of greatest likelihood, by damped Newton steps that form no matrix.
 
     The weights bear an L1 penalty, as a ridge that is weighted anew at each step. One more featureless row of each
-    grade keeps the thresholds finite and apart.
+    grade keeps the thresholds finite and apart. Fails rather than return a fit that has not settled.
     """
-    n_terms = features.shape[1]
-    features = np.vstack([features, np.zeros((n_grades, n_terms))])
+    rows, columns, values, n_terms = features
     grades = np.concatenate([grades, np.arange(n_grades)])
-    cuts = -np.eye(n_grades + 1)[:, 1:-1]
-    below, above = np.hstack([features, cuts[grades]]), np.hstack([features, cuts[grades + 1]])
+    cuts = np.array([grades, grades + 1])
+    outermost = np.where(cuts == 0, np.inf, np.where(cuts == n_grades, -np.inf, 0))
 
-    def tails(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row the probability of at least its grade, and of a higher one."""
-        at_least = np.where(grades > 0, sigmoid(below @ point), 1)
-        return at_least, np.where(grades < n_grades - 1, sigmoid(above @ point), 0)
+    def margins(point: np.ndarray) -> np.ndarray:
+        """Each row's score less the threshold below its grade, and less the one above."""
+        return np.bincount(rows, values * point[columns], len(grades)) - np.pad(point[n_terms:], 1)[cuts]
+
+    def transposed(by_margin: np.ndarray, cells: np.ndarray = values) -> np.ndarray:
+        by_term = np.bincount(columns, cells * by_margin.sum(axis=0)[rows], n_terms)
+        return np.concatenate([by_term, -np.bincount(cuts.ravel(), by_margin.ravel())[1:-1]])
 
     def loss(point: np.ndarray, ridge: np.ndarray) -> float:
-        likelihoods = np.subtract(*tails(point))
-        return -np.log(likelihoods).sum() + ridge @ point**2 / 2 if likelihoods.min() > 0 else np.inf
+        below, above = margins(point) + outermost
+        if (below <= above).any():
+            return np.inf
+        surprise = np.logaddexp(0, -below) + np.logaddexp(0, above) - np.log(-np.expm1(above - below))
+        return surprise.sum() + ridge @ point**2 / 2
+
+    def curvature(bends: np.ndarray, coupling: np.ndarray, ridge: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        moved = margins(direction)
+        return transposed(bends * moved + coupling * (moved - moved[::-1])) + ridge * direction
 
     shares_above = np.cumsum(np.bincount(grades)[::-1])[::-1][1:] / len(grades)
     point = np.concatenate([np.zeros(n_terms), np.log(1 / shares_above - 1)])
-    ridge = np.concatenate([np.full(n_terms, sparsity), np.full(n_grades - 1, _RIDGE)])
+    ridge = np.concatenate([np.full(n_terms, sparsity + _RIDGE), np.full(n_grades - 1, _RIDGE)])
     for _ in range(_MAX_STEPS):
-        upper, lower = tails(point)
-        rise, fall = (tail * (1 - tail) / (upper - lower) for tail in (upper, lower))
-        scores = below * rise[:, None] - above * fall[:, None]
-        bends = (below.T * (rise * (1 - 2 * upper))) @ below - (above.T * (fall * (1 - 2 * lower))) @ above
-        step = np.linalg.solve(scores.T @ scores - bends + np.diag(ridge), scores.sum(axis=0) - ridge * point)
+        below, above = margins(point) + outermost
+        tails, pull = sigmoid(np.array([below, above])), 1 / np.expm1(below - above)
+        bends, coupling = tails * (1 - tails), pull * (1 + pull)
+        downhill = transposed(np.array([1 - tails[0] + pull, -tails[1] - pull])) - ridge * point
+        scale = np.abs(transposed(bends, values**2)) + ridge
+        step = _conjugate_gradient(partial(curvature, bends, coupling, ridge), downhill, scale)
+        if np.abs(step).max() < 1e-2:
+            return point
         before = loss(point, ridge)
-        while np.abs(step).max() > 1e-9 and loss(point + step, ridge) > before:
+        while loss(point + step, ridge) > before:
             step /= 2
         point += step
-        if np.abs(step).max() < 1e-2:
-            break
         ridge[:n_terms] = sparsity / (np.abs(point[:n_terms]) + 1e-3) + _RIDGE
-    return point
+    raise RuntimeError(f"the weights have not settled after {_MAX_STEPS} steps; raise the sparsity")
 
 
 @dataclass(frozen=True)
@@ -113,20 +135,22 @@ class ToxicityModel:
         terms = _terms(texts)
         known, counts = terms.where(pc.is_in(terms.values, pa.array(self.terms)).to_numpy(False)).counted()
         parts = self.weights[np.searchsorted(self.terms, known.values)] * _feature(counts)
-        exceeds = sigmoid(Ragged(parts, known.offsets).sums()[:, None] - self.thresholds)
-        fields = [exceeds.sum(axis=1), exceeds[:, 0].copy(), (exceeds > 0.5).sum(axis=1, dtype=np.int32)]
-        return pa.StructArray.from_arrays(fields, ["severity", "p_toxic", "grade"])
+        margins = Ragged(parts, known.offsets).sums() - self.thresholds[:, None]
+        exceeds = sigmoid(margins)
+        fields = [exceeds.sum(axis=0), exceeds[0], (exceeds > 0.5).sum(axis=0, dtype=np.int32), margins[0]]
+        return pa.StructArray.from_arrays(fields, ["severity", "p_toxic", "grade", "margin"])
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the expected grade as ``severity``, the probability of a grade above 0, and the median ``grade``.
 
-        The whole text counts, so a long one does not dilute an insult. A null text is empty, and has score 0.
+        ``margin`` is the log-odds of that probability. The whole text counts, so a long one does not dilute an insult.
+        A null text is empty, and has score 0. Of two grades that tie for the median the lower is given.
         """
-        return text_function(spark, self._predict, "severity double, p_toxic double, grade int")(text)
+        return text_function(spark, self._predict, "severity double, p_toxic double, grade int, margin double")(text)
 
 
-def _telling_terms(cells: DataFrame, n_clean: int, n_toxic: int, max_terms: int) -> DataFrame:
-    """The terms whose presence depends most on whether a text is toxic, by the likelihood-ratio test."""
+def _telling_terms(cells: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """All terms whose presence depends on whether a text is toxic, by the likelihood-ratio test."""
     is_toxic = F.col("grade") > 0
     held = cells.groupBy("term").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
 
@@ -138,34 +162,56 @@ def _telling_terms(cells: DataFrame, n_clean: int, n_toxic: int, max_terms: int)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     gain = entropy(F.lit(n_toxic), F.lit(n_clean)) - entropy(toxic, clean) - entropy(n_toxic - toxic, n_clean - clean)
-    telling = held.select("term", (2 * gain).alias("statistic")).where(F.col("statistic") >= _SIGNIFICANT)
-    return telling.orderBy(F.desc("statistic"), "term").limit(max_terms).select("term")
-
+    return held.where(2 * gain >= _SIGNIFICANT).select("term")
 
-def fit_toxicity_model(
-    sample: DataFrame, n_grades: int = 4, max_terms: int = MAX_TERMS, sparsity: float = 1.0
-) -> ToxicityModel:
-    """Fit on ``text`` and ``grade`` of a bounded sample, such as ``training_sample`` gives.
 
-    Spark counts the words and picks the ``max_terms`` most telling ones; only their counts are gathered for the fit.
-    Rows with a null grade or one outside 0 to ``n_grades`` - 1 take no part, and repeated rows count each time.
-    Without rows all grades are equally likely.
-    """
-    if n_grades < 2:
-        raise ValueError("there must be two grades at least")
+def _with_terms(sample: DataFrame, *keep: Column | str) -> DataFrame:
+    """The sample stored with the counted terms of each text, and a number for each ``row``."""
     counted = text_function(sample.sparkSession, _counted_terms, "array<struct<term: long, count: long>>")
-    graded = sample.where(F.col("grade").between(0, n_grades - 1))
-    graded = graded.select(F.monotonically_increasing_id().alias("row"), "grade", counted("text").alias("terms"))
-    graded, _ = materialize(graded)
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(sample.select(*keep, row, counted("text").alias("terms")))[0]
+
+
+def _fit(graded: DataFrame, n_grades: int, sparsity: float) -> ToxicityModel:
     rows = graded.select("row", F.col("grade").cast("long")).toArrow().sort_by("row")
     grades = rows["grade"].to_numpy()
-
     cells = graded.select("row", "grade", F.inline("terms"))
-    telling = _telling_terms(cells, int((grades == 0).sum()), int((grades > 0).sum()), max_terms)
-    cells = cells.join(F.broadcast(telling), "term").select("row", "term", "count").toArrow()
+    telling = stored_for_lookup(_telling_terms(cells, int((grades == 0).sum()), int((grades > 0).sum())))
+    cells = cells.join(telling, "term").select("row", "term", "count").toArrow()
     terms, columns = np.unique(cells["term"].to_numpy(), return_inverse=True)
-    features = np.zeros((len(grades), len(terms)))
     places = np.searchsorted(rows["row"].to_numpy(), cells["row"].to_numpy())
-    features[places, columns] = _feature(cells["count"].to_numpy())
+    features = Sparse(places, columns, _feature(cells["count"].to_numpy()), len(terms))
     point = fit_cumulative_link(features, grades, n_grades, sparsity)
     return ToxicityModel(terms, point[: len(terms)], point[len(terms) :])
+
+
+def fit_toxicity_model(sample: DataFrame, n_grades: int = 4, sparsity: float = 1.0) -> ToxicityModel:
+    """Fit on ``text`` and ``grade`` of a bounded sample, such as ``training_sample`` gives; other columns are ignored.
+
+    Spark counts the terms and tests each against the grades. All that tell anything, however many, are gathered for the
+    fit as sparse counts. Rows with a null grade or one outside 0 to ``n_grades`` - 1 take no part, and repeated rows
+    count each time. Without rows all grades are equally likely.
+    """
+    if n_grades < 2:
+        raise ValueError("there must be two grades at least")
+    return _fit(_with_terms(sample.where(F.col("grade").between(0, n_grades - 1)), "grade"), n_grades, sparsity)
+
+
+def grade_by_margin(sample: DataFrame, n_grades: int = 4, folds: int = 3, sparsity: float = 1.0) -> DataFrame:
+    """``text`` and ``grade`` for a bounded sample whose ``label`` only says whether a text is toxic.
+
+    Clean texts have grade 0. Each toxic one is scored by a yes-or-no model that was fitted without it or any copy of
+    it, and the margins are cut into equally frequent grades; equal margins get the same. Null labels take no part.
+    """
+    is_toxic, fold = F.col("label") > 0, F.pmod(F.xxhash64("text"), F.lit(folds))
+    labelled = sample.where(is_toxic.isNotNull())
+    rows = _with_terms(labelled, "text", is_toxic.cast("int").alias("grade"), fold.alias("fold"))
+
+    def scored(own: Column) -> DataFrame:
+        predicted = _fit(rows.where(~own), 2, sparsity).predict(sample.sparkSession, "text")
+        return rows.where(own & (F.col("grade") > 0)).select("text", predicted["margin"].alias("margin"))
+
+    toxic, _ = materialize(reduce(DataFrame.union, (scored(F.col("fold") == number) for number in range(folds))))
+    steps = toxic.approxQuantile("margin", [step / (n_grades - 1) for step in range(1, n_grades - 1)], 0)
+    grade = sum(((F.col("margin") > step).cast("int") for step in steps), F.lit(1))
+    return rows.where(F.col("grade") == 0).select("text", "grade").union(toxic.select("text", grade))

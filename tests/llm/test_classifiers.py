@@ -1,14 +1,18 @@
 """Language, quality and toxicity on made-up languages, made-up junk and made-up insults."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
+from creditmart.llm import quality, toxicity
 from creditmart.llm.arrays import sigmoid
 from creditmart.llm.labelled import training_sample
 from creditmart.llm.language import fit_language_model, keep_identified
 from creditmart.llm.quality import dual_coordinate_descent, fit_quality_model, keep_good
-from creditmart.llm.toxicity import fit_cumulative_link, fit_toxicity_model, severity_grade
+from creditmart.llm.toxicity import Sparse, fit_cumulative_link, fit_toxicity_model, grade_by_margin
 from creditmart.session import local_table
 from tests.builders import bag
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose, with_clashing_columns
@@ -41,7 +45,7 @@ def test_a_prediction_does_not_depend_on_the_other_rows(spark, language_model):
     column = language_model.predict(spark, "text")
     together = results(spark, column, [*ODD_TEXTS, "ok ka", "lo"])
     assert together[-2:] == results(spark, column, ["ok ka"]) + results(spark, column, ["lo"])
-    assert [at for at, row in enumerate(together) if row == ("und", 0)] == [0, 1, 2, 5]
+    assert [at for at, row in enumerate(together) if row == ("und", 0, 0)] == [0, 1, 2, 5]
     assert all(0 <= row.score <= 1 for row in together)
 
 
@@ -51,10 +55,40 @@ def test_texts_without_a_clear_language_are_dropped(spark, language_model):
     assert kept.columns == docs.columns and bag(kept.select("doc_id")) == {(1,): 2}
 
 
+def test_languages_are_selected_and_text_in_none_that_was_learnt_goes(spark, language_model):
+    texts = [prose(5), prose(6, 40, LANGUAGES["bb"]), "asdfgh qwerty zxcvb hjkl " * 9, "hyvää päivää kaikille " * 9]
+    docs = documents(spark, enumerate(texts))
+    assert bag(keep_identified(docs, language_model).select("doc_id")) == {(0,): 1, (1,): 1}
+    assert bag(keep_identified(docs, language_model, ["bb", "cc"]).select("doc_id")) == {(1,): 1}
+    with pytest.raises(ValueError, match="not learnt zz"):
+        keep_identified(docs, language_model, ["zz"])
+    with pytest.raises(ValueError, match="no language"):
+        keep_identified(docs, fit_language_model(documents(spark, [], WITH_LANGUAGE)))
+
+
+def test_posteriors_equal_a_serial_naive_bayes_on_the_n_grams_themselves(spark):
+    def grams(text):
+        tails = (f" {word}  "[at:] for word in text.split() for at in range(len(word) + 1))
+        return Counter(tail[:length] for tail in tails for length in (1, 2, 3))
+
+    training = [("ab abc ca", "x"), ("ba a", "x"), ("cab bc cc b", "y")]
+    counts = {name: sum((grams(text) for text, lang in training if lang == name), Counter()) for name in "xy"}
+    known, texts, expected = counts["x"].keys() | counts["y"].keys(), ["ab", "bc", "ca b", "c q"], []
+    for text in texts:
+        joint = {}
+        for name, own in counts.items():
+            shares = {gram: (own[gram] + 0.1) / (own.total() + 0.1 * len(known)) for gram in known}
+            evidence = math.prod(shares.get(gram, 1) ** (count / 3) for gram, count in grams(text).items())
+            joint[name] = evidence * sum(lang == name for _, lang in training)
+        expected.append((max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)))
+    model = fit_language_model(documents(spark, training, "text string, lang string"))
+    assert [row[:2] for row in results(spark, model.predict(spark, "text"), texts)] == expected
+
+
 def test_tied_languages_go_by_name_and_too_many_are_refused(spark):
     docs = documents(spark, [(0, "same", "y"), (1, "same", "x")], WITH_LANGUAGE)
-    assert results(spark, fit_language_model(docs).predict(spark, "text"), ["same"]) == [("x", 0.5)]
-    assert results(spark, fit_language_model(docs.limit(0)).predict(spark, "text"), ["same"]) == [("und", 0)]
+    assert results(spark, fit_language_model(docs).predict(spark, "text"), ["same"]) == [("x", 0.5, 1)]
+    assert results(spark, fit_language_model(docs.limit(0)).predict(spark, "text"), ["same"]) == [("und", 0, 0)]
     with pytest.raises(ValueError, match="more than 1"):
         fit_language_model(docs, max_languages=1)
 
@@ -78,6 +112,34 @@ def test_dual_coordinate_descent_finds_the_widest_margin():
     assert weights[0] == pytest.approx(0.5, abs=0.05) and bias == pytest.approx(0, abs=0.1)
 
 
+def test_a_fold_equals_a_dense_solution_of_the_dual_problem(monkeypatch):
+    monkeypatch.setattr(quality, "_TOLERANCE", 1e-4)
+    labels, is_own = np.arange(40) % 3 > 0, np.arange(40) >= 30
+    features = quality._indicators(pa.array([prose(at) if good else junk(at // 3) for at, good in enumerate(labels)]))
+    sample = {"doc_id": np.arange(40), "label": labels * 1, "is_own": is_own, "fold": [0] * 40}
+    fitted = quality._fit_fold(pa.table(sample | {"features": features.to_arrow()}), cost=1.0)
+
+    names = np.unique(features.values)
+    held, is_word = np.array([np.isin(names, row) for row in features.rows()]), names < quality._WORD_FEATURES
+    good, bad = (held[~is_own & side].sum(axis=0) * 32 / ((~is_own & side).sum() + 1) + 1 for side in (labels, ~labels))
+    sizes = np.where(is_word, *(held[:, kind].sum(axis=1, keepdims=True) for kind in (is_word, ~is_word)))
+    dense = np.column_stack([held * np.log(good / bad) / np.sqrt(sizes), np.ones(40)])
+    signed = (dense * np.where(labels, 1, -1)[:, None])[~is_own]
+    kernel, duals = signed @ signed.T, np.zeros(30)
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - kernel @ duals) / kernel.trace(), 0, 1)
+    assert fitted["margins"][0].as_py() == pytest.approx(dense[is_own] @ (duals @ signed), abs=1e-3)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
+    monkeypatch.setattr(quality, "_MAX_EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        dual_coordinate_descent([np.array([0])], [np.ones(1, np.float32)], np.array([1]), 1, cost=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_cumulative_link(sparse(np.eye(2).repeat(9, axis=0)), np.arange(2).repeat(9), 2, sparsity=1.0)
+
+
 def test_junk_in_unseen_words_is_rejected_and_prose_kept(spark):
     rows = [(seed, prose(seed) if seed % 4 else junk(seed)) for seed in range(200)]
     labels = local_table(spark, [(seed, int(seed % 4 > 0)) for seed in range(200)], "doc_id long, quality int")
@@ -99,12 +161,38 @@ def test_quality_without_both_classes_leans_to_what_it_saw(spark, labelled, lean
     assert np.sign(results(spark, model.score(spark, "text"), ["one"])[0] - 0.5) == lean
 
 
+def sparse(dense):
+    return Sparse(*np.nonzero(dense), dense[dense != 0], dense.shape[1])
+
+
+def test_the_cumulative_link_fit_equals_a_plain_search_for_the_least_penalised_loss():
+    generator = np.random.default_rng(1)
+    features = generator.poisson(0.7, (150, 4)).astype(float)
+    grades = np.digitize(features @ [2, -1.5, 1, 0] + generator.logistic(size=150), [0.5, 2.5])
+
+    def loss(point):
+        scores = np.append(features @ point[:4], [0, 0, 0])
+        shares = -np.diff(sigmoid(scores[:, None] - point[4:]), prepend=1, append=0)
+        return -np.log(shares[np.arange(153), [*grades, 0, 1, 2]]).sum() + 3 * np.abs(point[:4]).sum()
+
+    best = np.array([0, 0, 0, 0, 0.5, 2.5])
+    for step in np.repeat(0.25 * 0.5 ** np.arange(9), 40):
+        best = min((best + move for move in step * np.vstack([np.zeros(6), np.eye(6), -np.eye(6)])), key=loss)
+    assert fit_cumulative_link(sparse(features), grades, 3, sparsity=3.0) == pytest.approx(best, abs=0.05)
+
+
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    rows = [(f"{number:03d}", 1) for number in range(700)] * 9 + [("fine", 0)] * 12_000
+    model = fit_toxicity_model(documents(spark, rows, "text string, grade int"), n_grades=2)
+    assert len(model.terms) == 701
+
+
 def test_cumulative_link_recovers_the_weights_and_thresholds_that_made_the_grades():
     generator = np.random.default_rng(0)
     features, truth = generator.poisson(0.5, (20_000, 3)).astype(float), np.array([2.0, -1.0, 0.0, 0.5, 1.5, 3.0])
     exceeds = sigmoid((features @ truth[:3])[:, None] - truth[3:])
     grades = (generator.random((len(features), 1)) < exceeds).sum(axis=1)
-    assert fit_cumulative_link(features, grades, 4, sparsity=1.0) == pytest.approx(truth, abs=0.08)
+    assert fit_cumulative_link(sparse(features), grades, 4, sparsity=1.0) == pytest.approx(truth, abs=0.08)
 
 
 def test_severity_rises_with_the_insults_and_catches_new_endings(spark):
@@ -129,8 +217,12 @@ def test_without_rows_all_grades_are_equally_likely(spark):
     assert results(spark, model.predict(spark, "text"), ["any"])[0].severity == pytest.approx(1.5, abs=0.01)
 
 
-def test_grades_count_insults_only_in_texts_labelled_toxic(spark):
-    rows = [("oaf " * 9, 0), (None, 1), ("OAF, oaf oafs", 1), ("oaf " * 3, 1), ("oaf " * 8, 1), ("oaf", None)]
-    grade = severity_grade(F.col("text"), F.col("toxic"), ["oaf"])
-    graded = local_table(spark, rows, "text string, toxic int").select(grade)
-    assert [row[0] for row in graded.collect()] == [0, 1, 1, 2, 3, None]
+def test_yes_or_no_labels_are_graded_by_their_margins_and_equal_texts_alike(spark):
+    counts = [(0, 0, 0, 1, 6, 40)[seed % 6] for seed in range(300)]
+    rows = [(" ".join([prose(seed), *["grumbok"] * count]), int(count > 0)) for seed, count in enumerate(counts)]
+    sample = documents(spark, [*rows, *rows[:12], (None, 0), ("unlabelled", None)], "text string, label int")
+    graded = bag(grade_by_margin(sample))
+    assert (len(graded), graded.total()) == (301, 313)
+    grades = dict(graded.keys())
+    means = [np.mean([grades[text] for (text, _), own in zip(rows, counts) if own == count]) for count in (0, 1, 6, 40)]
+    assert means == pytest.approx([0, 1, 2, 3], abs=0.2)

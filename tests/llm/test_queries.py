@@ -1,17 +1,24 @@
 """The corpus queries and the pipeline on the sample tables, with their texts' odd relatives added, and on no rows."""
 
+import hashlib
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from creditmart.llm import queries, queries_sql
+from creditmart.llm.tokenizing import tokenizer_file
 from creditmart.scratch import materialize
+from tests.builders import bag
 from tests.compare import assert_matches_sql, connect
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, odd_rows
+from tests.llm.plain import without_repeats
 
 TABLES = ("documents", "labels", "embeddings")
 STATED_IN_SQL = {
@@ -27,6 +34,7 @@ OTHERS = (
     queries.quality_scores,
     queries.toxicity_severity,
     queries.packed_pieces,
+    queries.repeated_passages,
     corpus_pipeline.run,
 )
 
@@ -63,7 +71,6 @@ def test_no_rows_give_no_rows(spark, data_dir, tmp_path, query):
     [
         (queries.language_id, "documents", "lang_pred", "lang", 0.98),
         (queries.quality_scores, "labels", "predicted", "quality", 0.97),
-        (queries.toxicity_severity, "labels", "cast(grade > 0 as int)", "toxic", 0.92),
     ],
 )
 def test_held_out_accuracy(spark, tables, query, table, predicted, truth, least):
@@ -72,6 +79,79 @@ def test_held_out_accuracy(spark, tables, query, table, predicted, truth, least)
     assert compared.agg(F.avg((F.col("guess") == F.col(truth)).cast("int"))).first()[0] >= least
 
 
+def test_held_out_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    guesses = queries.toxicity_severity(spark, folder).where("held_out").select("doc_id", F.col("grade") > 0)
+    outcomes = bag(guesses.join(queries.read_table(spark, folder, "labels"), "doc_id").drop("doc_id", "quality"))
+    found = outcomes[True, 1]
+    assert found / (found + outcomes[False, 1]) >= 0.85 and found / (found + outcomes[True, 0]) >= 0.95
+
+
+@pytest.mark.parametrize(
+    "query, table, column, forged, fold",
+    [(queries.language_id, "documents", "lang", "xx", (4, 2)), (queries.quality_scores, "labels", "quality", 0, (5, 0))],
+)
+def test_held_out_labels_have_no_say(spark, data_dir, tmp_path, query, table, column, forged, fold):
+    for name in TABLES:
+        stored = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
+        rows = stored.to_pylist()
+        for row in rows if name == table else ():
+            row[column] = forged if zlib.crc32(str(row["doc_id"]).encode()) % fold[0] == fold[1] else row[column]
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), tmp_path / f"{name}.parquet")
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, str(data_dir / "sf0.001")))
+
+
+def texts_of(folder):
+    return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+
+
+def ids_of(folder, tokenizer):
+    encoder = Tokenizer.from_file(str(tokenizer_file(tokenizer)))
+    texts = sorted(texts_of(folder).items())
+    return {doc_id: np.array([*encoder.encode(text, add_special_tokens=False).ids, 2], "<u4") for doc_id, text in texts}
+
+
+def test_token_records_hold_the_ids_of_the_whole_texts(spark, tables):
+    expected, start = Counter(), 0
+    for doc_id, ids in ids_of(tables, queries.RECORD_TOKENIZER).items():
+        expected[doc_id, start, len(ids), zlib.crc32(ids)] += 1
+        start += len(ids)
+    assert bag(queries.token_records(spark, tables)) == expected
+
+
+def test_packed_pieces_tile_both_the_documents_and_the_sequences(spark, tables):
+    ids, pieces = ids_of(tables, queries.PACKING_TOKENIZER), queries.packed_pieces(spark, tables).collect()
+    for piece in pieces:
+        own = ids[piece.doc_id]
+        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start :][: piece.length]), len(own))
+    filled = {"doc_id": Counter(), "sequence_id": Counter()}
+    for whole, place in (("doc_id", "start"), ("sequence_id", "offset")):
+        for piece in sorted(pieces, key=lambda piece: piece[place]):
+            assert piece[place] == filled[whole][piece[whole]]
+            filled[whole][piece[whole]] += piece.length
+    assert filled["doc_id"] == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled["sequence_id"].values()) == 4096
+
+
+def test_nearest_embeddings_against_all_cosines(spark, tables):
+    rows = pq.read_table(f"{tables}/embeddings.parquet").to_pylist()
+    units = {row["vec_id"]: np.array(row["embedding"]) / np.linalg.norm(row["embedding"]) for row in rows}
+    found, hits = sorted(queries.nearest_embeddings(spark, tables).collect()), []
+    assert [row[:2] for row in found] == [(one, rank) for one in sorted(units) if one % 50 == 0 for rank in range(1, 6)]
+    for query_id, rank, vec_id, score in found:
+        assert score == pytest.approx(units[query_id] @ units[vec_id], abs=1e-12)
+        hits.append(vec_id == sorted(units, key=lambda one: -units[one] @ units[query_id])[rank])
+    assert np.mean(hits) >= 0.9
+
+
+def test_repeated_passages_against_a_count_of_all_windows(spark, tables):
+    texts = texts_of(tables)
+    assert bag(queries.repeated_passages(spark, tables)) == {
+        (doc_id, *counts, hashlib.sha256(kept.encode()).hexdigest()): 1
+        for doc_id, (*counts, kept) in zip(texts, without_repeats(list(texts.values()), 35))
+    }
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
 def test_a_stage_takes_null_ids_repeated_rows_and_clashing_columns(spark, tables, stage):
     rows = [(doc_id, text, "aa" if doc_id else None, None) for doc_id, text in odd_rows()]
