@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return rows of ``documents`` with all their columns. A stage's result is stored before the next reads it, so
-a lost executor costs part of one stage at most.
+a lost executor costs part of one stage at most. All that was stored before it is then freed.
 
 Every stage reads whole texts of any length, takes a null text for an empty one, and gives no rows for no rows. Further
 columns, whatever their names, pass through the first four stages unchanged and are ignored by the last.
@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditmart.llm import jaccard, language, mixing, quality
 from creditmart.llm.queries import pack, read_table, standard_mix_plan
-from creditmart.scratch import materialize
+from creditmart.scratch import materialize, tracked_scratch
+
+# The languages that the corpus is to hold; None stands for all that the documents are labelled with.
+LANGUAGES: tuple[str, ...] | None = None
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,11 +27,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language is in doubt, as it is in a tie.
+    """Drop the documents that are in none of ``LANGUAGES``, or whose language is in doubt, as it is in a tie.
 
-    The model learns from the rows that have a ``lang``, and only the text decides. If no row has one, none stays.
+    The model learns from the rows that have a ``lang``, and only the text decides. It is an error if no row has one.
     """
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    return language.keep_identified(docs, language.fit_language_model(docs), LANGUAGES)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +70,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` of a folder, and return the stored pieces of the last."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, sf_dir))
+    with tracked_scratch(spark) as free:
+        for _, stage in STAGES:
+            docs, _ = materialize(stage(spark, docs, sf_dir))
+            free(keep_last=1)
     return docs
