@@ -71,6 +71,7 @@ def _backfill(mart: Datamart, args: argparse.Namespace) -> None:
         multi_line=args.multi_line,
         resume=args.resume,
         months_per_step=args.months_per_step,
+        buckets=args.buckets,
     )
     _show(mart, report)
 
@@ -251,7 +252,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("backfill", _backfill, source, months, definition)
     options.add_argument("--resume", action="store_true", help="leave the months that an earlier run finished")
-    options.add_argument("--months-per-step", type=int, help="note progress after this many months")
+    options.add_argument("--months-per-step", type=int, help="publish a version after this many months")
+    options.add_argument("--buckets", type=int, help="store the silver customer tables in so many buckets by customer")
     command("backfill-deliveries", _backfill_deliveries, branches, months, definition)
     command("label", _label, months, definition)
     command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)

@@ -9,7 +9,7 @@ from creditmart import schemas
 from creditmart.functions.months import month_number
 from creditmart.operators.columns import leading, require_values
 from creditmart.operators.encoding import Encoder, assign_codes, value_counts
-from creditmart.operators.joins import balanced_join
+from creditmart.operators.joins import ROWS_PER_TASK, balanced_join, crowded_keys, full_join_in_place
 
 
 def _int_columns(rows: DataFrame) -> list[str]:
@@ -47,6 +47,16 @@ def fit_feature_vocabulary(financials: DataFrame, attributes: DataFrame) -> Data
     return assign_codes(counts.unionByName(value_counts(attributes, schemas.ATTRIBUTE_CATEGORIES)))
 
 
+def _encoded_sides(
+    encoder: Encoder, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame
+) -> list[DataFrame]:
+    return [
+        encoder.encode(financials, schemas.FINANCIAL_CATEGORIES),
+        encoder.encode(attributes.drop("snapshot_date"), schemas.ATTRIBUTE_CATEGORIES),
+        latest_clicks.drop("snapshot_date"),
+    ]
+
+
 def assemble_features(
     encoder: Encoder, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame, how: str = "full"
 ) -> DataFrame:
@@ -55,14 +65,25 @@ def assemble_features(
     Categories are encoded before the join, so all columns of a missing side are null, codes too.
     ``how="left"`` keeps only the customers that have financials.
     """
-    sides = [
-        encoder.encode(financials, schemas.FINANCIAL_CATEGORIES),
-        encoder.encode(attributes.drop("snapshot_date"), schemas.ATTRIBUTE_CATEGORIES),
-        latest_clicks.drop("snapshot_date"),
-    ]
+    sides = _encoded_sides(encoder, financials, attributes, latest_clicks)
     return leading(balanced_join(sides, ["customer_id"], how), ["customer_id", "snapshot_date"])
 
 
+def assemble_from_buckets(
+    encoder: Encoder, by_bucket: Sequence[DataFrame], plain: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The rows of :func:`assemble_features`, from the same three tables read ``by_bucket`` and read ``plain``.
+
+    Ordinary customers are joined where they lie. A bucket is one task, though, so the rows of a house account, and those
+    without an id, are taken from the plain reads instead, and they alone are shuffled and salted.
+    """
+    crowded = crowded_keys(plain, "customer_id", rows_per_task)
+    ordinary = full_join_in_place(_encoded_sides(encoder, *(rows.where(~crowded) for rows in by_bucket)), "customer_id")
+    sides = _encoded_sides(encoder, *(rows.where(crowded) for rows in plain))
+    joined = ordinary.unionByName(balanced_join(sides, ["customer_id"], "full", rows_per_task))
+    return leading(joined, ["customer_id", "snapshot_date"])
+
+
 def attach_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     """Each label beside every feature row of its customer, or once with nulls if there is none.
 

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.operators.columns import column_named
@@ -49,6 +49,23 @@ def balanced_join(
     return joined.where(F.coalesce(F.greatest(*roles), F.lit(True))).drop("_salt", *roles)
 
 
+def crowded_keys(sides: Sequence[DataFrame], key: str, rows_per_task: int = ROWS_PER_TASK) -> Column:
+    """Whether a row's key is one that :func:`balanced_join` would salt: a hot one, or null. Runs a job at once."""
+    hot = _hot_keys(sides, [key], rows_per_task)
+    values = [] if hot is None else [row[key] for row in hot.collect() if row[key] is not None]
+    # A filter that plainly tests for null would make Spark overlook that the sides of a union are bucketed alike.
+    return F.coalesce(F.array_contains(F.lit(values), F.col(key)), F.lit(True))
+
+
+def full_join_in_place(sides: Sequence[DataFrame], key: str) -> DataFrame:
+    """The full outer join of sides without null keys, at no shuffle if they are bucketed alike.
+
+    Spark forgets the partitioning after a full outer join but not after a left one, so all keys are listed first.
+    """
+    keys = reduce(DataFrame.union, (side.select(key) for side in sides)).distinct()
+    return reduce(lambda joined, side: joined.join(side.hint("merge"), key, "left"), sides, keys)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, as a balanced anti join. Null keys stay."""
     present = others.select(*keys).distinct().withColumn("_present", F.lit(True))

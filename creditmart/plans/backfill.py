@@ -52,6 +52,7 @@ def backfill(
     multi_line: bool = False,
     resume: bool = False,
     months_per_step: int | None = None,
+    buckets: int | None = None,
 ) -> BackfillReport:
     """Build the label store and the feature store under ``root`` from the exports in the folder ``source``.
 
@@ -70,7 +71,7 @@ def backfill(
         spark, [lambda: exports.open(schemas.LOANS), lambda: bronze.read_feature_exports(exports)]
     )
     labels = partial(backfill_labels, mart, loans, months, definition, resume=resume, months_per_step=months_per_step)
-    run_together(spark, [labels, partial(rebuild_features, mart, customers)])
+    run_together(spark, [labels, partial(rebuild_features, mart, customers, buckets)])
     return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
 
 
@@ -144,10 +145,10 @@ def finished_months(mart: Datamart, definition: LabelDefinition = LabelDefinitio
     return set.intersection(*published) - set(map(date.fromisoformat, mart.loan_versions.unfinished()))
 
 
-def rebuild_features(mart: Datamart, tables: dict[str, Export]) -> None:
+def rebuild_features(mart: Datamart, tables: dict[str, Export], buckets: int | None = None) -> None:
     """Replace all layers of the feature store, and its CSV copy, from the raw customer tables."""
     bronze.land_features(mart, tables)
-    silver.build_features(mart)
+    silver.build_features(mart, buckets)
     gold.build_feature_store(mart)
     gold.deliver_feature_store(mart)
 

@@ -10,7 +10,12 @@ from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators import history
 from creditmart.operators.encoding import Encoder
-from creditmart.operators.features import assemble_features, attach_features, fit_feature_vocabulary
+from creditmart.operators.features import (
+    assemble_features,
+    assemble_from_buckets,
+    attach_features,
+    fit_feature_vocabulary,
+)
 from creditmart.operators.loans import label_loans
 from creditmart.operators.ranking import latest_row
 from creditmart.plans.datamart import Datamart
@@ -50,10 +55,16 @@ def build_feature_store(mart: Datamart) -> int:
     """Fit the category codes anew and replace the feature store from silver; returns its row count.
 
     The store takes each customer's latest clicks whatever their date, so it can know more than was
-    known when a loan was granted. :func:`build_feature_store_as_of` does not.
+    known when a loan was granted. :func:`build_feature_store_as_of` does not. Silver tables that are
+    bucketed alike are joined without a shuffle.
     """
-    clicks = mart.features("silver", schemas.LATEST_CLICKS).read()
-    return _fit_and_store(mart.feature_store, mart.vocabulary, *stored_profiles(mart), clicks)
+    tables = [mart.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER]
+    plain, layouts = [table.read().drop("origin") for table in tables], {table.buckets() for table in tables}
+    if None in layouts or len(layouts) > 1:
+        return _fit_and_store(mart.feature_store, mart.vocabulary, *plain)
+    mart.vocabulary.replace(fit_feature_vocabulary(*plain[:2]))
+    by_bucket = [table.read_by_bucket().drop("origin") for table in tables]
+    return mart.feature_store.replace(assemble_from_buckets(mart.encoder(), by_bucket, plain))
 
 
 def build_feature_store_as_of(mart: Datamart, cutoff: date) -> DataFrame:

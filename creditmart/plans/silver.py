@@ -12,6 +12,7 @@ from creditmart.operators.loans import at_months, refine_loans
 from creditmart.operators.ranking import latest_row
 from creditmart.plans.datamart import Datamart
 from creditmart.session import run_together
+from creditmart.sources.buckets import Buckets
 from creditmart.sources.tables import grouped_by_month
 
 REJECTING_RULES = {schemas.ATTRIBUTES: cleaning.ATTRIBUTE_RULES, schemas.FINANCIALS: cleaning.FINANCIAL_RULES}
@@ -43,23 +44,32 @@ def cleaned_feature(name: str, raw: DataFrame) -> DataFrame:
     return (cleaner(raw) if cleaner else raw).drop(*schemas.PERSONAL_COLUMNS)
 
 
-def store_feature(mart: Datamart, name: str, raw: DataFrame) -> int:
+def _store(mart: Datamart, name: str, rows: DataFrame, buckets: int | None) -> int:
+    is_bucketed = buckets and name in schemas.JOINED_BY_CUSTOMER
+    return mart.features("silver", name).replace(rows, Buckets("customer_id", buckets) if is_bucketed else None)
+
+
+def store_feature(mart: Datamart, name: str, raw: DataFrame, buckets: int | None = None) -> int:
     """Store the :func:`cleaned_feature` of a customer table; returns its size."""
-    return mart.features("silver", name).replace(cleaned_feature(name, raw))
+    return _store(mart, name, cleaned_feature(name, raw), buckets)
 
 
-def store_latest_clicks(mart: Datamart, clicks: DataFrame) -> int:
+def store_latest_clicks(mart: Datamart, clicks: DataFrame, buckets: int | None = None) -> int:
     """Store each customer's latest row of the cleaned clickstream; returns their number."""
-    return mart.features("silver", schemas.LATEST_CLICKS).replace(latest_row(clicks))
+    return _store(mart, schemas.LATEST_CLICKS, latest_row(clicks), buckets)
 
 
-def build_features(mart: Datamart) -> dict[str, int]:
-    """Replace the silver copy of every bronze customer table, and the latest clicks; returns the row counts."""
+def build_features(mart: Datamart, buckets: int | None = None) -> dict[str, int]:
+    """Replace the silver copy of every bronze customer table, and the latest clicks; returns the row counts.
+
+    With a number of ``buckets`` the three tables of the feature store are shuffled by customer here, once, instead of
+    every time that it is built.
+    """
 
     def build(name: str) -> dict[str, int]:
-        counts = {name: store_feature(mart, name, mart.features("bronze", name).read())}
+        counts = {name: store_feature(mart, name, mart.features("bronze", name).read(), buckets)}
         if name == schemas.CLICKSTREAM:
-            counts[schemas.LATEST_CLICKS] = store_latest_clicks(mart, mart.features("silver", name).read())
+            counts[schemas.LATEST_CLICKS] = store_latest_clicks(mart, mart.features("silver", name).read(), buckets)
         return counts
 
     names = mart.feature_names("bronze")

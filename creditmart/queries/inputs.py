@@ -63,14 +63,14 @@ def store_labels(mart: Datamart, source: str, months: Sequence[date] = MONTHS) -
     return mart
 
 
-def store_silver_features(mart: Datamart, source: str, *names: str) -> Datamart:
+def store_silver_features(mart: Datamart, source: str, *names: str, buckets: int | None = None) -> Datamart:
     """Fill the named silver customer tables, side by side."""
 
     def store(name: str) -> None:
         if name == schemas.LATEST_CLICKS:
-            silver.store_latest_clicks(mart, cleaned(mart.spark, source, schemas.CLICKSTREAM))
+            silver.store_latest_clicks(mart, cleaned(mart.spark, source, schemas.CLICKSTREAM), buckets)
         else:
-            silver.store_feature(mart, name, raw(mart.spark, source, name))
+            silver.store_feature(mart, name, raw(mart.spark, source, name), buckets)
 
     run_together(mart.spark, (partial(store, name) for name in names))
     return mart

@@ -78,6 +78,14 @@ def gold_feature_store(spark: SparkSession, source: str) -> DataFrame:
     return mart.feature_store.read()
 
 
+def bucketed_feature_store(spark: SparkSession, source: str) -> DataFrame:
+    """The same feature store from silver tables that are bucketed by customer, so that only hot keys are shuffled."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mart = inputs.store_silver_features(Datamart.temporary(spark), source, *schemas.JOINED_BY_CUSTOMER, buckets=buckets)
+    gold.build_feature_store(mart)
+    return mart.feature_store.read()
+
+
 def feature_store_as_of(spark: SparkSession, source: str) -> DataFrame:
     """The feature store as it could have been built on 1 December 2023."""
     mart = inputs.store_silver_features(Datamart.temporary(spark), source, *_CUSTOMER_TABLES)

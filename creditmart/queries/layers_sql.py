@@ -59,6 +59,8 @@ def per_stored_snapshot(figures: str) -> str:
 
 STORED_ROWS = per_stored_snapshot("count(stored) AS row_count")
 
+BUCKETED_FEATURE_STORE = GOLD_FEATURE_STORE
+
 FEATURE_STORE_AS_OF = sql.feature_store(
     *(
         f"SELECT * FROM ({rows}) WHERE snapshot_date <= DATE '2023-12-01'"

@@ -13,6 +13,8 @@ DELIVERIES = "landing_files"
 
 # The silver table that holds each customer's latest clickstream row.
 LATEST_CLICKS = "feature_clickstream_last"
+# The silver tables that make the feature store, in the order of its columns.
+JOINED_BY_CUSTOMER = (FINANCIALS, ATTRIBUTES, LATEST_CLICKS)
 
 LOAN_TYPES = {
     "loan_id": "string",

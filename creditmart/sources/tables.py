@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from creditmart import filesystem
 from creditmart.schemas import ddl
 from creditmart.session import input_bytes, local_table
+from creditmart.sources.buckets import Buckets
 from creditmart.sources.receipts import DifferentRows, Receipt, damaged_folders, read_as_written, row_hash
 from creditmart.sources.versions import Versions
 
@@ -41,13 +42,19 @@ def _read_parquet(spark: SparkSession, path: str, types: Mapping[str, str] | Non
     return spark.read.parquet(path) if types is None else spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
-def replace_folder(rows: DataFrame, folder: str) -> Receipt:
-    """Make ``rows`` the content of a folder named ``column=value``. What it holds stays until they are all written."""
+def replace_folder(rows: DataFrame, folder: str, buckets: Buckets | None = None) -> Receipt:
+    """Make ``rows`` the content of a folder named ``column=value``.
+
+    What it holds stays until they are all written, unless they are written in ``buckets``.
+    """
     spark, written = rows.sparkSession, Observation()
+    rows = buckets.gather(rows) if buckets else rows
     counted = rows.observe(written, F.count("*").alias("rows"), F.sum(row_hash(rows)).alias("digest"))
     parent, _, name = folder.rpartition("/")
     column, _, value = name.partition("=")
-    if not filesystem.exists(spark, folder):
+    if buckets:
+        buckets.write(counted, folder)
+    elif not filesystem.exists(spark, folder):
         counted.write.parquet(folder)
     else:
         _overwrite_partitions(counted.select("*", F.lit(unquote(value)).alias(column)), parent, column)
@@ -79,7 +86,7 @@ class Table(Dataset):
 
     @property
     def versions(self) -> Versions:
-        """One for each write: the ``folder`` of the rows, their ``schema`` and their ``receipt``."""
+        """One for each write: the ``folder`` of the rows, their ``schema`` and ``receipt``, and the table's ``buckets``."""
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -89,16 +96,29 @@ class Table(Dataset):
         schema = ddl(self.types) if self.types else StructType.fromJson(manifest["schema"])
         return read_as_written(self.spark.read.schema(schema), self._written(manifest))
 
+    def buckets(self) -> Buckets | None:
+        """The buckets in which the current rows lie, if any."""
+        manifest = self.versions.manifest()
+        return self._lasting_buckets() if manifest.get("folder") == PLAIN_FOLDER else None
+
+    def read_by_bucket(self) -> DataFrame:
+        """As :meth:`read`, with one task for each of the table's :meth:`buckets`."""
+        return self.buckets().read(self.spark, f"{self.path}/{PLAIN_FOLDER}", self.read().schema)
+
     def is_damaged(self) -> bool:
         """Whether the files, or the rows in them, are no longer those that were written."""
         if not (manifest := self.versions.manifest()):
             raise LookupError(f"no write to {self.path} has ever ended")
         return bool(damaged_folders(self.spark, self._written(manifest), StructType.fromJson(manifest["schema"])))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Write rows that come from elsewhere in place of earlier output; returns their number."""
-        receipt = replace_folder(rows, f"{self.path}/{PLAIN_FOLDER}")
-        self._publish(PLAIN_FOLDER, rows, receipt)
+    def replace(self, rows: DataFrame, buckets: Buckets | None = None) -> int:
+        """Write rows that come from elsewhere in place of earlier output; returns their number.
+
+        Once a table has been given ``buckets``, later writes keep to them.
+        """
+        buckets = buckets or self._lasting_buckets()
+        receipt = replace_folder(rows, f"{self.path}/{PLAIN_FOLDER}", buckets)
+        self._publish(PLAIN_FOLDER, rows, receipt, buckets)
         return receipt.rows
 
     def rewrite(self, rows: DataFrame, identical: bool = False) -> int:
@@ -112,7 +132,7 @@ class Table(Dataset):
         if identical and not receipt.has_rows_of(Receipt(*self.versions.manifest()["receipt"])):
             filesystem.remove_own(self.spark, draft)
             raise DifferentRows(f"the rows built again for {self.path} are not those that it held")
-        self._publish(f"{name}/{PLAIN_FOLDER}", rows, receipt)
+        self._publish(f"{name}/{PLAIN_FOLDER}", rows, receipt, self._lasting_buckets())
         self.settle()
         filesystem.remove_own(self.spark, draft)
         return receipt.rows
@@ -125,8 +145,12 @@ class Table(Dataset):
     def _written(self, manifest: dict) -> dict[str, Receipt]:
         return {f"{self.path}/{manifest['folder']}": Receipt(*manifest["receipt"])}
 
-    def _publish(self, folder: str, rows: DataFrame, receipt: Receipt) -> None:
-        self.versions.publish({"folder": folder, "schema": rows.schema.jsonValue(), "receipt": receipt})
+    def _lasting_buckets(self) -> Buckets | None:
+        return (buckets := self.versions.manifest().get("buckets")) and Buckets(*buckets)
+
+    def _publish(self, folder: str, rows: DataFrame, receipt: Receipt, buckets: Buckets | None) -> None:
+        schema = rows.schema.jsonValue()
+        self.versions.publish({"folder": folder, "schema": schema, "receipt": receipt, "buckets": buckets})
 
 
 class GrowingTable(Dataset):

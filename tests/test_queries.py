@@ -47,6 +47,9 @@ ON_EMPTY_EXPORTS = (
     "feature_store_refresh",
     "label_preview",
     "customer_erasure",
+    "label_store_sync",
+    "financials_history",
+    "bucketed_feature_store",
     "point_in_time_features",
     "folder_scan",
     "snapshot_calendar",
