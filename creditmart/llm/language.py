@@ -111,7 +111,7 @@ class LanguageModel:
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of lang_pred and its posterior probability as ``score``, from the whole text alone.
 
-        The posterior only weighs the learnt languages against each other, and is near 1 even for a text in none of them.
+        The posterior only weighs the learnt languages against each other, and is near 1 even for a text in none.
         ``familiarity`` tells those apart: the share of a text's longest n-grams that are usual in its language.
 
         Ties go to the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is

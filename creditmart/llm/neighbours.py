@@ -4,8 +4,8 @@ A Gaussian projection is 2-stable: a projected squared distance, divided by the
 Rows are therefore verified in the order of their projected distance, which a kd-tree gives, until a row as near as
 the k-th best so far would have turned up with the wanted confidence.
 
-The top levels of the tree part the rows into cells, and each cell's subtree is built once, by one task. A query searches
-its own cell first. That gives it a horizon, and it goes on only to the cells whose box reaches within it.
+The top levels of the tree part the rows into cells, and each cell's subtree is built once, by one task. A query
+searches its own cell first. That gives it a horizon, and it goes on only to the cells whose box reaches within it.
 """
 
 import math
@@ -252,7 +252,7 @@ class _Index:
     """The candidates, stored with their shard and their leaf in its tree."""
 
     def __init__(self, candidates: DataFrame, search: _Search, shard_values: int):
-        # Ties go to the smaller id, so of any number of equal vectors only the first k, and a query's own, can be found.
+        # Ties go to the smaller id, so of equal vectors only the first k, beside a query's own, can be found.
         first_copies = top_rows(candidates.distinct(), ["vector"], [F.asc("vec_id")], search.k + 1, "copy")
         rows, count = materialize(first_copies.drop("copy"))
         n_values = F.sum(F.size("vector")).alias("n_values")
@@ -272,7 +272,8 @@ class _Index:
             return shard.append_column("leaf", pa.array(kd_leaves(search.points(shard["vector"]))))
 
         shards = self.at_home(rows).withColumn("dimensions", F.size("vector")).groupBy("shard", "dimensions")
-        self._rows, _ = materialize(shards.applyInArrow(with_leaves, f"{_VECTOR}, shard long, dimensions int, leaf long"))
+        trees = shards.applyInArrow(with_leaves, f"{_VECTOR}, shard long, dimensions int, leaf long")
+        self._rows, _ = materialize(trees)
 
     def _located(self, rows: DataFrame) -> DataFrame:
         locate = partial(_located, search=self._search, top=self._top)

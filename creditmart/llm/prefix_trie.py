@@ -186,7 +186,7 @@ def _additive(copies: DataFrame) -> DataFrame:
 def build_prefix_trie(turns: DataFrame, roster: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
     """The trie of the conversations in ``turns``, which has one row per turn: conv_id, turn, role and text.
 
-    Two turns are equal if their role and text are, as told by 128 bits of SHA-256. ``roster`` may list further conv_ids;
+    Two turns are equal if their role and text are, as told by 128 bits of SHA-256. ``roster`` may list more conv_ids;
     those without turns end at the root. ``shard_turns`` bounds the memory of a task and never changes the result.
 
     Turns are ordered by ``turn``, null first; ties go by their digests, and a repeated row is a further turn. A null

@@ -51,7 +51,7 @@ def test_a_notice_over_several_lines_is_found_despite_an_edit(spark):
 
 def test_wrapped_notices_are_labelled_and_chance_words_are_not(spark):
     texts = {
-        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ["bsd"],
+        "* Redistribution and use in source and binary forms, with or without\n * modification, are permitted": ["bsd"],
         '# Licensed under the Apache\n# License, Version 2.0 (the "License");\n# you may not use this file': ["apache"],
         "you can redistribute it and/or modify\r\nit under the terms of the GNU GPL, a public license": ["gpl"],
         "The professor at MIT lost a driving license.": [],

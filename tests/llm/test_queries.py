@@ -89,7 +89,10 @@ def test_held_out_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_di
 
 @pytest.mark.parametrize(
     "query, table, column, forged, fold",
-    [(queries.language_id, "documents", "lang", "xx", (4, 2)), (queries.quality_scores, "labels", "quality", 0, (5, 0))],
+    [
+        (queries.language_id, "documents", "lang", "xx", (4, 2)),
+        (queries.quality_scores, "labels", "quality", 0, (5, 0)),
+    ],
 )
 def test_held_out_labels_have_no_say(spark, data_dir, tmp_path, query, table, column, forged, fold):
     for name in TABLES:
