@@ -74,8 +74,8 @@ def assemble_from_buckets(
 ) -> DataFrame:
     """The rows of :func:`assemble_features`, from the same three tables read ``by_bucket`` and read ``plain``.
 
-    Ordinary customers are joined where they lie. A bucket is one task, though, so the rows of a house account, and those
-    without an id, are taken from the plain reads instead, and they alone are shuffled and salted.
+    Ordinary customers are joined where they lie. A bucket is one task, though, so the rows of a house account, and
+    those without an id, are taken from the plain reads instead, and they alone are shuffled and salted.
     """
     crowded = crowded_keys(plain, "customer_id", rows_per_task)
     ordinary = full_join_in_place(_encoded_sides(encoder, *(rows.where(~crowded) for rows in by_bucket)), "customer_id")

@@ -132,7 +132,7 @@ class Datamart:
         with self.loan_versions.run(job, **notes) as draft:
             yield replace(self, version=draft)
 
-    def _loan_table(self, parts: tuple[str, ...], types: dict[str, str], month: str = "snapshot_date") -> VersionedTable:
+    def _loan_table(self, parts: tuple[str, ...], types: dict, month: str = "snapshot_date") -> VersionedTable:
         path = self.path(*parts)
         return VersionedTable(self.spark, path, types, month, store=self.loan_versions, version=self.version)
 

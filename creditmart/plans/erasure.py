@@ -132,7 +132,7 @@ def _erase_from_table(table: Table, expired: _Expired) -> dict[str, _Tally]:
 
 
 def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired: _Expired) -> dict[str, _Tally]:
-    """For neighbouring folders that no receipt covers: batches of a stream, deliveries, or leftovers of a killed run."""
+    """For neighbouring folders that no receipt covers: a stream's batches, deliveries, or a killed run's leftovers."""
 
     def read(*chosen: str) -> DataFrame:
         folders = (filesystem.without_wildcards(f"{parent}/{name}") for name in chosen)
@@ -170,9 +170,9 @@ def _other_folders(mart: Datamart) -> dict[str, list[str]]:
 def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
     """Delete the rows of the ``expired`` customer ids from every table, every kept version and the CSV copy.
 
-    Returns rows_erased, rows_kept and customers_erased of each layer, table_name and snapshot: of all those in the three
-    layers, and of any other that lost a row. All other rows and the category codes stay as they are, no version is
-    added, and a folder without such a row is not touched. A run that stops can be repeated.
+    Returns rows_erased, rows_kept and customers_erased of each layer, table_name and snapshot: of all those in the
+    three layers, and of any other that lost a row. All other rows and the category codes stay as they are, no version
+    is added, and a folder without such a row is not touched. A run that stops can be repeated.
     """
     ids, store = _Expired(expired), mart.loan_versions
     versioned = {

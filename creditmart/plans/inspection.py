@@ -1,4 +1,4 @@
-"""Looking at the loans and labels from outside: version by version, and as an engine sees them that knows no versions."""
+"""The loans and labels from outside: version by version, and as an engine sees them that knows no versions."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -102,7 +102,8 @@ FINANCIALS_HISTORY = select(
     f"""SELECT customer_id, snapshot_date AS valid_from, lead(snapshot_date) {_BY_DATE} AS valid_to,
           {sql.each("@", _PROFILE)}
         FROM changes""",
-    profiles=f"SELECT *, 0 AS delivery FROM ({sql.SILVER_FINANCIALS}) UNION ALL SELECT *, 1 FROM ({sql.CLEANED_UPDATE})",
+    profiles=f"""SELECT *, 0 AS delivery FROM ({sql.SILVER_FINANCIALS})
+                 UNION ALL SELECT *, 1 FROM ({sql.CLEANED_UPDATE})""",
     winners=sql.greatest(
         "FROM profiles WHERE customer_id IS NOT NULL AND snapshot_date IS NOT NULL",
         "customer_id, snapshot_date",

@@ -86,7 +86,7 @@ class Table(Dataset):
 
     @property
     def versions(self) -> Versions:
-        """One for each write: the ``folder`` of the rows, their ``schema`` and ``receipt``, and the table's ``buckets``."""
+        """One for each write: the ``folder`` of the rows, their ``schema``, ``receipt`` and ``buckets``."""
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:

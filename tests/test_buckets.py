@@ -40,7 +40,10 @@ def test_buckets_change_no_row_and_leave_nothing_in_the_catalog(spark, bucketed)
 def test_ordinary_customers_are_joined_without_any_of_the_four_shuffles(bucketed):
     by_bucket, plain = reads(bucketed)
     assert physical_plan(assemble_features(bucketed.encoder(), *plain)).count("Exchange") == 4
-    assert "Exchange" not in physical_plan(full_join_in_place(by_bucket, "customer_id"))
+    in_place = full_join_in_place(by_bucket, "customer_id")
+    assert "Exchange" not in physical_plan(in_place)
+    ids = (rows.select("customer_id").collect() for rows in (in_place, bucketed.feature_store.read()))
+    assert len({tuple(sorted(row.customer_id for row in rows if row.customer_id)) for rows in ids}) == 1
     branches = physical_plan(assemble_from_buckets(bucketed.encoder(), by_bucket, plain))
     assert "Exchange" not in branches[: branches.rindex("SelectedBucketsCount")]
 

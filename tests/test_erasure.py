@@ -91,7 +91,7 @@ def test_no_file_names_an_erased_customer_and_every_version_keeps_all_others(spa
     assert report["audits", "keys", "all"] == (1, 2, 1)
     assert not any("gone" in row for row in stored_rows(filled)) and others <= set(stored_rows(filled))
     assert not any(b"gone" in file.read_bytes() for file in Path(filled.root).rglob("*") if file.is_file())
-    assert all_versions(filled) == [Counter({row: n for row, n in one.items() if "gone" not in row}) for one in versions]
+    assert all_versions(filled) == [Counter(row for row in one.elements() if "gone" not in row) for one in versions]
     assert filled.features("bronze", schemas.ATTRIBUTES).read().isEmpty() and filled.silver_loans.read([AUG]).isEmpty()
     assert [row.customer_id for row in latest_clicks(filled).read().collect()] == ["C1"]
     assert verify(filled).where("damaged").isEmpty()

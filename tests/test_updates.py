@@ -9,7 +9,7 @@ from creditmart.functions.delinquency import LabelDefinition
 from creditmart.plans import gold, inspection, silver, updates
 from creditmart.plans.backfill import backfill_labels, rebuild_features, redeliver_features
 from creditmart.sources.exports import ExportFolder
-from creditmart.sources.receipts import DamagedSnapshot
+from creditmart.sources.store import VersionedStore
 from tests.builders import attribute, bag, click, data_files, financial, loan, text_frame, write_csv_file
 
 JUL, AUG = date(2023, 7, 1), date(2023, 8, 1)
@@ -70,7 +70,7 @@ def test_a_restatement_is_one_new_version_and_the_same_redelivery_adds_none(spar
     assert restated([loan(snapshot_date="2030-01-01")]) == 3
 
 
-def test_the_plain_folders_and_the_labelled_features_follow_every_run(spark, mart):
+def test_the_plain_folders_and_the_labelled_features_follow_every_run(spark, mart, monkeypatch):
     tables = {schemas.FINANCIALS: [financial()] * 2, schemas.ATTRIBUTES: [attribute()], schemas.CLICKSTREAM: [click()]}
     rebuild_features(mart, {name: text_frame(spark, rows) for name, rows in tables.items()})
 
@@ -87,10 +87,13 @@ def test_the_plain_folders_and_the_labelled_features_follow_every_run(spark, mar
     backfill_labels(mart, correction, [AUG])
     assert figures() == [(JUL, 2, 30, 1, 1, 2, 2), (AUG, 0, 0, 0, 0, 0, 0)]
 
-    stray = min(data_files(mart.label_store.path))
-    stray.with_name("stray.parquet").write_bytes(stray.read_bytes())
-    with pytest.raises(DamagedSnapshot):
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedStore, "_move", lambda *stopped: None)
+        mart.loan_versions.roll_back(1)
+    with pytest.raises(inspection.StaleFolders):
         inspection.require_plain_labels_current(mart)
+    mart.loan_versions.settle()
+    inspection.require_plain_labels_current(mart)
 
 
 def test_the_report_of_a_feature_redelivery(spark, mart, tmp_path):

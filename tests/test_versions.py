@@ -166,7 +166,8 @@ def test_no_reader_sees_the_layers_of_two_runs(spark, mart, monkeypatch, module,
 
 
 def test_a_rollback_restores_all_layers_without_writing_a_row(spark, mart):
-    loans = text_frame(spark, [loan(), loan(), loan(loan_id=None), loan(snapshot_date="2023-09-01", installment_num="8")])
+    unlabelled = loan(snapshot_date="2023-09-01", installment_num="8")
+    loans = text_frame(spark, [loan(), loan(), loan(loan_id=None), unlabelled])
     backfill_labels(mart, loans, [JUL])
     first = layers(mart)
     bad = text_frame(spark, [loan(loan_id="bad", snapshot_date="2023-08-01")])
