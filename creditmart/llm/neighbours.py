@@ -35,6 +35,7 @@ SAMPLE_ROWS_PER_CELL = 64
 
 _FIRST_VERIFIED = 64
 _VISITS_AT_ONCE = 10_000
+_CLOSEST_CELLS = 4
 _ROUNDING = 1e-12
 _VECTOR = "vec_id long, vector array<double>"
 
@@ -228,13 +229,16 @@ def _located(batches: Iterator[pa.RecordBatch], search: _Search, top: TreeTop) -
         yield batch.append_column("point", lists).append_column("cell", pa.array(top.cells(points)))
 
 
-def _further_visits(batches: Iterator[pa.RecordBatch], search: _Search, cells: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each query once for every shard, but the one that it has seen, of the cells within its horizon."""
+def _further_visits(
+    batches: Iterator[pa.RecordBatch], search: _Search, cells: Broadcast, closest: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for every shard but its own of the ``closest`` cells within its horizon, or of the others."""
     lows, highs, shards = cells.value
     at_once = _VISITS_AT_ONCE // int(shards[-1]) + 1
     for block in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
         distances = _box_distances(search.points(block["vector"])[:, None], lows, highs)
-        queries, near = np.nonzero(distances <= search.horizon(block["least"].to_numpy())[:, None])
+        is_due = (distances.argsort(kind="stable").argsort() < _CLOSEST_CELLS) == closest
+        queries, near = np.nonzero(is_due & (distances <= search.horizon(block["least"].to_numpy())[:, None]))
         visited = places_in(shards[near], shards[near + 1])
         visits = block.take(queries[visited.owners()])
         is_new = visits["shard"].to_numpy() != visited.values
@@ -286,9 +290,9 @@ class _Index:
         shard = first + F.pmod(F.xxhash64("vec_id", "vector"), end - first)
         return self._located(rows).select("vec_id", "vector", shard.alias("shard"))
 
-    def further_visits(self, answers: DataFrame) -> DataFrame:
+    def further_visits(self, answers: DataFrame, closest: bool) -> DataFrame:
         """The queries again, each with every other ``shard`` that could hold a row as near as its ``least``."""
-        route = partial(_further_visits, search=self._search, cells=self._cells)
+        route = partial(_further_visits, search=self._search, cells=self._cells, closest=closest)
         return answers.drop("ids", "scores").mapInArrow(route, f"{_VECTOR}, least double, shard long")
 
     def answers(self, visits: DataFrame) -> DataFrame:
@@ -328,7 +332,11 @@ def nearest_neighbours(
     search = _Search(k, projections, chi_square_quantile(confidence, projections), seed)
     index = _Index(_usable(candidates), search, shard_values)
     at_home, _ = materialize(index.answers(index.at_home(_usable(queries)).withColumn("least", F.lit(-math.inf))))
-    answers = at_home.union(index.answers(index.further_visits(at_home)))
+    # A query just beside a cut may have no neighbour at home. The closest cells narrow its horizon before it goes far.
+    next_door, _ = materialize(index.answers(index.further_visits(at_home, closest=True)))
+    so_far = at_home.unionByName(next_door.drop("shard"), allowMissingColumns=True)
+    narrowed = so_far.groupBy("vec_id", "vector").agg(*(F.max(name).alias(name) for name in ("shard", "least")))
+    answers = so_far.union(index.answers(index.further_visits(narrowed, closest=False)))
     found = answers.select("vec_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_rows(once, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")

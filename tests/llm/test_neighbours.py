@@ -51,7 +51,7 @@ def test_among_clustered_vectors_a_query_visits_few_shards_however_many_there_ar
         found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, shard_values=2048).collect()
         assert len(found) == size // 4 and all(row.vec_id // 20 == row.query_id // 20 for row in found)
         # There are 16 shards at first and then 64.
-        assert sum(visits[-2:]) < 3 * size / 20
+        assert sum(visits[-3:]) < 3 * size / 20
 
 
 def test_ties_go_to_the_smaller_ids_in_a_large_group_of_copies(spark):
