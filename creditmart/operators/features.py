@@ -70,7 +70,11 @@ def assemble_features(
 
 
 def assemble_from_buckets(
-    encoder: Encoder, by_bucket: Sequence[DataFrame], plain: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK
+    encoder: Encoder,
+    by_bucket: Sequence[DataFrame],
+    plain: Sequence[DataFrame],
+    buckets: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The rows of :func:`assemble_features`, from the same three tables read ``by_bucket`` and read ``plain``.
 
@@ -78,9 +82,10 @@ def assemble_from_buckets(
     those without an id, are taken from the plain reads instead, and they alone are shuffled and salted.
     """
     crowded = crowded_keys(plain, "customer_id", rows_per_task)
-    ordinary = full_join_in_place(_encoded_sides(encoder, *(rows.where(~crowded) for rows in by_bucket)), "customer_id")
-    sides = _encoded_sides(encoder, *(rows.where(crowded) for rows in plain))
-    joined = ordinary.unionByName(balanced_join(sides, ["customer_id"], "full", rows_per_task))
+    ordinary = _encoded_sides(encoder, *(rows.where(~crowded) for rows in by_bucket))
+    others = _encoded_sides(encoder, *(rows.where(crowded) for rows in plain))
+    joined = full_join_in_place(ordinary, "customer_id", buckets)
+    joined = joined.unionByName(balanced_join(others, ["customer_id"], "full", rows_per_task))
     return leading(joined, ["customer_id", "snapshot_date"])
 
 

@@ -53,16 +53,16 @@ def crowded_keys(sides: Sequence[DataFrame], key: str, rows_per_task: int = ROWS
     """Whether a row's key is one that :func:`balanced_join` would salt: a hot one, or null. Runs a job at once."""
     hot = _hot_keys(sides, [key], rows_per_task)
     values = [] if hot is None else [row[key] for row in hot.collect() if row[key] is not None]
-    # A filter that plainly tests for null would make Spark overlook that the sides of a union are bucketed alike.
-    return F.coalesce(F.array_contains(F.lit(values), F.col(key)), F.lit(True))
+    return F.col(key).isNull() | F.col(key).isin(values)
 
 
-def full_join_in_place(sides: Sequence[DataFrame], key: str) -> DataFrame:
-    """The full outer join of sides without null keys, at no shuffle if they are bucketed alike.
+def full_join_in_place(sides: Sequence[DataFrame], key: str, buckets: int) -> DataFrame:
+    """The full outer join of sides that lie in so many ``buckets`` and have no null keys. Only keys are shuffled.
 
     Spark forgets the partitioning after a full outer join but not after a left one, so all keys are listed first.
     """
-    keys = reduce(DataFrame.union, (side.select(key) for side in sides)).distinct()
+    # A union straight from columnar scans promises their partitioning without keeping it, hence the inner distinct.
+    keys = reduce(DataFrame.union, (side.select(key).distinct() for side in sides)).repartition(buckets, key).distinct()
     return reduce(lambda joined, side: joined.join(side.hint("merge"), key, "left"), sides, keys)
 
 

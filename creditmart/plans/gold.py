@@ -56,7 +56,7 @@ def build_feature_store(mart: Datamart) -> int:
 
     The store takes each customer's latest clicks whatever their date, so it can know more than was
     known when a loan was granted. :func:`build_feature_store_as_of` does not. Silver tables that are
-    bucketed alike are joined without a shuffle.
+    bucketed alike are joined where they lie.
     """
     tables = [mart.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER]
     plain, layouts = [table.read().drop("origin") for table in tables], {table.buckets() for table in tables}
@@ -64,7 +64,7 @@ def build_feature_store(mart: Datamart) -> int:
         return _fit_and_store(mart.feature_store, mart.vocabulary, *plain)
     mart.vocabulary.replace(fit_feature_vocabulary(*plain[:2]))
     by_bucket = [table.read_by_bucket().drop("origin") for table in tables]
-    return mart.feature_store.replace(assemble_from_buckets(mart.encoder(), by_bucket, plain))
+    return mart.feature_store.replace(assemble_from_buckets(mart.encoder(), by_bucket, plain, layouts.pop().number))
 
 
 def build_feature_store_as_of(mart: Datamart, cutoff: date) -> DataFrame:

@@ -79,7 +79,7 @@ def gold_feature_store(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bucketed_feature_store(spark: SparkSession, source: str) -> DataFrame:
-    """The same feature store from silver tables that are bucketed by customer, so that only hot keys are shuffled."""
+    """The same feature store from silver tables that are bucketed by customer, and are joined where they lie."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mart = inputs.store_silver_features(Datamart.temporary(spark), source, *schemas.JOINED_BY_CUSTOMER, buckets=buckets)
     gold.build_feature_store(mart)

@@ -37,19 +37,19 @@ def test_buckets_change_no_row_and_leave_nothing_in_the_catalog(spark, bucketed)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("creditmart")]
 
 
-def test_ordinary_customers_are_joined_without_any_of_the_four_shuffles(bucketed):
+def test_one_shuffle_of_the_ids_takes_the_place_of_four_of_whole_rows(bucketed):
     by_bucket, plain = reads(bucketed)
     assert physical_plan(assemble_features(bucketed.encoder(), *plain)).count("Exchange") == 4
-    in_place = full_join_in_place(by_bucket, "customer_id")
-    assert "Exchange" not in physical_plan(in_place)
+    in_place = full_join_in_place(by_bucket, "customer_id", 4)
+    assert physical_plan(in_place).count("Exchange") <= 1
     ids = (rows.select("customer_id").collect() for rows in (in_place, bucketed.feature_store.read()))
     assert len({tuple(sorted(row.customer_id for row in rows if row.customer_id)) for rows in ids}) == 1
-    branches = physical_plan(assemble_from_buckets(bucketed.encoder(), by_bucket, plain))
-    assert "Exchange" not in branches[: branches.rindex("SelectedBucketsCount")]
+    branches = physical_plan(assemble_from_buckets(bucketed.encoder(), by_bucket, plain, 4))
+    assert branches[: branches.rindex("SelectedBucketsCount")].count("Exchange") <= 1
 
 
 def test_the_house_account_is_still_split(spark, bucketed):
-    joined = assemble_from_buckets(bucketed.encoder(), *reads(bucketed), rows_per_task=20)
+    joined = assemble_from_buckets(bucketed.encoder(), *reads(bucketed), 4, rows_per_task=20)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         placed = joined.withColumn("task", F.spark_partition_id()).collect()

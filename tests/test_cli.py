@@ -72,11 +72,14 @@ def test_later_exports_reach_the_gold_tables(built, source):
 
 
 def test_a_run_is_rolled_back_and_old_versions_expire(built, source):
-    first = bag(built.at_version(1).label_store.read())
+    def layers(mart):
+        return bag(mart.silver_loans.read()), bag(mart.label_store.read())
+
+    first = layers(built.at_version(1))
     run(built, "rollback", "1")
-    assert bag(built.label_store.read()) == first
+    assert layers(built) == first
     run(built, "correct-loans", *source)
-    assert bag(built.label_store.read()) != first
+    assert layers(built) != first
     assert built.spark.read.parquet(built.silver_loans.path).count() == built.silver_loans.read().count()
     run(built, "expire", "--keep", "2")
     run(built, "versions")
