@@ -25,6 +25,7 @@ from creditmart.plans.datamart import Datamart
 from creditmart.reports.deliveries import header_check, inferred_types, malformed_counts, table_inventory
 from creditmart.session import run_together, session_builder
 from creditmart.sources.exports import FORMATS, ExportFolder, read_delivered_files
+from creditmart.sources.store import VersionedStore
 from creditmart.streaming import customers, loans
 from creditmart.streaming.inbox import FILES_PER_BATCH, read_inbox
 
@@ -43,6 +44,10 @@ def _definition(args: argparse.Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
 
+def _store(mart: Datamart, args: argparse.Namespace) -> VersionedStore:
+    return mart.feature_versions if args.features else mart.loan_versions
+
+
 def _keep_and_show(mart: Datamart, name: str, summary: DataFrame) -> None:
     """Store a summary, which has a row per table or month, under ROOT/reports and show all of it."""
     table = mart.table("reports", name)
@@ -95,18 +100,26 @@ def _correct_loans(mart: Datamart, args: argparse.Namespace) -> None:
 
 
 def _versions(mart: Datamart, args: argparse.Namespace) -> None:
-    """List the kept versions of the loans and labels."""
-    _keep_and_show(mart, "versions", inspection.kept_versions(mart))
+    """List the kept versions of the loans and labels, or of the customer tables."""
+    _keep_and_show(mart, "versions", inspection.kept_versions(_store(mart, args)))
 
 
 def _rollback(mart: Datamart, args: argparse.Namespace) -> None:
-    """Make the loans and labels of a kept version current again, in all layers at once and without a source."""
-    print(f"version {mart.loan_versions.roll_back(args.version)} has the rows of version {args.version}")
+    """Make a kept version current again, in all layers at once and without a source."""
+    roll_back = partial(gold.roll_back_features, mart) if args.features else mart.loan_versions.roll_back
+    print(f"version {roll_back(args.version)} has the rows of version {args.version}")
+
+
+def _feature_changes(mart: Datamart, args: argparse.Namespace) -> None:
+    """Keep under ROOT/reports the customers whose features differ between two kept versions, and count them."""
+    table = mart.table("reports", "feature_changes")
+    table.replace(inspection.feature_store_changes(mart, args.before, args.after))
+    table.read().groupBy("change").count().show()
 
 
 def _expire(mart: Datamart, args: argparse.Namespace) -> None:
-    """Give up the older versions of the loans and labels, and list the folders that are then safe to delete."""
-    for folder in mart.loan_versions.expire(args.keep).left:
+    """Give up the older versions, and list the folders that are then safe to delete."""
+    for folder in _store(mart, args).expire(args.keep).left:
         print(folder)
 
 
@@ -152,10 +165,7 @@ def _land_export(mart: Datamart, args: argparse.Namespace) -> None:
 def _update_financials(mart: Datamart, args: argparse.Namespace) -> None:
     """Merge a later financials export into the profile history, silver and the feature store, keeping the codes."""
     update = _later_export(mart, args, schemas.FINANCIALS)
-    updates.merge_into_financials_history(mart, update)
-    updates.merge_financials(mart, update)
-    print(f"refreshed {updates.refresh_feature_store(mart, update)} customers")
-    gold.deliver_feature_store(mart)
+    print(f"refreshed {updates.apply_financials_update(mart, update)} customers")
 
 
 def _as_of(mart: Datamart, args: argparse.Namespace) -> None:
@@ -240,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     definition = argparse.ArgumentParser(add_help=False)
     definition.add_argument("--dpd", type=int, default=DEFAULT_DPD, help="days past due that make a default")
     definition.add_argument("--mob", type=int, default=DEFAULT_MOB, help="month on book at which loans are labelled")
+    side = argparse.ArgumentParser(add_help=False)
+    side.add_argument("--features", action="store_true", help="of the customer tables instead of the loans and labels")
 
     parser = argparse.ArgumentParser(prog="creditmart", description="Label and feature stores for default models.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -258,9 +270,12 @@ def _parser() -> argparse.ArgumentParser:
     command("label", _label, months, definition)
     command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
     command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
-    command("versions", _versions)
-    command("rollback", _rollback).add_argument("version", type=int)
-    command("expire", _expire).add_argument("--keep", type=int, required=True, help="how many of the latest versions")
+    command("versions", _versions, side)
+    command("rollback", _rollback, side).add_argument("version", type=int)
+    command("expire", _expire, side).add_argument("--keep", type=int, required=True, help="how many of the latest")
+    options = command("feature-changes", _feature_changes)
+    options.add_argument("before", type=int, help="a version of the customer tables")
+    options.add_argument("after", type=int, nargs="?", help="another (default: the current one)")
     command("verify", _verify)
     command("repair", _repair, source)
     command("redeliver-features", _redeliver_features, source)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,11 @@ from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import DEFAULT_DPD, DEFAULT_MOB, LabelDefinition
 from creditmart.functions.months import months_between
 from creditmart.operators.deliveries import loadable_records
-from creditmart.plans import bronze, gold, silver
+from creditmart.plans import bronze, gold, inspection, silver
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.deliveries import header_check
 from creditmart.reports.labels import preview
 from creditmart.reports.quality import row_counts
-from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
 from creditmart.sources.exports import Export, ExportFolder
 from creditmart.sources.store import VersionedTable
@@ -146,10 +145,14 @@ def finished_months(mart: Datamart, definition: LabelDefinition = LabelDefinitio
 
 
 def rebuild_features(mart: Datamart, tables: dict[str, Export], buckets: int | None = None) -> None:
-    """Replace all layers of the feature store, and its CSV copy, from the raw customer tables."""
-    bronze.land_features(mart, tables)
-    silver.build_features(mart, buckets)
-    gold.build_feature_store(mart)
+    """Replace all layers of the feature store from the raw customer tables, as one version, and then its CSV copy.
+
+    A run that stops publishes nothing.
+    """
+    with mart.feature_run("rebuild", tables=", ".join(tables)) as run:
+        bronze.land_features(run, tables)
+        silver.build_features(run, buckets)
+        gold.build_feature_store(run)
     gold.deliver_feature_store(mart)
 
 
@@ -158,20 +161,10 @@ def redeliver_features(mart: Datamart, exports: ExportFolder) -> DataFrame:
 
     Returns the rows_before and rows_after, column_count and different customers of each stored layer and table_name.
     """
-
-    def measured() -> DataFrame:
-        sizes = []
-        for (layer, name), table in mart.feature_tables().items():
-            rows = table.read()
-            customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(0).cast("bigint")
-            width = F.lit(len(rows.columns)).alias("column_count")
-            figures = F.count("*").alias("rows_after"), width, customers.alias("customers")
-            sizes.append(rows.agg(*figures).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"))
-        return reduce(DataFrame.union, sizes)
-
-    before, _ = materialize(measured().select("layer", "table_name", F.col("rows_after").alias("rows_before")))
+    sizes = [(*key, table.snapshot().receipt.rows) for key, table in mart.customer_tables().items()]
+    before = local_table(mart.spark, sizes, "layer string, table_name string, rows_before bigint")
     rebuild_features(mart, bronze.read_feature_exports(exports))
-    after = measured()
+    after = inspection.customer_table_sizes(mart.feature_tables()).withColumnRenamed("row_count", "rows_after")
     return after.join(before, ["layer", "table_name"], "left").select(*before.columns, *after.columns[2:])
 
 
@@ -180,7 +173,7 @@ def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinit
 
     Each month asked for has a row, even if it is empty. A table without months has the snapshot "all".
     """
-    mart, whole = mart.at_version(), mart.feature_tables()
+    mart, whole = mart.at_version(), mart.at_feature_version().feature_tables()
     monthly = _loan_layers(mart, definition)
     snapshots = {key: table.read().select(F.lit("all").alias("snapshot")) for key, table in whole.items()}
     expected = [(*key, "all") for key in whole]

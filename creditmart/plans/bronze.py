@@ -80,13 +80,14 @@ def read_feature_exports(source: ExportFolder, exclude: Iterable[str] = (LOANS,)
 def land_features(mart: Datamart, tables: dict[str, Export]) -> dict[str, int]:
     """Store each table whole under its name, in place of earlier output; returns their row counts."""
 
-    def land(name: str) -> int:
-        landing = _Landing(mart, name, tables[name])
-        count = mart.features("bronze", name).replace(landing.rows)
+    def land(run: Datamart, name: str) -> int:
+        landing = _Landing(run, name, tables[name])
+        count = run.features("bronze", name).replace(landing.rows)
         landing.finish(count)
         return count
 
-    return dict(zip(tables, run_together(mart.spark, (partial(land, name) for name in tables))))
+    with mart.feature_run("landing") as run:
+        return dict(zip(tables, run_together(mart.spark, (partial(land, run, name) for name in tables))))
 
 
 def admitted_rows(mart: Datamart, source: ExportFolder, name: str, like: str) -> DataFrame:

@@ -13,8 +13,9 @@ from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.encoding import VOCABULARY_TYPES, Encoder
 from creditmart.scratch import scratch_folder
-from creditmart.sources.store import Draft, Version, VersionedStore, VersionedTable
+from creditmart.sources.store import Version, VersionedStore, VersionedTable
 from creditmart.sources.tables import Dataset, GrowingTable, KeyedTable, PartitionedTable, Table
+from creditmart.sources.whole import WholeTable
 
 # The ways of filling the silver loans, by the folder under "control" in which each keeps its progress.
 LOAN_FEEDS = ("ledger", "label_stream", "loan_file_stream")
@@ -35,6 +36,7 @@ MALFORMED_RECORD_TYPES = {
     "delivery": "string",
 }
 _DEFINITION_FOLDER = "label_def="
+_MERGED_EXPORTS = ("bronze", "financials_updates")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,14 @@ class Datamart:
     """The bronze (raw), silver (cleaned) and gold (model-ready) tables under ``root``.
 
     The loans and labels of all layers share their versions. They are read as they currently are, unless ``version``
-    says otherwise: see :meth:`at_version` and :meth:`loan_run`.
+    says otherwise: see :meth:`at_version` and :meth:`loan_run`. The customer tables, the feature store and its
+    vocabulary likewise share a ``feature_version``: see :meth:`at_feature_version` and :meth:`feature_run`.
     """
 
     spark: SparkSession
     root: str
     version: Version | None = None
+    feature_version: Version | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Datamart":
@@ -75,15 +79,62 @@ class Datamart:
         """A table of a layer that a stream merges into by key."""
         return KeyedTable(self.spark, self.path(layer, name), types, combine)
 
-    def features(self, layer: str, name: str) -> Table:
+    @property
+    def feature_versions(self) -> VersionedStore:
+        """The versions of the customer tables in bronze and silver, the feature store and its vocabulary."""
+        return VersionedStore(self.spark, self.path(), self.path("control", "feature_ledger"), "feature_writes")
+
+    def at_feature_version(self, number: int | None = None) -> "Datamart":
+        """The datamart with its customer tables as a kept version has them, by default the one that is current now."""
+        return replace(self, feature_version=self.feature_versions.version(number))
+
+    @contextmanager
+    def feature_run(self, job: str, **notes: str) -> Iterator["Datamart"]:
+        """As :meth:`loan_run`, for the customer tables."""
+        with self.feature_versions.run_within(self.feature_version, job, **notes) as draft:
+            yield replace(self, feature_version=draft)
+
+    def customer_table(self, *parts: str, types: dict[str, str] | None = None) -> WholeTable:
+        """The table at a path below the root that is part of the :attr:`feature_versions`."""
+        path = self.path(*parts)
+        return WholeTable(self.spark, path, types, store=self.feature_versions, version=self.feature_version)
+
+    def customer_tables(self) -> dict[tuple[str, str], WholeTable]:
+        """All tables of the feature version by layer and name: :meth:`feature_tables` and those beside them."""
+        paths = (path.split("/") for path in sorted((self.feature_version or self.feature_versions.version()).tables))
+        return {
+            (layer, "/".join(parts).removeprefix("features/")): self.customer_table(layer, *parts)
+            for layer, *parts in paths
+        }
+
+    def _customer_names(self, layer: str, folder: str) -> list[str]:
+        version, prefix = self.feature_version or self.feature_versions.version(), f"{layer}/{folder}/"
+        if not version.number:
+            return filesystem.list_names(self.spark, self.path(layer, folder))
+        return [path.removeprefix(prefix) for path in sorted(version.tables) if path.startswith(prefix)]
+
+    def features(self, layer: str, name: str) -> WholeTable:
         """A customer table of the bronze or the silver layer."""
-        return self.table(layer, "features", name)
+        return self.customer_table(layer, "features", name)
 
     def feature_names(self, layer: str) -> list[str]:
         """The customer tables stored in the bronze or the silver layer."""
-        return filesystem.list_names(self.spark, self.path(layer, "features"))
+        return self._customer_names(layer, "features")
+
+    def merged_export(self, number: int) -> WholeTable:
+        """The bronze copy of a later financials export. They count from 0 each time that silver is built anew."""
+        return self.customer_table(*_MERGED_EXPORTS, str(number))
+
+    def merged_exports(self) -> list[WholeTable]:
+        """The later financials exports that silver and the feature store have taken in, in that order."""
+        return [self.merged_export(number) for number in range(len(self._customer_names(*_MERGED_EXPORTS)))]
+
+    @property
+    def financials_history(self) -> WholeTable:
+        """Every dated financial profile, marked with the period that it starts, if any."""
+        return self.customer_table("silver", "financials_history")
 
-    def feature_tables(self) -> dict[tuple[str, str], Table]:
+    def feature_tables(self) -> dict[tuple[str, str], WholeTable]:
         """The customer tables of all three layers, by layer and name."""
         layers = ("bronze", "silver")
         tables = {(layer, name): self.features(layer, name) for layer in layers for name in self.feature_names(layer)}
@@ -123,13 +174,8 @@ class Datamart:
 
         A run within a run is part of it.
         """
-        if isinstance(self.version, Draft):
-            yield self
-            return
-        if self.version is not None:
-            raise ValueError(f"version {self.version.number} is published and cannot be written to")
         self.require_sole_loan_feed("ledger")
-        with self.loan_versions.run(job, **notes) as draft:
+        with self.loan_versions.run_within(self.version, job, **notes) as draft:
             yield replace(self, version=draft)
 
     def _loan_table(self, parts: tuple[str, ...], types: dict, month: str = "snapshot_date") -> VersionedTable:
@@ -183,14 +229,14 @@ class Datamart:
         return tables
 
     @property
-    def feature_store(self) -> Table:
+    def feature_store(self) -> WholeTable:
         """One wide numeric row per customer."""
-        return self.table("gold", "feature_store")
+        return self.customer_table("gold", "feature_store")
 
     @property
-    def vocabulary(self) -> Table:
+    def vocabulary(self) -> WholeTable:
         """The category codes that the feature store uses."""
-        return Table(self.spark, self.path("gold", "vocabulary"), VOCABULARY_TYPES)
+        return self.customer_table("gold", "vocabulary", types=VOCABULARY_TYPES)
 
     def encoder(self) -> Encoder:
         """Encodes categories with the stored vocabulary."""

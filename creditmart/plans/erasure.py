@@ -25,6 +25,7 @@ from creditmart.session import local_table, run_together
 from creditmart.sources.receipts import folder_name
 from creditmart.sources.store import VersionedTable
 from creditmart.sources.tables import DRAFTS, PLAIN_FOLDER, Table, grouped_by_month, replace_folder
+from creditmart.sources.whole import WholeTable
 
 _REPORT = "layer string, table_name string, snapshot string, rows_erased long, rows_kept long, customers_erased long"
 _WHOLE = "all"
@@ -123,12 +124,28 @@ def _erase_from_versions(table: VersionedTable, expired: _Expired) -> dict[str,
     return tallies[0]
 
 
+def _erase_from_whole_versions(table: WholeTable, expired: _Expired) -> dict[str, _Tally]:
+    """As :func:`_erase_from_versions`. A table that the current version lacks has no tally."""
+    seen, tallies = set(), []
+    for version in reversed(table.store.kept()):
+        table, before = table.renewed(version.number), {}
+        if table.exists() and table.snapshot().write not in seen:
+            before = expired.tally(table.read(), F.lit(_WHOLE)) or {_WHOLE: _Tally()}
+            if _affected(before):
+                table.substitute(expired.removed_from(table.read()))
+                table = table.renewed()
+                _require_only_others(table.path, before, expired.tally(table.read(), F.lit(_WHOLE)))
+            seen.add(table.snapshot().write)
+        tallies.append(before)
+    return tallies[0]
+
+
 def _erase_from_table(table: Table, expired: _Expired) -> dict[str, _Tally]:
     before = expired.tally(table.read(), F.lit(_WHOLE))
     if _affected(before):
         table.rewrite(expired.removed_from(table.read()))
         _require_only_others(table.path, before, expired.tally(table.read(), F.lit(_WHOLE)))
-    return before or {_WHOLE: _Tally()}
+    return _affected(before)
 
 
 def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired: _Expired) -> dict[str, _Tally]:
@@ -156,8 +173,8 @@ def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired:
 
 def _other_folders(mart: Datamart) -> dict[str, list[str]]:
     """By parent, the folders of Parquet files that are no snapshot of a kept version, no model and no vocabulary."""
-    store = mart.loan_versions
-    tables = (store.snapshots(version, table) for version in store.kept() for table in version.tables)
+    stores = mart.loan_versions, mart.feature_versions
+    tables = (store.snapshots(one, table) for store in stores for one in store.kept() for table in one.tables)
     versioned = {snapshot.folder for snapshots in tables for snapshot in snapshots.values()}
     by_parent = defaultdict(list)
     for folder in filesystem.parquet_folders(mart.spark, mart.path()):
@@ -174,17 +191,18 @@ def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinit
     three layers, and of any other that lost a row. All other rows and the category codes stay as they are, no version
     is added, and a folder without such a row is not touched. A run that stops can be repeated.
     """
-    ids, store = _Expired(expired), mart.loan_versions
-    versioned = {
-        key: table
-        for version in store.kept()
-        for key, table in mart.at_version(version.number).loan_tables(definition).items()
-    }
-    jobs = (partial(_erase_from_versions, table, ids) for table in versioned.values())
-    report = dict(zip(versioned, run_together(mart.spark, jobs)))
-    store.free()
-
-    layers = {table.path: key for key, table in mart.feature_tables().items()}
+    ids, jobs = _Expired(expired), {}
+    for version in mart.loan_versions.kept():
+        for key, table in mart.at_version(version.number).loan_tables(definition).items():
+            jobs[key] = partial(_erase_from_versions, table, ids)
+    for version in mart.feature_versions.kept():
+        for key, table in mart.at_feature_version(version.number).customer_tables().items():
+            if table.path != mart.vocabulary.path:
+                jobs[key] = partial(_erase_from_whole_versions, table, ids)
+    report = dict(zip(jobs, run_together(mart.spark, jobs.values())))
+    for store in (mart.loan_versions, mart.feature_versions):
+        store.free()
+
     for path in {parent.partition(f"/{DRAFTS}/")[0] for parent in _other_folders(mart) if f"/{DRAFTS}/" in parent}:
         Table(mart.spark, path).settle()
 
@@ -193,7 +211,7 @@ def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinit
         is_table = names == [PLAIN_FOLDER] and table.versions.latest()
         tallies = _erase_from_table(table, ids) if is_table else _erase_from_folders(mart, parent, names, ids)
         layer, _, name = parent.removeprefix(mart.path()).strip("/").partition("/")
-        report[layers.get(parent, (layer, name))] = tallies if parent in layers else _affected(tallies)
+        report[layer, name] = tallies
 
     run_together(mart.spark, (partial(erase, *folders) for folders in _other_folders(mart).items()))
     if mart.feature_store.exists():

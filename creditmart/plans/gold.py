@@ -21,6 +21,7 @@ from creditmart.operators.ranking import latest_row
 from creditmart.plans.datamart import Datamart
 from creditmart.sources.csv import write_csv
 from creditmart.sources.tables import Table, grouped_by_month
+from creditmart.sources.whole import WholeTable
 
 
 def build_labels(
@@ -44,11 +45,10 @@ def stored_profiles(mart: Datamart) -> tuple[DataFrame, DataFrame]:
     return financials, mart.features("silver", schemas.ATTRIBUTES).read()
 
 
-def _fit_and_store(
-    store: Table, vocabulary: Table, financials: DataFrame, attributes: DataFrame, latest_clicks: DataFrame
-) -> int:
-    vocabulary.replace(fit_feature_vocabulary(financials, attributes))
-    return store.replace(assemble_features(Encoder(vocabulary.read()), financials, attributes, latest_clicks))
+def _fit_and_store(store: Table | WholeTable, vocabulary: Table | WholeTable, *silver: DataFrame) -> int:
+    """``silver`` is the financials, the attributes and the latest clicks."""
+    vocabulary.replace(fit_feature_vocabulary(*silver[:2]))
+    return store.replace(assemble_features(Encoder(vocabulary.read()), *silver))
 
 
 def build_feature_store(mart: Datamart) -> int:
@@ -56,15 +56,16 @@ def build_feature_store(mart: Datamart) -> int:
 
     The store takes each customer's latest clicks whatever their date, so it can know more than was
     known when a loan was granted. :func:`build_feature_store_as_of` does not. Silver tables that are
-    bucketed alike are joined where they lie.
+    bucketed alike are joined where they lie. The codes and the rows that use them are published together.
     """
-    tables = [mart.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER]
-    plain, layouts = [table.read().drop("origin") for table in tables], {table.buckets() for table in tables}
-    if None in layouts or len(layouts) > 1:
-        return _fit_and_store(mart.feature_store, mart.vocabulary, *plain)
-    mart.vocabulary.replace(fit_feature_vocabulary(*plain[:2]))
-    by_bucket = [table.read_by_bucket().drop("origin") for table in tables]
-    return mart.feature_store.replace(assemble_from_buckets(mart.encoder(), by_bucket, plain, layouts.pop().number))
+    with mart.feature_run("assembling") as run:
+        tables = [run.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER]
+        plain, layouts = [table.read().drop("origin") for table in tables], {table.buckets() for table in tables}
+        if None in layouts or len(layouts) > 1:
+            return _fit_and_store(run.feature_store, run.vocabulary, *plain)
+        run.vocabulary.replace(fit_feature_vocabulary(*plain[:2]))
+        by_bucket = [table.read_by_bucket().drop("origin") for table in tables]
+        return run.feature_store.replace(assemble_from_buckets(run.encoder(), by_bucket, plain, layouts.pop().number))
 
 
 def build_feature_store_as_of(mart: Datamart, cutoff: date) -> DataFrame:
@@ -85,6 +86,14 @@ def deliver_feature_store(mart: Datamart) -> str:
     return path
 
 
+def roll_back_features(mart: Datamart, number: int) -> int:
+    """Make a kept version of the customer tables current again, with its codes and CSV copy; returns the new number."""
+    restored = mart.feature_versions.roll_back(number)
+    if mart.feature_store.exists():
+        deliver_feature_store(mart)
+    return restored
+
+
 def labelled_features(mart: Datamart, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
     """The stored labels of one definition beside their customers' stored features."""
     labels = mart.label_store.read().where(F.col("label_def") == definition.name)

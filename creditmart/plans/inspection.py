@@ -1,6 +1,6 @@
-"""The loans and labels from outside: version by version, and as an engine sees them that knows no versions."""
+"""The stored tables from outside: version by version, and as an engine sees them that knows no versions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -11,7 +11,9 @@ from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.plans import gold
 from creditmart.plans.datamart import Datamart
+from creditmart.reports.changes import changed_keys
 from creditmart.session import local_table
+from creditmart.sources.store import VersionedStore
 from creditmart.sources.tables import Dataset
 
 
@@ -19,15 +21,43 @@ class StaleFolders(RuntimeError):
     """The plain folders do not hold the rows of the current version."""
 
 
-def kept_versions(mart: Datamart) -> DataFrame:
-    """Each kept version with its notes, and the months and rows of each of its tables. Opens no data file."""
+def kept_versions(store: VersionedStore) -> DataFrame:
+    """Each kept version with its notes, and the snapshots and rows of each of its tables. Opens no data file."""
     rows = []
-    for version in mart.loan_versions.kept():
+    for version in store.kept():
         for table in version.tables:
-            receipts = [snapshot.receipt for snapshot in mart.loan_versions.snapshots(version, table).values()]
+            receipts = [snapshot.receipt for snapshot in store.snapshots(version, table).values()]
             notes = ", ".join(f"{name}: {note}" for name, note in version.notes.items())
             rows.append((version.number, table, len(receipts), sum(receipt.rows for receipt in receipts), notes))
-    return local_table(mart.spark, rows, "version int, table_path string, months int, row_count bigint, notes string")
+    return local_table(store.spark, rows, "version int, table_path string, snapshots int, row_count long, notes string")
+
+
+def customer_table_sizes(tables: Mapping[tuple[str, str], Dataset]) -> DataFrame:
+    """The row_count, column_count and different ``customers`` of each layer and table_name."""
+    sizes = []
+    for (layer, name), table in tables.items():
+        rows = table.read()
+        customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(0).cast("bigint")
+        width = F.lit(len(rows.columns)).alias("column_count")
+        figures = F.count("*").alias("row_count"), width, customers.alias("customers")
+        sizes.append(rows.agg(*figures).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, sizes)
+
+
+def feature_version_sizes(mart: Datamart) -> DataFrame:
+    """The :func:`customer_table_sizes` of each kept ``version``. The vocabulary has no customers and is left out."""
+    sizes = []
+    for version in mart.feature_versions.kept():
+        tables = mart.at_feature_version(version.number).customer_tables()
+        tables = {key: table for key, table in tables.items() if table.path != mart.vocabulary.path}
+        sizes.append(customer_table_sizes(tables).select(F.lit(version.number).alias("version"), "*"))
+    return reduce(DataFrame.union, sizes)
+
+
+def feature_store_changes(mart: Datamart, before: int, after: int | None = None) -> DataFrame:
+    """The :func:`changed_keys` among the feature store's customers from one kept version to another, or the current."""
+    stores = (mart.at_feature_version(number).feature_store.read() for number in (before, after))
+    return changed_keys(*stores, "customer_id")
 
 
 def layer_sizes(mart: Datamart, months: Sequence[date], definition: LabelDefinition = LabelDefinition()) -> DataFrame:

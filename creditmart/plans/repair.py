@@ -2,12 +2,12 @@
 
 A repair never changes a row. What it builds takes a snapshot's place only if it has the count and digest of what was
 first written. So it fails with :class:`creditmart.sources.receipts.DifferentRows` rather than load a source that has
-changed since, bring back an erased customer, or undo a merged financials export.
+changed since, or bring back an erased customer.
 """
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.features import assemble_features, fit_feature_vocabulary
+from creditmart.operators.history import with_periods
 from creditmart.operators.loans import at_months, label_loans, refine_loans
 from creditmart.operators.ranking import latest_row
-from creditmart.plans import gold, silver
+from creditmart.plans import silver, updates
 from creditmart.plans.datamart import Datamart
-from creditmart.plans.updates import apply_corrections
+from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
 from creditmart.sources.exports import ExportFolder
 from creditmart.sources.receipts import DamagedSnapshot
 from creditmart.sources.store import VersionedTable
-from creditmart.sources.tables import Table, grouped_by_month
+from creditmart.sources.tables import grouped_by_month
+from creditmart.sources.whole import WholeTable
 
 # By the path of each damaged table, its damaged snapshots: months, or None for a table that is stored whole.
 Damage = dict[str, list[date | None]]
@@ -32,13 +34,14 @@ Damage = dict[str, list[date | None]]
 _VOCABULARY = ("gold", "vocabulary")
 
 
-def _tables(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], VersionedTable | Table]:
-    whole = mart.feature_tables() | {_VOCABULARY: mart.vocabulary}
-    return mart.loan_tables(definition) | {key: table for key, table in whole.items() if table.versions.latest()}
+def _tables(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], VersionedTable | WholeTable]:
+    if not mart.feature_versions.version().number and mart.feature_store.exists():
+        raise LookupError(f"the customer tables under {mart.root} have no versions to be checked against")
+    return mart.loan_tables(definition) | mart.customer_tables()
 
 
 def _find_damage(mart: Datamart) -> Damage:
-    def damaged(table: VersionedTable | Table) -> list[date | None]:
+    def damaged(table: VersionedTable | WholeTable) -> list[date | None]:
         if isinstance(table, VersionedTable):
             return table.damaged_months()
         return [None] if table.is_damaged() else []
@@ -69,7 +72,8 @@ def verify(mart: Datamart, definition: LabelDefinition = LabelDefinition()) -> D
 def _silver_loans(mart: Datamart, months: list[date]) -> DataFrame:
     """Bronze refined again, with the corrections that had been merged into some of the months."""
     corrected = set(months) & set(mart.loan_corrections.months())
-    merged = apply_corrections(refine_loans(mart.bronze_loans.read(corrected)), mart.loan_corrections.read(corrected))
+    refined = refine_loans(mart.bronze_loans.read(corrected))
+    merged = updates.apply_corrections(refined, mart.loan_corrections.read(corrected))
     return merged.unionByName(refine_loans(mart.bronze_loans.read(set(months) - corrected)), allowMissingColumns=True)
 
 
@@ -87,20 +91,39 @@ def _repair_loans(mart: Datamart, exports: ExportFolder, damage: Damage) -> None
 
 
 def _repair_features(mart: Datamart, exports: ExportFolder, damage: Damage) -> None:
-    def restore(table: Table, build: Callable[..., DataFrame], *arguments: str) -> None:
+    """What later financials exports were merged into is built from the first one, and then takes them in again."""
+
+    def restore(table: WholeTable, build: Callable[..., DataFrame], *arguments: str) -> None:
         if table.path in damage:
-            table.rewrite(build(*arguments), identical=True)
+            table.substitute(build(*arguments), identical=True)
 
     def cleaned(name: str) -> DataFrame:
         return silver.cleaned_feature(name, mart.features("bronze", name).read())
 
+    def replayed(merge: Callable[[DataFrame, DataFrame], DataFrame], first: DataFrame) -> DataFrame:
+        return reduce(lambda rows, later: merge(materialize(rows)[0], later.read()), mart.merged_exports(), first)
+
+    def silver_rows(name: str) -> DataFrame:
+        return replayed(updates.with_later_profiles, cleaned(name)) if name == schemas.FINANCIALS else cleaned(name)
+
+    def first_financials() -> DataFrame:
+        return cleaned(schemas.FINANCIALS) if mart.merged_exports() else financials.read().drop("origin")
+
+    def feature_store() -> DataFrame:
+        first = assemble_features(mart.encoder(), first_financials(), attributes.read(), latest.read())
+        return replayed(lambda rows, later: updates.refreshed_features(mart, rows, later).rows, first)
+
+    financials, attributes, latest = (mart.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER)
     for name in mart.feature_names("bronze"):
         restore(mart.features("bronze", name), exports.read, name)
-        restore(mart.features("silver", name), cleaned, name)
-    clicks, latest = (mart.features("silver", name) for name in (schemas.CLICKSTREAM, schemas.LATEST_CLICKS))
-    restore(latest, lambda: latest_row(clicks.read()))
-    restore(mart.vocabulary, lambda: fit_feature_vocabulary(*gold.stored_profiles(mart)))
-    restore(mart.feature_store, lambda: assemble_features(mart.encoder(), *gold.stored_profiles(mart), latest.read()))
+    for later in mart.merged_exports():
+        restore(later, exports.read, schemas.FINANCIALS_UPDATE, schemas.FINANCIALS)
+    for name in mart.feature_names("bronze"):
+        restore(mart.features("silver", name), silver_rows, name)
+    restore(latest, lambda: latest_row(mart.features("silver", schemas.CLICKSTREAM).read()))
+    restore(mart.vocabulary, lambda: fit_feature_vocabulary(first_financials(), attributes.read()))
+    restore(mart.feature_store, feature_store)
+    restore(mart.financials_history, lambda: replayed(updates.extended_history, with_periods(first_financials())))
 
 
 def repair(mart: Datamart, exports: ExportFolder, definition: LabelDefinition = LabelDefinition()) -> DataFrame:

@@ -63,19 +63,22 @@ def build_features(mart: Datamart, buckets: int | None = None) -> dict[str, int]
     """Replace the silver copy of every bronze customer table, and the latest clicks; returns the row counts.
 
     With a number of ``buckets`` the three tables of the feature store are shuffled by customer here, once, instead of
-    every time that it is built.
+    every time that it is built. Later financials exports that had been merged into silver lapse.
     """
 
-    def build(name: str) -> dict[str, int]:
-        counts = {name: store_feature(mart, name, mart.features("bronze", name).read(), buckets)}
+    def build(run: Datamart, name: str) -> dict[str, int]:
+        counts = {name: store_feature(run, name, run.features("bronze", name).read(), buckets)}
         if name == schemas.CLICKSTREAM:
-            counts[schemas.LATEST_CLICKS] = store_latest_clicks(mart, mart.features("silver", name).read(), buckets)
+            counts[schemas.LATEST_CLICKS] = store_latest_clicks(run, run.features("silver", name).read(), buckets)
         return counts
 
     names = mart.feature_names("bronze")
     if schemas.CLICKSTREAM in names and schemas.LATEST_CLICKS in names:
         raise ValueError(f"the export {schemas.LATEST_CLICKS} has the name of a table that silver derives")
-    built = run_together(mart.spark, (partial(build, name) for name in names))
+    with mart.feature_run("cleaning") as run:
+        for lapsed in run.merged_exports():
+            lapsed.drop()
+        built = run_together(mart.spark, (partial(build, run, name) for name in names))
     return {name: count for counts in built for name, count in counts.items()}
 
 

@@ -22,7 +22,7 @@ from creditmart.plans.datamart import Datamart
 from creditmart.scratch import materialize
 from creditmart.session import run_together
 from creditmart.sources.receipts import delivery_digest
-from creditmart.sources.tables import PartitionedTable, Table, grouped_by_month
+from creditmart.sources.tables import PartitionedTable, grouped_by_month
 
 log = logging.getLogger(__name__)
 
@@ -101,20 +101,26 @@ def _record_corrections(run: Datamart, corrections: DataFrame, months: list[date
     table.replace(in_force.hint("rebalance", table.month_column), months)
 
 
-def merge_financials(mart: Datamart, update: DataFrame) -> DataFrame:
-    """Merge a raw financials export into silver, leaving one profile per customer; returns the stored table.
+def with_later_profiles(financials: DataFrame, update: DataFrame) -> DataFrame:
+    """One profile per customer, from silver financials and a raw later export.
 
     The latest profile wins, on equal dates the incoming one, and then the one with the greatest values.
     ``origin`` is "update" for a profile that came from a merge, else "original".
     """
-    table = mart.features("silver", schemas.FINANCIALS)
-    stored = _with_origin(table.read()).withColumn("_incoming", F.lit(False))
+    stored = _with_origin(financials).withColumn("_incoming", F.lit(False))
     incoming = clean_financials(update).withColumns({"origin": F.lit("update"), "_incoming": F.lit(True)})
     both = require_values(stored.unionByName(incoming, allowMissingColumns=True), "customer_id")
     precedence = ["snapshot_date", "_incoming"]
     order = [*precedence, *(name for name in both.columns if name not in ("customer_id", *precedence))]
-    table.rewrite(greatest_row(both, ["customer_id"], order).drop("_incoming"))
-    return table.read()
+    return greatest_row(both, ["customer_id"], order).drop("_incoming")
+
+
+def merge_financials(mart: Datamart, update: DataFrame) -> DataFrame:
+    """Merge a raw financials export into silver by :func:`with_later_profiles`; returns the stored table."""
+    with mart.feature_run("financials merge") as run:
+        table = run.features("silver", schemas.FINANCIALS)
+        table.replace(with_later_profiles(table.read(), update))
+    return mart.features("silver", schemas.FINANCIALS).read()
 
 
 def _not_older(day: Column, other: Column) -> Column:
@@ -122,54 +128,88 @@ def _not_older(day: Column, other: Column) -> Column:
     return other.isNull() | (day >= other)
 
 
-def refresh_feature_store(mart: Datamart, update: DataFrame) -> int:
-    """Apply a raw financials export to the stored feature store; returns the number of customers affected.
+class Refreshed(NamedTuple):
+    """The rows of a feature store after a later export, and the number of customers whose financials it replaced."""
+
+    rows: DataFrame
+    customers: int
 
-    A customer's latest incoming profile replaces their financials unless a stored one is newer. The
-    stored vocabulary is used as it is, so the codes that models were fitted on do not shift.
+
+def refreshed_features(mart: Datamart, store: DataFrame, update: DataFrame) -> Refreshed:
+    """Feature rows in which a customer's latest incoming profile replaces their financials, unless one is newer.
+
+    The datamart's vocabulary is used as it is, so the codes that models were fitted on do not shift.
     """
-    store = mart.feature_store.read()
     newest = latest_row(require_values(clean_financials(update), "customer_id"))
     stored_dates = store.groupBy("customer_id").agg(F.max("snapshot_date").alias("_stored_date"))
     compared = newest.join(stored_dates, "customer_id", "left")
     winners, affected = materialize(
         compared.where(_not_older(F.col("snapshot_date"), F.col("_stored_date"))).drop("_stored_date")
     )
-    if affected:
-        attributes = mart.features("silver", schemas.ATTRIBUTES).read()
-        clicks = mart.features("silver", schemas.LATEST_CLICKS).read()
-        refreshed = assemble_features(mart.encoder(), winners, attributes, clicks, how="left")
-        kept = without_keys(store, winners, ["customer_id"])
-        mart.feature_store.rewrite(kept.unionByName(refreshed, allowMissingColumns=True).select(*store.columns))
-    log.info("refreshed the features of %d customers", affected)
-    return affected
+    if not affected:
+        return Refreshed(store, 0)
+    attributes, clicks = (mart.features("silver", name).read() for name in (schemas.ATTRIBUTES, schemas.LATEST_CLICKS))
+    refreshed = assemble_features(mart.encoder(), winners, attributes, clicks, how="left")
+    kept = without_keys(store, winners, ["customer_id"])
+    return Refreshed(kept.unionByName(refreshed, allowMissingColumns=True).select(*store.columns), affected)
 
 
-def _history_table(mart: Datamart) -> Table:
-    return mart.table("silver", "financials_history")
+def refresh_feature_store(mart: Datamart, update: DataFrame) -> int:
+    """Store the :func:`refreshed_features` of a raw financials export; returns the number of customers affected."""
+    with mart.feature_run("refresh") as run:
+        rows, affected = refreshed_features(run, run.feature_store.read(), update)
+        if affected:
+            run.feature_store.replace(rows)
+    log.info("refreshed the features of %d customers", affected)
+    return affected
 
 
 def financials_history(mart: Datamart) -> DataFrame:
     """Each customer's successive financial profiles, each from ``valid_from`` up to, but not on, ``valid_to``."""
-    return periods(_history_table(mart).read())
+    return periods(mart.financials_history.read())
 
 
 def build_financials_history(mart: Datamart) -> int:
     """Start the history anew from the stored silver financials; returns the number of dated profiles."""
-    financials = mart.features("silver", schemas.FINANCIALS).read().drop("origin")
-    return _history_table(mart).replace(with_periods(financials))
+    return mart.financials_history.replace(_first_history(mart))
 
 
-def merge_into_financials_history(mart: Datamart, update: DataFrame) -> int:
-    """Fit a raw financials export into the history, which is built first if there is none; returns its new size.
+def _first_history(mart: Datamart) -> DataFrame:
+    return with_periods(mart.features("silver", schemas.FINANCIALS).read().drop("origin"))
+
+
+def extended_history(history: DataFrame, update: DataFrame) -> DataFrame:
+    """The rows of a history with those of a raw financials export fitted in.
 
     An incoming profile beats the stored one of its date, and a backdated one may precede or split a period. Only the
     periods of the customers that the export names are worked out again.
     """
-    table = _history_table(mart)
-    if not table.versions.latest():
-        build_financials_history(mart)
     incoming, _ = materialize(require_values(clean_financials(update), "customer_id", "snapshot_date"))
-    stored, named = table.read(), incoming.select("customer_id").distinct()
-    known = stored.join(named, "customer_id", "semi").drop("starts_period", "valid_to")
-    return table.rewrite(stored.join(named, "customer_id", "anti").unionByName(with_periods(known, incoming)))
+    named = incoming.select("customer_id").distinct()
+    known = history.join(named, "customer_id", "semi").drop("starts_period", "valid_to")
+    return history.join(named, "customer_id", "anti").unionByName(with_periods(known, incoming))
+
+
+def merge_into_financials_history(mart: Datamart, update: DataFrame) -> int:
+    """Store the :func:`extended_history`, starting from silver if there is none yet; returns its new size."""
+    with mart.feature_run("history merge") as run:
+        table = run.financials_history
+        history = table.read() if table.exists() else materialize(_first_history(run))[0]
+        return table.replace(extended_history(history, update))
+
+
+def apply_financials_update(mart: Datamart, update: DataFrame) -> int:
+    """Take a raw financials export into the history, silver and the feature store, as one version.
+
+    The export is first landed in bronze, so that it is parsed once and a repair can merge it again. A run that stops
+    publishes nothing. Returns the number of customers whose features it replaced.
+    """
+    with mart.feature_run("financials update") as run:
+        landed = run.merged_export(len(run.merged_exports()))
+        landed.replace(update)
+        update = landed.read()
+        merge_into_financials_history(run, update)
+        merges = (partial(merge, run, update) for merge in (merge_financials, refresh_feature_store))
+        _, affected = run_together(mart.spark, merges)
+    gold.deliver_feature_store(mart)
+    return affected

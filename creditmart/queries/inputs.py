@@ -66,13 +66,14 @@ def store_labels(mart: Datamart, source: str, months: Sequence[date] = MONTHS) -
 def store_silver_features(mart: Datamart, source: str, *names: str, buckets: int | None = None) -> Datamart:
     """Fill the named silver customer tables, side by side."""
 
-    def store(name: str) -> None:
+    def store(run: Datamart, name: str) -> None:
         if name == schemas.LATEST_CLICKS:
-            silver.store_latest_clicks(mart, cleaned(mart.spark, source, schemas.CLICKSTREAM), buckets)
+            silver.store_latest_clicks(run, cleaned(mart.spark, source, schemas.CLICKSTREAM), buckets)
         else:
-            silver.store_feature(mart, name, raw(mart.spark, source, name), buckets)
+            silver.store_feature(run, name, raw(mart.spark, source, name), buckets)
 
-    run_together(mart.spark, (partial(store, name) for name in names))
+    with mart.feature_run("cleaning") as run:
+        run_together(mart.spark, (partial(store, run, name) for name in names))
     return mart
 
 

@@ -73,6 +73,27 @@ def feature_store_refresh(spark: SparkSession, source: str) -> DataFrame:
     return mart.feature_store.read()
 
 
+def _with_later_financials(spark: SparkSession, source: str) -> Datamart:
+    """A datamart whose feature version 1 is built from the first exports, and 2 has the later financials too."""
+    mart = Datamart.temporary(spark)
+    with mart.feature_run("rebuild") as run:
+        inputs.store_features(run, source)
+    updates.apply_financials_update(mart, inputs.raw(spark, source, schemas.FINANCIALS_UPDATE))
+    return mart
+
+
+def feature_rollback(spark: SparkSession, source: str) -> DataFrame:
+    """The size of every customer table as built, with the later financials merged in, and once that is undone."""
+    mart = _with_later_financials(spark, source)
+    gold.roll_back_features(mart, 1)
+    return inspection.feature_version_sizes(mart)
+
+
+def feature_store_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The customers whose features the later financials export adds or changes, and in which columns."""
+    return inspection.feature_store_changes(_with_later_financials(spark, source), 1, 2)
+
+
 def redelivery_diff(spark: SparkSession, source: str) -> DataFrame:
     """What the redelivery would add, remove or change in the two months that it resends whole."""
     return inputs.audit(spark, source, RESENT_MONTHS).redelivery_diff()

@@ -3,7 +3,7 @@
 from creditmart import schemas
 from creditmart.queries import inputs_sql as sql
 from creditmart.queries.inputs_sql import select, text, union
-from creditmart.queries.layers_sql import per_stored_snapshot
+from creditmart.queries.layers_sql import GOLD_FEATURE_STORE, per_stored_snapshot
 
 _RESENT_LOANS = sql.silver_loans(text(schemas.LOAN_REDELIVERY))
 _RERUN = "snapshot_date IN (DATE '2024-03-01', DATE '2024-06-01', DATE '2024-09-01')"
@@ -113,3 +113,49 @@ FINANCIALS_HISTORY = select(
                 QUALIFY row_number() {_BY_DATE} = 1
                   OR {sql.each(f"@ IS DISTINCT FROM lag(@) {_BY_DATE}", _PROFILE, " OR ")}""",
 )
+
+_AS_BUILT = {
+    ("silver", schemas.ATTRIBUTES): sql.SILVER_ATTRIBUTES,
+    ("silver", schemas.FINANCIALS): sql.SILVER_FINANCIALS,
+    ("silver", schemas.LATEST_CLICKS): sql.latest_clicks(),
+    ("gold", "feature_store"): GOLD_FEATURE_STORE,
+}
+_AS_UPDATED = _AS_BUILT | {
+    ("bronze", "financials_updates/0"): text(schemas.FINANCIALS_UPDATE),
+    ("silver", schemas.FINANCIALS): FINANCIALS_UPSERT,
+    ("silver", "financials_history"): f"""
+        SELECT DISTINCT ON (customer_id, snapshot_date) *, NULL AS starts_period, NULL AS valid_to
+        FROM ({union([sql.SILVER_FINANCIALS, sql.CLEANED_UPDATE])})
+        WHERE customer_id IS NOT NULL AND snapshot_date IS NOT NULL""",
+    ("gold", "feature_store"): FEATURE_STORE_REFRESH,
+}
+FEATURE_ROLLBACK = union(
+    f"""SELECT unnest({versions}) AS version, '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count,
+          (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {rows})) AS column_count,
+          count(DISTINCT customer_id) AS customers
+        FROM ({rows})"""
+    for versions, tables in (([1, 3], _AS_BUILT), ([2], _AS_UPDATED))
+    for (layer, table), rows in tables.items()
+)
+
+_STORE_VALUES = [
+    "snapshot_date",
+    *(
+        name
+        for name in (*_PROFILE, *schemas.SILVER_ATTRIBUTE_COLUMNS, *schemas.CLICKSTREAM_TYPES)
+        if name not in ("customer_id", "snapshot_date")
+    ),
+]
+_NAME_IF_CHANGED = """CASE WHEN list_sort(list(@) FILTER (later)) IS DISTINCT FROM list_sort(list(@) FILTER (NOT later))
+                      THEN '@' END"""
+FEATURE_STORE_CHANGES = select(
+    """SELECT customer_id,
+         CASE 0 WHEN rows_before THEN 'added' WHEN rows_after THEN 'removed' ELSE 'changed' END AS change,
+         rows_before, rows_after, changed_columns
+       FROM compared WHERE changed_columns <> ''""",
+    sides=f"""SELECT *, false AS later FROM ({GOLD_FEATURE_STORE})
+              UNION ALL SELECT *, true FROM ({FEATURE_STORE_REFRESH})""",
+    compared=f"""SELECT customer_id, count(*) FILTER (NOT later) AS rows_before, count(*) FILTER (later) AS rows_after,
+                   concat_ws(',', {sql.each(_NAME_IF_CHANGED, _STORE_VALUES)}) AS changed_columns
+                 FROM sides GROUP BY customer_id""",
+)

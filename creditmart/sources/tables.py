@@ -1,7 +1,7 @@
 """Stored Parquet tables: written whole, added to, replaced month by month, or merged by key.
 
 Once a job has ended, a table's plain folders hold its current rows. Tables that have to change together, and keep
-their earlier states, are in :mod:`creditmart.sources.store`.
+their earlier states, are in :mod:`creditmart.sources.store` and :mod:`creditmart.sources.whole`.
 """
 
 import logging
@@ -86,7 +86,7 @@ class Table(Dataset):
 
     @property
     def versions(self) -> Versions:
-        """One for each write: the ``folder`` of the rows, their ``schema``, ``receipt`` and ``buckets``."""
+        """One for each write: the ``folder`` of the rows, their ``schema`` and their ``receipt``."""
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -96,43 +96,27 @@ class Table(Dataset):
         schema = ddl(self.types) if self.types else StructType.fromJson(manifest["schema"])
         return read_as_written(self.spark.read.schema(schema), self._written(manifest))
 
-    def buckets(self) -> Buckets | None:
-        """The buckets in which the current rows lie, if any."""
-        manifest = self.versions.manifest()
-        return self._lasting_buckets() if manifest.get("folder") == PLAIN_FOLDER else None
-
-    def read_by_bucket(self) -> DataFrame:
-        """As :meth:`read`, with one task for each of the table's :meth:`buckets`."""
-        return self.buckets().read(self.spark, f"{self.path}/{PLAIN_FOLDER}", self.read().schema)
-
     def is_damaged(self) -> bool:
         """Whether the files, or the rows in them, are no longer those that were written."""
         if not (manifest := self.versions.manifest()):
             raise LookupError(f"no write to {self.path} has ever ended")
         return bool(damaged_folders(self.spark, self._written(manifest), StructType.fromJson(manifest["schema"])))
 
-    def replace(self, rows: DataFrame, buckets: Buckets | None = None) -> int:
-        """Write rows that come from elsewhere in place of earlier output; returns their number.
-
-        Once a table has been given ``buckets``, later writes keep to them.
-        """
-        buckets = buckets or self._lasting_buckets()
-        receipt = replace_folder(rows, f"{self.path}/{PLAIN_FOLDER}", buckets)
-        self._publish(PLAIN_FOLDER, rows, receipt, buckets)
+    def replace(self, rows: DataFrame) -> int:
+        """Write rows that come from elsewhere in place of earlier output; returns their number."""
+        receipt = replace_folder(rows, f"{self.path}/{PLAIN_FOLDER}")
+        self._publish(PLAIN_FOLDER, rows, receipt)
         return receipt.rows
 
-    def rewrite(self, rows: DataFrame, identical: bool = False) -> int:
-        """As :meth:`replace`, for rows that have no other copy, or that must prove ``identical`` to those once written.
+    def rewrite(self, rows: DataFrame) -> int:
+        """As :meth:`replace`, for rows that have no other copy.
 
         They are published in a draft folder first, so a job that stops at any moment leaves the old or the new table.
         """
         name = f"{DRAFTS}/{uuid.uuid4().hex}"
         draft = filesystem.make_own_folder(self.spark, f"{self.path}/{name}")
         receipt = replace_folder(rows, f"{draft}/{PLAIN_FOLDER}")
-        if identical and not receipt.has_rows_of(Receipt(*self.versions.manifest()["receipt"])):
-            filesystem.remove_own(self.spark, draft)
-            raise DifferentRows(f"the rows built again for {self.path} are not those that it held")
-        self._publish(f"{name}/{PLAIN_FOLDER}", rows, receipt, self._lasting_buckets())
+        self._publish(f"{name}/{PLAIN_FOLDER}", rows, receipt)
         self.settle()
         filesystem.remove_own(self.spark, draft)
         return receipt.rows
@@ -145,12 +129,8 @@ class Table(Dataset):
     def _written(self, manifest: dict) -> dict[str, Receipt]:
         return {f"{self.path}/{manifest['folder']}": Receipt(*manifest["receipt"])}
 
-    def _lasting_buckets(self) -> Buckets | None:
-        return (buckets := self.versions.manifest().get("buckets")) and Buckets(*buckets)
-
-    def _publish(self, folder: str, rows: DataFrame, receipt: Receipt, buckets: Buckets | None) -> None:
-        schema = rows.schema.jsonValue()
-        self.versions.publish({"folder": folder, "schema": schema, "receipt": receipt, "buckets": buckets})
+    def _publish(self, folder: str, rows: DataFrame, receipt: Receipt) -> None:
+        self.versions.publish({"folder": folder, "schema": rows.schema.jsonValue(), "receipt": receipt})
 
 
 class GrowingTable(Dataset):

@@ -86,6 +86,17 @@ def test_a_run_is_rolled_back_and_old_versions_expire(built, source):
     assert built.table("reports", "versions").read().select("version").distinct().count() == 2
 
 
+def test_a_financials_update_is_inspected_and_rolled_back(built):
+    run(built, "feature-changes", "1")
+    assert not built.table("reports", "feature_changes").read().isEmpty()
+    run(built, "rollback", "--features", "1")
+    run(built, "feature-changes", "1", "3")
+    assert built.table("reports", "feature_changes").read().isEmpty()
+    run(built, "expire", "--features", "--keep", "2")
+    run(built, "versions", "--features")
+    assert {row.version for row in built.table("reports", "versions").read().collect()} == {2, 3}
+
+
 def test_a_lost_file_is_reported_and_repaired(built, source):
     min(data_files(built.silver_loans.path)).unlink()
     with pytest.raises(SystemExit, match="damaged"):

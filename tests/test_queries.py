@@ -45,6 +45,7 @@ ON_EMPTY_EXPORTS = (
     "snapshot_rerun",
     "loan_corrections_upsert",
     "feature_store_refresh",
+    "feature_rollback",
     "label_preview",
     "customer_erasure",
     "label_store_sync",
