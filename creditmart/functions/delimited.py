@@ -16,7 +16,6 @@ _CLOSED_FIELDS = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+,)*+\z'
 # Text after the closing quote spoils a field, but the next comma or line end still ends it.
 _ENDED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_ENDED_FIELD},)*+"{_QUOTED_TEXT}\z'
-_RECORD_THEN_LINE_END = rf"({_ENDED_FIELD}(?:,{_ENDED_FIELD})*+|(?s:.+))\n"
 
 
 def text_lines(text: Column) -> Column:
@@ -29,12 +28,6 @@ def without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def text_records(text: Column) -> Column:
-    """As :func:`text_lines`, but a line break inside quotes ends nothing. A quote left open takes all that follows."""
-    records = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD_THEN_LINE_END), 1)
-    return F.array_remove(F.transform(records, without_return), "")
-
-
 def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
     """Whether a quoted field is open at the end of a line, given whether one was at its start."""
     reopened = F.concat(F.lit('"'), line) if starts_inside else line

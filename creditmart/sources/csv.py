@@ -20,7 +20,6 @@ from creditmart.functions.delimited import (
     field_value,
     header_names,
     split_fields,
-    text_records,
 )
 from creditmart.operators.columns import column_named, computed_once
 from creditmart.session import local_table
@@ -160,20 +159,29 @@ def read_csv(spark: SparkSession, path: str, *, multi_line: bool = False, infer_
     return rows.withColumns({name: column_named(name).try_cast(kind) for name, kind in kinds})
 
 
-def stream_csv(reader: DataStreamReader, folder: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """As :func:`read_csv`, for arriving files whose header is exactly ``columns``. Another header stops the stream.
+@dataclass(frozen=True)
+class CsvStream:
+    """The ``lines`` of arriving files. A batch has every line of its files, so its records can be put together."""
 
-    A stream cannot look at a file beforehand, so with ``multi_line`` each file is read by one task.
-    """
-    if not multi_line:
-        return _scan_lines(reader, folder, ",".join(columns)).all_rows()
-    texts = reader.text(folder, wholetext=True)
-    records = computed_once(text_records(_without_mark(F.col("value"))))
-    files = texts.select("_metadata.file_path", records.alias("records"))
-    differs = header_names(F.get("records", 0)) != F.lit(list(columns))
-    complaint = F.format_string("in %s the header does not conform to the declared one", "file_path")
-    after_header = F.when(differs, F.raise_error(complaint)).otherwise(F.slice("records", 2, F.size("records")))
-    return CsvScan(list(columns), files.select("file_path", F.explode(after_header).alias("record"))).all_rows()
+    columns: list[str]
+    lines: DataFrame
+    multi_line: bool
+
+    def scan(self, batch: DataFrame) -> CsvScan:
+        """The records in one batch of the lines."""
+        if not self.multi_line:
+            return CsvScan(self.columns, batch, by_line=True)
+        headers, records = join_records(batch)
+        differs = ~header_names(F.col("record")).eqNullSafe(F.lit(self.columns))
+        if file_path := headers.where(differs).agg(F.min("file_path")).first()[0]:
+            raise ValueError(f"in {file_path} the header does not conform to the declared one")
+        return CsvScan(self.columns, records)
+
+
+def stream_csv(reader: DataStreamReader, folder: str, columns: Sequence[str], multi_line: bool = False) -> CsvStream:
+    """As :func:`scan_csv`, for arriving files whose header is exactly ``columns``. Another header stops the stream."""
+    lines = read_lines(reader, folder) if multi_line else _scan_lines(reader, folder, ",".join(columns)).records
+    return CsvStream(list(columns), lines, multi_line)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -9,7 +9,7 @@ from creditmart.plans.datamart import Datamart
 from creditmart.schemas import CLICKSTREAM_TYPES, FINANCIAL_CATEGORIES
 from creditmart.session import persisted
 from creditmart.sources.tables import GrowingTable, KeyedTable
-from creditmart.streaming.inbox import start
+from creditmart.streaming.inbox import Arrivals, start
 
 
 def latest_clicks(mart: Datamart) -> KeyedTable:
@@ -17,13 +17,17 @@ def latest_clicks(mart: Datamart) -> KeyedTable:
     return mart.keyed_table("silver", "latest_clicks", CLICKSTREAM_TYPES, latest_row)
 
 
-def stream_latest_clicks(mart: Datamart, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_latest_clicks(mart: Datamart, raw: Arrivals, every: str | None = None) -> StreamingQuery:
     """Keep each customer's latest clickstream row, in whatever order rows arrive.
 
     The stored row competes with the arriving ones by the rule of the batch job, so an older row that
     comes late replaces nothing and a replayed batch changes nothing.
     """
-    return start(mart, "latest_clicks_stream", clean_clickstream(raw), latest_clicks(mart).upsert, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest_clicks(mart).upsert(clean_clickstream(batch), batch_id)
+
+    return start(mart, "latest_clicks_stream", raw, store, every)
 
 
 def encoded_financials(mart: Datamart) -> DataFrame:
@@ -36,7 +40,7 @@ def rejected_financials(mart: Datamart) -> GrowingTable:
     return mart.growing_table("quarantine", "arriving_financials")
 
 
-def stream_financials(mart: Datamart, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_financials(mart: Datamart, raw: Arrivals, every: str | None = None) -> StreamingQuery:
     """Clean arriving financial profiles and encode them with the datamart's stored vocabulary."""
     encoder = mart.encoder()
 

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.operators.columns import as_text
+from creditmart.plans.bronze import quarantine_malformed
 from creditmart.plans.datamart import Datamart
 from creditmart.schemas import ddl
 from creditmart.scratch import tracked_scratch
-from creditmart.sources.csv import stream_csv
+from creditmart.sources.csv import CsvStream, stream_csv
 
 FILES_PER_BATCH = 1000
 
+# A stream of text rows, or of CSV of which some records may turn out malformed.
+Arrivals = DataFrame | CsvStream
+
 
 def read_inbox(
     spark: SparkSession,
@@ -21,11 +25,11 @@ def read_inbox(
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
     multi_line: bool = False,
-) -> DataFrame:
+) -> Arrivals:
     """The files that appear in a folder, each once, as a stream of the declared text columns.
 
-    Parquet is bound by name. A CSV file whose header is not the declared one stops the stream rather
-    than being bound by position. So does a surplus field, and a quoted line break unless ``multi_line`` is set.
+    Parquet is bound by name. A CSV file whose header is not the declared one stops the stream rather than being bound
+    by position. So does one that ends inside quotes, and a quoted line break unless ``multi_line`` is set.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
@@ -36,22 +40,30 @@ def read_inbox(
 def start(
     mart: Datamart,
     name: str,
-    rows: DataFrame,
+    arrivals: Arrivals,
     store: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` and its number to ``store``.
+    """Pass the rows of each batch and its number to ``store``.
 
     With ``every``, such as "10 minutes", the stream runs until it is stopped. Without, it works off
-    what has arrived and ends. The checkpoint ``name`` says where a restart goes on. The scratch space
-    that a batch takes is freed when it ends.
+    what has arrived and ends. The checkpoint ``name`` says where a restart goes on. Malformed CSV records
+    go to :attr:`Datamart.malformed_records` under that name, once even if their batch is replayed. The
+    scratch space that a batch takes is freed when it ends.
     """
+    is_csv = isinstance(arrivals, CsvStream)
+
+    def well_formed(batch: DataFrame) -> DataFrame:
+        scan = arrivals.scan(batch)
+        quarantine_malformed(mart, name, scan)
+        return scan.rows()
 
     def store_and_free(batch: DataFrame, batch_id: int) -> None:
         with tracked_scratch(mart.spark) as free:
-            store(batch, batch_id)
+            store(well_formed(batch) if is_csv else batch, batch_id)
             free()
 
-    writer = rows.writeStream.option("checkpointLocation", mart.path("control", name))
+    stream = arrivals.lines if is_csv else arrivals
+    writer = stream.writeStream.option("checkpointLocation", mart.path("control", name))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(store_and_free).start()

@@ -18,7 +18,7 @@ from creditmart.reports.portfolio import arrears
 from creditmart.schemas import LOAN_TYPES, LOANS
 from creditmart.session import persisted
 from creditmart.sources.tables import GrowingTable, KeyedTable, MonthlyTable, grouped_by_month
-from creditmart.streaming.inbox import start
+from creditmart.streaming.inbox import Arrivals, start
 
 _TOTAL_TYPES = {"loan_rows": "bigint", "default_rows": "bigint", "balance": "double", "arrears": "double"}
 _WATCH_TYPES = {"loan_id": "string", "default_dates": "array<date>", "worst_dpd": "int"}
@@ -26,20 +26,20 @@ _WATCH_TYPES = {"loan_id": "string", "default_dates": "array<date>", "worst_dpd"
 
 def stream_labels(
     mart: Datamart,
-    raw: DataFrame,
+    raw: Arrivals,
     first_month: date,
     definition: LabelDefinition = LabelDefinition(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Add arriving loan rows of any month from ``first_month`` on to the silver loans and the label store."""
 
-    def store(loans: DataFrame, batch_id: int) -> None:
-        with persisted(loans):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with persisted(refine_loans(from_month(batch, first_month))) as loans:
             mart.silver_loans.put_batch(grouped_by_month(loans), batch_id)
             mart.labels(definition).put_batch(grouped_by_month(label_loans(loans, definition)), batch_id)
 
     mart.require_sole_loan_feed("label_stream")
-    return start(mart, "label_stream", refine_loans(from_month(raw, first_month)), store, every)
+    return start(mart, "label_stream", raw, store, every)
 
 
 def landed_loans(mart: Datamart) -> MonthlyTable:
@@ -103,7 +103,7 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stream_monthly_totals(
-    mart: Datamart, raw: DataFrame, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
+    mart: Datamart, raw: Arrivals, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
 ) -> StreamingQuery:
     """Keep each month's rows, defaults, balance and arrears current, counting a resent row once.
 
@@ -123,7 +123,9 @@ def stream_monthly_totals(
         return unseen_rows(batch, with_batches.read(present).where(F.col("batch_id") < batch_id))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch.distinct()) as different, persisted(new_rows(different, batch_id)) as new:
+        loans = refine_loans(at_months(batch, months))
+        measures = loans.select(_row_digest().alias("digest"), "snapshot_date", "dpd", "balance", "overdue_amt")
+        with persisted(measures.distinct()) as different, persisted(new_rows(different, batch_id)) as new:
             seen.put_batch(grouped_by_month(new), batch_id)
             add_to_totals(new, batch_id)
 
@@ -144,9 +146,7 @@ def stream_monthly_totals(
         affected = changed.agg(F.collect_set("snapshot_date")).first()[0]
         monthly_totals(mart).replace(grouped_by_month(changed), affected)
 
-    loans = refine_loans(at_months(raw, months))
-    measures = loans.select(_row_digest().alias("digest"), "snapshot_date", "dpd", "balance", "overdue_amt")
-    return start(mart, "monthly_totals_stream", measures, store, every)
+    return start(mart, "monthly_totals_stream", raw, store, every)
 
 
 def _one_per_loan(entries: DataFrame) -> DataFrame:
@@ -172,15 +172,19 @@ def watch_list(mart: Datamart) -> DataFrame:
 
 
 def stream_watch_list(
-    mart: Datamart, raw: DataFrame, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
+    mart: Datamart, raw: Arrivals, months: Sequence[date], threshold: int = DEFAULT_DPD, every: str | None = None
 ) -> StreamingQuery:
     """Keep a list of the loans that were ever in default, corrected when earlier months arrive late.
 
     A loan's entry holds the set of its months in default, no more than there are ``months``, so neither
     a repeated row nor a replayed batch is counted twice.
     """
-    loans = require_values(refine_loans(at_months(raw, months)), "loan_id")
-    defaults = where_computed(loans, F.col("dpd") >= threshold).select(
-        "loan_id", F.array("snapshot_date").alias("default_dates"), F.col("dpd").alias("worst_dpd")
-    )
-    return start(mart, "watch_list_stream", defaults, _watched(mart).upsert, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        loans = require_values(refine_loans(at_months(batch, months)), "loan_id")
+        defaults = where_computed(loans, F.col("dpd") >= threshold).select(
+            "loan_id", F.array("snapshot_date").alias("default_dates"), F.col("dpd").alias("worst_dpd")
+        )
+        _watched(mart).upsert(defaults, batch_id)
+
+    return start(mart, "watch_list_stream", raw, store, every)

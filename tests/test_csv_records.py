@@ -3,7 +3,9 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -17,6 +19,7 @@ from creditmart.session import local_table
 from creditmart.sources.csv import read_csv, scan_csv, scan_numbered_csv, stream_csv, write_csv
 from creditmart.sources.exports import ExportFolder
 from creditmart.sources.lines import UnclosedQuote
+from creditmart.streaming.inbox import start
 from tests.builders import bag, data_files, loan, physical_plan, split_into, text_frame, write_csv_file
 
 JUL = date(2023, 7, 1)
@@ -163,14 +166,51 @@ def test_a_numbered_export_is_read_back_whole_and_a_cut_one_changes_nothing(mart
     assert data_files(mart.root) == stored
 
 
-def test_a_stream_reads_the_same_records_and_stops_at_an_open_quote(spark, tmp_path):
+def work_off(mart, inbox, multi_line, store):
+    """Run a stream of the columns a and b from its checkpoint to the end of the inbox."""
+    arrivals = stream_csv(mart.spark.readStream, str(inbox), ["a", "b"], multi_line)
+    start(mart, "notes", arrivals, store, every=None).awaitTermination()
+
+
+def test_a_stream_reads_the_same_records_and_stops_at_an_open_quote(any_splits, mart, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.csv").write_bytes('\ufeffA,b\r\n"\r",\n\n5" x,"p\r\n""q\r"\r\n1,x'.encode())
-    seen = []
-    writer = stream_csv(spark.readStream, str(tmp_path / "in"), ["a", "b"], multi_line=True).writeStream
-    writer = writer.foreachBatch(lambda rows, _: seen.extend(rows.collect())).trigger(availableNow=True)
-    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert seen == [("\r", None), ('5" x', 'p\r\n"q\r'), ("1", "x")]
+    seen = Counter()
+    work_off(mart, tmp_path / "in", True, lambda rows, _: seen.update(bag(rows)))
     (tmp_path / "in" / "2.csv").write_bytes(b'a,b\n1,"open\n2,y\n')
-    with pytest.raises(Exception, match="malformed record"):
-        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    with pytest.raises(Exception, match="2.csv ends inside a quoted field of record 1"):
+        work_off(mart, tmp_path / "in", True, lambda rows, _: seen.update(bag(rows)))
+    assert seen == Counter([("\r", None), ('5" x', 'p\r\n"q\r'), ("1", "x")])
+
+
+def test_an_arriving_multi_line_file_is_split_among_tasks_and_its_header_checked(spark, mart, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_bytes(b"b,a\n" + b'1,"two\nlines"\n' * 10)
+    tasks = []
+    with split_into(spark, 20):
+        lines = stream_csv(spark.readStream, str(tmp_path / "in"), ["a", "b"], multi_line=True).lines
+        start(mart, "lines", lines, lambda rows, _: tasks.append(rows.rdd.getNumPartitions()), None).awaitTermination()
+        with pytest.raises(Exception, match="1.csv the header does not conform"):
+            work_off(mart, tmp_path / "in", True, lambda rows, _: None)
+    assert tasks == [8]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_stream_sets_malformed_records_aside_once_and_goes_on(spark, mart, tmp_path, multi_line):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_bytes(b'a,b\n1,x\n2,y,surplus\n\n3\n"4"z,w\n5,v\n')
+    (tmp_path / "in" / "2.csv").write_bytes(b"a,b\n6\n")
+    (tmp_path / "in" / "3.csv").write_bytes(b"")
+    seen = Counter()
+    with split_into(spark, 9):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            work_off(mart, tmp_path / "in", multi_line, Mock(side_effect=InterruptedError("stopped on purpose")))
+        work_off(mart, tmp_path / "in", multi_line, lambda rows, _: seen.update(bag(rows)))
+    assert seen == {("1", "x"): 1, ("5", "v"): 1}
+    rejects = mart.malformed_records.read().where("table_name = 'notes'").collect()
+    assert sorted((row.file_path[-5:], row.record_no, row.problem, row.fields) for row in rejects) == [
+        ("1.csv", 2, "field_count", ["2", "y", "surplus"]),
+        ("1.csv", 3, "field_count", ["3"]),
+        ("1.csv", 4, "stray_quote", ['"4"z', "w"]),
+        ("2.csv", 1, "field_count", ["6"]),
+    ]
