@@ -7,6 +7,9 @@ plain join of rows with their group's aggregate sends a hot group to one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.operators.joins import may_broadcast
+from creditmart.scratch import materialize
+
 
 def look_up(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """``rows.join(groups, key, how)``, "inner" or "left", where ``groups`` has one row per key.
@@ -19,3 +22,18 @@ def look_up(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: s
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
     copies = salted.select(key, "_salt").distinct().join(groups, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def split_by_group_size(
+    rows: DataFrame, key: str, max_rows: int, counted: str = "*"
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key`` is null or has ``max_rows`` at most, and all others, or None if there are none.
+
+    Rows count unless their column ``counted`` is null. Runs a job at once, which reads no other columns.
+    """
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(counted).alias("_size"))
+    large, count = materialize(sizes.where(F.col("_size") > max_rows).select(key))
+    if not count:
+        return rows, None
+    large = large.hint("broadcast" if may_broadcast(large, count) else "merge")
+    return rows.join(large, key, "anti"), rows.join(large, key, "semi")

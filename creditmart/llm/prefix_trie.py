@@ -3,7 +3,7 @@
 Conversations are sorted by their turns and cut into shards, so the members of a node lie side by side. Each shard is a
 ternary search tree (Bentley and Sedgewick, 1997). Only the nodes on the way to its first and last conversation can
 reach into other shards, and only those are merged. A first turn or a whole conversation that a third of the corpus
-shares just fills more shards.
+shares just fills more shards, and so does one conversation with a third of all turns: see :mod:`creditmart.llm.bands`.
 """
 
 import hashlib
@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from creditmart.llm import bands
+from creditmart.llm.lookup import split_by_group_size
 from creditmart.llm.workers import ship_package
 from creditmart.scratch import materialize
 
 SHARD_TURNS = 100_000
+BAND_TURNS = 10_000
 
 _ROOT = 0
-_NAME_BYTES = 16
 _ROWS_AT_ONCE = 256
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_bytes")
 _SHARD_NODES = pa.schema(
@@ -92,22 +94,25 @@ class TernaryTree:
 def _shard_nodes(conversations: list[dict]) -> pa.RecordBatch:
     """The nodes of one shard of sorted conversations, with figures that count this shard alone."""
     text_bytes = {turn: size for row in conversations for turn, size in zip(row["turns"], row["sizes"])}
+    turns_above = {row["turns"][0]: row["above"] for row in conversations if row["turns"]}
     dictionary = sorted(text_bytes)
     ids = {turn: number for number, turn in enumerate(dictionary)}
     tree = TernaryTree([[ids[turn] for turn in row["turns"]] for row in conversations])
     edges, size = list(tree.walk()), len(tree.turn)
 
-    parents, names, depths, turn_bytes = [None] * size, [b""] * size, [0] * size, [0] * size
+    parents, names, depths, turn_bytes = [None] * size, [bands.ROOT_NAME] * size, [0] * size, [0] * size
     for node, parent in edges:
         turn = dictionary[tree.turn[node]]
-        names[node] = hashlib.blake2b(names[parent] + turn, digest_size=_NAME_BYTES).digest()
-        parents[node], depths[node], turn_bytes[node] = parent, depths[parent] + 1, text_bytes[turn]
+        names[node] = hashlib.blake2b(names[parent] + turn, digest_size=bands.NAME_BYTES).digest()
+        parents[node], turn_bytes[node] = parent, text_bytes[turn]
+        depths[node] = 1 + (turns_above[turn] if parent == _ROOT else depths[parent])
 
-    members = [[] for _ in range(size)]
+    members, n_children, n_leaves, saved = [[] for _ in range(size)], [0] * size, [0] * size, [0] * size
     for row, node in zip(conversations, tree.last_nodes):
         members[node].append(row["conv_id"])
+        n_leaves[node] += row["leaves_below"]
+        saved[node] += row["saved_below"]
     least, n_convs = [min(own, default=float("inf")) for own in members], list(map(len, members))
-    n_children, n_leaves, saved = [0] * size, [0] * size, [0] * size
     for node, parent in reversed([(_ROOT, None), *edges]):
         n_leaves[node] += not n_children[node]
         saved[node] += (n_convs[node] - 1) * turn_bytes[node]
@@ -149,18 +154,16 @@ def _build_shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterat
         yield _shard_nodes(shard)
 
 
-def _sequences(turns: DataFrame, roster: DataFrame | None) -> DataFrame:
-    """Each conversation as the digests of its ``turns`` and the ``sizes`` of their texts. No text is shuffled."""
+def _entries(turns: DataFrame, roster: DataFrame | None) -> DataFrame:
+    """Each turn as an ``entry`` of its number, digest and size, so that no text is shuffled. The roster's are null."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)), 1, _NAME_BYTES)
+    digest = bands.digest(F.octet_length(role), role, text)
     entry = F.struct("turn", digest.alias("digest"), F.octet_length(text).alias("size"))
     conv_id = F.col("conv_id").cast("long")
-    entries = turns.select(conv_id, entry.alias("entry"))
+    entries = turns.select(conv_id, entry.alias("entry"), F.lit(True).alias("is_turn"))
     if roster is not None:
         entries = entries.unionByName(roster.select(conv_id), allowMissingColumns=True)
-    named = entries.where(F.col("conv_id").isNotNull())
-    gathered = named.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    return gathered.select("conv_id", F.col("entries.digest").alias("turns"), F.col("entries.size").alias("sizes"))
+    return entries.where(F.col("conv_id").isNotNull()).withColumn("above", F.lit(0))
 
 
 def _additive(copies: DataFrame) -> DataFrame:
@@ -183,20 +186,9 @@ def _additive(copies: DataFrame) -> DataFrame:
     return copies.withColumns({name: F.col(name) + is_known.cast("long") * by for name, by in corrections.items()})
 
 
-def build_prefix_trie(turns: DataFrame, roster: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
-    """The trie of the conversations in ``turns``, which has one row per turn: conv_id, turn, role and text.
-
-    Two turns are equal if their role and text are, as told by 128 bits of SHA-256. ``roster`` may list more conv_ids;
-    those without turns end at the root. ``shard_turns`` bounds the memory of a task and never changes the result.
-
-    Turns are ordered by ``turn``, null first; ties go by their digests, and a repeated row is a further turn. A null
-    role or text is empty, and rows without a conv_id take no part. Texts and conversations may be of any length, but
-    the digests of one conversation, about 60 bytes a turn, are one row. Other columns are ignored. Without any
-    conversation there are no nodes, not even a root.
-    """
-    ship_package(turns.sparkSession)
+def _trie_of(pieces: DataFrame, shard_turns: int, band_turns: int) -> PrefixTrie:
     order = ("turns", "conv_id")
-    ranged = _sequences(turns, roster).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ranged.withColumn("place", F.monotonically_increasing_id())
     # The ranges are sampled, so the shards are stored before several branches rely on them.
     shards = placed.mapInArrow(partial(_build_shards, shard_turns=shard_turns), from_arrow_schema(_SHARD_NODES))
@@ -213,10 +205,40 @@ def build_prefix_trie(turns: DataFrame, roster: DataFrame | None = None, shard_t
     identity = ("node", "parent", "conv_id", "depth", "parent_conv_id")
     merged = with_parent(copies).groupBy(*identity).agg(*(F.sum(name).alias(name) for name in _SUMS))
     whole = with_parent(inner.where("parent_on_boundary")).unionByName(inner.where(~F.col("parent_on_boundary")))
-    endings = shards.where(F.size("members") > 0).select("node", "members")
+    endings = shards.where((F.size("members") > 0) & ~bands.is_stub(band_turns)).select("node", "members")
     return PrefixTrie(merged.union(whole.select(*merged.columns)), endings)
 
 
+def build_prefix_trie(
+    turns: DataFrame, roster: DataFrame | None = None, shard_turns: int = SHARD_TURNS, band_turns: int = BAND_TURNS
+) -> PrefixTrie:
+    """The trie of the conversations in ``turns``, which has one row per turn: conv_id, turn, role and text.
+
+    Two turns are equal if their role and text are, as told by 128 bits of SHA-256. ``roster`` may list more conv_ids;
+    those without turns end at the root. ``shard_turns`` bounds the memory of a task and ``band_turns`` the length of
+    a row. Neither changes a figure, but the names of nodes deeper than a band depend on its length.
+
+    Turns are ordered by ``turn``, null first; ties go by their digests, and a repeated row is a further turn. A null
+    role or text is empty, and rows without a conv_id take no part. Texts may be of any length, and a conversation
+    longer than a band is spread over tasks. Other columns are ignored. Without any conversation there are no nodes,
+    not even a root.
+    """
+    if shard_turns < 1 or band_turns < 1:
+        raise ValueError("shard_turns and band_turns must be positive")
+    ship_package(turns.sparkSession)
+    trie_of = partial(_trie_of, shard_turns=shard_turns, band_turns=band_turns)
+    short, long = split_by_group_size(_entries(turns, roster), "conv_id", band_turns, counted="is_turn")
+    if long is None:
+        return trie_of(bands.gathered(short))
+
+    pieces, is_first = bands.cut(long.where("is_turn"), band_turns), F.col("above") == 0
+    tops = trie_of(pieces.where(~is_first)).nodes.where(bands.is_top())
+    pieces, _ = materialize(bands.with_totals_below(pieces, tops))
+    first, later = trie_of(bands.gathered(short).unionByName(pieces.where(is_first))), trie_of(pieces.where(~is_first))
+    nodes, _ = materialize(first.nodes.union(later.nodes.where(F.col("depth") > 0)))
+    return PrefixTrie(bands.stitched(nodes, band_turns), first.endings.union(later.endings))
+
+
 def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digests = {}
     for node, pieces in groupby(_rows(batches, _ROWS_AT_ONCE), itemgetter("node")):

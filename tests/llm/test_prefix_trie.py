@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from creditmart.llm import prefix_trie
 from creditmart.llm.prefix_trie import TernaryTree, build_prefix_trie, with_ending_digests
 from creditmart.llm.queries import prefix_trie_summary
 from creditmart.session import local_table
@@ -53,6 +54,41 @@ def test_a_conversation_that_most_rows_share_is_spread_over_shards(spark):
     assert len(depths) == len(nodes) and all(depths.get(row.parent, -1) == row.depth - 1 for row in nodes)
 
 
+@pytest.mark.parametrize("band_turns, shard_turns", [(1, 30), (3, 7)])
+def test_the_nodes_do_not_depend_on_the_bands(spark, band_turns, shard_turns):
+    generator, a, b = random.Random(band_turns), ("user", "hé"), ("user", "a longer text")
+    # The first four have the same bands in other orders and numbers, which must not pass for the same past.
+    stems = [[a] * 3 + [b] * 3 + [a], [b] * 3 + [a] * 4, [a] * 7, [b] * 6 + [a], []]
+    while len(stems) < 150:
+        stems.append(generator.choice(stems)[: generator.randrange(15)] + generator.choices((a, b), k=len(stems) % 5))
+    conversations = dict(zip(generator.sample(range(-50, 5000), len(stems)), stems))
+    trie = trie_of(spark, conversations, shard_turns=shard_turns, band_turns=band_turns)
+    nodes = with_ending_digests(trie).collect()
+    assert Counter(tuple(row)[2:] for row in nodes) == expected_nodes(conversations)
+    places = {row.node: (row.conv_id, row.depth) for row in nodes}
+    assert len(places) == len(nodes)
+    assert all(places[row.parent] == (row.parent_conv_id, row.depth - 1) for row in nodes if row.depth)
+    assert sorted(one for row in trie.endings.collect() for one in row.members) == sorted(conversations)
+
+
+def test_no_row_holds_a_conversation_that_has_most_of_the_turns(spark, monkeypatch):
+    longest, trie_of_pieces = [], prefix_trie._trie_of
+
+    def measured(pieces, **sizes):
+        longest.append(pieces.selectExpr("max(size(turns))").first()[0])
+        return trie_of_pieces(pieces, **sizes)
+
+    monkeypatch.setattr(prefix_trie, "_trie_of", measured)
+    # One row over and over: 20,000 times in conversation 0, 10,000 times in 1, and once in each of ten others.
+    conv_id = "case when id < 20000 then 0 when id < 30000 then 1 else id end as conv_id"
+    turns = spark.range(30_010).selectExpr(conv_id, "int(null) as turn", "'user' as role", "'ok' as text")
+    nodes = sorted(build_prefix_trie(turns, band_turns=500).nodes.collect(), key=lambda row: row.depth)
+    assert max(longest) == 501 and [row.depth for row in nodes] == list(range(20_001))
+    assert [row.n_convs for row in nodes] == [12] * 2 + [2] * 9_999 + [1] * 10_000
+    assert [row.saved_bytes for row in nodes] == [20_020] * 2 + list(range(19_998, 0, -2)) + [0] * 10_000
+    assert [(row.n_children, row.n_leaves) for row in nodes] == [(1, 1)] * 20_000 + [(0, 1)]
+
+
 def test_nulls_repeats_and_very_long_texts(spark):
     long = "x" * 2_000_000
     rows = [(1, 0, "a", "b"), (1, None, None, None), (2, -5, "", ""), (2, 3, "ab", ""), (None, 0, "lost", "lost")]
