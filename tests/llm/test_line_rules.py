@@ -1,8 +1,9 @@
 """Line rules and repetition measures on made-up texts, some of them deliberately junk."""
 
 import random
+from itertools import groupby
 
-from creditmart.llm.line_rules import LineRules, clean_lines
+from creditmart.llm.line_rules import BOILERPLATE, MENU_ENTRIES, RULES, LineRules, clean_lines
 from tests.builders import physical_plan
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -19,6 +20,39 @@ def test_failed_lines_are_removed_and_counted_by_rule(either_mode):
     assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines, row.kept) == (2, 1, 2, True)
 
 
+def failed_rule(line):
+    """The rules character by character, without any pattern."""
+    words = line.split()
+    runs = ["".join(run) for is_mark, run in groupby(line, "#*$%&|<>!?»·".__contains__) if is_mark]
+    separators = sum(run in ("|", ">", "»", "·") for run in runs)
+    doubled = [one + other for one in ">!?" for other in ">!?"]
+    noise = sum(any(mark in run for mark in (*"#*$%&<|", *doubled)) for run in runs)
+    is_short = len(words) <= 30
+    if not words:
+        return None
+    if is_short and line.strip(' .!?|»>$#"').lower() in MENU_ENTRIES or separators > max(0.2 * len(words), 1):
+        return "navigation"
+    if is_short and any(notice in line.lower() for notice in BOILERPLATE):
+        return "boilerplate"
+    ends_a_sentence = any(word.rstrip('"»').endswith((".", "!", "?")) for word in words)
+    return "punctuation" if not ends_a_sentence or noise > max(0.3 * len(words), 1) else None
+
+
+def test_line_verdicts_equal_a_reading_by_characters(spark):
+    generator = random.Random(0)
+    words = ["kalo"] * 12 + ["end.", 'so?"', "a.b", "|", "»", ">", ">>", "wow!!", "$5", "##", "Home", "Click here"]
+    lengths = (0, 1, 1, 2, 5, 10, 29, 30, 31)
+    texts = [[" ".join(generator.choices(words, k=k)) for k in generator.choices(lengths, k=5)] for _ in range(400)]
+    rows = cleaned(spark, map("\n".join, texts), max_repeated_percent=100)
+    for lines, row in zip(texts, rows, strict=True):
+        failures = list(map(failed_rule, lines))
+        assert [row[f"n_{rule}_lines"] for rule in RULES] == list(map(failures.count, RULES))
+        assert row.clean_text == "\n".join(line for line in lines if not failed_rule(line))
+        lost = sum(len(line) for line in lines if failed_rule(line)) / len("\n".join(lines))
+        assert row.kept == (len(" ".join(lines).split()) >= 10 and lost <= 0.4)
+    assert 0 < sum(row.kept for row in rows) < len(rows)
+
+
 def test_a_document_that_loses_too_much_is_rejected(spark):
     good = "A b c d e f g h i j k l m n o p q r s t u v w x y z a b c d."[:59] + "."
     at_limit, beyond = cleaned(spark, [f"{good[1:]}\n{'x' * 40}", f"{good[1:]}\n{'x' * 41}"])

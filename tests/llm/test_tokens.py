@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from creditmart.llm import tokenizing
+from creditmart.llm.arrays import scramble
 from creditmart.llm.packing import assemble_sequences, hilbert_keys, pack_along_curve
 from creditmart.llm.queries import END_ID, PACKING_TOKENIZER, RECORD_TOKENIZER
 from creditmart.llm.records import CorruptRecord, frame, read_index, read_records, unframe, write_records
@@ -160,6 +161,21 @@ def test_pieces_fill_the_sequences_and_give_back_every_document(spark):
     assert [value for row in sequences for value in unpacked(row.ids)] == stream + [9] * (-len(stream) % 1000)
 
 
+def test_documents_lie_in_the_order_of_their_projections_worked_out_one_by_one(spark):
+    texts = [prose(number, 20 + number) for number in range(60)]
+
+    def place_on_curve(number):
+        counts = Counter(ids_of(PACKING_TOKENIZER, texts[number]))
+        signs = [[1 if int(bits) >> axis & 1 else -1 for axis in range(4)] for bits in scramble(np.array(list(counts)))]
+        vector = np.sqrt(list(counts.values()))
+        shares = 1 / (1 + np.exp(-1.7 * vector / np.linalg.norm(vector) @ signs))
+        return hilbert_keys(np.floor(shares * 2**15)[None], 15)[0]
+
+    pieces = pack_along_curve(documents(spark, enumerate(texts)), tokenizer_file(PACKING_TOKENIZER), END_ID, 500)
+    packed = [row.doc_id for row in pieces.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert packed == sorted(range(len(texts)), key=place_on_curve)
+
+
 def test_similar_documents_are_neighbours_however_the_input_is_dealt(spark):
     topics = [("ka", "lo", "mi"), ("str", "ung", "ach"), ("да", "не", "ли"), ("x1", "y2", "z3")]
     docs = documents(spark, [(number, prose(number, 150, topics[number % 4])) for number in range(120)])
