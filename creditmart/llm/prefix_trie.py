@@ -160,7 +160,7 @@ def _entries(turns: DataFrame, roster: DataFrame | None) -> DataFrame:
     digest = bands.digest(F.octet_length(role), role, text)
     entry = F.struct("turn", digest.alias("digest"), F.octet_length(text).alias("size"))
     conv_id = F.col("conv_id").cast("long")
-    entries = turns.select(conv_id, entry.alias("entry"), F.lit(True).alias("is_turn"))
+    entries = turns.select(conv_id, entry.alias("entry"))
     if roster is not None:
         entries = entries.unionByName(roster.select(conv_id), allowMissingColumns=True)
     return entries.where(F.col("conv_id").isNotNull()).withColumn("above", F.lit(0))
@@ -227,11 +227,12 @@ def build_prefix_trie(
         raise ValueError("shard_turns and band_turns must be positive")
     ship_package(turns.sparkSession)
     trie_of = partial(_trie_of, shard_turns=shard_turns, band_turns=band_turns)
-    short, long = split_by_group_size(_entries(turns, roster), "conv_id", band_turns, counted="is_turn")
+    entries, _ = materialize(_entries(turns, roster))
+    short, long = split_by_group_size(entries, "conv_id", band_turns, counted="entry.size")
     if long is None:
         return trie_of(bands.gathered(short))
 
-    pieces, is_first = bands.cut(long.where("is_turn"), band_turns), F.col("above") == 0
+    pieces, is_first = bands.cut(long.where(F.col("entry").isNotNull()), band_turns), F.col("above") == 0
     tops = trie_of(pieces.where(~is_first)).nodes.where(bands.is_top())
     pieces, _ = materialize(bands.with_totals_below(pieces, tops))
     first, later = trie_of(bands.gathered(short).unionByName(pieces.where(is_first))), trie_of(pieces.where(~is_first))
