@@ -19,7 +19,7 @@ from creditmart import filesystem
 from creditmart.schemas import ddl
 from creditmart.session import input_bytes, local_table
 from creditmart.sources.buckets import Buckets
-from creditmart.sources.receipts import DifferentRows, Receipt, damaged_folders, read_as_written, row_hash
+from creditmart.sources.receipts import Receipt, damaged_folders, read_as_written, row_hash
 from creditmart.sources.versions import Versions
 
 log = logging.getLogger(__name__)
