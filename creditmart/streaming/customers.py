@@ -23,11 +23,7 @@ def stream_latest_clicks(mart: Datamart, raw: Arrivals, every: str | None = None
     The stored row competes with the arriving ones by the rule of the batch job, so an older row that
     comes late replaces nothing and a replayed batch changes nothing.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        latest_clicks(mart).upsert(clean_clickstream(batch), batch_id)
-
-    return start(mart, "latest_clicks_stream", raw, store, every)
+    return start(mart, "latest_clicks_stream", raw, latest_clicks(mart).upsert, every, clean_clickstream)
 
 
 def encoded_financials(mart: Datamart) -> DataFrame:

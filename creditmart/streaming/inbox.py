@@ -43,9 +43,12 @@ def start(
     arrivals: Arrivals,
     store: Callable[[DataFrame, int], None],
     every: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Pass the rows of each batch and its number to ``store``.
 
+    ``prepare`` first works on them row by row, within the stream where it can, so that unused columns are not read.
+
     With ``every``, such as "10 minutes", the stream runs until it is stopped. Without, it works off
     what has arrived and ends. The checkpoint ``name`` says where a restart goes on. Malformed CSV records
     go to :attr:`Datamart.malformed_records` under that name, once even if their batch is replayed. The
@@ -60,10 +63,10 @@ def start(
 
     def store_and_free(batch: DataFrame, batch_id: int) -> None:
         with tracked_scratch(mart.spark) as free:
-            store(well_formed(batch) if is_csv else batch, batch_id)
+            store(prepare(well_formed(batch)) if is_csv else batch, batch_id)
             free()
 
-    stream = arrivals.lines if is_csv else arrivals
+    stream = arrivals.lines if is_csv else prepare(arrivals)
     writer = stream.writeStream.option("checkpointLocation", mart.path("control", name))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(store_and_free).start()

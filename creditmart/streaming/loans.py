@@ -122,10 +122,12 @@ def stream_monthly_totals(
             return batch
         return unseen_rows(batch, with_batches.read(present).where(F.col("batch_id") < batch_id))
 
+    def measures(rows: DataFrame) -> DataFrame:
+        loans = refine_loans(at_months(rows, months))
+        return loans.select(_row_digest().alias("digest"), "snapshot_date", "dpd", "balance", "overdue_amt")
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        loans = refine_loans(at_months(batch, months))
-        measures = loans.select(_row_digest().alias("digest"), "snapshot_date", "dpd", "balance", "overdue_amt")
-        with persisted(measures.distinct()) as different, persisted(new_rows(different, batch_id)) as new:
+        with persisted(batch.distinct()) as different, persisted(new_rows(different, batch_id)) as new:
             seen.put_batch(grouped_by_month(new), batch_id)
             add_to_totals(new, batch_id)
 
@@ -146,7 +148,7 @@ def stream_monthly_totals(
         affected = changed.agg(F.collect_set("snapshot_date")).first()[0]
         monthly_totals(mart).replace(grouped_by_month(changed), affected)
 
-    return start(mart, "monthly_totals_stream", raw, store, every)
+    return start(mart, "monthly_totals_stream", raw, store, every, measures)
 
 
 def _one_per_loan(entries: DataFrame) -> DataFrame:
@@ -180,11 +182,10 @@ def stream_watch_list(
     a repeated row nor a replayed batch is counted twice.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        loans = require_values(refine_loans(at_months(batch, months)), "loan_id")
-        defaults = where_computed(loans, F.col("dpd") >= threshold).select(
+    def defaults(rows: DataFrame) -> DataFrame:
+        loans = require_values(refine_loans(at_months(rows, months)), "loan_id")
+        return where_computed(loans, F.col("dpd") >= threshold).select(
             "loan_id", F.array("snapshot_date").alias("default_dates"), F.col("dpd").alias("worst_dpd")
         )
-        _watched(mart).upsert(defaults, batch_id)
 
-    return start(mart, "watch_list_stream", raw, store, every)
+    return start(mart, "watch_list_stream", raw, _watched(mart).upsert, every, defaults)
