@@ -33,7 +33,7 @@ _STREAMS = ("labels", "monthly-totals", "watch-list", "loan-files", "latest-clic
 
 
 def _exports(mart: Datamart, args: argparse.Namespace) -> ExportFolder:
-    return ExportFolder(mart.spark, args.source, args.format, args.multi_line)
+    return ExportFolder(mart.spark, args.source, args.format, args.multi_line, getattr(args, "max_malformed", 1.0))
 
 
 def _later_export(mart: Datamart, args: argparse.Namespace, like: str) -> DataFrame:
@@ -74,6 +74,7 @@ def _backfill(mart: Datamart, args: argparse.Namespace) -> None:
         args.mob,
         source_format=args.format,
         multi_line=args.multi_line,
+        max_malformed=args.max_malformed,
         resume=args.resume,
         months_per_step=args.months_per_step,
         buckets=args.buckets,
@@ -106,8 +107,13 @@ def _versions(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _rollback(mart: Datamart, args: argparse.Namespace) -> None:
     """Make a kept version current again, in all layers at once and without a source."""
-    roll_back = partial(gold.roll_back_features, mart) if args.features else mart.loan_versions.roll_back
-    print(f"version {roll_back(args.version)} has the rows of version {args.version}")
+    if args.both:
+        restored = gold.roll_back_stores(mart, args.version)
+    elif args.features:
+        restored = gold.roll_back_features(mart, args.version)
+    else:
+        restored = mart.loan_versions.roll_back(args.version)
+    print(f"version {restored} has the rows of version {args.version}")
 
 
 def _feature_changes(mart: Datamart, args: argparse.Namespace) -> None:
@@ -242,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     file_format.add_argument("--multi-line", action="store_true", help="quoted CSV values may hold line breaks")
     source = argparse.ArgumentParser(add_help=False, parents=[file_format])
     source.add_argument("--source", required=True, help="folder of exports")
+    loaded = argparse.ArgumentParser(add_help=False, parents=[source])
+    limit = "fail, and publish nothing, if more than this share of a CSV export's records is malformed"
+    loaded.add_argument("--max-malformed", type=float, default=1.0, metavar="SHARE", help=limit)
     branches = argparse.ArgumentParser(add_help=False)
     branches.add_argument("folder", help="holds one folder of CSV files per delivery")
     months = argparse.ArgumentParser(add_help=False)
@@ -262,23 +271,27 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    options = command("backfill", _backfill, source, months, definition)
+    options = command("backfill", _backfill, loaded, months, definition)
     options.add_argument("--resume", action="store_true", help="leave the months that an earlier run finished")
     options.add_argument("--months-per-step", type=int, help="publish a version after this many months")
     options.add_argument("--buckets", type=int, help="store the silver customer tables in so many buckets by customer")
     command("backfill-deliveries", _backfill_deliveries, branches, months, definition)
     command("label", _label, months, definition)
-    command("correct-loans", _correct_loans, source).add_argument("--table", default=schemas.LOAN_REDELIVERY)
-    command("update-financials", _update_financials, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
+    command("correct-loans", _correct_loans, loaded).add_argument("--table", default=schemas.LOAN_REDELIVERY)
+    command("update-financials", _update_financials, loaded).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
     command("versions", _versions, side)
-    command("rollback", _rollback, side).add_argument("version", type=int)
+    options = command("rollback", _rollback)
+    options.add_argument("version", type=int)
+    sides = options.add_mutually_exclusive_group()
+    sides.add_argument("--features", action="store_true", help="of the customer tables instead of the loans and labels")
+    sides.add_argument("--both", action="store_true", help="also restore the customer tables of that time")
     command("expire", _expire, side).add_argument("--keep", type=int, required=True, help="how many of the latest")
     options = command("feature-changes", _feature_changes)
     options.add_argument("before", type=int, help="a version of the customer tables")
     options.add_argument("after", type=int, nargs="?", help="another (default: the current one)")
     command("verify", _verify)
     command("repair", _repair, source)
-    command("redeliver-features", _redeliver_features, source)
+    command("redeliver-features", _redeliver_features, loaded)
     command("point-in-time", _point_in_time, definition)
     command("land-appended", _land_appended).add_argument("folder", help="holds the exports")
     command("erase", _erase, source).add_argument("cutoff", type=date.fromisoformat)
@@ -295,7 +308,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("train", _train, definition)
     options.add_argument("model", choices=scoring.MODELS)
     options.add_argument("--before", type=date.fromisoformat, default=scoring.HOLDOUT_FROM, help="default: %(default)s")
-    command("score", _score, source).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
+    command("score", _score, loaded).add_argument("--table", default=schemas.FINANCIALS_UPDATE)
     options = command("stream", _stream, file_format, months, definition)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--inbox", required=True, help="folder in which files, or branch folders, arrive")

@@ -49,6 +49,7 @@ def backfill(
     *,
     source_format: str = "csv",
     multi_line: bool = False,
+    max_malformed: float = 1.0,
     resume: bool = False,
     months_per_step: int | None = None,
     buckets: int | None = None,
@@ -57,10 +58,11 @@ def backfill(
 
     The range limits loans only: its months are replaced and all others left alone, while the customer
     tables are rebuilt whole. Nothing is written if a main export is absent or lacks a column. Malformed
-    CSV records go to :attr:`Datamart.malformed_records`.
+    CSV records go to :attr:`Datamart.malformed_records`, and if they are more than the share ``max_malformed``
+    of an export, the run fails. See :func:`backfill_stores` for what a run that fails leaves behind.
     """
     mart = Datamart(spark, root)
-    exports = ExportFolder(spark, source, source_format, multi_line)
+    exports = ExportFolder(spark, source, source_format, multi_line, max_malformed)
     months = months_between(start, end)
     definition = LabelDefinition(dpd, mob)
 
@@ -69,9 +71,9 @@ def backfill(
     loans, customers = run_together(
         spark, [lambda: exports.open(schemas.LOANS), lambda: bronze.read_feature_exports(exports)]
     )
-    labels = partial(backfill_labels, mart, loans, months, definition, resume=resume, months_per_step=months_per_step)
-    run_together(spark, [labels, partial(rebuild_features, mart, customers, buckets)])
-    return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
+    options = {"resume": resume, "months_per_step": months_per_step, "buckets": buckets}
+    backfill_stores(mart, loans, customers, months, definition, **options)
+    return _report(mart, months, definition)
 
 
 def backfill_deliveries(
@@ -87,12 +89,45 @@ def backfill_deliveries(
         name: loadable_records(sources.where(F.col("table_name") == name), columns).drop("file_path")
         for name, columns in schemas.SOURCE_COLUMNS.items()
     }
-    labels = partial(backfill_labels, mart, tables.pop(schemas.LOANS), months, definition)
+    stores = partial(backfill_stores, mart, tables.pop(schemas.LOANS), tables, months, definition)
     checks = partial(mart.table("reports", "delivered_headers").replace, header_check(sources))
-    run_together(mart.spark, [labels, partial(rebuild_features, mart, tables), checks])
+    run_together(mart.spark, [stores, checks])
+    return _report(mart, months, definition)
+
+
+def _report(mart: Datamart, months: Sequence[date], definition: LabelDefinition) -> BackfillReport:
+    mart = mart.as_published()
     return BackfillReport(stored_rows(mart, months, definition), preview(mart.label_store.read()))
 
 
+def backfill_stores(
+    mart: Datamart,
+    loans: Export,
+    customers: dict[str, Export],
+    months: Sequence[date],
+    definition: LabelDefinition = LabelDefinition(),
+    *,
+    resume: bool = False,
+    months_per_step: int | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Run :func:`backfill_labels` and :func:`rebuild_features` side by side, and publish both at once.
+
+    If either fails, neither store changes, so new labels never stand beside the features of the run before. Only
+    ``months_per_step`` publishes months ahead of that; the customer tables then go with the last step.
+    """
+    steps = _started_steps(mart, months, definition, resume, months_per_step)
+    if not steps:
+        rebuild_features(mart, customers, buckets)
+        return
+    for step in steps[:-1]:
+        _build_months(mart, loans, step, definition)
+    with mart.whole_run("backfill", months=_span(steps[-1]), tables=", ".join(customers)) as run:
+        labels = partial(_build_months, run, loans, steps[-1], definition)
+        run_together(mart.spark, [labels, partial(_build_features, run, customers, buckets)])
+    gold.deliver_feature_store(mart)
+
+
 def backfill_labels(
     mart: Datamart,
     raw: Export,
@@ -109,6 +144,16 @@ def backfill_labels(
     ``months_per_step`` makes a version of every so many months: less is lost when a run stops, but each step reads
     the source again.
     """
+    steps = _started_steps(mart, months, definition, resume, months_per_step)
+    for step in steps:
+        _build_months(mart, raw, step, definition)
+    return [month for step in steps for month in step]
+
+
+def _started_steps(
+    mart: Datamart, months: Sequence[date], definition: LabelDefinition, resume: bool, months_per_step: int | None
+) -> list[tuple[date, ...]]:
+    """The months to build, in the groups that are published together. From now on they count as unfinished."""
     if months_per_step is not None and months_per_step < 1:
         raise ValueError("months_per_step must be at least 1")
     mart.require_sole_loan_feed("ledger")
@@ -118,15 +163,21 @@ def backfill_labels(
     if not pending:
         return []
     mart.loan_versions.note_started(map(str, pending))
-    for step in batched(pending, months_per_step or len(pending)):
-        with mart.loan_run("backfill", months=f"{step[0]} to {step[-1]}") as run:
-            bronze.land_loans(run, raw, step)
-            silver.build_loans(run, step)
-            gold.build_labels(run, step, definition)
-            gold.rebuild_stored_labels(run, step, but=definition)
-            run.version.finishes.update(map(str, step))
-        log.info("finished %s to %s", step[0], step[-1])
-    return pending
+    return list(batched(pending, months_per_step or len(pending)))
+
+
+def _span(months: Sequence[date]) -> str:
+    return f"{months[0]} to {months[-1]}"
+
+
+def _build_months(mart: Datamart, raw: Export, months: Sequence[date], definition: LabelDefinition) -> None:
+    with mart.loan_run("backfill", months=_span(months)) as run:
+        bronze.land_loans(run, raw, months)
+        silver.build_loans(run, months)
+        gold.build_labels(run, months, definition)
+        gold.rebuild_stored_labels(run, months, but=definition)
+        run.version.finishes.update(map(str, months))
+    log.info("built %s", _span(months))
 
 
 def _loan_layers(mart: Datamart, definition: LabelDefinition) -> dict[tuple[str, str], VersionedTable]:
@@ -149,11 +200,15 @@ def rebuild_features(mart: Datamart, tables: dict[str, Export], buckets: int | N
 
     A run that stops publishes nothing.
     """
+    _build_features(mart, tables, buckets)
+    gold.deliver_feature_store(mart)
+
+
+def _build_features(mart: Datamart, tables: dict[str, Export], buckets: int | None) -> None:
     with mart.feature_run("rebuild", tables=", ".join(tables)) as run:
         bronze.land_features(run, tables)
         silver.build_features(run, buckets)
         gold.build_feature_store(run)
-    gold.deliver_feature_store(mart)
 
 
 def redeliver_features(mart: Datamart, exports: ExportFolder) -> DataFrame:
@@ -173,8 +228,8 @@ def stored_rows(mart: Datamart, months: Sequence[date], definition: LabelDefinit
 
     Each month asked for has a row, even if it is empty. A table without months has the snapshot "all".
     """
-    mart, whole = mart.at_version(), mart.at_feature_version().feature_tables()
-    monthly = _loan_layers(mart, definition)
+    mart = mart.as_published()
+    whole, monthly = mart.feature_tables(), _loan_layers(mart, definition)
     snapshots = {key: table.read().select(F.lit("all").alias("snapshot")) for key, table in whole.items()}
     expected = [(*key, "all") for key in whole]
     for key, table in monthly.items() if months else ():

@@ -24,10 +24,15 @@ from creditmart.sources.tables import grouped_by_month
 log = logging.getLogger(__name__)
 
 
-def quarantine_malformed(mart: Datamart, name: str, scan: CsvScan) -> DataFrame:
+class TooManyMalformed(ValueError):
+    """So much of an export is malformed that the rest must not replace what is stored."""
+
+
+def quarantine_malformed(mart: Datamart, name: str, scan: CsvScan, n_records: int | None = None) -> DataFrame:
     """Store the malformed records of an export beside those of earlier ones, and return them as stored.
 
-    The same export again adds nothing.
+    The same export again adds nothing. If they are more than the scan allows, they are stored all the same, to be
+    looked at, and :class:`TooManyMalformed` is raised. Giving the export's ``n_records`` saves a pass to count them.
     """
     found = Observation()
     rejects = scan.rejects().withColumn("table_name", F.lit(name))
@@ -38,6 +43,9 @@ def quarantine_malformed(mart: Datamart, name: str, scan: CsvScan) -> DataFrame:
         return rejects
     log.warning("set aside %d malformed records of %s in %s", count, name, table.path)
     table.replace_present(rejects, "delivery")
+    if scan.max_malformed < 1 and count / (total := n_records or scan.records.count()) > scan.max_malformed:
+        place = f"{table.path}/delivery={found.get['delivery']}"
+        raise TooManyMalformed(f"{count} of the {total} records of {name} are malformed; see {place}")
     return table.read().where(F.col("delivery") == delivery)
 
 
@@ -51,7 +59,8 @@ class _Landing:
     def finish(self, n_written: int) -> None:
         """Set the malformed records aside. Spark drops the count of a branch that gave no rows, so that is searched."""
         if isinstance(self._export, CsvScan) and (not n_written or self._tally.get["rejected"]):
-            quarantine_malformed(self._mart, self._name, self._export)
+            n_records = self._tally.get["records"] if n_written else None
+            quarantine_malformed(self._mart, self._name, self._export, n_records)
 
 
 def land_loans(mart: Datamart, raw: Export, months: Sequence[date]) -> dict[date, int]:

@@ -13,12 +13,12 @@ from creditmart import filesystem, schemas
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.operators.encoding import VOCABULARY_TYPES, Encoder
 from creditmart.scratch import scratch_folder
-from creditmart.sources.store import Version, VersionedStore, VersionedTable
+from creditmart.sources.store import Version, VersionedStore, VersionedTable, current_versions, joint_run
 from creditmart.sources.tables import Dataset, GrowingTable, KeyedTable, PartitionedTable, Table
 from creditmart.sources.whole import WholeTable
 
-# The ways of filling the silver loans, by the folder under "control" in which each keeps its progress.
-LOAN_FEEDS = ("ledger", "label_stream", "loan_file_stream")
+# The streams that fill the silver loans, by the folder under "control" in which each keeps its progress.
+LOAN_STREAMS = ("label_stream", "loan_file_stream")
 
 DELIVERED_RECORD_TYPES = {
     "file_path": "string",
@@ -46,6 +46,7 @@ class Datamart:
     The loans and labels of all layers share their versions. They are read as they currently are, unless ``version``
     says otherwise: see :meth:`at_version` and :meth:`loan_run`. The customer tables, the feature store and its
     vocabulary likewise share a ``feature_version``: see :meth:`at_feature_version` and :meth:`feature_run`.
+    Both sides are read as one through :meth:`as_published`, and written as one in a :meth:`whole_run`.
     """
 
     spark: SparkSession
@@ -82,7 +83,7 @@ class Datamart:
     @property
     def feature_versions(self) -> VersionedStore:
         """The versions of the customer tables in bronze and silver, the feature store and its vocabulary."""
-        return VersionedStore(self.spark, self.path(), self.path("control", "feature_ledger"), "feature_writes")
+        return VersionedStore(self.spark, self.path(), self.path("control", "ledger"), "feature_writes")
 
     def at_feature_version(self, number: int | None = None) -> "Datamart":
         """The datamart with its customer tables as a kept version has them, by default the one that is current now."""
@@ -141,8 +142,10 @@ class Datamart:
         return tables | {("gold", "feature_store"): self.feature_store}
 
     def require_sole_loan_feed(self, feed: str) -> None:
-        """Fail if the loans are filled in another of the ``LOAN_FEEDS``, whose months this one would corrupt."""
-        if others := set(filesystem.list_names(self.spark, self.path("control"))) & set(LOAN_FEEDS) - {feed}:
+        """Fail if another feed, "ledger" or one of the ``LOAN_STREAMS``, has months that this one would corrupt."""
+        streams = set(filesystem.list_names(self.spark, self.path("control"))) & set(LOAN_STREAMS)
+        runs = {"ledger"} if feed != "ledger" and self.loan_versions.is_in_use() else set()
+        if others := (streams | runs) - {feed}:
             raise ValueError(f"the loans under {self.root} are already fed through {others.pop()}; use another root")
 
     def quarantine(self, name: str) -> Table:
@@ -178,6 +181,27 @@ class Datamart:
         with self.loan_versions.run_within(self.version, job, **notes) as draft:
             yield replace(self, version=draft)
 
+    def as_published(self, number: int | None = None) -> "Datamart":
+        """The whole datamart as it stood once a kept version of the loans had been published, or else as it stands now.
+
+        No later run changes what it reads, so labels and features that are read through it belong together. Without a
+        number, a side that is already bound to a version stays so.
+        """
+        if number is not None:
+            loans = self.loan_versions.version(number)
+            return replace(self, version=loans, feature_version=self.feature_versions.version_beside(loans))
+        loans, features = current_versions([self.loan_versions, self.feature_versions])
+        return replace(self, version=self.version or loans, feature_version=self.feature_version or features)
+
+    @contextmanager
+    def whole_run(self, job: str, **notes: str) -> Iterator["Datamart"]:
+        """A :meth:`loan_run` and a :meth:`feature_run` that are published together or not at all."""
+        if self.version or self.feature_version:
+            raise ValueError("a run on the whole datamart cannot start from a given version or within another run")
+        self.require_sole_loan_feed("ledger")
+        with joint_run([self.loan_versions, self.feature_versions], job, **notes) as (loans, features):
+            yield replace(self, version=loans, feature_version=features)
+
     def _loan_table(self, parts: tuple[str, ...], types: dict, month: str = "snapshot_date") -> VersionedTable:
         path = self.path(*parts)
         return VersionedTable(self.spark, path, types, month, store=self.loan_versions, version=self.version)

@@ -20,6 +20,7 @@ from creditmart.operators.loans import label_loans
 from creditmart.operators.ranking import latest_row
 from creditmart.plans.datamart import Datamart
 from creditmart.sources.csv import write_csv
+from creditmart.sources.store import joint_roll_back
 from creditmart.sources.tables import Table, grouped_by_month
 from creditmart.sources.whole import WholeTable
 
@@ -94,8 +95,23 @@ def roll_back_features(mart: Datamart, number: int) -> int:
     return restored
 
 
+def roll_back_stores(mart: Datamart, number: int) -> int:
+    """Make the whole datamart again what it was at a kept version of the loans; returns their new number.
+
+    Both stores change at once. If the customer tables of that time have expired or lost a file, neither does.
+    """
+    then = mart.as_published(number)
+    if then.feature_version.number == mart.feature_versions.version().number:
+        return mart.loan_versions.roll_back(number)
+    restored, _ = joint_roll_back({mart.loan_versions: number, mart.feature_versions: then.feature_version.number})
+    if mart.feature_store.exists():
+        deliver_feature_store(mart)
+    return restored
+
+
 def labelled_features(mart: Datamart, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
-    """The stored labels of one definition beside their customers' stored features."""
+    """The stored labels of one definition beside their customers' stored features, both as of the same moment."""
+    mart = mart.as_published()
     labels = mart.label_store.read().where(F.col("label_def") == definition.name)
     return attach_features(labels, mart.feature_store.read())
 

@@ -119,5 +119,5 @@ def publish(
 ) -> DataFrame:
     """Compute one of ``REPORTS``, store it in place of its last edition, and return it as stored."""
     table = mart.table("reports", name)
-    table.replace(REPORTS[name](Stored(mart, definition, backtest_months)))
+    table.replace(REPORTS[name](Stored(mart.as_published(), definition, backtest_months)))
     return table.read()

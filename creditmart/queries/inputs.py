@@ -14,7 +14,7 @@ from creditmart.operators.encoding import fit_vocabulary
 from creditmart.operators.loans import at_months, label_loans, refine_loans
 from creditmart.plans import gold, silver
 from creditmart.plans.auditing import Audit
-from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, backfill_labels, rebuild_features
+from creditmart.plans.backfill import FIRST_MONTH, LAST_MONTH, backfill_stores
 from creditmart.plans.datamart import Datamart
 from creditmart.session import run_together
 from creditmart.sources.exports import ExportFolder
@@ -102,6 +102,5 @@ def all_layers(spark: SparkSession, source: str) -> Datamart:
     """A new datamart with bronze, silver and gold of both stores, from the four main exports."""
     mart = Datamart.temporary(spark)
     tables = {name: raw(spark, source, name) for name in schemas.SOURCE_COLUMNS}
-    loan_layers = partial(backfill_labels, mart, tables.pop(schemas.LOANS), MONTHS)
-    run_together(spark, [loan_layers, partial(rebuild_features, mart, tables)])
+    backfill_stores(mart, tables.pop(schemas.LOANS), tables, MONTHS)
     return mart

@@ -43,21 +43,24 @@ _BYTE_ORDER_MARK = "\ufeff"
 class CsvScan:
     """The names in a CSV table's header, and its ``records`` as text, to be taken as rows or as rejects.
 
-    Records that were read ``by_line`` have no numbers yet, and may turn out to be only part of one.
+    Records that were read ``by_line`` have no numbers yet, and may turn out to be only part of one. A table with more
+    rejects than the share ``max_malformed`` of its records is not fit to be loaded.
     """
 
     columns: list[str]
     records: DataFrame
     by_line: bool = False
+    max_malformed: float = 1.0
 
     def rows(self, *keep: str, tally: Observation | None = None) -> DataFrame:
         """The well-formed records as text columns, after their own columns ``keep``. An empty field is null.
 
-        ``tally`` counts the ``rejected`` ones during the first job that reads the rows.
+        ``tally`` counts all ``records`` and the ``rejected`` ones during the first job that reads the rows.
         """
         checked = self._checked()
         if tally is not None:
-            checked = checked.select(*keep, "fields", "problem").observe(tally, F.count("problem").alias("rejected"))
+            counts = F.count("*").alias("records"), F.count("problem").alias("rejected")
+            checked = checked.select(*keep, "fields", "problem").observe(tally, *counts)
         return self._as_columns(checked.where(F.col("problem").isNull()), keep)
 
     def all_rows(self) -> DataFrame:

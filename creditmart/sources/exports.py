@@ -1,7 +1,7 @@
 """A folder of exports, in which each ``NAME.csv`` or ``NAME.parquet`` is the table NAME."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +30,20 @@ class ExportFolder:
     """The tables directly in ``path``. A table is one file or a folder of parts under that name.
 
     ``multi_line`` declares that quoted CSV values may hold line breaks; see :func:`creditmart.sources.csv.read_csv`.
+    ``max_malformed`` is the greatest share of malformed records with which a CSV table is still loaded.
     """
 
     spark: SparkSession
     path: str
     format: str = "csv"
     multi_line: bool = False
+    max_malformed: float = 1.0
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {self.format!r}")
+        if not 0 <= self.max_malformed <= 1:
+            raise ValueError(f"max_malformed must be a share from 0 to 1, not {self.max_malformed}")
 
     def names(self, exclude: Iterable[str] = ()) -> list[str]:
         """The tables in the folder. Subfolders and other endings, ``.CSV`` too, do not count."""
@@ -51,7 +55,8 @@ class ExportFolder:
         """A table, ready to be landed. Fails if a main export, or a later one ``like`` it, lacks a column."""
         path = f"{self.path}/{name}.{self.format}"
         if self.format == "csv":
-            export = scan_csv(self.spark, without_wildcards(path), multi_line=self.multi_line)
+            scan = scan_csv(self.spark, without_wildcards(path), multi_line=self.multi_line)
+            export = replace(scan, max_malformed=self.max_malformed)
         else:
             export = as_text(self._spread(self.spark.read.parquet(without_wildcards(path)), path))
         return require_columns(export, SOURCE_COLUMNS.get(like or name, ()), name)
