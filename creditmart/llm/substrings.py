@@ -9,6 +9,9 @@ windows with one anchor are a segment. Three rounds of counting then settle all
 
 Every count combines before its shuffle and reports a single place. Nothing is joined back to all the holders of a
 symbol, so a passage that a third of all documents share costs no more than any other.
+
+Among billions of rows, or trillions of windows, some share a 64-bit hash by chance. Rows, segments and windows are
+therefore each named by two hashes. One is enough for an anchor: a chance match only sends it on to the next count.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.arrays import Ragged, Words, ngrams
+from creditmart.llm.arrays import Ragged, Words, ngrams, scramble
 from creditmart.llm.recompression import NO_ANCHOR, anchored_segments, has_window
 from creditmart.llm.spans import covered, joined_words, marked_spans, places_in, rows_at, span_lists
 from creditmart.llm.workers import ship_package, sliced
@@ -28,13 +31,16 @@ from creditmart.scratch import materialize
 _SLICE_BYTES = 1 << 19
 # A span of windows travels as one number: the first of them in the high half, and how many in the low.
 _HALF_BITS = 32
+_ROW = ("row", "row_check")
+_PLACE = "row long, row_check int, span long"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, length: long>>, kept string"
 
 
 def _places(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    """Spans of a batch's windows as the ``row`` that holds them and their ``span`` within it."""
+    """Spans of a batch's windows as the name of the row that holds them and their ``span`` within it."""
     rows = rows_at(firsts, words.offsets)
-    return {"row": batch["row"].to_numpy()[rows], "span": (firsts - words.offsets[rows]) << _HALF_BITS | ends - firsts}
+    spans = (firsts - words.offsets[rows]) << _HALF_BITS | ends - firsts
+    return {column: batch[column].to_numpy()[rows] for column in _ROW} | {"span": spans}
 
 
 def _spans(batch: pa.RecordBatch, words: Words, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +81,15 @@ def _shared_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         yield pa.record_batch({"anchor": anchors, "windows": windows.sums(), **places})
 
 
+def window_names(words: Ragged, window: int) -> dict[str, np.ndarray]:
+    """Two hashes of each window of rows that have one at least: a polynomial of its words, and a sum over its pairs."""
+    firsts = np.flatnonzero(has_window(words.offsets, window))
+    pairs = scramble(words.values[:-1] * np.uint64(3) + words.values[1:])
+    before = np.append(np.uint64(0), np.cumsum(pairs))
+    checks = (before[firsts + window - 1] - before[firsts]).astype(np.int32)
+    return {"name": ngrams(words, window).values.view(np.int64), "name_check": checks}
+
+
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The windows of the listed segments. Those of a verified one only tell on others, and so need no place."""
     for batch in sliced(batches, 4 * _SLICE_BYTES):
@@ -82,11 +97,11 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for column in ("verified", "doubtful"):
             spans = _spans(batch, words, column)
             firsts = places_in(*spans).values
-            names = ngrams(_words_of(words, *spans, window)[0], window).values.view(np.int64)
+            names = window_names(_words_of(words, *spans, window)[0], window)
             places = _places(batch, words, firsts, firsts + 1)
             if column == "verified":
-                places = dict.fromkeys(places, pa.nulls(len(names), pa.int64()))
-            yield pa.record_batch({"name": names, **places})
+                places = {name: pa.array(values, mask=np.ones(len(firsts), bool)) for name, values in places.items()}
+            yield pa.record_batch(names | places)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -106,26 +121,26 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         )
 
 
-def _occurring_once(named: DataFrame) -> DataFrame:
-    """The name, row and span of whatever has a place and shares its name with nothing."""
-    counted = named.groupBy("name").agg(F.count("*").alias("n"), *(F.min(one).alias(one) for one in ("row", "span")))
+def _occurring_once(named: DataFrame, *name: str) -> DataFrame:
+    """The name, row and span of whatever has a place and shares the columns of its ``name`` with nothing."""
+    counted = named.groupBy(*name).agg(F.count("*").alias("n"), *(F.min(one).alias(one) for one in (*_ROW, "span")))
     return counted.where((F.col("n") == 1) & F.col("row").isNotNull()).drop("n")
 
 
 def _unique_by_row(places: DataFrame) -> DataFrame:
     """A row's spans come from all tasks, so gathering them before the shuffle would only add to it."""
-    return places.select("row", "span").repartition("row").groupBy("row").agg(F.collect_list("span").alias("unique"))
+    return places.select(*_ROW, "span").repartition(*_ROW).groupBy(*_ROW).agg(F.collect_list("span").alias("unique"))
 
 
 def _beside_texts(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Each text with the lists for its row. All such joins of one plan share a single shuffle of the texts.
 
     Only rows with both the same id and the same text share a key. Spark splits a crowd of them only if both sides come
-    straight from a shuffle, which is why the lists are not joined by the very column that they were gathered by.
+    straight from a shuffle, which is why the lists are not joined by the very columns that they were gathered by.
     """
     key = F.bitwise_not("row").alias("key")
-    addressed = lists.select(key, *lists.columns[1:]).hint("shuffle_hash")
-    return texts.select(key, "*").join(addressed, "key", how).drop("key")
+    addressed = lists.select(key, *lists.drop("row").columns).hint("shuffle_hash")
+    return texts.select(key, "*").join(addressed, ["key", "row_check"], how).drop("key")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -134,7 +149,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     Words are split at ASCII white space and left as they are. A word is removed if it lies in ``window`` consecutive
     words that also start at any other place, in the same text or another. All occurrences go, the first one too, and
     windows are judged on the input. Spans are listed in order as start and length in words, and the kept words have
-    one space between them. Words, windows and rows are compared by 64-bit hashes.
+    one space between them. Words are compared by 64 bits of hashes, and windows and rows by 96.
 
     A null or blank text has no words. A text shorter than a window stays whole however often it occurs, and one of any
     length is searched whole. Repeated rows are copies of each other, and a null or repeated id changes nothing.
@@ -143,24 +158,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     if window < 2:
         raise ValueError("a window must have two words at least")
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    named = "name long, row long, span long"
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.withColumns({"row": F.xxhash64("doc_id", "text"), "row_check": F.hash("doc_id", "text")})
 
-    anchors = texts.mapInArrow(partial(_anchors, window=window), named)
-    unique, _ = materialize(_unique_by_row(_occurring_once(anchors).where(F.col("name") != NO_ANCHOR)))
+    anchors = texts.mapInArrow(partial(_anchors, window=window), f"name long, {_PLACE}")
+    unique, _ = materialize(_unique_by_row(_occurring_once(anchors, "name").where(F.col("name") != NO_ANCHOR)))
 
     segments = _beside_texts(texts, unique, "left").mapInArrow(
-        partial(_shared_segments, window=window), "anchor long, windows long, row long, span long"
+        partial(_shared_segments, window=window), f"anchor long, windows long, {_PLACE}"
     )
     different = segments.groupBy("anchor", "windows").agg(
-        (F.count("*") > 1).alias("repeats"), F.min(F.struct("row", "span")).alias("place")
+        (F.count("*") > 1).alias("repeats"), F.min(F.struct(*_ROW, "span")).alias("place")
     )
-    requests = different.groupBy("place.row").agg(
-        F.collect_list(F.when(F.col("repeats"), F.col("place.span"))).alias("verified"),
-        F.collect_list(F.when(~F.col("repeats"), F.col("place.span"))).alias("doubtful"),
+    requests = different.select("repeats", "place.*").groupBy(*_ROW).agg(
+        F.collect_list(F.when(F.col("repeats"), F.col("span"))).alias("verified"),
+        F.collect_list(F.when(~F.col("repeats"), F.col("span"))).alias("doubtful"),
     )
 
-    windows = _beside_texts(texts, requests, "inner").mapInArrow(partial(_windows, window=window), named)
-    unique = unique.union(_unique_by_row(_occurring_once(windows)))
-    unique = unique.groupBy("row").agg(F.flatten(F.collect_list("unique")).alias("unique"))
+    windows = _beside_texts(texts, requests, "inner").mapInArrow(
+        partial(_windows, window=window), f"name long, name_check int, {_PLACE}"
+    )
+    unique = unique.union(_unique_by_row(_occurring_once(windows, "name", "name_check")))
+    unique = unique.groupBy(*_ROW).agg(F.flatten(F.collect_list("unique")).alias("unique"))
     return _beside_texts(texts, unique, "left").mapInArrow(partial(_cut, window=window), _RESULT)

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditmart.llm.arrays import Ragged, offsets_of, scramble
 from creditmart.llm.recompression import NO_ANCHOR, anchored_segments, recompress
-from creditmart.llm.substrings import remove_repeated_passages
+from creditmart.llm.substrings import remove_repeated_passages, window_names
 from tests.builders import physical_plan
 from tests.llm.corpus import documents, made_up_words, odd_rows
 from tests.llm.plain import split_words, without_repeats
@@ -103,6 +104,20 @@ def test_a_passage_and_a_row_that_a_third_of_all_rows_share(spark):
     assert_equals_plain_count(spark, [*enumerate([*framed, *own[300:]]), *[(None, copy)] * 300])
 
 
+def test_rows_that_share_their_first_hash_keep_their_own_spans(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.coalesce(F.col("doc_id") % 2, F.lit(0)))
+    rows = [(number, " ".join(map(str, row))) for number, row in enumerate(patchwork(2, 1000))]
+    assert_equals_plain_count(spark, rows)
+
+
+def test_windows_that_share_their_first_hash_are_told_apart():
+    # Modulo a power of two, no polynomial tells a long Thue-Morse sequence from its complement.
+    sequence = [number.bit_count() % 2 for number in range(2048)]
+    names = window_names(hashed([sequence, [1 - bit for bit in sequence], [7, *sequence]]), len(sequence))
+    first, complement, _, again = zip(*names.values())
+    assert first == again and first[0] == complement[0] and first != complement
+
+
 def test_the_texts_are_shuffled_once(spark, data_dir):
     cut = remove_repeated_passages(spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")))
     cut.collect()
