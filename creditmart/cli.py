@@ -40,6 +40,10 @@ def _later_export(mart: Datamart, args: argparse.Namespace, like: str) -> DataFr
     return bronze.admitted_rows(mart, _exports(mart, args), args.table, like)
 
 
+def _expired(mart: Datamart, args: argparse.Namespace) -> DataFrame:
+    return erasure.expired_customers(map(_exports(mart, args).read, schemas.SOURCE_COLUMNS), args.cutoff)
+
+
 def _definition(args: argparse.Namespace) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 
@@ -139,7 +143,8 @@ def _verify(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _repair(mart: Datamart, args: argparse.Namespace) -> None:
     """Build the damaged snapshots again, each from the layer before it, and leave all others untouched."""
-    _keep_and_show(mart, "damage", repair.repair(mart, _exports(mart, args)))
+    erased = _expired(mart, args) if args.cutoff else None
+    _keep_and_show(mart, "damage", repair.repair(mart, _exports(mart, args), erased=erased))
 
 
 def _redeliver_features(mart: Datamart, args: argparse.Namespace) -> None:
@@ -159,8 +164,7 @@ def _land_appended(mart: Datamart, args: argparse.Namespace) -> None:
 
 def _erase(mart: Datamart, args: argparse.Namespace) -> None:
     """Erase from all tables and versions the customers whom the exports last saw before a date."""
-    expired = erasure.expired_customers(map(_exports(mart, args).read, schemas.SOURCE_COLUMNS), args.cutoff)
-    _keep_and_show(mart, "erasure", erasure.erase_customers(mart, expired))
+    _keep_and_show(mart, "erasure", erasure.erase_customers(mart, _expired(mart, args)))
 
 
 def _land_export(mart: Datamart, args: argparse.Namespace) -> None:
@@ -290,7 +294,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("before", type=int, help="a version of the customer tables")
     options.add_argument("after", type=int, nargs="?", help="another (default: the current one)")
     command("verify", _verify)
-    command("repair", _repair, source)
+    options = command("repair", _repair, source)
+    options.add_argument("--erased-before", dest="cutoff", type=date.fromisoformat, help="the date given to erase")
     command("redeliver-features", _redeliver_features, loaded)
     command("point-in-time", _point_in_time, definition)
     command("land-appended", _land_appended).add_argument("folder", help="holds the exports")

@@ -60,7 +60,7 @@ def _named_ids(rows: DataFrame) -> Column:
     return F.flatten(F.array_compact(F.array(*lists).cast("array<array<string>>")))
 
 
-class _Expired:
+class ExpiredIds:
     """The ids to erase. Few are broadcast; many are joined with the hot keys, such as a house account, split."""
 
     def __init__(self, ids: DataFrame) -> None:
@@ -102,7 +102,7 @@ def _affected(tallies: dict[str, _Tally]) -> dict[str, _Tally]:
     return {part: tally for part, tally in tallies.items() if tally.expired_rows}
 
 
-def _erase_from_months(table: VersionedTable, months: list[date], expired: _Expired) -> dict[str, _Tally]:
+def _erase_from_months(table: VersionedTable, months: list[date], expired: ExpiredIds) -> dict[str, _Tally]:
     month = F.col(table.month_column).cast("string")
     before = expired.tally(table.read(months), month)
     if affected := _affected(before):
@@ -112,7 +112,7 @@ def _erase_from_months(table: VersionedTable, months: list[date], expired: _Expi
     return before
 
 
-def _erase_from_versions(table: VersionedTable, expired: _Expired) -> dict[str, _Tally]:
+def _erase_from_versions(table: VersionedTable, expired: ExpiredIds) -> dict[str, _Tally]:
     """Go through the kept versions, and through a month that several share only once. Tallies the current one."""
     seen, tallies = set(), []
     for version in reversed(table.store.kept()):
@@ -124,7 +124,7 @@ def _erase_from_versions(table: VersionedTable, expired: _Expired) -> dict[str,
     return tallies[0]
 
 
-def _erase_from_whole_versions(table: WholeTable, expired: _Expired) -> dict[str, _Tally]:
+def _erase_from_whole_versions(table: WholeTable, expired: ExpiredIds) -> dict[str, _Tally]:
     """As :func:`_erase_from_versions`. A table that the current version lacks has no tally."""
     seen, tallies = set(), []
     for version in reversed(table.store.kept()):
@@ -140,7 +140,7 @@ def _erase_from_whole_versions(table: WholeTable, expired: _Expired) -> dict[str
     return tallies[0]
 
 
-def _erase_from_table(table: Table, expired: _Expired) -> dict[str, _Tally]:
+def _erase_from_table(table: Table, expired: ExpiredIds) -> dict[str, _Tally]:
     before = expired.tally(table.read(), F.lit(_WHOLE))
     if _affected(before):
         table.rewrite(expired.removed_from(table.read()))
@@ -148,7 +148,7 @@ def _erase_from_table(table: Table, expired: _Expired) -> dict[str, _Tally]:
     return _affected(before)
 
 
-def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired: _Expired) -> dict[str, _Tally]:
+def _erase_from_folders(mart: Datamart, parent: str, names: list[str], expired: ExpiredIds) -> dict[str, _Tally]:
     """For neighbouring folders that no receipt covers: a stream's batches, deliveries, or a killed run's leftovers."""
 
     def read(*chosen: str) -> DataFrame:
@@ -191,7 +191,7 @@ def erase_customers(mart: Datamart, expired: DataFrame, definition: LabelDefinit
     three layers, and of any other that lost a row. All other rows and the category codes stay as they are, no version
     is added, and a folder without such a row is not touched. A run that stops can be repeated.
     """
-    ids, jobs = _Expired(expired), {}
+    ids, jobs = ExpiredIds(expired), {}
     for version in mart.loan_versions.kept():
         for key, table in mart.at_version(version.number).loan_tables(definition).items():
             jobs[key] = partial(_erase_from_versions, table, ids)

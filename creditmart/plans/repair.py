@@ -2,7 +2,7 @@
 
 A repair never changes a row. What it builds takes a snapshot's place only if it has the count and digest of what was
 first written. So it fails with :class:`creditmart.sources.receipts.DifferentRows` rather than load a source that has
-changed since, or bring back an erased customer.
+changed since, or bring back an erased customer. Told who was erased, it leaves them out of the source again.
 """
 
 from collections.abc import Callable
@@ -20,6 +20,7 @@ from creditmart.operators.loans import at_months, label_loans, refine_loans
 from creditmart.operators.ranking import latest_row
 from creditmart.plans import silver, updates
 from creditmart.plans.datamart import Datamart
+from creditmart.plans.erasure import ExpiredIds
 from creditmart.scratch import materialize
 from creditmart.session import local_table, run_together
 from creditmart.sources.exports import ExportFolder
@@ -30,6 +31,8 @@ from creditmart.sources.whole import WholeTable
 
 # By the path of each damaged table, its damaged snapshots: months, or None for a table that is stored whole.
 Damage = dict[str, list[date | None]]
+# Gives the rows of an export, with the arguments of ExportFolder.read.
+Source = Callable[..., DataFrame]
 
 _VOCABULARY = ("gold", "vocabulary")
 
@@ -77,20 +80,27 @@ def _silver_loans(mart: Datamart, months: list[date]) -> DataFrame:
     return merged.unionByName(refine_loans(mart.bronze_loans.read(set(months) - corrected)), allowMissingColumns=True)
 
 
-def _repair_loans(mart: Datamart, exports: ExportFolder, damage: Damage) -> None:
+def _source(exports: ExportFolder, erased: DataFrame | None) -> Source:
+    if erased is None:
+        return exports.read
+    ids = ExpiredIds(erased)
+    return lambda *table: ids.removed_from(exports.read(*table))
+
+
+def _repair_loans(mart: Datamart, source: Source, damage: Damage) -> None:
     def restore(table: VersionedTable, build: Callable[[list[date]], DataFrame]) -> None:
         if months := damage.get(table.path):
             table.substitute(grouped_by_month(build(months), table.month_column), months, identical=True)
 
     loans = mart.silver_loans_with(origin="string")
-    restore(mart.bronze_loans, lambda months: at_months(exports.read(schemas.LOANS), months))
+    restore(mart.bronze_loans, lambda months: at_months(source(schemas.LOANS), months))
     restore(loans, partial(_silver_loans, mart))
     restore(mart.loan_corrections, lambda months: loans.read(months).where(F.col("origin") == "redelivery"))
     for definition in mart.label_definitions():
         restore(mart.labels(definition), lambda months, of=definition: label_loans(loans.read(months), of))
 
 
-def _repair_features(mart: Datamart, exports: ExportFolder, damage: Damage) -> None:
+def _repair_features(mart: Datamart, source: Source, damage: Damage) -> None:
     """What later financials exports were merged into is built from the first one, and then takes them in again."""
 
     def restore(table: WholeTable, build: Callable[..., DataFrame], *arguments: str) -> None:
@@ -115,9 +125,9 @@ def _repair_features(mart: Datamart, exports: ExportFolder, damage: Damage) -> N
 
     financials, attributes, latest = (mart.features("silver", name) for name in schemas.JOINED_BY_CUSTOMER)
     for name in mart.feature_names("bronze"):
-        restore(mart.features("bronze", name), exports.read, name)
+        restore(mart.features("bronze", name), source, name)
     for later in mart.merged_exports():
-        restore(later, exports.read, schemas.FINANCIALS_UPDATE, schemas.FINANCIALS)
+        restore(later, source, schemas.FINANCIALS_UPDATE, schemas.FINANCIALS)
     for name in mart.feature_names("bronze"):
         restore(mart.features("silver", name), silver_rows, name)
     restore(latest, lambda: latest_row(mart.features("silver", schemas.CLICKSTREAM).read()))
@@ -126,14 +136,20 @@ def _repair_features(mart: Datamart, exports: ExportFolder, damage: Damage) -> N
     restore(mart.financials_history, lambda: replayed(updates.extended_history, with_periods(first_financials())))
 
 
-def repair(mart: Datamart, exports: ExportFolder, definition: LabelDefinition = LabelDefinition()) -> DataFrame:
+def repair(
+    mart: Datamart,
+    exports: ExportFolder,
+    definition: LabelDefinition = LabelDefinition(),
+    erased: DataFrame | None = None,
+) -> DataFrame:
     """Build each damaged snapshot again, bronze from ``exports`` and the others from the layer before, and check again.
 
     Returns what :func:`verify` found beforehand. Sound snapshots are not touched, and no version is added: every kept
-    version that shares a repaired month is whole again.
+    version that shares a repaired month is whole again. ``erased`` has the customer_ids that were erased from the
+    datamart and are still in the exports. The datamart keeps no list of them, so bronze cannot be restored without it.
     """
-    damage = _find_damage(mart)
-    run_together(mart.spark, (partial(job, mart, exports, damage) for job in (_repair_loans, _repair_features)))
+    damage, source = _find_damage(mart), _source(exports, erased)
+    run_together(mart.spark, (partial(job, mart, source, damage) for job in (_repair_loans, _repair_features)))
     if damage and (remaining := _find_damage(mart)):
         raise DamagedSnapshot(f"could not repair {', '.join(remaining)}")
     return _findings(mart, damage, definition)

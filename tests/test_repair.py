@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditmart import schemas
+from creditmart.cli import main
 from creditmart.functions.delinquency import LabelDefinition
 from creditmart.plans import gold, updates
 from creditmart.plans.backfill import backfill
@@ -117,3 +118,17 @@ def test_a_source_that_has_changed_is_refused(mart, exports):
     with pytest.raises(DifferentRows):
         repair(mart, exports)
     assert data_files(mart.root) == files
+
+
+def test_bronze_comes_back_without_the_customers_that_were_erased(spark, mart, exports):
+    folders = ["--root", mart.root, "--source", exports.path]
+    main(["erase", "2023-06-01", *folders], spark)
+    before = contents(mart)
+    assert not any("'C2'" in row for row in before)
+    min(data_files(mart.features("bronze", schemas.FINANCIALS).path)).unlink()
+    with pytest.raises(DifferentRows):
+        repair(mart, exports)
+
+    min(data_files(mart.bronze_loans.path)).unlink()
+    main(["repair", "--erased-before", "2023-06-01", *folders], spark)
+    assert contents(mart) == before
