@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.functions.delinquency import LabelDefinition
+from creditmart.operators.columns import column_named
 from creditmart.plans import gold
 from creditmart.plans.datamart import Datamart
 from creditmart.reports.changes import changed_keys
@@ -74,6 +75,43 @@ def layer_sizes(mart: Datamart, months: Sequence[date], definition: LabelDefinit
     return local_table(mart.spark, wanted, "layer string, snapshot_date date").join(sizes, key, "left").na.fill(0)
 
 
+def store_figures(mart: Datamart) -> DataFrame:
+    """One row on both stores as of one moment: their versions, labels and defaults, feature rows and customers."""
+    mart = mart.as_published()
+    labels = mart.label_store.read().select("label", F.lit(None).cast("string").alias("customer_id"))
+    features = mart.feature_store.read().select(F.lit(None).cast("int").alias("label"), "customer_id")
+    return labels.union(features).agg(
+        F.lit(mart.version.number).alias("loan_version"),
+        F.lit(mart.feature_version.number).alias("feature_version"),
+        F.count("label").alias("labels"),
+        F.count_if(F.col("label") == 1).alias("defaults"),
+        F.count_if(F.col("label").isNull()).alias("feature_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+def landing_outcomes(mart: Datamart) -> DataFrame:
+    """Where the records of each table_name are ``stored_in``, "bronze" or "quarantine", and for which ``problem``.
+
+    Gives their record_count, field_count and char_count, which a sender can hold against what it sent. The quarantine
+    counts with all deliveries so far.
+    """
+    mart = mart.as_published()
+    landed = {name: mart.features("bronze", name).read() for name in mart.feature_names("bronze")}
+    landed[schemas.LOANS] = mart.bronze_loans.read().select(*schemas.LOAN_TYPES)
+    key, records, rejects = ("table_name", "stored_in", "problem"), [], mart.malformed_records
+    for name, rows in landed.items():
+        outcome = F.lit(name), F.lit("bronze"), F.lit(None).cast("string")
+        records.append(rows.select(*outcome, F.array(*map(column_named, rows.columns))).toDF(*key, "fields"))
+    if rejects.exists():
+        records.append(rejects.read().withColumn("stored_in", F.lit("quarantine")).select(*key, "fields"))
+    return reduce(DataFrame.union, records).groupBy(*key).agg(
+        F.count("*").alias("record_count"),
+        F.sum(F.size("fields")).alias("field_count"),
+        F.sum(F.length(F.array_join("fields", ""))).alias("char_count"),
+    )
+
+
 def _plain_labels(mart: Datamart) -> DataFrame:
     return Dataset(mart.spark, mart.label_store.path, schemas.LABEL_TYPES).read()
 

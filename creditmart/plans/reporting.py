@@ -15,6 +15,7 @@ from creditmart.operators.history import borrower_history
 from creditmart.operators.loans import loan_panel
 from creditmart.plans.datamart import Datamart
 from creditmart.plans.gold import labelled_features
+from creditmart.plans.inspection import landing_outcomes, store_figures
 from creditmart.plans.scoring import latest_boosted
 from creditmart.reports import estimates, features, labels, portfolio, quality
 
@@ -107,6 +108,8 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "financial-stability": lambda stored: features.stability(
         stored.financials, stored.months[-1].year - 1, stored.months[-1].year
     ),
+    "landing-outcomes": lambda stored: landing_outcomes(stored.mart),
+    "store-figures": lambda stored: store_figures(stored.mart),
     "click-sums": lambda stored: sum_measures(stored.clicks),
     "click-trailing-sums": lambda stored: trailing_sums(stored.clicks),
     "backtest": lambda stored: backtest(stored.labelled, stored.months[-stored.backtest_months :]),
